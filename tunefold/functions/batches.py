@@ -11,8 +11,8 @@ def matrix_of(vectors: pa.ListArray) -> np.ndarray:
 
 
 def lengths_of(lists: pa.ListArray) -> np.ndarray:
-    """The length of each list; a null list is empty."""
-    return lists.value_lengths().fill_null(0).to_numpy()
+    """The length of each list."""
+    return lists.value_lengths().to_numpy()
 
 
 def lists_of(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:

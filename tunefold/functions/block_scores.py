@@ -9,7 +9,7 @@ equal vectors always tie.
 import numpy as np
 
 # Screening scores held at one time; small enough to stay in the processor's cache.
-_SCREEN_CELLS = 1 << 20
+_SCREEN_CELLS = 1 << 19
 _MIN_QUERIES = 16
 
 
@@ -17,15 +17,22 @@ def _positive(lengths: np.ndarray) -> np.ndarray:
     return np.where(lengths > 0, lengths, 1.0)
 
 
+def _cells(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``np.nonzero``, by way of its much faster flat form."""
+    found = np.flatnonzero(mask)
+    rows = found // mask.shape[1]
+    return rows, found - rows * mask.shape[1]
+
+
 class CandidateBlock:
     """Candidate vectors, held by descending id so that a stable sort sends ties to the higher id."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         order = np.argsort(ids)[::-1]
         self.ids = ids[order]
-        self.queries_at_once = max(_MIN_QUERIES, _SCREEN_CELLS // len(ids))
+        self.queries_at_once = max(_MIN_QUERIES, _SCREEN_CELLS // (len(ids) + 1))
         self._columns = np.ascontiguousarray(vectors[order].T)
-        self._longest = _positive(np.linalg.norm(vectors, axis=1).max())
+        self._longest = _positive(np.linalg.norm(vectors, axis=1).max(initial=0))
         self._scaled = (self._columns / self._longest).astype(np.float32)
         self._slack = np.float32(2 * (vectors.shape[1] + 4) * np.finfo(np.float32).eps)
 
@@ -36,15 +43,18 @@ class CandidateBlock:
 
         ``barred`` holds query numbers and, beside each, a candidate id that the query may not get.
         """
+        if not len(self.ids):
+            return np.zeros(len(queries), dtype=np.int64), self.ids, np.empty(0)
         rough, scale = self._screen(queries)
-        rough[scale == 0] = np.linspace(1, 0, len(self.ids), dtype=np.float32)
+        # An all-zero query ties everywhere, so its ids alone decide.
+        rough[scale == 0] = -np.arange(len(self.ids), dtype=np.float32)
         if barred is not None:
             numbers, ids = barred
             places = len(self.ids) - 1 - np.searchsorted(self.ids[::-1], ids).clip(max=len(self.ids) - 1)
             here = self.ids[places] == ids
             rough[numbers[here], places[here]] = -np.inf
         floor = np.maximum(self._reached_by(rough, k), np.finfo(np.float32).min) - self._slack
-        rows, places = np.divmod(np.flatnonzero(rough >= floor[:, None]), len(self.ids))
+        rows, places = _cells(rough >= floor[:, None])
 
         counts = np.bincount(rows, minlength=len(queries))
         filled = np.arange(counts.max()) < counts[:, None]
@@ -61,7 +71,7 @@ class CandidateBlock:
         rough, scale = self._screen(queries)
         rough -= (marks / _positive(scale)).astype(np.float32)[:, None]
         above = np.bitwise_count(np.packbits(rough > self._slack, axis=1)).sum(axis=1, dtype=np.int64)
-        rows, places = np.divmod(np.flatnonzero(np.abs(rough, out=rough) <= self._slack), len(self.ids))
+        rows, places = _cells(np.abs(rough, out=rough) <= self._slack)
         gaps = self._exact(queries[rows], places[:, None])[:, 0] - marks[rows]
         above += np.bincount(rows[gaps > 0], minlength=len(queries))
         return above, np.bincount(rows[gaps == 0], minlength=len(queries))

@@ -9,6 +9,7 @@ from tunefold.plans import (
     evaluation,
     experiments,
     indexing,
+    migration,
     preparation,
     profiling,
     serving,
@@ -18,8 +19,19 @@ from tunefold.plans import (
 from tunefold.streaming import ingest, learning, monitoring
 
 _MODULES = (
-    *(profiling, indexing, preparation, training, updating, evaluation, diagnostics, serving, experiments),
-    *(ingest, monitoring, learning),
+    profiling,
+    indexing,
+    preparation,
+    training,
+    updating,
+    evaluation,
+    diagnostics,
+    serving,
+    experiments,
+    migration,
+    ingest,
+    monitoring,
+    learning,
 )
 
 # A module names its jobs in ``__all__``.

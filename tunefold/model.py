@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import product
@@ -22,6 +23,10 @@ class Dictionaries:
     users: DataFrame
     tracks: DataFrame
 
+    def only_users(self, wanted: DataFrame) -> Dictionaries:
+        """Without the users whose ``u_id`` is not in ``wanted``, so that encoding drops their rows."""
+        return Dictionaries(self.users.join(wanted, "u_id", "left_semi"), self.tracks)
+
 
 @dataclass(frozen=True)
 class ModelSpec:
@@ -53,6 +58,15 @@ class ModelSpec:
             prefix = "" if self.family == "plain" else f"{self.family}_"
             object.__setattr__(self, "name", f"{prefix}als_{self.reg:g}_{self.alpha:g}_{self.rank}")
 
+    @classmethod
+    def from_name(cls, name: str) -> ModelSpec:
+        """The parameters that a default name spells out."""
+        parts = re.fullmatch(r"(?:(filter|log)_)?als_([\d.e+-]+)_([\d.e+-]+)_(\d+)", name)
+        if parts is None:
+            raise ValueError(f"{name!r} is not of the form [filter_|log_]als_REG_ALPHA_RANK")
+        family, reg, alpha, rank = parts.groups(default="plain")
+        return cls(float(reg), float(alpha), int(rank), family, name=name)
+
 
 def parameter_grid(
     regs: Sequence[float], alphas: Sequence[float], ranks: Sequence[int], seed: int = DEFAULT_SEED

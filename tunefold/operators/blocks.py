@@ -14,6 +14,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -31,6 +32,7 @@ Scorer = Callable[[pa.RecordBatch, CandidateBlock], dict[str, pa.Array]]
 
 _BYTES_PER_VALUE = 8
 _MIN_TILE_QUERIES = 256
+_NO_CANDIDATES = np.empty(0, dtype=np.int64), np.empty((0, 0))
 
 
 def can_share(frame: DataFrame, n_values: int) -> bool:
@@ -53,13 +55,12 @@ def share_vectors(vectors: DataFrame, id_column: str, group: str = "model_name")
 def score_shared(
     queries: DataFrame, shared: Broadcast, scorer: Scorer, keep: Sequence[str], added: str, group: str
 ) -> DataFrame:
-    """One row for each query whose group has candidates: its ``keep`` columns and the ``added`` ones."""
+    """One row for each query: its ``keep`` columns and the ``added`` ones."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block_of = cache(lambda name: CandidateBlock(*shared.value[name]))
+        block_of = cache(lambda name: CandidateBlock(*shared.value.get(name, _NO_CANDIDATES)))
         for name, part in _by_group(batches, group):
-            if name in shared.value:
-                yield from _score_in_slices(part, block_of(name), scorer, keep)
+            yield from _score_in_slices(part, block_of(name), scorer, keep)
 
     return queries.mapInArrow(score, _result_schema(queries, keep, added))
 
@@ -105,6 +106,7 @@ def score_tiled(
             .agg(F.collect_set(candidate_id).alias("barred"))
         )
         query_rows = query_rows.join(per_block, [query_id, "candidate_blocks", "candidate_block"], "left")
+        query_rows = query_rows.withColumn("barred", F.coalesce("barred", F.array()))
 
     result_schema = _result_schema(queries, keep, added)
     names = result_schema.names

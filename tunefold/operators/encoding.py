@@ -113,8 +113,9 @@ def separate_unknown(encoded: DataFrame) -> tuple[DataFrame, DataFrame]:
     return encoded.where(known).select("u_id", "t_id", *rest), unknown
 
 
-def decode_lists(lists: DataFrame, track_index: DataFrame, keys: list[str]) -> DataFrame:
-    """For each row, told apart by ``keys``, its ``items`` as ``tracks``: their keys, in order."""
-    entries = lists.select(*keys, F.posexplode("items").alias("position", "t_id"))
+def decode_lists(lists: DataFrame, track_index: DataFrame) -> DataFrame:
+    """Append ``tracks`` to one list per ``u_id``: the keys of its ``items``, in order."""
+    entries = lists.select("u_id", F.posexplode("items").alias("position", "t_id"))
     in_order = F.sort_array(F.collect_list(F.struct("position", "track_id")))
-    return lookup(entries, track_index, "t_id").groupBy(*keys).agg(in_order["track_id"].alias("tracks"))
+    decoded = lookup(entries, track_index, "t_id").groupBy("u_id").agg(in_order["track_id"].alias("tracks"))
+    return lists.join(decoded, "u_id", "left").withColumn("tracks", F.coalesce("tracks", F.array()))

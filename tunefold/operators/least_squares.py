@@ -26,7 +26,7 @@ from tunefold.functions.draws import bucket_of
 from tunefold.functions.normal_equations import complete_gram, minimise, pack, pair_sums, unpack
 from tunefold.operators.blocks import share_vectors
 from tunefold.operators.joins import lookup
-from tunefold.runtime import task_count, union_all
+from tunefold.runtime import task_count
 
 _SOLUTION = "n_pairs bigint, features array<double>, loss double"
 
@@ -56,8 +56,8 @@ def fold_in_by_join(
     pairs = lookup(ratings, fixed.select(partner, "features"), partner).select(
         F.array(owner).alias("partners"), F.array("rating").alias("ratings"), "features", F.lit(False).alias("in_gram")
     )
-    whole_side = fixed.select("features", F.lit(True).alias("in_gram"))
-    return solve_partners(union_all([pairs, whole_side]), owner, alpha, reg)
+    whole_side = fixed.select(F.array(), F.array(), "features", F.lit(True))
+    return solve_partners(pairs.union(whole_side), owner, alpha, reg)
 
 
 def share_side(vectors: DataFrame, id_column: str) -> Broadcast | None:

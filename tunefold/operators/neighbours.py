@@ -57,9 +57,10 @@ def approximate_neighbours(vectors: DataFrame, id_column: str, k: int, recall: f
     Each vector is filed in its nearest cell and searches the cells nearest to it. Of many equal
     vectors only the ``k + 1`` highest ids are filed, since no other could ever be returned.
     """
-    members = checkpoint(directions(vectors).select("model_name", id_column, "features"))
-    age = F.row_number().over(Window.partitionBy("features").orderBy(F.desc(id_column)))
-    filed = members.withColumn("age", age).where(F.col("age") <= k + 1).drop("age")
+    spread = vectors.select("model_name", id_column, "features").repartition(task_count(vectors.sparkSession), id_column)
+    members = checkpoint(directions(spread))
+    copy = F.row_number().over(Window.partitionBy(F.xxhash64("features"), "features").orderBy(F.desc(id_column)))
+    filed = members.withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy")
     filed = checkpoint(filed.withColumnRenamed(id_column, "neighbour"))
     n_filed = filed.count()
     if n_filed <= k + 1:
@@ -71,7 +72,7 @@ def approximate_neighbours(vectors: DataFrame, id_column: str, k: int, recall: f
     centres = _place_cells(points[-n_cells * _SAMPLE_PER_CELL :], n_cells, min_members=k + 1)
     n_probes = _probes_needed(sample.slice(0, _TRIAL_QUERIES), filed, centres, k, recall)
     entries = top_k_entries(
-        _in_nearest_cells(members.repartition(task_count(vectors.sparkSession), id_column), centres, n_probes),
+        _in_nearest_cells(members, centres, n_probes),
         _in_nearest_cells(filed, centres, 1),
         k + 1,
         query_id=id_column,
@@ -164,7 +165,7 @@ def _in_nearest_cells(vectors: DataFrame, centres: np.ndarray, n: int) -> DataFr
             yield batch.append_column("cell", rows_of(_rank_cells(matrix_of(batch["features"]), shared.value, n)))
 
     schema = vectors.schema.toNullable().add("cell", ArrayType(LongType()))
-    return vectors.mapInArrow(assign, schema).withColumn("cell", F.explode("cell"))
+    return checkpoint(vectors.mapInArrow(assign, schema)).withColumn("cell", F.explode("cell"))
 
 
 def _probes_needed(trial: pa.Table, filed: DataFrame, centres: np.ndarray, k: int, recall: float) -> int:

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def track_listeners(pairs: DataFrame, track: str = "t_id") -> DataFrame:
+def track_listeners(pairs: DataFrame) -> DataFrame:
     """``listeners`` for each track, from distinct user-track pairs."""
-    return pairs.groupBy(track).agg(F.count("*").alias("listeners"))
+    return pairs.groupBy("t_id").agg(F.count("*").alias("listeners"))
 
 
 def most_listened(listeners: DataFrame, k: int) -> Column:

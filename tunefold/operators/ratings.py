@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunefold.model import Dictionaries
-from tunefold.operators.encoding import index_plays
+from tunefold.operators.encoding import encode_ids
+from tunefold.operators.joins import is_small
 
 KEYS = ("user_id", "track_id")
 IDS = ("u_id", "t_id")
@@ -47,9 +48,12 @@ def observed_pairs(plays: DataFrame) -> DataFrame:
 def indexed_pairs(plays: DataFrame, dictionaries: Dictionaries) -> DataFrame:
     """``u_id``, ``t_id`` and summed ``count`` of each played pair whose keys are both listed.
 
-    Encoding comes first, so that the shuffle carries ids and not long text keys.
+    The user lookup and the sum share one shuffle. If the user dictionary is broadcast, it carries ids
+    in place of long keys. Otherwise it is the join's, and grouping by its key keeps the rows in place.
     """
-    return sum_counts(index_plays(plays, dictionaries))
+    keys = IDS if is_small(dictionaries.users) else ("user_id", *IDS)
+    played = encode_ids(plays.where(F.col("count") > 0), dictionaries, "skip")
+    return sum_counts(played, keys).drop("user_id")
 
 
 def filter_counts(pairs: DataFrame, min_count: int = FILTER_MIN_COUNT) -> DataFrame:

@@ -8,18 +8,19 @@ from tunefold.model import Factors
 from tunefold.operators.joins import lookup
 from tunefold.operators.numbering import number_rows
 from tunefold.operators.top_k import gather_lists
+from tunefold.runtime import cached
 
 
 def score_pairs(factors: Factors, pairs: DataFrame, *, with_vectors: bool = False) -> DataFrame:
     """Append ``model_name`` and ``prediction``, once for each model that knows both ids.
 
-    A pair whose user or track has no vector is a cold start and is dropped. If ``pairs`` has a
-    ``model_name`` already, only that model scores it. ``with_vectors`` keeps ``user_features`` and
-    ``track_features``.
+    The pairs must be distinct, which leaves only tracks as hot keys. A pair whose user or track has
+    no vector is a cold start and is dropped. If ``pairs`` has a ``model_name`` already, only that
+    model scores it. ``with_vectors`` keeps ``user_features`` and ``track_features``.
     """
     max_rank = factors.tracks.agg(F.max(F.size("features"))).first()[0] or 0
     user_keys = ["model_name", "u_id"] if "model_name" in pairs.columns else ["u_id"]
-    joined = lookup(pairs, factors.users.withColumnRenamed("features", "user_features"), user_keys)
+    joined = pairs.join(factors.users.withColumnRenamed("features", "user_features"), user_keys)
     joined = lookup(joined, factors.tracks.withColumnRenamed("features", "track_features"), ["model_name", "t_id"])
     scored = joined.withColumn("prediction", dot("user_features", "track_features", max_rank))
     return scored if with_vectors else scored.drop("user_features", "track_features")
@@ -27,7 +28,8 @@ def score_pairs(factors: Factors, pairs: DataFrame, *, with_vectors: bool = Fals
 
 def sort_predictions(scored: DataFrame) -> DataFrame:
     """Append ``sort_position``: highest prediction first, then the higher track, then the lower user."""
-    return number_rows(scored, [F.desc("prediction"), F.desc("t_id"), "u_id"], "sort_position")
+    with cached(scored):
+        return number_rows(scored, [F.desc("prediction"), F.desc("t_id"), "u_id"], "sort_position")
 
 
 def rank_predictions(scored: DataFrame) -> DataFrame:

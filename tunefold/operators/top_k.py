@@ -18,16 +18,22 @@ _STANDING_COLUMNS = ("n_above", "n_equal", "n_candidates")
 
 
 def recommend_top_k(
-    factors: Factors, users: DataFrame | None = None, k: int = 500, heard: DataFrame | None = None
+    factors: Factors,
+    users: DataFrame | None = None,
+    k: int = 500,
+    heard: DataFrame | None = None,
+    *,
+    keep_empty: bool = False,
 ) -> DataFrame:
     """The ``k`` best tracks of each user in each model, as :func:`top_k_lists` gives them.
 
     ``users`` has one row per ``u_id``, and its other columns are carried along; without it, every
-    user of the models is served. Users without a vector get no row. ``heard`` holds the
-    (``u_id``, ``t_id``) pairs that must not be recommended.
+    user of the models is served. ``heard`` holds the (``u_id``, ``t_id``) pairs that must not be
+    recommended. Users without a vector get no row; nor, unless ``keep_empty``, do those with no track left.
     """
     queries = factors.users if users is None else factors.users.join(users, "u_id")
-    return top_k_lists(queries, factors.tracks, k, query_id="u_id", candidate_id="t_id", barred=heard)
+    lists = top_k_lists(queries, factors.tracks, k, query_id="u_id", candidate_id="t_id", barred=heard)
+    return lists if keep_empty else lists.where(F.size("items") > 0)
 
 
 def top_k_lists(
@@ -43,7 +49,7 @@ def top_k_lists(
     """Replace each query's ``features`` by ``items`` and ``scores``, its ``k`` best candidates.
 
     Lists run from the highest score down, ties to the higher id, and are shorter if the candidates
-    run out. A query with an empty list gets no row. ``barred`` holds pairs of ids to leave out.
+    run out. ``barred`` holds pairs of ids to leave out.
     """
     keep = [name for name in queries.columns if name != "features"]
     shared = share_vectors(candidates, candidate_id, group)
@@ -52,13 +58,14 @@ def top_k_lists(
             queries, candidates, k, query_id=query_id, candidate_id=candidate_id, group=group, barred=barred
         )
         lists = gather_lists(entries, [group, query_id], candidate_id)
-        return queries.join(lists, [group, query_id]).select(*keep, "items", "scores")
+        or_empty = (F.coalesce(name, F.array()).alias(name) for name in ("items", "scores"))
+        return queries.join(lists, [group, query_id], "left").select(*keep, *or_empty)
     queries = queries.repartition(task_count(queries.sparkSession), query_id)
     if barred is not None:
         among_candidates = barred.join(candidates.select(candidate_id), candidate_id, "left_semi")
         per_query = among_candidates.groupBy(query_id).agg(F.collect_set(candidate_id).alias("barred"))
-        queries = queries.join(per_query, query_id, "left")
-    return score_shared(queries, shared, _best(k), keep, _LIST_COLUMNS, group).where(F.size("items") > 0)
+        queries = queries.join(per_query, query_id, "left").withColumn("barred", F.coalesce("barred", F.array()))
+    return score_shared(queries, shared, _best(k), keep, _LIST_COLUMNS, group)
 
 
 def top_k_entries(

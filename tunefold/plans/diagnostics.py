@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tunefold.functions.vectors import squared_norm
 from tunefold.model import Factors
+from tunefold.operators.encoding import index_plays
 from tunefold.operators.joins import lookup
 from tunefold.operators.least_squares import gram_matrices
-from tunefold.operators.metrics import aggregate_for_each, distinct_users, judge_users, squared_errors, user_means
+from tunefold.operators.metrics import aggregate_for_each, judge_users, squared_errors, user_means
 from tunefold.operators.popularity import track_listeners
 from tunefold.operators.ratings import family_rating, has_keys, indexed_pairs
 from tunefold.operators.scoring import score_pairs
@@ -18,7 +19,7 @@ from tunefold.plans.inputs import (
     CHOSEN_MODEL,
     EVALUATED_LENGTH,
     held_out_truth,
-    indexed_split,
+    held_out_users,
     model_specs,
     name_precision,
     open_model,
@@ -28,6 +29,7 @@ from tunefold.plans.inputs import (
 )
 from tunefold.runtime import small_frame, union_all
 from tunefold.sources.dataset import HELD_OUT_SPLITS, Dataset
+from tunefold.sources.scratch import stored
 
 __all__ = [
     "cold_start_report",
@@ -51,18 +53,17 @@ def cold_start_report(spark: SparkSession, data_dir: str, *, models_dir: str | N
     pairs are counted by set first and matched with the models afterwards.
     """
     data, factors = open_models(spark, data_dir, models_dir)
-
-    def known_to(vectors: DataFrame, dictionary: DataFrame, id_column: str, name: str) -> DataFrame:
-        models = vectors.groupBy(id_column).agg(F.sort_array(F.collect_list("model_name")).alias(name))
-        return dictionary.join(models, id_column).drop(id_column)
+    knowing = F.sort_array(F.collect_list("model_name"))
+    users = data.user_index.join(factors.users.groupBy("u_id").agg(knowing.alias("user_models")), "u_id")
+    tracks = factors.tracks.groupBy("t_id").agg(knowing.alias("track_models"))
 
     pairs = tagged_plays(data, HELD_OUT_SPLITS).where(has_keys()).drop("count").distinct()
-    pairs = lookup(pairs, known_to(factors.tracks, data.track_index, "t_id", "track_models"), "track_id", "left")
+    pairs = lookup(lookup(pairs, data.track_index, "track_id", "left"), tracks, "t_id", "left")
     by_user = pairs.groupingSets(
         [["split_name", "user_id", "track_models"], ["split_name", "user_id"]], "split_name", "user_id", "track_models"
     ).agg(F.grouping("track_models").alias("users"), (F.count("*") * (1 - F.grouping("track_models"))).alias("pairs"))
     by_set = (
-        by_user.join(known_to(factors.users, data.user_index, "u_id", "user_models"), "user_id", "left")
+        by_user.join(users, "user_id", "left")
         .groupBy("split_name", "user_models", "track_models")
         .agg(F.sum("pairs").alias("pairs"), F.sum("users").alias("users"))
     )
@@ -124,7 +125,7 @@ def model_list_agreement(
     matches = list(combinations(factors.names, 2))
     columns = "model_a string, model_b string"
     sides = [F.lit([match[side] for match in matches]).cast("array<string>") for side in (0, 1)]
-    lists = _by_model(recommend_top_k(factors, distinct_users(indexed_split(data, "validation")), k), "items")
+    lists = _by_model(recommend_top_k(factors, held_out_users(data, "validation"), k), "items")
     matched = lists.select("by_model", F.inline(F.arrays_zip(*sides)).alias("model_a", "model_b"))
     first, second = (F.col("by_model")[F.col(name)] for name in ("model_a", "model_b"))
     overlaps = matched.select(
@@ -152,11 +153,12 @@ def metrics_by_user_activity(
     """A model's validation scores for light and heavy listeners, in bands of doubling history length."""
     data, factors = open_model(spark, data_dir, models_dir, model)
     truth = held_out_truth(data, "validation")
-    plays = lookup(indexed_split(data, "train"), truth.select("u_id"), "u_id", "left_semi")
+    plays = index_plays(data.plays("train"), data.dictionaries.only_users(truth))
     history = plays.groupBy("u_id").agg(F.count_distinct("t_id").alias("history"))
     highest_bit = F.expr("shiftleft(1L, length(bin(history)) - 1)")
-    banded = truth.join(history, "u_id", "left").withColumn("history_from", F.coalesce(highest_bit, F.lit(0)))
-    return name_precision(judge_users(factors, banded, k).groupBy("history_from").agg(*user_means()), k)
+    judged = judge_users(factors, truth, k).join(history, "u_id", "left")
+    bands = judged.groupBy(F.coalesce(highest_bit, F.lit(0)).alias("history_from"))
+    return name_precision(bands.agg(*user_means()), k)
 
 
 def recommendation_coverage(
@@ -164,7 +166,7 @@ def recommendation_coverage(
 ) -> DataFrame:
     """How many of its tracks each model offers the validation users, and how popular those are."""
     data, factors = open_models(spark, data_dir, models_dir)
-    lists = recommend_top_k(factors, distinct_users(indexed_split(data, "validation")), k)
+    lists = recommend_top_k(factors, held_out_users(data, "validation"), k)
     entries = lists.select("model_name", "u_id", F.explode("items").alias("t_id"))
     tracks = union_all([entries, factors.tracks.select("model_name", "t_id")])
     offered = tracks.groupBy("model_name", "t_id").agg(F.count("u_id").alias("entries"))
@@ -183,8 +185,9 @@ def recommendation_coverage(
 def expected_percentile_rank(spark: SparkSession, data_dir: str, *, models_dir: str | None = None) -> DataFrame:
     """How far down its full ranking each model puts the validation plays: 0 is the top, 0.5 is chance."""
     data, factors = open_models(spark, data_dir, models_dir)
-    scored = score_pairs(factors, indexed_pairs(data.plays("validation"), data.dictionaries), with_vectors=True)
-    placed = score_standing(scored.drop("track_features").withColumnRenamed("user_features", "features"), factors.tracks)
+    pairs = stored(indexed_pairs(data.plays("validation"), data.dictionaries))
+    scored = score_pairs(factors, pairs, with_vectors=True).drop("track_features")
+    placed = score_standing(scored.withColumnRenamed("user_features", "features"), factors.tracks)
     percentile = (F.col("n_above") + F.col("n_equal") / 2) / F.col("n_candidates")
     weight = F.col("count").cast("double")
     return aggregate_for_each(

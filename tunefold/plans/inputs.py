@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from tunefold.errors import ModelNotFoundError
 from tunefold.model import Factors, ModelSpec
 from tunefold.operators.encoding import index_plays
-from tunefold.operators.metrics import label_sets
+from tunefold.operators.metrics import distinct_users, label_sets
 from tunefold.operators.ratings import indexed_pairs
 from tunefold.runtime import union_all
 from tunefold.sources.dataset import Dataset
 from tunefold.sources.models import ModelStore
+from tunefold.sources.scratch import stored
 
 # The parameters of the model in service, and the list length at which models are judged.
 CHOSEN_MODEL = ModelSpec(reg=0, alpha=40, rank=21)
@@ -76,8 +77,13 @@ def indexed_split(data: Dataset, split: str) -> DataFrame:
 
 
 def held_out_truth(data: Dataset, split: str) -> DataFrame:
-    """Each user's ``labels`` in a held-out split."""
-    return label_sets(indexed_split(data, split))
+    """Each user's ``labels`` in a held-out split, computed once for all models."""
+    return stored(label_sets(indexed_split(data, split)))
+
+
+def held_out_users(data: Dataset, split: str) -> DataFrame:
+    """Each ``u_id`` of a held-out split once."""
+    return stored(distinct_users(indexed_split(data, split)))
 
 
 def training_pairs(data: Dataset) -> DataFrame:

@@ -1,15 +1,18 @@
 """Jobs that apply one model: lists for listeners, scores for given pairs, and look-alikes."""
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunefold.functions.vectors import is_zero
-from tunefold.model import DEFAULT_SEED, Factors
+from tunefold.model import DEFAULT_SEED
 from tunefold.operators.joins import lookup
-from tunefold.operators.metrics import distinct_users, join_truth_ranked
+from tunefold.operators.metrics import join_truth_ranked
 from tunefold.operators.neighbours import approximate_neighbours, approximate_top_k, nearest_neighbours
 from tunefold.operators.popularity import most_listened, track_listeners
-from tunefold.operators.ratings import observed_pairs
+from tunefold.operators.ratings import observed_rows
 from tunefold.operators.scoring import rank_predictions, score_pairs, sort_predictions
 from tunefold.operators.top_k import flatten_recommendations, recommend_top_k, top_k_entries
 from tunefold.plans.inputs import (
@@ -17,13 +20,14 @@ from tunefold.plans.inputs import (
     SERVED_LENGTH,
     heard_tracks,
     held_out_truth,
+    held_out_users,
     indexed_split,
     open_model,
     open_vectors,
     training_pairs,
 )
-from tunefold.runtime import union_all
-from tunefold.sources.scratch import output_folder
+from tunefold.runtime import concurrently, union_all
+from tunefold.sources.scratch import checkpoint, output_folder
 from tunefold.sources.versioned import Change, VersionedTables
 
 __all__ = [
@@ -53,7 +57,7 @@ def recommend_top_500(
 ) -> DataFrame:
     """Each validation user's best tracks, played or not, as one ranked list with scores."""
     data, factors = open_model(spark, data_dir, models_dir, model)
-    lists = recommend_top_k(factors, distinct_users(indexed_split(data, "validation")), k)
+    lists = recommend_top_k(factors, held_out_users(data, "validation"), k)
     entries = F.arrays_zip("items", "scores").cast("array<struct<t_id: bigint, rating: double>>")
     return lists.select("u_id", entries.alias("recommendations"))
 
@@ -138,13 +142,19 @@ def recommend_with_fallback(
 ) -> DataFrame:
     """A list for every listener in the feed: the model's if it knows their taste, else the most popular."""
     data, factors = open_model(spark, data_dir, models_dir, model)
-    listeners = track_listeners(observed_pairs(data.plays("train")), "track_id").join(data.track_index, "track_id")
+    listens = lookup(observed_rows(data.plays("train")), data.track_index, "track_id").select("user_id", "t_id")
     active = data.feed().where(F.col("user_id").isNotNull()).select("user_id").distinct()
-    with_taste = Factors(factors.names, factors.users.where(~is_zero("features")), factors.tracks)
-    known = active.join(data.user_index, "user_id")
-    personal = recommend_top_k(with_taste, known, k).select("user_id", "items", F.lit("model").alias("source"))
-    others = active.join(known.join(with_taste.users, "u_id", "left_semi"), "user_id", "left_anti")
-    popular = others.withColumns({"items": most_listened(listeners, k), "source": F.lit("popular")})
+    tastes = data.user_index.join(factors.users.where(~is_zero("features")), "u_id")
+    chart, users = concurrently(
+        spark,
+        [
+            partial(most_listened, track_listeners(listens.distinct()), k),
+            partial(checkpoint, active.join(tastes, "user_id", "left")),
+        ],
+    )
+    has_taste = F.col("features").isNotNull()
+    personal = recommend_top_k(replace(factors, users=users.where(has_taste)), k=k).withColumn("source", F.lit("model"))
+    popular = users.where(~has_taste).withColumns({"items": chart, "source": F.lit("popular")})
     entries = union_all([personal, popular]).select("user_id", F.posexplode("items").alias("earlier", "t_id"), "source")
     return entries.select("user_id", (F.col("earlier") + 1).alias("list_position"), "t_id", "source")
 
@@ -230,5 +240,5 @@ def approx_top_500(
 ) -> DataFrame:
     """Nearly the best tracks for each test user, with true scores, from a part of the catalog."""
     data, factors = open_model(spark, data_dir, models_dir, model)
-    users = distinct_users(indexed_split(data, "test"))
+    users = held_out_users(data, "test")
     return flatten_recommendations(approximate_top_k(factors, users, k, recall, seed), "u_id")

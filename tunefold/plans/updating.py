@@ -23,7 +23,7 @@ from tunefold.plans.inputs import (
 from tunefold.plans.training import train_missing
 from tunefold.runtime import cached, concurrently, small_frame
 from tunefold.sources.models import ModelStore
-from tunefold.sources.scratch import output_folder, resumable_folder
+from tunefold.sources.scratch import output_folder, resumable_folder, stored
 from tunefold.sources.versioned import Change, VersionedTables
 
 __all__ = [
@@ -66,7 +66,7 @@ def fold_in_new_tracks(
     data, factors = open_model(spark, data_dir, models_dir, model)
     modelled = data.track_index.join(factors.tracks, "t_id", "left_semi")
     plays = lookup(observed_rows(data.plays("train")), modelled, "track_id", "left_anti")
-    ratings = sum_ratings(lookup(plays, data.user_index, "user_id"), ["track_id", "u_id"])
+    ratings = stored(sum_ratings(lookup(plays, data.user_index, "user_id"), ["track_id", "u_id"]))
     vectors = fold_in_by_join(ratings, factors.users, owner="track_id", partner="u_id", alpha=alpha, reg=reg)
     return vectors.select("track_id", F.col("n_pairs").alias("n_users"), "features")
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tunefold.errors import ResumeMismatchError, TunefoldError
 from tunefold.sources import files
+from tunefold.sources.parquet import write_table
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -63,3 +64,12 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder and cut its lineage."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def stored(frame: DataFrame) -> DataFrame:
+    """As :func:`checkpoint`, but as a Parquet table, whose true size the optimiser then knows.
+
+    That matters for a small result of large inputs: it can be broadcast instead of forcing the other
+    side of a join through a shuffle.
+    """
+    return write_table(frame, f"{shared_folder(frame.sparkSession)}/{files.unique_name('tunefold-table')}")

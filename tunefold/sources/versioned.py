@@ -73,6 +73,10 @@ class VersionedTables:
             rows = rows.join(changed, table["keys"], "left_anti").unionByName(newest)
         return rows.drop(_WRITTEN_IN)
 
+    def read_if_present(self, name: str) -> list[DataFrame]:
+        """A table's current rows, or nothing before its first commit; for adding to a union."""
+        return [self.read(name)] if self.has(name) else []
+
     def commit(self, change: Change) -> None:
         """Apply all parts of a change as one. An upsert writes only its own rows."""
         number = self._head["number"] + 1

@@ -17,7 +17,7 @@ from tunefold.operators.training import RatingMatrix, fit_implicit_als
 from tunefold.plans.inputs import CHOSEN_MODEL, open_model, open_vectors, training_pairs
 from tunefold.runtime import cached, concurrently, union_all
 from tunefold.sources.models import ModelStore
-from tunefold.sources.scratch import resumable_folder
+from tunefold.sources.scratch import resumable_folder, stored
 from tunefold.sources.versioned import Change, VersionedTables
 from tunefold.streaming.feed import FILES_PER_BATCH, first_deliveries, read_feed, run_to_end
 
@@ -40,27 +40,29 @@ def stream_refresh_user_vectors(
 ) -> DataFrame:
     """Refit the vectors of the users who just played, holding the model's track vectors still.
 
-    A stored history starts from the training plays and gains each batch's counts, so a vector
-    always reflects everything that its user has played.
+    Each batch's counts are stored as well, so a vector reflects everything that its user has
+    played, in the training plays and in the feed.
     """
     data, tracks = open_vectors(spark, data_dir, models_dir, model, "track")
     folder = resumable_folder(spark, out_dir, data_dir=data_dir, alpha=alpha, reg=reg, model=model, models=models_dir)
     tables = VersionedTables(spark, folder, keys={"user_vectors": ["user_id"]})
     pair = ["user_id", "t_id"]
+    modelled = data.track_index.join(tracks, "t_id", "left_semi")
 
-    def counted(plays: DataFrame) -> DataFrame:
-        return sum_counts(lookup(observed_rows(plays), data.track_index, "track_id"), pair)
+    def with_track_ids(plays: DataFrame) -> DataFrame:
+        return lookup(observed_rows(plays), modelled, "track_id").select(*pair, "count")
+
+    training = with_track_ids(data.plays("train"))
 
     def refresh(events: DataFrame) -> Change:
-        added = lookup(counted(events), tracks.select("t_id"), "t_id", "left_semi")
-        earlier = tables.read("history").join(added.select("user_id").distinct(), "user_id", "left_semi")
+        added = stored(sum_counts(with_track_ids(events), pair))
+        history = union_all([training, *tables.read_if_present("feed_counts")])
+        earlier = lookup(history, stored(added.select("user_id").distinct()), "user_id", "left_semi")
         ratings = sum_ratings(earlier.unionByName(added), pair)
         vectors = fold_in(ratings, tracks, owner="user_id", partner="t_id", alpha=alpha, reg=reg)
         refreshed = vectors.select("user_id", F.col("n_pairs").alias("n_tracks"), "features")
-        return Change(append={"history": added}, upsert={"user_vectors": refreshed})
+        return Change(append={"feed_counts": added}, upsert={"user_vectors": refreshed})
 
-    if not tables.has("history"):
-        tables.commit(Change(append={"history": counted(data.plays("train"))}))
     feed = read_feed(data, files_per_batch).select("event_id", "user_id", "track_id", F.lit(1).alias("count"))
     run_to_end(first_deliveries(feed), tables, refresh)
     return tables.read("user_vectors")
@@ -99,7 +101,7 @@ def stream_retrain_and_serve(
         spec = ModelSpec(**settings, name=_model_name(start))
         if store.holds(spec, data.dictionary_dir):
             return
-        live = union_all([plays, *([tables.read("scored_plays")] if tables.has("scored_plays") else [])])
+        live = union_all([plays, *tables.read_if_present("scored_plays")])
         known = live.where(utc_date("received_at") < start).select(*IDS, F.lit(1).alias("count")).dropna()
         with cached(project_ratings(sum_counts(tables.read("base").unionByName(known)))) as ratings:
             matrix = RatingMatrix.measure(ratings)
@@ -107,7 +109,7 @@ def stream_retrain_and_serve(
             store.save(spec, factors, data.dictionary_dir, **matrix.describe())
 
     def serve(events: DataFrame) -> Change:
-        plays = encode_ids(events, data.dictionaries, "null").select("event_id", "received_at", *IDS)
+        plays = stored(encode_ids(events, data.dictionaries, "null").select("event_id", "received_at", *IDS))
         starts = [date.fromisoformat(start) for start in tables.notes.get("interval_starts", [])]
         seen = sorted(row[0] for row in events.select(_interval_start(interval_days)).distinct().collect())
         starts = starts or seen[:1]
@@ -121,10 +123,10 @@ def stream_retrain_and_serve(
         )
         needed = {max((start for start in switches if start <= interval), default=None) for interval in seen}
         models = Factors.together([first_model, store.load(*(_model_name(start) for start in needed if start))])
-        served = plays.withColumn("model_name", in_service)
-        scores = score_pairs(models, served).select("event_id", F.col("prediction").alias("score"))
+        served, pair = plays.withColumn("model_name", in_service), ["model_name", *IDS]
+        scores = score_pairs(models, served.select(*pair).distinct()).withColumnRenamed("prediction", "score")
         return Change(
-            append={"scored_plays": served.join(scores, "event_id", "left")},
+            append={"scored_plays": lookup(served, scores, pair, "left").select(*served.columns, "score")},
             notes={"interval_starts": [start.isoformat() for start in starts + due]},
         )
 

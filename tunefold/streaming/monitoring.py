@@ -39,7 +39,7 @@ def stream_daily_top_tracks(
     is_late = more_than_hours_after("received_at", "played_at", late_after_hours)
 
     def redraw(changed: DataFrame) -> Change:
-        known = union_all([changed, *([charts.read("chart")] if charts.has("chart") else [])])
+        known = union_all([changed, *charts.read_if_present("chart")])
         totals = known.groupBy("play_date", "track_id").agg(*(F.max(n).alias(n) for n in ("listeners", "plays")))
         position = F.row_number().over(Window.partitionBy("play_date").orderBy(F.desc("listeners"), "track_id"))
         chart = totals.select("play_date", position.alias("chart_position"), "track_id", "listeners", "plays")
@@ -70,7 +70,8 @@ def stream_daily_hit_rate(
 ) -> DataFrame:
     """Keep, for each UTC day, the share of plays that were on the listener's list.
 
-    A falling rate shows that the model is going stale. Each batch ranks for its own listeners only.
+    A falling rate shows that the model is going stale. Each batch ranks for its own listeners only,
+    whose plays are first counted by day and track, however many they are.
     """
     data, factors = open_model(spark, data_dir, models_dir, model)
     folder = resumable_folder(spark, out_dir, data_dir=data_dir, k=k, model=factors.names[0], models_dir=models_dir)
@@ -78,17 +79,16 @@ def stream_daily_hit_rate(
     figures = ("plays", "served_plays", "hits")
 
     def add_batch(events: DataFrame) -> Change:
-        encoded = encode_ids(events, data.dictionaries, "null")
-        plays = encoded.groupBy("play_date", "u_id", "t_id").agg(F.count("*").alias("plays"))
-        served = plays.join(factors.users, "u_id", "left_semi")
-        played = served.groupBy("u_id").agg(F.collect_set("t_id").alias("played"))
-        lists = recommend_top_k(factors, played, k)
-        foreseen = lists.select("u_id", F.explode(F.array_intersect("items", "played")).alias("t_id"))
+        of_listed_users = encode_ids(events, data.dictionaries, "null").where(F.col("u_id").isNotNull())
+        pairs = of_listed_users.groupBy("u_id", "play_date", "t_id").count()
+        users = pairs.groupBy("u_id").agg(F.collect_list(F.struct("play_date", "t_id", "count")).alias("played"))
+        lists = recommend_top_k(factors, users, k, keep_empty=True)
+        served = lists.withColumn("found", F.array_intersect("items", "played.t_id")).select("found", F.inline("played"))
+        hits = F.when(F.array_contains("found", F.col("t_id")), F.col("count"))
         parts = [
             events.select("play_date", F.lit(1).alias("plays")),
-            served.withColumnRenamed("plays", "served_plays"),
-            served.join(foreseen, ["u_id", "t_id"], "left_semi").withColumnRenamed("plays", "hits"),
-            *([tables.read("daily")] if tables.has("daily") else []),
+            served.select("play_date", F.col("count").alias("served_plays"), hits.alias("hits")),
+            *tables.read_if_present("daily"),
         ]
         daily = union_all(parts).groupBy("play_date").agg(*(F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in figures))
         return Change(replace={"daily": daily.withColumn("hit_rate", F.try_divide("hits", "served_plays"))})
