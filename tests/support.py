@@ -64,8 +64,8 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, to
 
 
 def modification_times(folder: Path | str) -> dict[Path, int]:
-    """Every file under a folder, to show later that none was touched."""
-    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+    """Every file under a folder but Hadoop's hidden checksums, to show later that none was touched."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("[!.]*") if path.is_file()}
 
 
 def _exact_part(value: object) -> object:

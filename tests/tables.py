@@ -36,7 +36,8 @@ SCHEMAS = {
 }
 
 # Keys that differ only in case, padding or Unicode form, and two whose UTF-16 order is misleading.
-_ODD_KEYS = ["", " ", "k1", "K1", "k1 ", "é", "é", "～", "\U0001f3b5", "x" * 300]
+_ODD_KEYS = ["", " ", "k1", "K1", "k1 ", "\u00e9", "e\u0301", "\uff5e", "\U0001f3b5", "x" * 300]
+_TITLES = [None, "", "b", "B\tside", "歌"]
 
 
 def write_rows(path: Path, table: str, rows: list[tuple]) -> None:
@@ -70,7 +71,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "plays_validation": _plays(draw, users[:20] + users[45:55], tracks, 300) + [("U0", t, 1) for t in tracks[:620]],
         "plays_test": _plays(draw, users[15:52], tracks, 400) + [("U16", t, None) for t in tracks[50:]],
         "play_feed": _feed(draw, [*users, "new 1", "new 2"], tracks[:40] + tracks[660:]),
-        "track_catalog": [(t, draw.choice([None, "", "b", "B\tside", "歌"])) for t in draw.choices([None, *tracks], k=1500)],
+        "track_catalog": [(track, draw.choice(_TITLES)) for track in draw.choices([None, *tracks], k=1500)],
         "user_index": user_index,
         "track_index": track_index,
     }
@@ -98,7 +99,8 @@ def _feed(draw: random.Random, users: list[str], tracks: list[str]) -> list[tupl
         received = datetime(2024, 3, 8, tzinfo=UTC) + timedelta(minutes=20 * number)
         delay = draw.choice([None, -day, day, day + tick, 9 * day, tick, *[timedelta(0)] * 8])
         track = draw.choice([None, *tracks, *["T0"] * 40])
-        events.append((2**40 + number, draw.choice([None, *users]), track, None if delay is None else received - delay, received))
+        played = None if delay is None else received - delay
+        events.append((2**40 + number, draw.choice([None, *users]), track, played, received))
     return events + draw.choices(events, k=100) + [events[5]] * 50
 
 

@@ -19,7 +19,8 @@ def test_index_train_evaluate_and_publish(spark, small_dir, tmp_path, capsys):
     assert main(["build_dictionaries_and_index", small_dir, "--out-dir", index]) == 0
     assert main(["train_model_grid", small_dir, "--index-dir", index, "--out-dir", models, *grid]) == 0
     assert main(["train_variant_models", small_dir, "--index-dir", index, "--out-dir", models, "--rank", "3"]) == 0
-    assert main(["evaluate_models_validation", small_dir, "--models-dir", models, "--out-dir", report, "--result", result]) == 0
+    outputs = ["--out-dir", report, "--result", result]
+    assert main(["evaluate_models_validation", small_dir, "--models-dir", models, *outputs]) == 0
     metrics = spark.read.parquet(result).collect()
     assert sorted(row.model_name for row in metrics) == ["als_0.5_40_3", "filter_als_0_20_3", "log_als_0_20_3"]
     assert all(row.mean_ap > 0 for row in metrics)

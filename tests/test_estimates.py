@@ -121,7 +121,8 @@ def test_sampled_mean_average_precision_is_within_its_error(spark, data_dir):
     )
     estimates = rows_of(estimate_map_from_user_sample(spark, data_dir))
     whole = rows_of(estimate_map_from_user_sample(spark, data_dir, percent=100))
-    for found, of_all, (name, n_users, mean, spread) in zip(estimates, whole, rows_of(run_sql(data_dir, exact)), strict=True):
+    wanted = rows_of(run_sql(data_dir, exact))
+    for found, of_all, (name, n_users, mean, spread) in zip(estimates, whole, wanted, strict=True):
         assert found[:3] == (name, n_users, math.ceil(n_users / 5))
         assert of_all[3] == pytest.approx(mean)
         assert abs(found[3] - mean) <= 5 * spread / math.sqrt(found[2]) if n_users else found[3] is None
@@ -147,7 +148,8 @@ def test_splits_have_their_shares_and_a_pair_never_moves(spark, data_dir, tmp_pa
         sizes = Counter(row[3] for row in group)
         for split, share in (("train", 0.8), ("validation", 0.1), ("test", 0.1)):
             assert abs(sizes[split] - share * len(group)) <= 5 * math.sqrt(len(group) * share * (1 - share)) + 1
-    assert spark.read.parquet(str(tmp_path / "out/splits/split_name=test")).count() == Counter(r[3] for r in rows)["test"]
+    test_table = spark.read.parquet(str(tmp_path / "out/splits/split_name=test"))
+    assert rows_of(test_table) == [row[:3] for row in rows if row[3] == "test"]
 
     fewer = write_tables(tmp_path / "fewer", plays_train=[row[:3] for row in rows[::-3]])
     assert set(rows_of(split_holdout(spark, fewer))) <= set(rows)
@@ -167,7 +169,8 @@ def test_user_subset_keeps_whole_histories_and_all_held_out_users(spark, data_di
 
     tables = [spark.read.parquet(f"{tmp_path}/training_plays/in_subset={flag}") for flag in ("true", "false")]
     assert {row.user_id for row in tables[0].collect()} == {user for user, _, _, chosen in users if chosen}
-    assert_same(tables[0].union(tables[1]).drop("required"), run_sql(data_dir, "FROM plays_train WHERE user_id NOT NULL"))
+    written = tables[0].union(tables[1]).drop("required")
+    assert_same(written, run_sql(data_dir, "FROM plays_train WHERE user_id NOT NULL"))
     with settings(spark, SHUFFLE_ONLY):
         assert_same(subset_training_users(spark, data_dir), subset)
 

@@ -51,7 +51,9 @@ def test_large_tables_are_not_broadcast(spark, awkward_dir, plan_of, job):
 
 @pytest.mark.parametrize(("n_users", "shuffles"), [(10, ["u_id"]), (20_000, ["user_id", "user_id"])])
 def test_plays_are_filtered_in_the_scan_and_shuffled_once(spark, tmp_path, plan_of, n_users, shuffles):
-    data_dir = write_tables(tmp_path, user_index=[(f"U{n}", n) for n in range(n_users)], track_index=[("T", 0)])
+    users = [(f"U{number}", number) for number in range(n_users)]
+    plays = [(user, "T", 1) for user, _ in users]
+    data_dir = write_tables(tmp_path, plays_train=plays, user_index=users, track_index=[("T", 0)])
     with settings(spark, LARGE_WITHOUT_HOT_KEYS | {LOOKUP_BYTES.setting: "10000"}):
         plan = plan_of(preparation.build_rating_matrix(spark, data_dir))
     assert "GreaterThan(count,0)" in plan

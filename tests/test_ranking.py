@@ -50,14 +50,16 @@ def test_lists_are_ordered_by_score_and_then_by_higher_id(tiny_model, either_pla
 
 def test_heard_tracks_and_unknown_users_are_left_out(spark, tiny_model, either_plan):
     users = small_frame(spark, [(0,), (1,), (3,), (9,)], "u_id bigint")
-    heard = small_frame(spark, [(0, 0), (0, 0), (0, 77), (3, 3), *((1, t) for t in range(4))], "u_id bigint, t_id bigint")
+    pairs = [(0, 0), (0, 0), (0, 77), (3, 3), *((1, track) for track in range(4))]
+    heard = small_frame(spark, pairs, "u_id bigint, t_id bigint")
     lists = [(0, [1, 2, 3]), (1, []), (3, [2, 1, 0])]
     assert rows_of(recommend_top_k(tiny_model, users, 500, heard, keep_empty=True).select("u_id", "items")) == lists
     assert rows_of(recommend_top_k(tiny_model, users, 500, heard).select("u_id", "items")) == lists[::2]
 
 
 def test_cold_pairs_are_left_out_of_the_squared_error(spark, tiny_model):
-    pairs = small_frame(spark, [(0, 0, 5), (1, 1, 4), (2, 3, 8), (9, 0, 1), (0, 9, 1)], "u_id long, t_id long, count long")
+    counts = [(0, 0, 5), (1, 1, 4), (2, 3, 8), (9, 0, 1), (0, 9, 1)]
+    pairs = small_frame(spark, counts, "u_id bigint, t_id bigint, count bigint")
     errors = squared_errors(score_pairs(tiny_model, pairs), ["absent", "tiny"])
     assert rows_of(errors) == [("absent", 0, None), ("tiny", 3, pytest.approx(13 / 3))]
 
@@ -77,10 +79,10 @@ def test_scores_equal_those_of_mllib(spark, small_dir):
     pairs = training_pairs(Dataset(spark, small_dir))
     model = ALS(userCol="u_id", itemCol="t_id", ratingCol="count", implicitPrefs=True, maxIter=2, seed=1).fit(pairs)
     factors = factors_of_mllib("fitted", model)
-    wanted = {row.u_id: [entry.rating for entry in row.recommendations] for row in model.recommendForAllUsers(20).collect()}
+    wanted = dict(model.recommendForAllUsers(20).select("u_id", "recommendations.rating").collect())
     found = {row.u_id: pytest.approx(row.scores, abs=1e-5) for row in recommend_top_k(factors, k=20).collect()}
     assert found == wanted
-    scores = [scored.select("u_id", "t_id", "prediction") for scored in (score_pairs(factors, pairs), model.transform(pairs))]
+    scores = [scored["u_id", "t_id", "prediction"] for scored in (score_pairs(factors, pairs), model.transform(pairs))]
     assert np.allclose(*map(rows_of, scores), rtol=0, atol=1e-5)
 
 
@@ -100,8 +102,12 @@ def test_hand_checked_metrics(spark, rows, k, roles, precision, mean_ap):
 
 def test_metrics_equal_those_of_mllib(spark):
     draw = random.Random(5)
-    rows = [(u, draw.sample(range(60), draw.randint(1, 30)), draw.sample(range(60), draw.randint(0, 40))) for u in range(300)]
+    rows = [
+        (user, draw.sample(range(60), draw.randint(1, 30)), draw.sample(range(60), draw.randint(0, 40)))
+        for user in range(300)
+    ]
     mllib = RankingMetrics(spark.sparkContext.parallelize([row[1:] for row in rows]))
     others = [F.avg(metric("positions", 20, F.col("n_labels"))) for metric in (recall_at_k, ndcg_at_k)]
     means = ranking_metrics(small_frame(spark, rows, LISTS), 20).agg(*user_means(), *others).first()
-    assert means[1:] == pytest.approx((mllib.precisionAt(20), mllib.meanAveragePrecision, mllib.recallAt(20), mllib.ndcgAt(20)))
+    wanted = mllib.precisionAt(20), mllib.meanAveragePrecision, mllib.recallAt(20), mllib.ndcgAt(20)
+    assert means[1:] == pytest.approx(wanted)

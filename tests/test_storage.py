@@ -36,7 +36,8 @@ def stop(*_):
 def test_a_wrong_schema_is_named_in_full(spark, tmp_path):
     write_tables(tmp_path, plays_test=None)
     pq.write_table(pa.table({"user_id": [1], "count": [1.5]}), tmp_path / "plays_test.parquet")
-    with pytest.raises(SchemaError, match="plays_test.*user_id is bigint.*track_id .string. is missing.*count is double"):
+    problems = "plays_test.*user_id is bigint.*track_id .string. is missing.*count is double"
+    with pytest.raises(SchemaError, match=problems):
         validate_play_splits(spark, str(tmp_path))
 
 
@@ -182,7 +183,8 @@ def test_the_latest_upsert_wins_also_across_a_compaction(spark, tmp_path, monkey
     tables, wanted = VersionedTables(spark, str(tmp_path), keys={"table": ["key"]}), {}
     for version, keys in enumerate(["abc", "b", "bd", "a", "", "ae"]):
         wanted |= dict.fromkeys(keys, version)
-        tables.commit(Change(upsert={"table": small_frame(spark, [(key, version) for key in keys], "key string, v int")}))
+        rows = small_frame(spark, [(key, version) for key in keys], "key string, version int")
+        tables.commit(Change(upsert={"table": rows}))
         assert rows_of(VersionedTables(spark, str(tmp_path)).read("table")) == sorted(wanted.items())
 
 
@@ -198,7 +200,8 @@ def test_imported_mllib_models_score_as_mllib_scores_them(spark, small_dir, tmp_
 
     summary = import_mllib_models(spark, str(tmp_path), str(tmp_path / "out"))
     assert rows_of(summary)[1][:6] == ("log_als_0.1_1_3", "user", 0.1, 1.0, 3, model.userFactors.count())
-    lists = model.recommendForAllUsers(500).join(plays.groupBy("u_id").agg(F.collect_set("t_id").alias("labels")), "u_id")
+    labels = plays.groupBy("u_id").agg(F.collect_set("t_id").alias("labels"))
+    lists = model.recommendForAllUsers(500).join(labels, "u_id")
     mllib = RankingMetrics(lists.select("recommendations.t_id", F.col("labels").cast("array<int>")).rdd.map(tuple))
     (scores,) = evaluation.evaluate_models_validation(spark, small_dir, models_dir=str(tmp_path / "out")).collect()
     assert scores[2:] == pytest.approx((mllib.precisionAt(500), mllib.meanAveragePrecision))

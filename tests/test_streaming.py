@@ -69,7 +69,8 @@ def test_each_play_is_indexed_or_set_aside_once(spark, feed):
     assert_same(indexed, run_sql(feed.data_dir, ingest_sql.INDEXED_EVENTS_SQL))
     set_aside = VersionedTables(spark, feed.out_dir).read("set_aside").collect()
     assert sorted(row.event_id for row in set_aside + indexed.collect()) == sorted({event[0] for event in feed.events})
-    assert {row.reason for row in set_aside} == {"null_user_id", "null_track_id", "unlisted_user_id", "unlisted_track_id"}
+    reasons = {row.reason for row in set_aside}
+    assert reasons == {"null_user_id", "null_track_id", "unlisted_user_id", "unlisted_track_id"}
 
 
 def test_play_counts(feed):
@@ -133,8 +134,9 @@ def test_plays_are_scored_by_the_model_of_their_week(spark, feed):
     mondays = {"retrained_2024-03-11": date(2024, 3, 11), "retrained_2024-03-18": date(2024, 3, 18)}
     assert store.names() == list(mondays) and store.in_service() == "retrained_2024-03-18"
     for name, monday in mondays.items():
-        trained_on = f"""SELECT u_id, t_id FROM pairs UNION SELECT u_id, t_id FROM events JOIN user_index USING (user_id)
-                         JOIN track_index USING (track_id) WHERE received_at < '{monday} 00:00:00+00'"""
+        trained_on = f"""SELECT u_id, t_id FROM pairs UNION SELECT u_id, t_id FROM events
+                         JOIN user_index USING (user_id) JOIN track_index USING (track_id)
+                         WHERE received_at < '{monday} 00:00:00+00'"""
         assert store.record(name)["n_pairs"] == len(select(feed.data_dir, trained_on))
 
     vectors = {row[:3]: np.array(row[3]) for row in rows_of(store.load(*mondays).stacked())}
@@ -144,7 +146,8 @@ def test_plays_are_scored_by_the_model_of_their_week(spark, feed):
     plays = result.collect()
     assert sorted(play.event_id for play in plays) == sorted(received)
     for play in plays:
-        name = max((name for name, monday in mondays.items() if monday <= received[play.event_id]), default="als_0_40_21")
+        begun = [name for name, monday in mondays.items() if monday <= received[play.event_id]]
+        name = max(begun, default="als_0_40_21")
         user, track = vectors.get((name, "user", play.u_id)), vectors.get((name, "track", play.t_id))
         assert play.model_name == name
         assert play.score == (None if user is None or track is None else pytest.approx(user @ track))
@@ -163,7 +166,8 @@ def test_a_feed_without_a_column_is_refused(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "job", [ingest.stream_extend_user_dictionary, learning.stream_refresh_user_vectors, learning.stream_retrain_and_serve]
+    "job",
+    [ingest.stream_extend_user_dictionary, learning.stream_refresh_user_vectors, learning.stream_retrain_and_serve],
 )
 def test_an_empty_feed_gives_an_empty_table(spark, empty_dir, job):
     assert job(spark, empty_dir).count() == 0

@@ -35,7 +35,8 @@ def test_every_model_of_the_grid_is_well_fitted(spark, small_dir):
     specs = parameter_grid((0, 50, 100), (1, 20, 40), (5, 13, 21))
     assert {name for name, *_ in vectors} == {spec.name for spec in specs}
     for spec in specs:
-        assert_well_fitted(matrix, [row for name, *row in vectors if name == spec.name], spec.alpha, spec.reg, spec.rank)
+        own = [row for name, *row in vectors if name == spec.name]
+        assert_well_fitted(matrix, own, spec.alpha, spec.reg, spec.rank)
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
@@ -73,7 +74,7 @@ def test_model_from_raw_plays_is_well_fitted_repeatable_and_saved(spark, medium_
 
 @pytest.mark.parametrize("tables", ["small_dir", "medium_dir"])
 def test_a_hit_track_is_kept_out_of_a_single_task(spark, request, tables):
-    pairs = [(user, track, float(count)) for user, track, count in select(request.getfixturevalue(tables), "FROM pairs")]
+    pairs = select(request.getfixturevalue(tables), "SELECT u_id, t_id, count::DOUBLE FROM pairs")
     ratings = spark.createDataFrame(pairs, RATINGS)
     assert RatingMatrix.measure(ratings).suits_mllib
     with settings(spark, {HOT_KEY_ROWS.setting: "100"}):

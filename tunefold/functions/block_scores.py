@@ -32,8 +32,8 @@ class CandidateBlock:
         self.ids = ids[order]
         self.queries_at_once = max(_MIN_QUERIES, _SCREEN_CELLS // (len(ids) + 1))
         self._columns = np.ascontiguousarray(vectors[order].T)
-        self._longest = _positive(np.linalg.norm(vectors, axis=1).max(initial=0))
-        self._scaled = (self._columns / self._longest).astype(np.float32)
+        longest = _positive(np.linalg.norm(vectors, axis=1).max(initial=0))
+        self._scaled = (self._columns / longest).astype(np.float32)
         self._slack = np.float32(2 * (vectors.shape[1] + 4) * np.finfo(np.float32).eps)
 
     def best(
@@ -45,9 +45,7 @@ class CandidateBlock:
         """
         if not len(self.ids):
             return np.zeros(len(queries), dtype=np.int64), self.ids, np.empty(0)
-        rough, scale = self._screen(queries)
-        # An all-zero query ties everywhere, so its ids alone decide.
-        rough[scale == 0] = -np.arange(len(self.ids), dtype=np.float32)
+        rough = self._screen(queries)
         if barred is not None:
             numbers, ids = barred
             places = len(self.ids) - 1 - np.searchsorted(self.ids[::-1], ids).clip(max=len(self.ids) - 1)
@@ -66,20 +64,21 @@ class CandidateBlock:
         winners = np.take_along_axis(contenders, order, axis=1)[kept]
         return counts.clip(max=k), self.ids[winners], np.take_along_axis(scores, order, axis=1)[kept]
 
-    def standing(self, queries: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each query, how many candidates score above its mark and how many exactly on it."""
-        rough, scale = self._screen(queries)
-        rough -= (marks / _positive(scale)).astype(np.float32)[:, None]
-        above = np.bitwise_count(np.packbits(rough > self._slack, axis=1)).sum(axis=1, dtype=np.int64)
-        rows, places = _cells(np.abs(rough, out=rough) <= self._slack)
-        gaps = self._exact(queries[rows], places[:, None])[:, 0] - marks[rows]
-        above += np.bincount(rows[gaps > 0], minlength=len(queries))
-        return above, np.bincount(rows[gaps == 0], minlength=len(queries))
-
-    def _screen(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rough scores between -1 and 1, and for each query the factor they were scaled down by."""
+    def standing(self, query: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many candidates one query scores above each of the marks, and how many exactly on it."""
+        scores = np.sort(sum(values * value for values, value in zip(self._columns, query, strict=True)))
+        below, not_above = np.searchsorted(scores, marks, "left"), np.searchsorted(scores, marks, "right")
+        return len(scores) - not_above, not_above - below
+
+    def _screen(self, queries: np.ndarray) -> np.ndarray:
+        """Rough scores, scaled to lie between -1 and 1 so that one slack holds for all queries.
+
+        An all-zero query ties everywhere, so it gets the order of the ids instead.
+        """
         lengths = np.linalg.norm(queries, axis=1)
-        return (queries / _positive(lengths)[:, None]).astype(np.float32) @ self._scaled, lengths * self._longest
+        rough = (queries / _positive(lengths)[:, None]).astype(np.float32) @ self._scaled
+        rough[lengths == 0] = -np.arange(len(self.ids), dtype=np.float32)
+        return rough
 
     def _exact(self, queries: np.ndarray, places: np.ndarray) -> np.ndarray:
         scores = np.zeros(places.shape)

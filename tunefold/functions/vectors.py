@@ -3,12 +3,18 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# More terms would make a generated method too long for the JVM to compile.
+_MAX_WRITTEN_OUT = 24
+
 
 def dot(left: str, right: str, max_rank: int) -> Column:
     """The dot product of two vectors of at most ``max_rank`` values, summed from first to last.
 
-    The sum is written out because lambda functions would keep the stage out of generated code.
+    A short sum is written out, because lambda functions would keep the stage out of generated code.
     """
+    if max_rank > _MAX_WRITTEN_OUT:
+        products = F.zip_with(left, right, lambda a, b: a.cast("double") * b)
+        return F.aggregate(products, F.lit(0.0), lambda total, value: total + value)
     terms = (f"coalesce(double(get(`{left}`, {i})) * get(`{right}`, {i}), 0D)" for i in range(max_rank))
     return F.expr(" + ".join(["0D", *terms]))
 

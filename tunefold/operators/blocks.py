@@ -28,7 +28,7 @@ from tunefold.functions.draws import bucket_of
 from tunefold.limits import SHARED_VECTOR_BYTES, TILE_ROWS
 from tunefold.runtime import small_frame, task_count
 
-Scorer = Callable[[pa.RecordBatch, CandidateBlock], dict[str, pa.Array]]
+Scorer = Callable[[pa.RecordBatch, CandidateBlock], dict[str, pa.Array | np.ndarray]]
 
 _BYTES_PER_VALUE = 8
 _MIN_TILE_QUERIES = 256
@@ -88,7 +88,7 @@ def score_tiled(
     blocks = F.broadcast(small_frame(spark, layout, schema))
     query_rows = (
         queries.join(blocks, group)
-        .withColumn("query_block", bucket_of(F.col("query_blocks"), *keep))
+        .withColumn("query_block", bucket_of(F.col("query_blocks"), query_id))
         .withColumn("candidate_block", F.explode(F.sequence(F.lit(0), F.col("candidate_blocks") - 1)))
     )
     candidate_block = bucket_of(F.col("candidate_blocks"), candidate_id)
@@ -108,23 +108,20 @@ def score_tiled(
         query_rows = query_rows.join(per_block, [query_id, "candidate_blocks", "candidate_block"], "left")
         query_rows = query_rows.withColumn("barred", F.coalesce("barred", F.array()))
 
-    result_schema = _result_schema(queries, keep, added)
-    names = result_schema.names
-
     def score(tile_queries: pa.Table, tile_candidates: pa.Table) -> pa.Table:
         if not (tile_queries.num_rows and tile_candidates.num_rows):
             return pa.table({})
         ids, vectors = (tile_candidates[name].combine_chunks() for name in (candidate_id, "features"))
         block = CandidateBlock(ids.to_numpy(), matrix_of(vectors))
-        scored = [part for batch in tile_queries.to_batches() for part in _score_in_slices(batch, block, scorer, keep)]
-        return pa.Table.from_batches(scored).select(names)
+        batches = tile_queries.sort_by(query_id).to_batches()
+        return pa.Table.from_batches(part for batch in batches for part in _score_in_slices(batch, block, scorer, keep))
 
     tile = [group, "query_block", "candidate_block"]
     left, right = (
         rows.toDF(*rows.columns).repartition(task_count(spark), *tile).groupBy(*tile)
         for rows in (query_rows, candidate_rows)
     )
-    return left.cogroup(right).applyInArrow(score, result_schema)
+    return left.cogroup(right).applyInArrow(score, _result_schema(queries, keep, added))
 
 
 def _tile_layout(queries: DataFrame, candidates: DataFrame, group: str) -> list[tuple[object, int, int]]:

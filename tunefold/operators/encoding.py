@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunefold.model import Dictionaries
-from tunefold.operators.joins import lookup
+from tunefold.operators.joins import lookup, narrowed
 from tunefold.operators.numbering import number_rows
 from tunefold.runtime import concurrently
 
@@ -55,7 +55,7 @@ def next_id(dictionary: DataFrame, id_column: str) -> int:
 def new_entries(dictionary: DataFrame, rows: DataFrame, key: str, id_column: str) -> DataFrame:
     """Entries for the keys of ``rows`` that a dictionary lacks, most frequent first, after its ids."""
     counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
-    unlisted = counts.join(dictionary, key, "left_anti")
+    unlisted = counts.join(narrowed(dictionary, rows, [key]), key, "left_anti")
     numbered = number_rows(unlisted, [F.desc("count"), key], id_column, start=next_id(dictionary, id_column))
     return numbered.select(key, id_column)
 
@@ -83,8 +83,9 @@ def encode_ids(plays: DataFrame, dictionaries: Dictionaries, on_unknown: OnUnkno
     after its dictionary's largest (``keep``) or gets a null id (``null``).
     """
     how = "inner" if on_unknown == "skip" else "left"
-    encoded = lookup(plays, dictionaries.tracks.select("track_id", "t_id"), "track_id", how)
-    encoded = lookup(encoded, dictionaries.users.select("user_id", "u_id"), "user_id", how)
+    tracks = narrowed(dictionaries.tracks.select("track_id", "t_id"), plays, ["track_id"])
+    users = narrowed(dictionaries.users.select("user_id", "u_id"), plays, ["user_id"])
+    encoded = lookup(lookup(plays, tracks, "track_id", how), users, "user_id", how)
     if on_unknown == "keep":
         spare = {"u_id": next_id(dictionaries.users, "u_id"), "t_id": next_id(dictionaries.tracks, "t_id")}
         encoded = encoded.withColumns({name: F.coalesce(name, F.lit(value)) for name, value in spare.items()})

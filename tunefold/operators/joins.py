@@ -22,6 +22,17 @@ def is_small(table: DataFrame) -> bool:
     return int(str(estimate)) <= LOOKUP_BYTES.of(table.sparkSession)
 
 
+def narrowed(table: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """A table to join ``rows`` with: if it is large and they are few, only its rows that match them.
+
+    A small increment then costs a scan of the table, not a shuffle of it.
+    """
+    wanted = rows.select(*keys)
+    if is_small(table) or not is_small(wanted):
+        return table
+    return table.join(F.broadcast(wanted.distinct()), keys, "left_semi")
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``table`` that has few rows per key; ``how`` is inner or a left join.
 

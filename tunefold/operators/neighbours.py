@@ -57,7 +57,7 @@ def approximate_neighbours(vectors: DataFrame, id_column: str, k: int, recall: f
     Each vector is filed in its nearest cell and searches the cells nearest to it. Of many equal
     vectors only the ``k + 1`` highest ids are filed, since no other could ever be returned.
     """
-    spread = vectors.select("model_name", id_column, "features").repartition(task_count(vectors.sparkSession), id_column)
+    spread = vectors.repartition(task_count(vectors.sparkSession), id_column)
     members = checkpoint(directions(spread))
     copy = F.row_number().over(Window.partitionBy(F.xxhash64("features"), "features").orderBy(F.desc(id_column)))
     filed = members.withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy")
@@ -133,7 +133,9 @@ def _without_self(entries: DataFrame, id_column: str, k: int) -> DataFrame:
 
 
 def _sample(vectors: DataFrame, id_column: str, size: int, seed: int) -> pa.Table:
-    return vectors.orderBy(uniform_draw(seed, id_column), id_column).limit(size).toArrow()
+    """Up to ``size`` of the stored vectors, in random order."""
+    draw = uniform_draw(seed, id_column)
+    return vectors.where(draw * vectors.count() < 2 * size).orderBy(draw, id_column).limit(size).toArrow()
 
 
 def _rank_cells(points: np.ndarray, centres: np.ndarray, n: int) -> np.ndarray:
@@ -153,7 +155,7 @@ def _place_cells(points: np.ndarray, n_cells: int, min_members: int) -> np.ndarr
         lengths = np.linalg.norm(totals, axis=1, keepdims=True)
         centres = np.divide(totals, lengths, out=centres.copy(), where=lengths > 0)
     members = np.bincount(_rank_cells(points, centres, 1)[:, 0], minlength=len(centres))
-    return centres[members >= min(min_members, members.max())]
+    return centres[members >= min_members] if members.max() >= min_members else centres[:1]
 
 
 def _in_nearest_cells(vectors: DataFrame, centres: np.ndarray, n: int) -> DataFrame:
@@ -173,7 +175,7 @@ def _probes_needed(trial: pa.Table, filed: DataFrame, centres: np.ndarray, k: in
     queries = filed.sparkSession.createDataFrame(trial).withColumnRenamed("neighbour", "query")
     truth = top_k_entries(queries, filed, k + 1, query_id="query", candidate_id="neighbour")
     truth = truth.where(F.col("neighbour") != F.col("query")).select("query", "neighbour")
-    found = truth.join(filed, "neighbour").select("query", "features").toArrow()
+    found = filed.join(F.broadcast(truth), "neighbour").select("query", "features").toArrow()
     homes = _rank_cells(matrix_of(found["features"].combine_chunks()), centres, 1)
     search_order = _rank_cells(matrix_of(trial["features"].combine_chunks()), centres, len(centres))
     askers = pc.index_in(found["query"], trial["neighbour"].combine_chunks()).to_numpy()

@@ -10,18 +10,18 @@ from tunefold.functions.draws import uniform_draw
 from tunefold.operators.joins import lookup
 from tunefold.operators.numbering import number_rows
 
+PLACE_IN_FILE = ("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
 
-def sample_rows(plays: DataFrame, fraction: float, seed: int, by: Sequence[str] = ()) -> DataFrame:
+
+def sample_rows(plays: DataFrame, fraction: float, seed: int, by: Sequence[str] = PLACE_IN_FILE) -> DataFrame:
     """Keep each row with probability ``fraction``, without replacement.
 
-    Each row is drawn on its own, repeatably for the same files. With ``by``, the draw depends on
-    those columns alone: rows that agree in them stay together, whatever the layout of the files.
+    Rows that agree in ``by`` are kept or dropped together. The default suits rows read from Parquet:
+    even identical ones are drawn separately, and the same way however the files are cut into tasks.
     """
     if not 0 <= fraction <= 1:
         raise ValueError("fraction must lie between 0 and 1")
-    if by:
-        return plays.where(uniform_draw(seed, *by) < fraction)
-    return plays.sample(fraction=float(fraction), seed=seed)
+    return plays.where(uniform_draw(seed, *by) < fraction)
 
 
 def assign_splits(pairs: DataFrame, shares: Mapping[str, float], seed: int) -> DataFrame:

@@ -125,19 +125,14 @@ def score_standing(scored: DataFrame, tracks: DataFrame) -> DataFrame:
     ``scored`` has one row per model and pair, with the user's ``features``. These two columns give
     way to ``n_above``, ``n_equal`` (the pair itself included) and ``n_candidates``.
     """
-
-    def standing(batch: pa.RecordBatch, block: CandidateBlock) -> dict[str, pa.Array]:
-        above, equal = block.standing(matrix_of(batch["features"]), batch["prediction"].to_numpy())
-        return dict(zip(_STANDING_COLUMNS, (above, equal, np.full(batch.num_rows, len(block.ids))), strict=True))
-
     keep = [name for name in scored.columns if name not in ("features", "prediction")]
     added = ", ".join(f"{name} bigint" for name in _STANDING_COLUMNS)
     shared = share_vectors(tracks, "t_id")
     if shared is not None:
-        spread = scored.repartition(task_count(scored.sparkSession), "u_id", "t_id")
-        return score_shared(spread, shared, standing, keep, added, "model_name")
+        spread = scored.repartition(task_count(scored.sparkSession), "model_name", "u_id")
+        return score_shared(spread.sortWithinPartitions("u_id"), shared, _standing, keep, added, "model_name")
     per_tile = score_tiled(
-        scored, tracks, standing, keep, added, query_id="u_id", candidate_id="t_id", group="model_name"
+        scored, tracks, _standing, keep, added, query_id="u_id", candidate_id="t_id", group="model_name"
     )
     return per_tile.groupBy(*keep).agg(*(F.sum(name).alias(name) for name in _STANDING_COLUMNS))
 
@@ -155,3 +150,12 @@ def _best(k: int) -> Scorer:
         return {"items": lists_of(ids, lengths), "scores": lists_of(scores, lengths)}
 
     return best
+
+
+def _standing(batch: pa.RecordBatch, block: CandidateBlock) -> dict[str, np.ndarray]:
+    users, marks, vectors = batch["u_id"].to_numpy(), batch["prediction"].to_numpy(), matrix_of(batch["features"])
+    counts = np.full((len(_STANDING_COLUMNS), batch.num_rows), len(block.ids))
+    for user in np.unique(users):
+        pairs = np.flatnonzero(users == user)
+        counts[:2, pairs] = block.standing(vectors[pairs[0]], marks[pairs])
+    return dict(zip(_STANDING_COLUMNS, counts, strict=True))

@@ -42,7 +42,8 @@ LIST_AGREEMENT_SQL = statement(
     """
 SELECT model_a, model_b, count(u_id) AS n_users,
        avg(coalesce(on_both, 0) / (entries - coalesce(on_both, 0))) AS mean_jaccard
-FROM (SELECT a.model_name AS model_a, b.model_name AS model_b FROM models a JOIN models b ON a.model_name < b.model_name)
+FROM (SELECT a.model_name AS model_a, b.model_name AS model_b
+      FROM models a JOIN models b ON a.model_name < b.model_name)
 LEFT JOIN served USING (model_a, model_b) LEFT JOIN common USING (model_a, model_b, u_id) GROUP BY ALL""",
     _VALIDATION_LISTS,
     """

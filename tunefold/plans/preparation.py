@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tunefold.model import DEFAULT_SEED
 from tunefold.operators.encoding import index_plays
+from tunefold.operators.joins import narrowed
 from tunefold.operators.metrics import label_sets
 from tunefold.operators.ratings import (
     FILTER_MIN_COUNT,
@@ -126,12 +127,12 @@ def merge_feed_into_counts(spark: SparkSession, data_dir: str, out_dir: str | No
 def _merge_events(tables: VersionedTables, feed: DataFrame) -> None:
     events = feed.distinct()
     if tables.has("merged_events"):
-        events = events.join(tables.read("merged_events"), "event_id", "left_anti")
+        events = events.join(narrowed(tables.read("merged_events"), feed, ["event_id"]), "event_id", "left_anti")
     with cached(events):
-        if events.isEmpty():
+        if not events.count():
             return
         plays = events.where(has_keys()).groupBy(*KEYS).agg(F.count("*").alias("plays"))
-        changed = plays.join(tables.read("counts"), list(KEYS), "left").select(
+        changed = plays.join(narrowed(tables.read("counts"), events, list(KEYS)), list(KEYS), "left").select(
             *KEYS, *((F.coalesce(name, F.lit(0)) + F.col("plays")).alias(name) for name in ("count", "added"))
         )
         seen = {"merged_events": events.select("event_id"), "set_aside": events.where(~has_keys())}

@@ -45,7 +45,8 @@ UNHEARD_LISTS_SQL = statement(
 
 LISTS_WITH_FALLBACK_SQL = statement(
     """
-SELECT user_id, list_position, t_id, 'model' AS source FROM active JOIN with_taste USING (user_id) JOIN lists USING (u_id)
+SELECT user_id, list_position, t_id, 'model' AS source
+FROM active JOIN with_taste USING (user_id) JOIN lists USING (u_id)
 UNION ALL SELECT user_id, place, t_id, 'popular' FROM (FROM active ANTI JOIN with_taste USING (user_id)), chart""",
     lists(MODEL_IN_SERVICE, k=10),
     """
@@ -59,7 +60,8 @@ chart AS (
 )
 
 AUDIENCES_SQL = statement(f"""
-SELECT t_id, row_number() OVER (PARTITION BY t_id ORDER BY list_dot_product(x, y) DESC, u_id DESC)::INT AS list_position,
+SELECT t_id,
+       row_number() OVER (PARTITION BY t_id ORDER BY list_dot_product(x, y) DESC, u_id DESC)::INT AS list_position,
        u_id, list_dot_product(x, y) AS rating
 FROM tracks JOIN users USING (model_name) WHERE model_name = 'als_0_40_21' AND {UNHEARD}
 QUALIFY list_position <= 10""")

@@ -10,7 +10,7 @@ from tunefold.model import DEFAULT_SEED, Factors, ModelSpec
 from tunefold.operators.alternation import Alternation
 from tunefold.operators.joins import lookup
 from tunefold.operators.least_squares import fold_in, fold_in_by_join
-from tunefold.operators.metrics import evaluate_models
+from tunefold.operators.metrics import aggregate_for_each, evaluate_models
 from tunefold.operators.ratings import distinct_events, indexed_pairs, observed_rows, project_ratings, sum_ratings
 from tunefold.plans.inputs import (
     CHOSEN_MODEL,
@@ -167,22 +167,22 @@ def retrain_and_promote(
     with cached(indexed_pairs(plays, data.dictionaries)) as pairs:
         concurrently(spark, [partial(train_missing, store, pairs, [candidate], data.dictionary_dir), keep_incumbent])
 
-    both = store.load(candidate.name, incumbent.name)
-    in_both = both.users.groupBy("u_id").count().where(F.col("count") == len(both.names))
-    truth = held_out_truth(data, "validation").join(in_both, "u_id", "left_semi")
-    scores = {row.model_name: row for row in evaluate_models(both, truth, k).collect()}
-    sizes = {(name, side): size for name, side, size in both.stacked().groupBy("model_name", "side").count().collect()}
-    is_better = (scores[candidate.name].mean_ap or 0) > (scores[incumbent.name].mean_ap or 0)
-    winner = candidate.name if is_better else incumbent.name
+    compared = _head_to_head(store.load(candidate.name, incumbent.name), held_out_truth(data, "validation"), k)
+    rows = compared.collect()
+    mean_ap = {row.role: row.mean_ap or 0 for row in rows}
+    winner = candidate.name if mean_ap[candidate.name] > mean_ap[incumbent.name] else incumbent.name
     store.put_in_service(winner)
-    return small_frame(
-        spark,
-        [
-            (role, sizes.get((role, "user"), 0), sizes.get((role, "track"), 0), row.n_users, row.mean_ap, role == winner)
-            for role, row in sorted(scores.items())
-        ],
-        "role string, user_vectors bigint, track_vectors bigint, n_users bigint, mean_ap double, in_service boolean",
-    )
+    return small_frame(spark, rows, compared.schema).withColumn("in_service", F.col("role") == winner)
+
+
+def _head_to_head(factors: Factors, truth: DataFrame, k: int) -> DataFrame:
+    """Each model's numbers of vectors, and its ``mean_ap`` on the users that all the models can serve."""
+    held_out = factors.users.join(truth, "u_id", "left_semi")
+    in_all = held_out.groupBy("u_id").count().where(F.col("count") == len(factors.names))
+    scores = evaluate_models(factors, truth.join(in_all, "u_id", "left_semi"), k).drop("precision")
+    counts = [F.count_if(F.col("side") == side).alias(f"{side}_vectors") for side in ("user", "track")]
+    sizes = aggregate_for_each(factors.stacked(), "model_name", factors.names, *counts)
+    return sizes.join(scores, "model_name").withColumnRenamed("model_name", "role")
 
 
 def _rank_of(vectors: DataFrame, default: int) -> int:

@@ -135,4 +135,5 @@ class ModelStore:
 def factors_of_mllib(name: str, model: ALSModel) -> Factors:
     """The vectors of a fitted or loaded MLlib model."""
     wide_id = F.col("id").cast("bigint")
-    return Factors.of(name, model.userFactors.withColumn("u_id", wide_id), model.itemFactors.withColumn("t_id", wide_id))
+    users, tracks = model.userFactors.withColumn("u_id", wide_id), model.itemFactors.withColumn("t_id", wide_id)
+    return Factors.of(name, users, tracks)

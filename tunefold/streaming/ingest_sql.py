@@ -2,9 +2,9 @@
 
 from tunefold.plans.inputs_sql import statement
 
-INDEXED_EVENTS_SQL = statement(
-    "SELECT event_id, u_id, t_id, played_at FROM events JOIN user_index USING (user_id) JOIN track_index USING (track_id)"
-)
+INDEXED_EVENTS_SQL = statement("""
+SELECT event_id, u_id, t_id, played_at
+FROM events JOIN user_index USING (user_id) JOIN track_index USING (track_id)""")
 
 EVENT_COUNTS_SQL = statement("""
 SELECT user_id, track_id, count(*) AS count, min(played_at) AS first_played_at, max(played_at) AS last_played_at

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunefold.functions.times import more_than_hours_after, utc_date
+from tunefold.model import Factors
 from tunefold.operators.encoding import encode_ids
 from tunefold.operators.ratings import has_keys
 from tunefold.operators.top_k import recommend_top_k
@@ -70,24 +71,17 @@ def stream_daily_hit_rate(
 ) -> DataFrame:
     """Keep, for each UTC day, the share of plays that were on the listener's list.
 
-    A falling rate shows that the model is going stale. Each batch ranks for its own listeners only,
-    whose plays are first counted by day and track, however many they are.
+    A falling rate shows that the model is going stale. Each batch ranks for its own listeners only.
     """
     data, factors = open_model(spark, data_dir, models_dir, model)
     folder = resumable_folder(spark, out_dir, data_dir=data_dir, k=k, model=factors.names[0], models_dir=models_dir)
-    tables = VersionedTables(spark, folder)
+    tables, dictionaries = VersionedTables(spark, folder), data.dictionaries
     figures = ("plays", "served_plays", "hits")
 
     def add_batch(events: DataFrame) -> Change:
-        of_listed_users = encode_ids(events, data.dictionaries, "null").where(F.col("u_id").isNotNull())
-        pairs = of_listed_users.groupBy("u_id", "play_date", "t_id").count()
-        users = pairs.groupBy("u_id").agg(F.collect_list(F.struct("play_date", "t_id", "count")).alias("played"))
-        lists = recommend_top_k(factors, users, k, keep_empty=True)
-        served = lists.withColumn("found", F.array_intersect("items", "played.t_id")).select("found", F.inline("played"))
-        hits = F.when(F.array_contains("found", F.col("t_id")), F.col("count"))
         parts = [
             events.select("play_date", F.lit(1).alias("plays")),
-            served.select("play_date", F.col("count").alias("served_plays"), hits.alias("hits")),
+            _served_plays(encode_ids(events, dictionaries, "null"), factors, k),
             *tables.read_if_present("daily"),
         ]
         daily = union_all(parts).groupBy("play_date").agg(*(F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in figures))
@@ -113,3 +107,16 @@ def _daily_track_totals(feed: DataFrame) -> DataFrame:
         .groupBy("play_date", "track_id")
         .agg(F.count("user_id").alias("listeners"), F.count("event_id").alias("plays"))
     )
+
+
+def _served_plays(plays: DataFrame, factors: Factors, k: int) -> DataFrame:
+    """``served_plays`` and ``hits`` by ``play_date``, still to be summed, of the users with a vector.
+
+    Plays are counted by day and track first, so a user's row stays short however much they play.
+    """
+    pairs = plays.where(F.col("u_id").isNotNull()).groupBy("u_id", "play_date", "t_id").count()
+    users = pairs.groupBy("u_id").agg(F.collect_list(F.struct("play_date", "t_id", "count")).alias("played"))
+    lists = recommend_top_k(factors, users, k, keep_empty=True)
+    served = lists.withColumn("found", F.array_intersect("items", "played.t_id")).select("found", F.inline("played"))
+    hits = F.when(F.array_contains("found", F.col("t_id")), F.col("count"))
+    return served.select("play_date", F.col("count").alias("served_plays"), hits.alias("hits"))

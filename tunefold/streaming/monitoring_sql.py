@@ -2,12 +2,14 @@
 
 from tunefold.plans.inputs_sql import MODEL_IN_SERVICE, lists, statement
 
-_DATED = "dated AS (SELECT *, make_timestamp(epoch_us(played_at))::DATE AS play_date FROM events WHERE played_at IS NOT NULL)"
+_DATED = """
+dated AS (SELECT *, make_timestamp(epoch_us(played_at))::DATE AS play_date FROM events WHERE played_at IS NOT NULL)"""
 
 DAILY_CHARTS_SQL = statement(
     """
 SELECT play_date,
-       row_number() OVER (PARTITION BY play_date ORDER BY count(DISTINCT user_id) DESC, track_id)::INT AS chart_position,
+       row_number() OVER (PARTITION BY play_date ORDER BY count(DISTINCT user_id) DESC, track_id)::INT
+           AS chart_position,
        track_id, count(DISTINCT user_id) AS listeners, count(*) AS plays
 FROM dated
 WHERE user_id IS NOT NULL AND track_id IS NOT NULL AND received_at <= played_at + INTERVAL 24 HOURS
