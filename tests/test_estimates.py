@@ -169,8 +169,7 @@ def test_user_subset_keeps_whole_histories_and_all_held_out_users(spark, data_di
 
     tables = [spark.read.parquet(f"{tmp_path}/training_plays/in_subset={flag}") for flag in ("true", "false")]
     assert {row.user_id for row in tables[0].collect()} == {user for user, _, _, chosen in users if chosen}
-    written = tables[0].union(tables[1]).drop("required")
-    assert_same(written, run_sql(data_dir, "FROM plays_train WHERE user_id NOT NULL"))
+    assert_same(tables[0].union(tables[1]), run_sql(data_dir, "FROM plays_train WHERE user_id NOT NULL"))
     with settings(spark, SHUFFLE_ONLY):
         assert_same(subset_training_users(spark, data_dir), subset)
 

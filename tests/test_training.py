@@ -12,8 +12,9 @@ from tests.tables import write_tables
 from tunefold.errors import ResumeMismatchError, UnsolvableFitError
 from tunefold.limits import HOT_KEY_ROWS
 from tunefold.model import ModelSpec, parameter_grid
+from tunefold.operators.matrix import RatingMatrix
 from tunefold.operators.top_k import recommend_top_k
-from tunefold.operators.training import RatingMatrix, fit_implicit_als
+from tunefold.operators.training import fit_trial, suits_mllib
 from tunefold.plans.indexing import index_training_plays
 from tunefold.plans.training import fit_default_model, fit_implicit_model, train_model_grid, train_variant_models
 from tunefold.sources import files
@@ -76,11 +77,10 @@ def test_model_from_raw_plays_is_well_fitted_repeatable_and_saved(spark, medium_
 def test_a_hit_track_is_kept_out_of_a_single_task(spark, request, tables):
     pairs = select(request.getfixturevalue(tables), "SELECT u_id, t_id, count::DOUBLE FROM pairs")
     ratings = spark.createDataFrame(pairs, RATINGS)
-    assert RatingMatrix.measure(ratings).suits_mllib
+    assert suits_mllib(RatingMatrix(ratings))
     with settings(spark, {HOT_KEY_ROWS.setting: "100"}):
-        matrix = RatingMatrix.measure(ratings)
-    assert not matrix.suits_mllib
-    vectors = fit_implicit_als(matrix, ModelSpec(0, 40, 21)).stacked().drop("model_name")
+        assert not suits_mllib(RatingMatrix(ratings))
+        vectors = fit_trial(ratings, ModelSpec(0, 40, 21))[0].stacked().drop("model_name")
     assert_well_fitted(Matrix.of(pairs), rows_of(vectors), 40, 0, 21)
 
 
@@ -92,7 +92,7 @@ def test_planted_tastes_are_recovered(spark, first_id):
         for track in range(user % 4, 100, 4)
         if (7 * user + track) % 11
     ]
-    factors = fit_implicit_als(RatingMatrix.measure(spark.createDataFrame(pairs, RATINGS)), ModelSpec(0.1, 1, 5))
+    factors, _ = fit_trial(spark.createDataFrame(pairs, RATINGS), ModelSpec(0.1, 1, 5))
     lists = recommend_top_k(factors, k=25).collect()
     assert len(lists) == 200
     assert all(sorted(row["items"]) == list(range(row.u_id % 4, 100, 4)) for row in lists)

@@ -1,7 +1,5 @@
 """Alternating least squares, one step at a time, from a start that the caller chooses."""
 
-from __future__ import annotations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,45 +7,30 @@ from tunefold.functions.draws import uniform_draw
 from tunefold.functions.vectors import unit
 from tunefold.model import Factors, ModelSpec
 from tunefold.operators.blocks import can_share
-from tunefold.operators.least_squares import (
-    fold_in_by_join,
-    histories,
-    share_side,
-    solve_histories,
-    solve_partners,
-)
+from tunefold.operators.least_squares import fold_in_by_join, share_side, solve_histories, solve_partners
+from tunefold.operators.matrix import RatingMatrix
 from tunefold.sources.scratch import checkpoint
 
 
 class Alternation:
-    """The two half steps over one rating matrix, which stays cached within a ``with`` block.
+    """The two half steps of one model over one rating matrix.
 
-    If the track vectors are few enough to broadcast, the ratings are grouped by user once. After
-    that neither they nor the user vectors are shuffled again, and a user step runs in the same pass
-    as the track step that follows it. With more tracks, both steps join the vectors to the pairs.
+    If the track vectors are few enough to broadcast, the steps read the ratings grouped by user.
+    Neither those nor the user vectors are shuffled again, and a user step runs in the same pass as
+    the track step that follows it. With more tracks, both steps join the vectors to the pairs.
     """
 
-    def __init__(self, ratings: DataFrame, spec: ModelSpec):
-        self._ratings = ratings.select("u_id", "t_id", "rating")
-        self._histories: DataFrame | None = None
+    def __init__(self, matrix: RatingMatrix, spec: ModelSpec):
+        self._matrix = matrix
         self._spec = spec
         self._costs = {"alpha": spec.alpha, "reg": spec.reg}
-
-    def __enter__(self) -> Alternation:
-        n_tracks = self._ratings.persist().select("t_id").distinct().count()
-        if can_share(self._ratings, n_tracks * (self._spec.rank + 1)):
-            self._histories = histories(self._ratings, "u_id", "t_id").persist()
-        return self
-
-    def __exit__(self, *failure: object) -> None:
-        if self._histories is not None:
-            self._histories.unpersist()
-        self._ratings.unpersist()
+        self._shares_tracks = can_share(matrix.ratings.sparkSession, matrix.n_tracks * (spec.rank + 1))
+        self._users = matrix.by_user if self._shares_tracks else matrix.ratings.select("u_id").distinct()
 
     def start_from(self, saved: DataFrame) -> DataFrame:
         """Each rated user with their ``saved`` vector, or with zeros if they have none."""
         zeros = F.array_repeat(F.lit(0.0), self._spec.rank)
-        users = self._rated_users().join(saved.select("u_id", "features"), "u_id", "left")
+        users = self._users.join(saved.select("u_id", "features"), "u_id", "left")
         return users.withColumn("features", F.coalesce(F.col("features").cast("array<double>"), zeros))
 
     def random_start(self) -> DataFrame:
@@ -57,22 +40,24 @@ class Alternation:
             return uniform_draw(self._spec.seed, "u_id", place) - 0.5
 
         drawn = F.transform(F.sequence(F.lit(1), F.lit(self._spec.rank)), value)
-        return self._rated_users().withColumn("features", drawn).withColumn("features", unit("features"))
+        return self._users.withColumn("features", drawn).withColumn("features", unit("features"))
 
     def fit_tracks(self, users: DataFrame) -> DataFrame:
-        """The best track vectors for the users that a start or :meth:`fit_users` returned."""
-        if self._histories is None:
-            tracks = fold_in_by_join(self._ratings, users, owner="t_id", partner="u_id", **self._costs)
-        else:
+        """The best track vectors for the users that a start or :meth:`fit_users` returned.
+
+        They are checkpointed, so a lost executor costs part of one iteration and no more.
+        """
+        if self._shares_tracks:
             tracks = solve_partners(users.withColumn("in_gram", F.lit(True)), "t_id", **self._costs)
+        else:
+            tracks = fold_in_by_join(self._matrix.ratings, users, owner="t_id", partner="u_id", **self._costs)
         return checkpoint(tracks.select("t_id", "features"))
 
     def fit_users(self, tracks: DataFrame) -> DataFrame:
         """The best user vectors, with each user's share of the ``loss``, for stored track vectors."""
-        if self._histories is None:
-            return checkpoint(fold_in_by_join(self._ratings, tracks, owner="u_id", partner="t_id", **self._costs))
-        shared = share_side(tracks, "t_id")
-        return solve_histories(self._histories, shared, keep=self._histories.columns, **self._costs)
+        if self._shares_tracks:
+            return solve_histories(self._users, share_side(tracks, "t_id"), keep=self._users.columns, **self._costs)
+        return checkpoint(fold_in_by_join(self._matrix.ratings, tracks, owner="u_id", partner="t_id", **self._costs))
 
     def run(self, users: DataFrame) -> Factors:
         """The model after the spec's number of iterations, each fitting tracks and then users."""
@@ -80,6 +65,3 @@ class Alternation:
             tracks = self.fit_tracks(users)
             users = self.fit_users(tracks)
         return Factors.of(self._spec.name, checkpoint(users.select("u_id", "features")), tracks)
-
-    def _rated_users(self) -> DataFrame:
-        return self._ratings.select("u_id").distinct() if self._histories is None else self._histories

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,14 +35,14 @@ _MIN_TILE_QUERIES = 256
 _NO_CANDIDATES = np.empty(0, dtype=np.int64), np.empty((0, 0))
 
 
-def can_share(frame: DataFrame, n_values: int) -> bool:
-    """Whether so many numbers may be broadcast in the frame's session."""
-    return n_values * _BYTES_PER_VALUE <= SHARED_VECTOR_BYTES.of(frame.sparkSession)
+def can_share(spark: SparkSession, n_values: int) -> bool:
+    """Whether so many numbers may be broadcast."""
+    return n_values * _BYTES_PER_VALUE <= SHARED_VECTOR_BYTES.of(spark)
 
 
 def share_vectors(vectors: DataFrame, id_column: str, group: str = "model_name") -> Broadcast | None:
     """Broadcast ``{group: (ids, matrix)}``, or return ``None`` if the vectors are too many."""
-    if not can_share(vectors, vectors.agg(F.sum(F.size("features") + 1)).first()[0] or 0):
+    if not can_share(vectors.sparkSession, vectors.agg(F.sum(F.size("features") + 1)).first()[0] or 0):
         return None
     table = vectors.select(group, id_column, "features").toArrow().combine_chunks()
     matrices = {

@@ -34,15 +34,20 @@ def assign_splits(pairs: DataFrame, shares: Mapping[str, float], seed: int) -> D
     return pairs.withColumn("split_name", F.coalesce(*choices, F.lit(max(shares, key=shares.get))))
 
 
+def mark_required(rows: DataFrame, keep_users: DataFrame) -> DataFrame:
+    """Append ``required``: whether the row's ``user_id`` occurs in ``keep_users``."""
+    required = keep_users.select("user_id").distinct().withColumn("required", F.lit(True))
+    return lookup(rows, required, "user_id", "left").withColumn("required", F.col("required").isNotNull())
+
+
 def subset_users(plays: DataFrame, fraction: float, keep_users: DataFrame, seed: int) -> DataFrame:
     """Mark whole histories as ``in_subset``: those of ``keep_users``, and a share of the others.
 
-    ``required`` tells the first kind from the second. Rows without a user are dropped.
+    Rows without a user are dropped.
     """
-    required = keep_users.select("user_id").distinct().withColumn("required", F.lit(True))
-    marked = lookup(plays.where(F.col("user_id").isNotNull()), required, "user_id", "left")
-    marked = marked.withColumn("required", F.col("required").isNotNull())
-    return marked.withColumn("in_subset", F.col("required") | (uniform_draw(seed, "user_id") < fraction))
+    marked = mark_required(plays.where(F.col("user_id").isNotNull()), keep_users)
+    chosen = F.col("required") | (uniform_draw(seed, "user_id") < fraction)
+    return marked.select(*plays.columns, chosen.alias("in_subset"))
 
 
 def draw_order(members: DataFrame, key: str, seed: int, within: Sequence[str] = ()) -> DataFrame:

@@ -17,7 +17,7 @@ from tunefold.operators.ratings import (
     observed_pairs,
     project_ratings,
 )
-from tunefold.operators.sampling import assign_splits, sample_rows, subset_users
+from tunefold.operators.sampling import assign_splits, mark_required, sample_rows, subset_users
 from tunefold.plans.inputs import tagged_plays, training_pairs
 from tunefold.runtime import cached
 from tunefold.sources.dataset import HELD_OUT_SPLITS, Dataset
@@ -77,10 +77,11 @@ def subset_training_users(
     ``in_subset=true`` and the remaining users as ``in_subset=false``. The result lists each user.
     """
     data = Dataset(spark, data_dir)
-    marked = subset_users(data.plays("train"), fraction, tagged_plays(data, HELD_OUT_SPLITS), seed)
+    held_out = tagged_plays(data, HELD_OUT_SPLITS)
+    marked = subset_users(data.plays("train"), fraction, held_out, seed)
     written = write_table(marked, f"{output_folder(spark, out_dir)}/training_plays", partition_by="in_subset")
-    users = written.groupBy("user_id", "required", "in_subset").agg(F.count("*").alias("n_rows"))
-    return users.select("user_id", "n_rows", "required", "in_subset")
+    users = written.groupBy("user_id", "in_subset").agg(F.count("*").alias("n_rows"))
+    return mark_required(users, held_out).select("user_id", "n_rows", "required", "in_subset")
 
 
 def split_holdout(

@@ -10,6 +10,7 @@ from tunefold.model import DEFAULT_SEED, Factors, ModelSpec
 from tunefold.operators.alternation import Alternation
 from tunefold.operators.joins import lookup
 from tunefold.operators.least_squares import fold_in, fold_in_by_join
+from tunefold.operators.matrix import RatingMatrix
 from tunefold.operators.metrics import aggregate_for_each, evaluate_models
 from tunefold.operators.ratings import distinct_events, indexed_pairs, observed_rows, project_ratings, sum_ratings
 from tunefold.plans.inputs import (
@@ -90,7 +91,8 @@ def warm_start_model(
     spec = ModelSpec(reg, alpha, _rank_of(saved, CHOSEN_MODEL.rank), iterations=iterations)
     store = ModelStore(spark, output_folder(spark, out_dir))
     store.require_absent(spec.name)
-    with Alternation(project_ratings(training_pairs(data)), spec) as steps:
+    with cached(project_ratings(training_pairs(data))) as ratings, RatingMatrix(ratings) as matrix:
+        steps = Alternation(matrix, spec)
         store.save(spec, steps.run(steps.start_from(saved)), data.dictionary_dir, warm_start=True)
     return store.load(spec.name).stacked().drop("model_name")
 
@@ -121,7 +123,8 @@ def train_until_converged(
     def levelled_off(n_done: int) -> bool:
         return n_done > 1 and losses[n_done - 1] >= (1 - min_gain) * losses[n_done - 2]
 
-    with Alternation(project_ratings(training_pairs(data)), spec) as steps:
+    with cached(project_ratings(training_pairs(data))) as ratings, RatingMatrix(ratings) as matrix:
+        steps = Alternation(matrix, spec)
         users = steps.fit_users(progress.read("tracks")) if losses else steps.start_from(saved)
         while len(losses) < max_iterations and not levelled_off(len(losses)):
             tracks = steps.fit_tracks(users)

@@ -48,6 +48,14 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+@contextmanager
+def measured(frame: DataFrame) -> Iterator[DataFrame]:
+    """As :func:`cached`, but computed at once, so that joins are planned with its true size."""
+    with cached(frame):
+        frame.count()
+        yield frame
+
+
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side and return their results in order.
 

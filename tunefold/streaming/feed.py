@@ -6,10 +6,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunefold.runtime import cached, task_count
+from tunefold.runtime import cached, small_frame, task_count
 from tunefold.sources.dataset import FEED_COLUMNS, Dataset
 from tunefold.sources.versioned import Change, VersionedTables
 
+Commit = Callable[[Change], None]
+
 FILES_PER_BATCH = 1000
 
 _ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -39,19 +41,23 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
 
 
 def run_to_end(
-    stream: DataFrame, tables: VersionedTables, change_for: Callable[[DataFrame], Change], mode: str = "append"
+    stream: DataFrame, tables: VersionedTables, handle: Callable[[DataFrame, Commit], None], mode: str = "append"
 ) -> None:
-    """Commit ``change_for(batch)`` to the tables for every batch that is available now.
+    """Call ``handle(batch, commit)`` for every batch that is available now; it commits one change.
 
     The batch number is committed with the rows. When Spark delivers a batch again after a stop, it
-    is read, so that the stream's own state catches up, but it is not applied a second time.
+    is read, so that the stream's own state catches up, but it is not applied a second time. A feed
+    without any row still leaves its tables behind, empty.
     """
     spark = stream.sparkSession
 
+    def commit_as(number: int) -> Commit:
+        return lambda change: tables.commit(change.with_notes(batch=number))
+
     def apply(batch: DataFrame, number: int) -> None:
         with cached(batch):
             if batch.count() and number > tables.notes.get("batch", -1):
-                tables.commit(change_for(batch).with_notes(batch=number))
+                handle(batch, commit_as(number))
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(apply).trigger(availableNow=True)
     with _state_defaults(spark):
@@ -61,7 +67,7 @@ def run_to_end(
     finally:
         query.stop()
     if "batch" not in tables.notes:
-        tables.commit(change_for(spark.createDataFrame([], stream.schema)).with_notes(batch=-1))
+        handle(small_frame(spark, [], stream.schema), commit_as(-1))
 
 
 @contextmanager

@@ -8,7 +8,7 @@ from tunefold.operators.ratings import KEYS, has_keys
 from tunefold.sources.dataset import Dataset
 from tunefold.sources.scratch import output_folder
 from tunefold.sources.versioned import Change, VersionedTables
-from tunefold.streaming.feed import FILES_PER_BATCH, first_deliveries, read_feed, run_to_end
+from tunefold.streaming.feed import FILES_PER_BATCH, Commit, first_deliveries, read_feed, run_to_end
 
 __all__ = ["stream_index_plays", "stream_play_counts", "stream_extend_user_dictionary"]
 
@@ -20,10 +20,10 @@ def stream_index_plays(
     data, tables = Dataset(spark, data_dir), VersionedTables(spark, output_folder(spark, out_dir))
     dictionaries = data.dictionaries
 
-    def index(events: DataFrame) -> Change:
+    def index(events: DataFrame, commit: Commit) -> None:
         indexed, unknown = separate_unknown(encode_ids(events, dictionaries, "null"))
         plays = indexed.select("event_id", "u_id", "t_id", "played_at")
-        return Change(append={"indexed_plays": plays, "set_aside": unknown})
+        commit(Change(append={"indexed_plays": plays, "set_aside": unknown}))
 
     run_to_end(first_deliveries(read_feed(data, files_per_batch)), tables, index)
     return tables.read("indexed_plays")
@@ -40,7 +40,7 @@ def stream_play_counts(
         F.min("played_at").alias("first_played_at"),
         F.max("played_at").alias("last_played_at"),
     )
-    run_to_end(counts, tables, lambda changed: Change(upsert={"counts": changed}), "update")
+    run_to_end(counts, tables, lambda changed, commit: commit(Change(upsert={"counts": changed})), "update")
     return tables.read("counts")
 
 
@@ -55,9 +55,9 @@ def stream_extend_user_dictionary(
     if not tables.has("user_index"):
         tables.commit(Change(append={"user_index": data.user_index.withColumn("is_new", F.lit(False))}))
 
-    def add_users(events: DataFrame) -> Change:
+    def add_users(events: DataFrame, commit: Commit) -> None:
         added = new_entries(tables.read("user_index"), events, "user_id", "u_id")
-        return Change(append={"user_index": added.withColumn("is_new", F.lit(True))})
+        commit(Change(append={"user_index": added.withColumn("is_new", F.lit(True))}))
 
     run_to_end(read_feed(data, files_per_batch).select("user_id"), tables, add_users)
     return tables.read("user_index")

@@ -1,5 +1,6 @@
 """Streams that let the model follow the feed."""
 
+from bisect import bisect_right
 from datetime import date
 from functools import partial
 
@@ -13,13 +14,13 @@ from tunefold.operators.joins import lookup
 from tunefold.operators.least_squares import fold_in
 from tunefold.operators.ratings import IDS, observed_rows, project_ratings, sum_counts, sum_ratings
 from tunefold.operators.scoring import score_pairs
-from tunefold.operators.training import RatingMatrix, fit_implicit_als
+from tunefold.operators.training import fit_trial
 from tunefold.plans.inputs import CHOSEN_MODEL, open_model, open_vectors, training_pairs
-from tunefold.runtime import cached, concurrently, union_all
+from tunefold.runtime import cached, concurrently, measured, union_all
 from tunefold.sources.models import ModelStore
-from tunefold.sources.scratch import resumable_folder, stored
+from tunefold.sources.scratch import resumable_folder
 from tunefold.sources.versioned import Change, VersionedTables
-from tunefold.streaming.feed import FILES_PER_BATCH, first_deliveries, read_feed, run_to_end
+from tunefold.streaming.feed import FILES_PER_BATCH, Commit, first_deliveries, read_feed, run_to_end
 
 __all__ = ["stream_refresh_user_vectors", "stream_retrain_and_serve"]
 
@@ -54,14 +55,14 @@ def stream_refresh_user_vectors(
 
     training = with_track_ids(data.plays("train"))
 
-    def refresh(events: DataFrame) -> Change:
-        added = stored(sum_counts(with_track_ids(events), pair))
-        history = union_all([training, *tables.read_if_present("feed_counts")])
-        earlier = lookup(history, stored(added.select("user_id").distinct()), "user_id", "left_semi")
-        ratings = sum_ratings(earlier.unionByName(added), pair)
-        vectors = fold_in(ratings, tracks, owner="user_id", partner="t_id", alpha=alpha, reg=reg)
-        refreshed = vectors.select("user_id", F.col("n_pairs").alias("n_tracks"), "features")
-        return Change(append={"feed_counts": added}, upsert={"user_vectors": refreshed})
+    def refresh(events: DataFrame, commit: Commit) -> None:
+        with measured(sum_counts(with_track_ids(events), pair)) as added:
+            history = union_all([training, *tables.read_if_present("feed_counts")])
+            earlier = lookup(history, added.select("user_id").distinct(), "user_id", "left_semi")
+            ratings = sum_ratings(earlier.unionByName(added), pair)
+            vectors = fold_in(ratings, tracks, owner="user_id", partner="t_id", alpha=alpha, reg=reg)
+            refreshed = vectors.select("user_id", F.col("n_pairs").alias("n_tracks"), "features")
+            commit(Change(append={"feed_counts": added}, upsert={"user_vectors": refreshed}))
 
     feed = read_feed(data, files_per_batch).select("event_id", "user_id", "track_id", F.lit(1).alias("count"))
     run_to_end(first_deliveries(feed), tables, refresh)
@@ -96,45 +97,34 @@ def stream_retrain_and_serve(
         spark, out_dir, data_dir=data_dir, model=first_model.names[0], interval_days=interval_days, **settings
     )
     tables, store = VersionedTables(spark, folder), ModelStore(spark, f"{folder}/models")
+    dictionaries = data.dictionaries
 
-    def retrain(plays: DataFrame, start: date) -> None:
+    def retrain(plays: DataFrame, start: date, fits_at_once: int) -> None:
         spec = ModelSpec(**settings, name=_model_name(start))
         if store.holds(spec, data.dictionary_dir):
             return
         live = union_all([plays, *tables.read_if_present("scored_plays")])
         known = live.where(utc_date("received_at") < start).select(*IDS, F.lit(1).alias("count")).dropna()
         with cached(project_ratings(sum_counts(tables.read("base").unionByName(known)))) as ratings:
-            matrix = RatingMatrix.measure(ratings)
-            factors = fit_implicit_als(matrix, spec, must_be_unique=False)
-            store.save(spec, factors, data.dictionary_dir, **matrix.describe())
+            factors, n_pairs = fit_trial(ratings, spec, fits_at_once)
+            store.save(spec, factors, data.dictionary_dir, n_pairs=n_pairs)
 
-    def serve(events: DataFrame) -> Change:
-        plays = stored(encode_ids(events, data.dictionaries, "null").select("event_id", "received_at", *IDS))
-        starts = [date.fromisoformat(start) for start in tables.notes.get("interval_starts", [])]
+    def serve(events: DataFrame, commit: Commit) -> None:
         seen = sorted(row[0] for row in events.select(_interval_start(interval_days)).distinct().collect())
-        starts = starts or seen[:1]
-        due = [start for start in seen if start > starts[-1]][-max_fits_per_batch:]
-        concurrently(spark, [partial(retrain, plays, start) for start in due])
-
-        switches = (starts + due)[1:]
-        in_service = F.coalesce(
-            *(F.when(utc_date("received_at") >= start, _model_name(start)) for start in reversed(switches)),
-            F.lit(first_model.names[0]),
-        )
-        needed = {max((start for start in switches if start <= interval), default=None) for interval in seen}
-        models = Factors.together([first_model, store.load(*(_model_name(start) for start in needed if start))])
-        served, pair = plays.withColumn("model_name", in_service), ["model_name", *IDS]
-        scores = score_pairs(models, served.select(*pair).distinct()).withColumnRenamed("prediction", "score")
-        return Change(
-            append={"scored_plays": lookup(served, scores, pair, "left").select(*served.columns, "score")},
-            notes={"interval_starts": [start.isoformat() for start in starts + due]},
-        )
+        terms = _terms(tables) or seen[:1]
+        due = [start for start in seen if start > terms[-1]][-max_fits_per_batch:]
+        with measured(encode_ids(events, dictionaries, "null").select("event_id", "received_at", *IDS)) as plays:
+            concurrently(spark, [partial(retrain, plays, start, len(due)) for start in due])
+            switches = _switches_for(seen, terms + due)
+            models = Factors.together([first_model, store.load(*map(_model_name, switches))])
+            notes = {"terms": [start.isoformat() for start in terms + due]}
+            commit(Change(append={"scored_plays": _score_plays(plays, models, switches)}, notes=notes))
 
     if not tables.has("base"):
         tables.commit(Change(replace={"base": training_pairs(data)}))
     run_to_end(first_deliveries(read_feed(data, files_per_batch).drop("played_at")), tables, serve)
-    for newest in tables.notes["interval_starts"][1:][-1:]:
-        store.put_in_service(_model_name(date.fromisoformat(newest)))
+    if len(terms := _terms(tables)) > 1 and store.in_service() != _model_name(terms[-1]):
+        store.put_in_service(_model_name(terms[-1]))
     return tables.read("scored_plays")
 
 
@@ -145,3 +135,26 @@ def _interval_start(interval_days: int) -> Column:
 
 def _model_name(start: date) -> str:
     return f"retrained_{start.isoformat()}"
+
+
+def _terms(tables: VersionedTables) -> list[date]:
+    """The day on which each model so far went into service; the first is the saved model's."""
+    return [date.fromisoformat(start) for start in tables.notes.get("terms", [])]
+
+
+def _switches_for(intervals: list[date], terms: list[date]) -> list[date]:
+    """The first days, ascending, of the retrained models that serve any of the intervals."""
+    in_force = {bisect_right(terms, interval) - 1 for interval in intervals}
+    return [terms[number] for number in sorted(in_force) if number > 0]
+
+
+def _score_plays(plays: DataFrame, models: Factors, switches: list[date]) -> DataFrame:
+    """Append the ``model_name`` in service at each play's receipt, and its ``score``.
+
+    The first of the models serves until the first of the switches.
+    """
+    retrained = [F.when(utc_date("received_at") >= start, _model_name(start)) for start in reversed(switches)]
+    served = plays.withColumn("model_name", F.coalesce(*retrained, F.lit(models.names[0])))
+    pair = ["model_name", *IDS]
+    scores = score_pairs(models, served.select(*pair).distinct())
+    return lookup(served, scores, pair, "left").select(*served.columns, F.col("prediction").alias("score"))

@@ -15,7 +15,7 @@ from tunefold.runtime import concurrently, union_all
 from tunefold.sources.dataset import Dataset
 from tunefold.sources.scratch import resumable_folder
 from tunefold.sources.versioned import Change, VersionedTables
-from tunefold.streaming.feed import FILES_PER_BATCH, first_deliveries, read_feed, run_to_end
+from tunefold.streaming.feed import FILES_PER_BATCH, Commit, first_deliveries, read_feed, run_to_end
 
 __all__ = ["stream_daily_top_tracks", "stream_daily_hit_rate"]
 
@@ -39,15 +39,15 @@ def stream_daily_top_tracks(
     feed = read_feed(Dataset(spark, data_dir), files_per_batch).where(has_keys() & F.col("played_at").isNotNull())
     is_late = more_than_hours_after("received_at", "played_at", late_after_hours)
 
-    def redraw(changed: DataFrame) -> Change:
+    def redraw(changed: DataFrame, commit: Commit) -> None:
         known = union_all([changed, *charts.read_if_present("chart")])
         totals = known.groupBy("play_date", "track_id").agg(*(F.max(n).alias(n) for n in ("listeners", "plays")))
         position = F.row_number().over(Window.partitionBy("play_date").orderBy(F.desc("listeners"), "track_id"))
         chart = totals.select("play_date", position.alias("chart_position"), "track_id", "listeners", "plays")
-        return Change(replace={"chart": chart.where(F.col("chart_position") <= k)})
+        commit(Change(replace={"chart": chart.where(F.col("chart_position") <= k)}))
 
-    def keep_late(events: DataFrame) -> Change:
-        return Change(append={"late_plays": events})
+    def keep_late(events: DataFrame, commit: Commit) -> None:
+        commit(Change(append={"late_plays": events}))
 
     concurrently(
         spark,
@@ -78,14 +78,14 @@ def stream_daily_hit_rate(
     tables, dictionaries = VersionedTables(spark, folder), data.dictionaries
     figures = ("plays", "served_plays", "hits")
 
-    def add_batch(events: DataFrame) -> Change:
+    def add_batch(events: DataFrame, commit: Commit) -> None:
         parts = [
             events.select("play_date", F.lit(1).alias("plays")),
             _served_plays(encode_ids(events, dictionaries, "null"), factors, k),
             *tables.read_if_present("daily"),
         ]
         daily = union_all(parts).groupBy("play_date").agg(*(F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in figures))
-        return Change(replace={"daily": daily.withColumn("hit_rate", F.try_divide("hits", "served_plays"))})
+        commit(Change(replace={"daily": daily.withColumn("hit_rate", F.try_divide("hits", "served_plays"))}))
 
     dated = read_feed(data, files_per_batch).withColumn("play_date", utc_date("played_at"))
     events = dated.where(F.col("play_date").isNotNull()).select("event_id", "user_id", "track_id", "play_date")
