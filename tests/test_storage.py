@@ -16,6 +16,7 @@ from tests.support import assert_same, modification_times, rows_of, run_sql
 from tests.tables import write_tables
 from tunefold.errors import ModelNotFoundError, OutputExistsError, SchemaError, UnknownKeyError
 from tunefold.plans import evaluation, indexing
+from tunefold.plans.diagnostics import audit_saved_models
 from tunefold.plans.evaluation_sql import VALIDATION_METRICS_SQL
 from tunefold.plans.migration import import_mllib_models
 from tunefold.plans.profiling import validate_play_splits
@@ -123,6 +124,19 @@ def test_half_written_and_misshapen_models_are_refused(spark, awkward_dir, tmp_p
         store.load(spec.name).tracks.collect()
 
 
+def test_the_audit_finds_vectors_that_fit_neither_dictionary_nor_rank(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        saved_models=[("model", "plain", 0, 1, 2)],
+        user_index=[("a", 0), ("b", 1), ("c", 2)],
+        user_factors=[(0, "model", [1, 2, 3]), (9, "model", [1, 2])],
+    )
+    assert rows_of(audit_saved_models(spark, data_dir)) == [
+        ("model", "track", True, 0, 0, 0, 0),
+        ("model", "user", True, 2, 1, 1, 2),
+    ]
+
+
 def test_a_restarted_evaluation_scores_only_the_unfinished_models(spark, awkward_dir, tmp_path, monkeypatch):
     judge_users, judged = evaluation.judge_users, []
 

@@ -32,6 +32,7 @@ from tunefold.sources.dataset import HELD_OUT_SPLITS, Dataset
 from tunefold.sources.scratch import stored
 
 __all__ = [
+    "audit_saved_models",
     "cold_start_report",
     "compare_models_paired",
     "model_list_agreement",
@@ -46,6 +47,35 @@ __all__ = [
 _DRAW_MARGIN = 1e-12
 
 
+def audit_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that the registry, the factor tables and the dictionaries belong together.
+
+    A model that meets the wrong dictionary still gives scores, but meaningless ones. For each side
+    of each model that any table names, this counts the vectors, those whose id has no key, those
+    whose length is not the registered rank, and the dictionary's keys that have no vector.
+    """
+    data = Dataset(spark, data_dir)
+    registry = small_frame(spark, [(spec.name, spec.rank) for spec in data.model_specs], "model_name string, rank int")
+
+    def audit(side: str, vectors: DataFrame, dictionary: DataFrame) -> DataFrame:
+        key, id_column = dictionary.columns
+        lengths = vectors.select("model_name", id_column, F.size("features").alias("length"))
+        checked = lengths.join(dictionary, id_column, "left").join(F.broadcast(registry), "model_name", "left")
+        return (
+            union_all([checked, registry])
+            .groupBy("model_name", F.lit(side).alias("side"))
+            .agg(
+                (F.count("rank") > 0).alias("registered"),
+                F.count(id_column).alias("n_vectors"),
+                (F.count(id_column) - F.count(key)).alias("vectors_without_key"),
+                F.count_if(F.col("length") != F.col("rank")).alias("misshapen_vectors"),
+                (dictionary.count() - F.count(key)).alias("keys_without_vector"),
+            )
+        )
+
+    return audit("user", data.user_factors, data.user_index).union(audit("track", data.track_factors, data.track_index))
+
+
 def cold_start_report(spark: SparkSession, data_dir: str, *, models_dir: str | None = None) -> DataFrame:
     """Count, for each model and held-out split, the pairs and users that scoring would silently drop.
 

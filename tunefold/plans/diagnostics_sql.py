@@ -4,6 +4,24 @@ from tunefold.plans.inputs_sql import ALL_MODELS, MODEL_IN_SERVICE, in_split, ju
 
 _VALIDATION_LISTS = lists(ALL_MODELS, in_split("validation"))
 
+MODEL_AUDIT_SQL = statement(
+    """
+SELECT model_name, side, model_rank IS NOT NULL AS registered, count(length) AS n_vectors,
+       count(length) FILTER (key IS NULL) AS vectors_without_key,
+       count(*) FILTER (length <> model_rank) AS misshapen_vectors,
+       if(side = 'user', (SELECT count(*) FROM user_index), (SELECT count(*) FROM track_index))
+           - count(DISTINCT key) AS keys_without_vector
+FROM named LEFT JOIN saved_models USING (model_name) LEFT JOIN vectors USING (model_name, side)
+GROUP BY model_name, side, model_rank""",
+    """
+vectors AS (
+    SELECT model_name, 'user' AS side, len(x) AS length, user_id AS key FROM users LEFT JOIN user_index USING (u_id)
+    UNION ALL SELECT model_name, 'track', len(y), track_id FROM tracks LEFT JOIN track_index USING (t_id)),
+named AS (
+    SELECT model_name, unnest(['user', 'track']) AS side
+    FROM (SELECT model_name FROM saved_models UNION SELECT model_name FROM vectors))""",
+)
+
 COLD_STARTS_SQL = statement(
     """
 SELECT model_name, split_name, count(user_id) AS n_pairs,

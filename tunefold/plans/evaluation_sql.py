@@ -64,6 +64,18 @@ QUALIFY row_number() OVER (PARTITION BY family ORDER BY v.mean_ap DESC, model_na
     judged(),
 )
 
+PARAMETER_EFFECTS_SQL = statement(
+    f"""
+SELECT parameter, value, count(*) AS n_models, min(mean_ap) AS worst_map, max(mean_ap) AS best_map,
+       first(model_name ORDER BY mean_ap DESC, model_name) AS best_model
+FROM settings JOIN ({_model_means("validation")}) USING (model_name) WHERE n_users > 0 GROUP BY ALL""",
+    *_VALIDATED,
+    """
+settings AS (
+    SELECT model_name, unnest(['reg', 'alpha', 'rank']) AS parameter, unnest([reg, alpha, model_rank]) AS value
+    FROM saved_models)""",
+)
+
 DISCOVERY_METRICS_SQL = statement(
     _model_means("validation"),
     lists(ALL_MODELS, f"{in_split('validation')} AND {UNHEARD}"),
