@@ -16,6 +16,20 @@ from tunefold.sources.parquet import write_table
 
 _SHOWN_ROWS = 40
 
+# Options that many jobs share. A job's own options are explained in its description.
+_OPTION_HELP = {
+    "out_dir": "where to write; by default a new folder under spark.checkpoint.dir",
+    "models_dir": "use the models that a training job wrote here, with their dictionaries",
+    "index_dir": "train from the indexed plays that an indexing job wrote here",
+    "model": "the model's name, if not the one in service",
+    "k": "list length",
+    "skip": "how many models to leave out at the start",
+    "reg": "regularisation",
+    "alpha": "confidence per unit of weight",
+    "rank": "length of the vectors",
+    "files_per_batch": "most feed files in one micro-batch",
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand for each job."""
@@ -60,5 +74,5 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         type=next(iter(get_args(kind)), kind),
         nargs="+" if get_origin(kind) is Sequence else None,
         default=parameter.default,
-        help=None if parameter.default is None else "default: %(default)s",
+        help=_OPTION_HELP.get(parameter.name, "") + ("" if parameter.default is None else " (default: %(default)s)"),
     )

@@ -23,10 +23,6 @@ class Dictionaries:
     users: DataFrame
     tracks: DataFrame
 
-    def only_users(self, wanted: DataFrame) -> Dictionaries:
-        """Without the users whose ``u_id`` is not in ``wanted``, so that encoding drops their rows."""
-        return Dictionaries(self.users.join(wanted, "u_id", "left_semi"), self.tracks)
-
 
 @dataclass(frozen=True)
 class ModelSpec:

@@ -48,7 +48,8 @@ class Alternation:
         They are checkpointed, so a lost executor costs part of one iteration and no more.
         """
         if self._shares_tracks:
-            tracks = solve_partners(users.withColumn("in_gram", F.lit(True)), "t_id", **self._costs)
+            rows = users.withColumn("in_gram", F.lit(True))
+            tracks = solve_partners(rows, "t_id", n_tasks=self._matrix.n_tasks, **self._costs)
         else:
             tracks = fold_in_by_join(self._matrix.ratings, users, owner="t_id", partner="u_id", **self._costs)
         return checkpoint(tracks.select("t_id", "features"))

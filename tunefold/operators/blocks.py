@@ -1,6 +1,6 @@
 """Bringing query vectors and candidate vectors together without making a row for every pair.
 
-Queries meet the candidates of their own ``model_name``, in one of two ways:
+Queries meet the candidates of their own group, which is usually a model, in one of two ways:
 
 * **Shared.** Candidates whose measured size is under the limit are broadcast, and the queries
   stream past them.
@@ -13,6 +13,7 @@ Either way a *scorer* turns a batch of queries and a :class:`CandidateBlock` int
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,15 @@ _BYTES_PER_VALUE = 8
 _MIN_TILE_QUERIES = 256
 _NO_CANDIDATES = np.empty(0, dtype=np.int64), np.empty((0, 0))
 
+# Rows that need more copies are spread out first, or the few tasks that read them would make all.
+_COPIES_IN_PLACE = 4
+
+
+class _Tiling(NamedTuple):
+    group: object
+    query_blocks: int
+    candidate_blocks: int
+
 
 def can_share(spark: SparkSession, n_values: int) -> bool:
     """Whether so many numbers may be broadcast."""
@@ -82,31 +92,21 @@ def score_tiled(
     The pairs in ``barred`` reach the scorer as a list for each query and block, so a query that is
     barred from most candidates never has them all in one row.
     """
-    spark = queries.sparkSession
     layout = _tile_layout(queries, candidates, group)
-    schema = StructType([queries.schema[group]]).add("query_blocks", "integer").add("candidate_blocks", "integer")
-    blocks = F.broadcast(small_frame(spark, layout, schema))
-    query_rows = (
-        queries.join(blocks, group)
-        .withColumn("query_block", bucket_of(F.col("query_blocks"), query_id))
-        .withColumn("candidate_block", F.explode(F.sequence(F.lit(0), F.col("candidate_blocks") - 1)))
-    )
-    candidate_block = bucket_of(F.col("candidate_blocks"), candidate_id)
-    candidate_rows = (
-        candidates.select(group, candidate_id, "features")
-        .join(blocks, group)
-        .withColumn("candidate_block", candidate_block)
-        .withColumn("query_block", F.explode(F.sequence(F.lit(0), F.col("query_blocks") - 1)))
+    query_rows = _copy_to_tiles(queries, query_id, group, layout, "query", "candidate")
+    candidate_rows = _copy_to_tiles(
+        candidates.select(group, candidate_id, "features"), candidate_id, group, layout, "candidate", "query"
     )
     if barred is not None:
-        block_counts = F.lit(sorted({count for _, _, count in layout})).cast("array<int>")
+        block_counts = F.lit(sorted({tiling.candidate_blocks for tiling in layout})).cast("array<int>")
+        keys = [query_id, "candidate_blocks", "candidate_block"]
         per_block = (
             barred.withColumn("candidate_blocks", F.explode(block_counts))
-            .groupBy(query_id, "candidate_blocks", candidate_block.alias("candidate_block"))
+            .withColumn("candidate_block", bucket_of(F.col("candidate_blocks"), candidate_id))
+            .groupBy(*keys)
             .agg(F.collect_set(candidate_id).alias("barred"))
         )
-        query_rows = query_rows.join(per_block, [query_id, "candidate_blocks", "candidate_block"], "left")
-        query_rows = query_rows.withColumn("barred", F.coalesce("barred", F.array()))
+        query_rows = query_rows.join(per_block, keys, "left").withColumn("barred", F.coalesce("barred", F.array()))
 
     def score(tile_queries: pa.Table, tile_candidates: pa.Table) -> pa.Table:
         if not (tile_queries.num_rows and tile_candidates.num_rows):
@@ -116,16 +116,16 @@ def score_tiled(
         batches = tile_queries.sort_by(query_id).to_batches()
         return pa.Table.from_batches(part for batch in batches for part in _score_in_slices(batch, block, scorer, keep))
 
-    tile = [group, "query_block", "candidate_block"]
+    # Fresh column identities keep the two sides apart when both come from one table.
+    tile, n_tasks = [group, "query_block", "candidate_block"], task_count(queries.sparkSession)
     left, right = (
-        rows.toDF(*rows.columns).repartition(task_count(spark), *tile).groupBy(*tile)
-        for rows in (query_rows, candidate_rows)
+        rows.toDF(*rows.columns).repartition(n_tasks, *tile).groupBy(*tile) for rows in (query_rows, candidate_rows)
     )
     return left.cogroup(right).applyInArrow(score, _result_schema(queries, keep, added))
 
 
-def _tile_layout(queries: DataFrame, candidates: DataFrame, group: str) -> list[tuple[object, int, int]]:
-    """For each group, its numbers of query blocks and of candidate blocks.
+def _tile_layout(queries: DataFrame, candidates: DataFrame, group: str) -> list[_Tiling]:
+    """How to cut each group that has both queries and candidates.
 
     Queries are cut finer than the limit asks where that is needed to give every task some tiles.
     """
@@ -135,7 +135,22 @@ def _tile_layout(queries: DataFrame, candidates: DataFrame, group: str) -> list[
     sizes = [(name, asking, math.ceil(offered / edge)) for name, asking, offered in counted if asking and offered]
     fair_share = sum(asking * blocks for _, asking, blocks in sizes) / (2 * task_count(queries.sparkSession))
     query_edge = min(edge, max(_MIN_TILE_QUERIES, fair_share))
-    return [(name, math.ceil(asking / query_edge), blocks) for name, asking, blocks in sizes]
+    return [_Tiling(name, math.ceil(asking / query_edge), blocks) for name, asking, blocks in sizes]
+
+
+def _copy_to_tiles(
+    rows: DataFrame, id_column: str, group: str, layout: list[_Tiling], side: str, other: str
+) -> DataFrame:
+    """Hash each row of one side into a block, and repeat it for every block of the other side."""
+    spark = rows.sparkSession
+    if any(getattr(tiling, f"{other}_blocks") > _COPIES_IN_PLACE for tiling in layout):
+        rows = rows.repartition(task_count(spark), id_column)
+    schema = StructType([rows.schema[group]]).add("query_blocks", "integer").add("candidate_blocks", "integer")
+    return (
+        rows.join(F.broadcast(small_frame(spark, layout, schema)), group)
+        .withColumn(f"{side}_block", bucket_of(F.col(f"{side}_blocks"), id_column))
+        .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
+    )
 
 
 def _result_schema(queries: DataFrame, keep: Sequence[str], added: str) -> StructType:

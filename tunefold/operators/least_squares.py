@@ -33,6 +33,9 @@ _SOLUTION = "n_pairs bigint, features array<double>, loss double"
 # Partial sums that a task holds back in order to combine them before the shuffle.
 _COMBINE_BYTES = 128 << 20
 
+# Keeps the copies of a task's Gram matrix, one for each solver, small beside its other sums.
+_MAX_SOLVERS = 2048
+
 
 def fold_in(
     ratings: DataFrame, fixed: DataFrame, *, owner: str, partner: str, alpha: float, reg: float = 0.0
@@ -46,7 +49,8 @@ def fold_in(
     if shared is None:
         return fold_in_by_join(ratings, fixed, owner=owner, partner=partner, alpha=alpha, reg=reg)
     known = ratings.join(F.broadcast(fixed.select(partner)), partner, "left_semi")
-    return solve_histories(histories(known, owner, partner), shared, alpha, reg, keep=[owner])
+    by_owner = histories(known, owner, partner, task_count(ratings.sparkSession))
+    return solve_histories(by_owner, shared, alpha, reg, keep=[owner])
 
 
 def fold_in_by_join(
@@ -57,7 +61,7 @@ def fold_in_by_join(
         F.array(owner).alias("partners"), F.array("rating").alias("ratings"), "features", F.lit(False).alias("in_gram")
     )
     whole_side = fixed.select(F.array(), F.array(), "features", F.lit(True))
-    return solve_partners(pairs.union(whole_side), owner, alpha, reg)
+    return solve_partners(pairs.union(whole_side), owner, alpha, reg, task_count(ratings.sparkSession))
 
 
 def share_side(vectors: DataFrame, id_column: str) -> Broadcast | None:
@@ -65,9 +69,9 @@ def share_side(vectors: DataFrame, id_column: str) -> Broadcast | None:
     return share_vectors(vectors.withColumn("model_name", F.lit("")), id_column)
 
 
-def histories(ratings: DataFrame, owner: str, partner: str) -> DataFrame:
+def histories(ratings: DataFrame, owner: str, partner: str, n_tasks: int) -> DataFrame:
     """Distinct pairs as one history per owner. The caller checks that the partners are few."""
-    spread = ratings.repartition(task_count(ratings.sparkSession), owner)
+    spread = ratings.repartition(n_tasks, owner)
     pairs = F.collect_list(F.struct(partner, "rating"))
     return spread.groupBy(owner).agg(pairs[partner].alias("partners"), pairs["rating"].alias("ratings"))
 
@@ -93,14 +97,14 @@ def solve_histories(rows: DataFrame, shared: Broadcast, alpha: float, reg: float
     return rows.mapInArrow(solve, _solution_schema(*(rows.schema[name] for name in keep)))
 
 
-def solve_partners(rows: DataFrame, partner: str, alpha: float, reg: float) -> DataFrame:
+def solve_partners(rows: DataFrame, partner: str, alpha: float, reg: float, n_tasks: int) -> DataFrame:
     """``n_pairs``, ``features`` and ``loss`` of each partner, from histories with their owner's ``features``.
 
     An owner's pairs may be spread over several rows; ``in_gram`` must be true on exactly one.
     Every task sends its share of the owners' Gram matrix to all solvers, in rows without a partner,
     so that one pass over the histories is enough.
     """
-    n_tasks = task_count(rows.sparkSession)
+    n_tasks = min(n_tasks, _MAX_SOLVERS)
     key_field = StructField(partner, rows.schema["partners"].dataType.elementType)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,10 +191,12 @@ def _whole_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, n
 def _add_up(parts: list[tuple[pa.Array, np.ndarray]]) -> tuple[pa.Array, np.ndarray]:
     """One row of sums for each distinct key, in order of first appearance."""
     keys = pa.concat_arrays([keys for keys, _ in parts]).dictionary_encode()
+    rows = np.concatenate([sums for _, sums in parts])
+    if len(keys.dictionary) == len(rows):
+        return keys.dictionary, rows
     codes = keys.indices.to_numpy()
     lengths = np.bincount(codes)
-    rows = np.concatenate([sums for _, sums in parts])[np.argsort(codes, kind="stable")]
-    return keys.dictionary, np.add.reduceat(rows, np.cumsum(lengths) - lengths)
+    return keys.dictionary, np.add.reduceat(rows[np.argsort(codes, kind="stable")], np.cumsum(lengths) - lengths)
 
 
 def _to_bytes(matrix: np.ndarray) -> pa.Array:

@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 
 from tunefold.limits import HOT_KEY_ROWS
 from tunefold.operators.least_squares import histories
+from tunefold.runtime import task_count
 
 _INT_RANGE = (-(2**31), 2**31 - 1)
 
+# A task sends out sums for every track that it sees, which pays only if it sees each of them often.
+_MIN_PAIRS_PER_TASK = 125_000
+
 
 class RatingMatrix:
     """Distinct (``u_id``, ``t_id``) pairs with a positive ``rating``, for use in a ``with`` block.
@@ -22,13 +26,15 @@ class RatingMatrix:
     """
 
     def __init__(self, ratings: DataFrame):
-        self.ratings = ratings.select("u_id", "t_id", "rating")
-        self.by_user = histories(self.ratings, "u_id", "t_id")
+        spark = ratings.sparkSession
+        self.ratings = ratings.select("u_id", "t_id", "rating").coalesce(task_count(spark))
         narrow = F.col("u_id").between(*_INT_RANGE) & F.col("t_id").between(*_INT_RANGE)
         self.n_pairs, n_wide = self.ratings.agg(F.count("*"), F.count_if(~narrow)).first()
         self.has_wide_ids = n_wide > 0
-        limit = HOT_KEY_ROWS.of(ratings.sparkSession)
+        limit = HOT_KEY_ROWS.of(spark)
         self.has_hot_member = self.n_pairs > limit and _most_pairs(self.ratings) > limit
+        self.n_tasks = min(task_count(spark), 1 + self.n_pairs // _MIN_PAIRS_PER_TASK)
+        self.by_user = histories(self.ratings, "u_id", "t_id", self.n_tasks)
 
     def __enter__(self) -> RatingMatrix:
         self.by_user.persist()

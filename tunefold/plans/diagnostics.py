@@ -18,6 +18,7 @@ from tunefold.operators.top_k import recommend_top_k, score_standing
 from tunefold.plans.inputs import (
     CHOSEN_MODEL,
     EVALUATED_LENGTH,
+    dictionaries_for,
     held_out_truth,
     held_out_users,
     model_specs,
@@ -183,7 +184,7 @@ def metrics_by_user_activity(
     """A model's validation scores for light and heavy listeners, in bands of doubling history length."""
     data, factors = open_model(spark, data_dir, models_dir, model)
     truth = held_out_truth(data, "validation")
-    plays = index_plays(data.plays("train"), data.dictionaries.only_users(truth))
+    plays = index_plays(data.plays("train"), dictionaries_for(data, truth))
     history = plays.groupBy("u_id").agg(F.count_distinct("t_id").alias("history"))
     highest_bit = F.expr("shiftleft(1L, length(bin(history)) - 1)")
     judged = judge_users(factors, truth, k).join(history, "u_id", "left")

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunefold.errors import ModelNotFoundError
-from tunefold.model import Factors, ModelSpec
+from tunefold.model import Dictionaries, Factors, ModelSpec
 from tunefold.operators.encoding import index_plays
+from tunefold.operators.joins import is_small
 from tunefold.operators.metrics import distinct_users, label_sets
 from tunefold.operators.ratings import indexed_pairs
 from tunefold.runtime import union_all
@@ -86,6 +87,15 @@ def held_out_users(data: Dataset, split: str) -> DataFrame:
     return stored(distinct_users(indexed_split(data, split)))
 
 
+def dictionaries_for(data: Dataset, users: DataFrame) -> Dictionaries:
+    """The saved dictionaries with only the users whose ``u_id`` is given; encoding drops all others.
+
+    Part of a large dictionary is stored, since it may turn out small enough to broadcast.
+    """
+    listed = data.user_index.join(users, "u_id", "left_semi")
+    return Dictionaries(listed if is_small(listed) else stored(listed), data.track_index)
+
+
 def training_pairs(data: Dataset) -> DataFrame:
     """The played pairs of the training split, with ids and summed counts."""
     return indexed_pairs(data.plays("train"), data.dictionaries)

@@ -35,8 +35,7 @@ def import_mllib_models(
     store = ModelStore(spark, output_folder(spark, out_dir))
     specs = {
         f"{data_dir}/{models}/{name}": ModelSpec.from_name(name.removesuffix(".model"))
-        for name in files.list_names(spark, f"{data_dir}/{models}")
-        if not name.startswith((".", "_"))
+        for name in files.subfolders(spark, f"{data_dir}/{models}")
     }
     store.require_absent(*(spec.name for spec in specs.values()))
     users = read_string_indexer(spark, f"{data_dir}/{user_indexer}", "user_id", "u_id")

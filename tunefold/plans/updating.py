@@ -116,7 +116,7 @@ def train_until_converged(
     """
     data, saved = open_vectors(spark, data_dir, models_dir, model, "user")
     spec = ModelSpec(reg, alpha, _rank_of(saved, CHOSEN_MODEL.rank))
-    folder = resumable_folder(spark, out_dir, data_dir=data_dir, model=model, alpha=alpha, reg=reg, min_gain=min_gain)
+    folder = resumable_folder(spark, out_dir, data_dir, model=model, alpha=alpha, reg=reg, min_gain=min_gain)
     progress, store = VersionedTables(spark, f"{folder}/progress"), ModelStore(spark, folder)
     losses = list(progress.notes.get("losses", []))
 
@@ -154,10 +154,11 @@ def retrain_and_promote(
     """Train a candidate on the plays and the feed; put it in service only if it validates better.
 
     Both models are judged on the users that both can serve. ``out_dir`` receives the candidate, a
-    copy of the incumbent and, last of all, the choice. It can be the next run's ``models_dir``.
+    copy of the incumbent and, last of all, the choice. Running again on it only finishes what a stop
+    left undone; for the next retraining, give it as ``models_dir`` and take a new ``out_dir``.
     """
     data, serving = open_model(spark, data_dir, models_dir, None)
-    store = ModelStore(spark, resumable_folder(spark, out_dir, data_dir=data_dir, models_dir=models_dir))
+    store = ModelStore(spark, resumable_folder(spark, out_dir, data_dir, models_dir=models_dir))
     candidate = ModelSpec(reg, alpha, rank, seed=seed, name="candidate")
     incumbent = ModelStore(spark, models_dir).spec(*serving.names) if models_dir else CHOSEN_MODEL
     incumbent = replace(incumbent, name="incumbent", rank=_rank_of(serving.tracks, incumbent.rank))

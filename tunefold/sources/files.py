@@ -9,7 +9,7 @@ from tunefold.errors import OutputExistsError
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -37,12 +37,14 @@ def require_absent(spark: SparkSession, *paths: str) -> None:
             raise OutputExistsError(f"{path} already exists; choose another output folder")
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder, sorted; none if the folder is missing."""
+def _entries(spark: SparkSession, folder: str) -> list:
     file_system, location = _resolve(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    return list(file_system.listStatus(location)) if file_system.exists(location) else []
+
+
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the folders within a folder, sorted; none if it is missing."""
+    return sorted(entry.getPath().getName() for entry in _entries(spark, folder) if entry.isDirectory())
 
 
 def draft_beside(path: str) -> str:
@@ -89,5 +91,6 @@ def write_numbered(spark: SparkSession, folder: str, number: int, record: dict)
 
 def read_newest(spark: SparkSession, folder: str) -> dict | None:
     """The record with the highest number, or ``None`` if the folder holds none."""
-    names = [name for name in list_names(spark, folder) if name.endswith(".json")]
-    return read_json(spark, f"{folder}/{names[-1]}") if names else None
+    names = (entry.getPath().getName() for entry in _entries(spark, folder))
+    newest = max((name for name in names if name.endswith(".json")), default=None)
+    return read_json(spark, f"{folder}/{newest}") if newest else None

@@ -35,7 +35,7 @@ class ModelStore:
 
     def names(self) -> list[str]:
         """The finished models, in name order."""
-        found = map(unquote, files.list_names(self.spark, self.root))
+        found = map(unquote, files.subfolders(self.spark, self.root))
         return sorted(name for name in found if files.exists(self.spark, self._record_path(name)))
 
     def holds(self, spec: ModelSpec, dictionary_dir: str) -> bool:

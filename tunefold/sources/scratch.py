@@ -33,7 +33,7 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return str(out_dir).rstrip("/") if out_dir else f"{shared_folder(spark)}/{files.unique_name('tunefold')}"
 
 
-def resumable_folder(spark: SparkSession, out_dir: str | None, **arguments: object) -> str:
+def resumable_folder(spark: SparkSession, out_dir: str | None, data_dir: str, **arguments: object) -> str:
     """The output folder of a job that can be restarted.
 
     The first run records the arguments that its results depend on. A restart with other arguments
@@ -41,7 +41,7 @@ def resumable_folder(spark: SparkSession, out_dir: str | None, **arguments: obje
     """
     folder = output_folder(spark, out_dir)
     path = f"{folder}/arguments.json"
-    given = json.loads(json.dumps(arguments, default=str))
+    given = json.loads(json.dumps({"data_dir": files.absolute(spark, data_dir), **arguments}, default=str))
     recorded = files.read_json(spark, path)
     if recorded is None:
         files.write_json(spark, path, given)

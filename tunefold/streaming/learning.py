@@ -45,7 +45,7 @@ def stream_refresh_user_vectors(
     played, in the training plays and in the feed.
     """
     data, tracks = open_vectors(spark, data_dir, models_dir, model, "track")
-    folder = resumable_folder(spark, out_dir, data_dir=data_dir, alpha=alpha, reg=reg, model=model, models=models_dir)
+    folder = resumable_folder(spark, out_dir, data_dir, alpha=alpha, reg=reg, model=model, models_dir=models_dir)
     tables = VersionedTables(spark, folder, keys={"user_vectors": ["user_id"]})
     pair = ["user_id", "t_id"]
     modelled = data.track_index.join(tracks, "t_id", "left_semi")
@@ -94,7 +94,7 @@ def stream_retrain_and_serve(
     data, first_model = open_model(spark, data_dir, models_dir, model)
     settings = {"reg": reg, "alpha": alpha, "rank": rank, "seed": seed}
     folder = resumable_folder(
-        spark, out_dir, data_dir=data_dir, model=first_model.names[0], interval_days=interval_days, **settings
+        spark, out_dir, data_dir, model=model, models_dir=models_dir, interval_days=interval_days, **settings
     )
     tables, store = VersionedTables(spark, folder), ModelStore(spark, f"{folder}/models")
     dictionaries = data.dictionaries

@@ -34,7 +34,7 @@ def stream_daily_top_tracks(
     Lateness is judged from an event's own two timestamps, so arrival order plays no role. Totals
     only grow, so a day's next chart is found among its current chart and the tracks that changed.
     """
-    folder = resumable_folder(spark, out_dir, data_dir=data_dir, k=k, late_after_hours=late_after_hours)
+    folder = resumable_folder(spark, out_dir, data_dir, k=k, late_after_hours=late_after_hours)
     charts, set_aside = VersionedTables(spark, f"{folder}/charts"), VersionedTables(spark, f"{folder}/set_aside")
     feed = read_feed(Dataset(spark, data_dir), files_per_batch).where(has_keys() & F.col("played_at").isNotNull())
     is_late = more_than_hours_after("received_at", "played_at", late_after_hours)
@@ -74,7 +74,7 @@ def stream_daily_hit_rate(
     A falling rate shows that the model is going stale. Each batch ranks for its own listeners only.
     """
     data, factors = open_model(spark, data_dir, models_dir, model)
-    folder = resumable_folder(spark, out_dir, data_dir=data_dir, k=k, model=factors.names[0], models_dir=models_dir)
+    folder = resumable_folder(spark, out_dir, data_dir, k=k, model=factors.names[0], models_dir=models_dir)
     tables, dictionaries = VersionedTables(spark, folder), data.dictionaries
     figures = ("plays", "served_plays", "hits")
 
