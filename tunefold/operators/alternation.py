@@ -23,7 +23,6 @@ class Alternation:
     def __init__(self, matrix: RatingMatrix, spec: ModelSpec):
         self._matrix = matrix
         self._spec = spec
-        self._costs = {"alpha": spec.alpha, "reg": spec.reg}
         self._shares_tracks = can_share(matrix.ratings.sparkSession, matrix.n_tracks * (spec.rank + 1))
         self._users = matrix.by_user if self._shares_tracks else matrix.ratings.select("u_id").distinct()
 
@@ -49,16 +48,16 @@ class Alternation:
         """
         if self._shares_tracks:
             rows = users.withColumn("in_gram", F.lit(True))
-            tracks = solve_partners(rows, "t_id", n_tasks=self._matrix.n_tasks, **self._costs)
+            tracks = solve_partners(rows, "t_id", self._spec, self._matrix.n_tasks)
         else:
-            tracks = fold_in_by_join(self._matrix.ratings, users, owner="t_id", partner="u_id", **self._costs)
+            tracks = fold_in_by_join(self._matrix.ratings, users, self._spec, owner="t_id", partner="u_id")
         return checkpoint(tracks.select("t_id", "features"))
 
     def fit_users(self, tracks: DataFrame) -> DataFrame:
         """The best user vectors, with each user's share of the ``loss``, for stored track vectors."""
         if self._shares_tracks:
-            return solve_histories(self._users, share_side(tracks, "t_id"), keep=self._users.columns, **self._costs)
-        return checkpoint(fold_in_by_join(self._matrix.ratings, tracks, owner="u_id", partner="t_id", **self._costs))
+            return solve_histories(self._users, share_side(tracks, "t_id"), self._spec, keep=self._users.columns)
+        return checkpoint(fold_in_by_join(self._matrix.ratings, tracks, self._spec, owner="u_id", partner="t_id"))
 
     def run(self, users: DataFrame) -> Factors:
         """The model after the spec's number of iterations, each fitting tracks and then users."""

@@ -51,10 +51,15 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "i
     return spread.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
+def hot_key_fraction(limit: int) -> float:
+    """The share of rows to sample in order to see which keys have more than ``limit``."""
+    return min(1.0, _SAMPLE_HITS / limit)
+
+
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
     """The keys with too many rows for one task, each with the number of tasks it needs."""
     limit = HOT_KEY_ROWS.of(rows.sparkSession)
-    fraction = min(1.0, _SAMPLE_HITS / limit)
+    fraction = hot_key_fraction(limit)
     counts = rows.select(F.struct(*keys).alias("_hot")).sample(fraction, seed=0).groupBy("_hot").count()
     hottest = counts.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).take(_MAX_SALTED_KEYS)
     if not hottest:

@@ -24,11 +24,13 @@ from pyspark.sql.types import StructField, StructType
 from tunefold.functions.batches import lengths_of, matrix_of, rows_of
 from tunefold.functions.draws import bucket_of
 from tunefold.functions.normal_equations import complete_gram, minimise, pack, pair_sums, unpack
+from tunefold.model import ModelSpec
 from tunefold.operators.blocks import share_vectors
 from tunefold.operators.joins import lookup
 from tunefold.runtime import task_count
 
 _SOLUTION = "n_pairs bigint, features array<double>, loss double"
+_ONLY_MODEL = "fixed"
 
 # Partial sums that a task holds back in order to combine them before the shuffle.
 _COMBINE_BYTES = 128 << 20
@@ -37,9 +39,7 @@ _COMBINE_BYTES = 128 << 20
 _MAX_SOLVERS = 2048
 
 
-def fold_in(
-    ratings: DataFrame, fixed: DataFrame, *, owner: str, partner: str, alpha: float, reg: float = 0.0
-) -> DataFrame:
+def fold_in(ratings: DataFrame, fixed: DataFrame, spec: ModelSpec, *, owner: str, partner: str) -> DataFrame:
     """``n_pairs``, ``features`` and ``loss`` of each ``owner``, given the vectors of one model.
 
     ``fixed`` holds those vectors by ``partner`` id; pairs whose partner has none are ignored. They
@@ -47,26 +47,24 @@ def fold_in(
     """
     shared = share_side(fixed, partner)
     if shared is None:
-        return fold_in_by_join(ratings, fixed, owner=owner, partner=partner, alpha=alpha, reg=reg)
+        return fold_in_by_join(ratings, fixed, spec, owner=owner, partner=partner)
     known = ratings.join(F.broadcast(fixed.select(partner)), partner, "left_semi")
     by_owner = histories(known, owner, partner, task_count(ratings.sparkSession))
-    return solve_histories(by_owner, shared, alpha, reg, keep=[owner])
+    return solve_histories(by_owner, shared, spec, keep=[owner])
 
 
-def fold_in_by_join(
-    ratings: DataFrame, fixed: DataFrame, *, owner: str, partner: str, alpha: float, reg: float = 0.0
-) -> DataFrame:
+def fold_in_by_join(ratings: DataFrame, fixed: DataFrame, spec: ModelSpec, *, owner: str, partner: str) -> DataFrame:
     """:func:`fold_in` without a broadcast, for a fixed side that grows with the data."""
     pairs = lookup(ratings, fixed.select(partner, "features"), partner).select(
         F.array(owner).alias("partners"), F.array("rating").alias("ratings"), "features", F.lit(False).alias("in_gram")
     )
     whole_side = fixed.select(F.array(), F.array(), "features", F.lit(True))
-    return solve_partners(pairs.union(whole_side), owner, alpha, reg, task_count(ratings.sparkSession))
+    return solve_partners(pairs.union(whole_side), owner, spec, task_count(ratings.sparkSession))
 
 
 def share_side(vectors: DataFrame, id_column: str) -> Broadcast | None:
     """Broadcast one side of one model, or return ``None`` if it is too large."""
-    return share_vectors(vectors.withColumn("model_name", F.lit("")), id_column)
+    return share_vectors(vectors.withColumn("model_name", F.lit(_ONLY_MODEL)), id_column)
 
 
 def histories(ratings: DataFrame, owner: str, partner: str, n_tasks: int) -> DataFrame:
@@ -76,28 +74,28 @@ def histories(ratings: DataFrame, owner: str, partner: str, n_tasks: int) -> Dat
     return spread.groupBy(owner).agg(pairs[partner].alias("partners"), pairs["rating"].alias("ratings"))
 
 
-def solve_histories(rows: DataFrame, shared: Broadcast, alpha: float, reg: float, keep: list[str]) -> DataFrame:
+def solve_histories(rows: DataFrame, shared: Broadcast, spec: ModelSpec, keep: list[str]) -> DataFrame:
     """The ``keep`` columns, ``n_pairs``, ``features`` and ``loss`` of each history.
 
     Every partner must be among the shared vectors. The losses add up to that of the whole model.
     """
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, vectors in shared.value.values():
-            gram, known = complete_gram(vectors.T @ vectors), pa.array(ids)
-            for batch in batches:
-                lengths = lengths_of(batch["partners"]).astype(np.int64)
-                places = pc.index_in(batch["partners"].flatten(), known).to_numpy()
-                best, loss = np.empty((batch.num_rows, len(gram))), np.empty(batch.num_rows)
-                for runs, sums in pair_sums(lengths, places, batch["ratings"].flatten().to_numpy(), vectors, alpha):
-                    best[runs], loss[runs] = minimise(sums, lengths[runs], gram, reg)
-                solution = {"n_pairs": lengths, "features": rows_of(best), "loss": loss}
-                yield pa.record_batch({name: batch[name] for name in keep} | solution)
+        for batch in batches:
+            ids, vectors = shared.value[_ONLY_MODEL]
+            gram = complete_gram(vectors.T @ vectors)
+            lengths = lengths_of(batch["partners"]).astype(np.int64)
+            places = pc.index_in(batch["partners"].flatten(), pa.array(ids)).to_numpy()
+            best, loss = np.empty((batch.num_rows, len(gram))), np.empty(batch.num_rows)
+            for runs, sums in pair_sums(lengths, places, batch["ratings"].flatten().to_numpy(), vectors, spec.alpha):
+                best[runs], loss[runs] = minimise(sums, lengths[runs], gram, spec.reg)
+            solution = {"n_pairs": lengths, "features": rows_of(best), "loss": loss}
+            yield pa.record_batch({name: batch[name] for name in keep} | solution)
 
     return rows.mapInArrow(solve, _solution_schema(*(rows.schema[name] for name in keep)))
 
 
-def solve_partners(rows: DataFrame, partner: str, alpha: float, reg: float, n_tasks: int) -> DataFrame:
+def solve_partners(rows: DataFrame, partner: str, spec: ModelSpec, n_tasks: int) -> DataFrame:
     """``n_pairs``, ``features`` and ``loss`` of each partner, from histories with their owner's ``features``.
 
     An owner's pairs may be spread over several rows; ``in_gram`` must be true on exactly one.
@@ -108,13 +106,13 @@ def solve_partners(rows: DataFrame, partner: str, alpha: float, reg: float, n_ta
     key_field = StructField(partner, rows.schema["partners"].dataType.elementType)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, sums in _partial_sums(batches, alpha):
+        for keys, sums in _partial_sums(batches, spec.alpha):
             yield pa.record_batch({partner: keys, "sums": _to_bytes(sums)})
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, packed, gram in _whole_sums(batches):
             sums, n_pairs = unpack(packed)
-            best, loss = minimise(sums, n_pairs, complete_gram(gram.reshape(sums.shape[1] - 1, -1)), reg)
+            best, loss = minimise(sums, n_pairs, complete_gram(gram.reshape(sums.shape[1] - 1, -1)), spec.reg)
             yield pa.record_batch({partner: keys, "n_pairs": n_pairs, "features": rows_of(best), "loss": loss})
 
     partial = rows.select("partners", "ratings", "features", "in_gram").mapInArrow(

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunefold.limits import HOT_KEY_ROWS
+from tunefold.operators.joins import hot_key_fraction
 from tunefold.operators.least_squares import histories
+from tunefold.operators.sampling import sample_rows
 from tunefold.runtime import task_count
 
 _INT_RANGE = (-(2**31), 2**31 - 1)
@@ -32,7 +34,7 @@ class RatingMatrix:
         self.n_pairs, n_wide = self.ratings.agg(F.count("*"), F.count_if(~narrow)).first()
         self.has_wide_ids = n_wide > 0
         limit = HOT_KEY_ROWS.of(spark)
-        self.has_hot_member = self.n_pairs > limit and _most_pairs(self.ratings) > limit
+        self.has_hot_member = self.n_pairs > limit and _has_member_above(self.ratings, limit)
         self.n_tasks = min(task_count(spark), 1 + self.n_pairs // _MIN_PAIRS_PER_TASK)
         self.by_user = histories(self.ratings, "u_id", "t_id", self.n_tasks)
 
@@ -55,5 +57,8 @@ def pair_counts(pairs: DataFrame) -> DataFrame:
     return members.groupBy("side", "id").agg(F.count("*").alias("n_pairs"))
 
 
-def _most_pairs(pairs: DataFrame) -> int:
-    return pair_counts(pairs).agg(F.max("n_pairs")).first()[0]
+def _has_member_above(pairs: DataFrame, limit: int) -> bool:
+    """Whether a user or track has more than about ``limit`` pairs, going by a repeatable sample."""
+    fraction = hot_key_fraction(limit)
+    counts = pair_counts(sample_rows(pairs, fraction, seed=0, by=["u_id", "t_id"]))
+    return not counts.where(F.col("n_pairs") > limit * fraction).isEmpty()

@@ -35,11 +35,6 @@ def sum_counts(plays: DataFrame, keys: Sequence[str] = IDS) -> DataFrame:
     return plays.where(F.col("count") > 0).groupBy(*keys).agg(F.sum("count").alias("count"))
 
 
-def sum_ratings(plays: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """:func:`sum_counts` with the sum as a ``rating``, for pairs of one key and one id."""
-    return sum_counts(plays, keys).select(*keys, F.col("count").cast("double").alias("rating"))
-
-
 def observed_pairs(plays: DataFrame) -> DataFrame:
     """``user_id``, ``track_id`` and summed ``count`` of each pair that was played."""
     return sum_counts(plays.where(has_keys()), KEYS)
@@ -79,17 +74,18 @@ def weigh(pairs: DataFrame, min_count: int = 1, compress: bool = False) -> DataF
     return project_ratings(log_counts(kept), "log_count") if compress else project_ratings(kept)
 
 
-def family_ratings(pairs: DataFrame, family: str) -> DataFrame:
-    """The ratings that models of one family train on."""
-    return weigh(pairs, FILTER_MIN_COUNT if family == "filter" else 1, compress=family == "log")
-
-
 def family_rating(family: Column, count: Column) -> Column:
-    """:func:`family_ratings` for rows of mixed families; null where the family drops the pair."""
+    """What a model of this family makes of a summed count; null where it drops the pair."""
     kept = (family != "filter") | (count >= FILTER_MIN_COUNT)
     return F.when(family == "log", F.log(count + LOG_OFFSET)).when(kept, count.cast("double"))
 
 
+def family_ratings(pairs: DataFrame, family: str) -> DataFrame:
+    """The pairs that models of one family train on, with a ``rating`` in place of the summed count."""
+    rated = pairs.withColumn("rating", family_rating(F.lit(family), F.col("count")))
+    return rated.where(F.col("rating").isNotNull()).drop("count")
+
+
 def distinct_events(feed: DataFrame) -> DataFrame:
     """Each play once, as ``event_id``, ``user_id``, ``track_id`` and a ``count`` of 1.
 

@@ -1,7 +1,7 @@
 """The inputs and defaults that many jobs share."""
 
 from collections.abc import Sequence
-from typing import Literal
+from typing import Literal, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,8 @@ from tunefold.sources.dataset import Dataset
 from tunefold.sources.models import ModelStore
 from tunefold.sources.scratch import stored
 
+Model = TypeVar("Model", str, ModelSpec)
+
 # The parameters of the model in service, and the list length at which models are judged.
 CHOSEN_MODEL = ModelSpec(reg=0, alpha=40, rank=21)
 EVALUATED_LENGTH = 500
@@ -38,13 +40,9 @@ def open_models(
     return Dataset(spark, data_dir, store.dictionary_dir(names)), store.load(*names)
 
 
-def open_model(
-    spark: SparkSession, data_dir: str, models_dir: str | None, name: str | None
-) -> tuple[Dataset, Factors]:
+def open_model(spark: SparkSession, data_dir: str, models_dir: str | None, name: str | None) -> tuple[Dataset, Factors]:
     """:func:`open_models` for one model, by default the one in service."""
-    if name is None and models_dir is not None:
-        name = ModelStore(spark, models_dir).in_service()
-    return open_models(spark, data_dir, models_dir, [name or CHOSEN_MODEL.name])
+    return open_models(spark, data_dir, models_dir, [name or _name_in_service(spark, models_dir)])
 
 
 def open_vectors(
@@ -59,6 +57,12 @@ def open_vectors(
     return data, vectors.where(F.col("model_name") == (name or CHOSEN_MODEL.name))
 
 
+def model_spec(data: Dataset, models_dir: str | None, name: str | None) -> ModelSpec:
+    """The parameters of the model that :func:`open_model` finds. In a data folder, its name spells them."""
+    name = name or _name_in_service(data.spark, models_dir)
+    return ModelSpec.from_name(name) if models_dir is None else ModelStore(data.spark, models_dir).spec(name)
+
+
 def model_specs(data: Dataset, models_dir: str | None) -> list[ModelSpec]:
     """The parameters of all the models that :func:`open_models` finds."""
     if models_dir is None:
@@ -67,6 +71,13 @@ def model_specs(data: Dataset, models_dir: str | None) -> list[ModelSpec]:
     return [store.spec(name) for name in store.names()]
 
 
+def after_skipping(skip: int, models: Sequence[Model]) -> Sequence[Model]:
+    """The models that are left without the first ``skip``."""
+    if skip < 0:
+        raise ValueError("skip must not be negative")
+    return models[skip:]
+
+
 def tagged_plays(data: Dataset, splits: Sequence[str]) -> DataFrame:
     """The raw plays of several splits as one table, with ``split_name``."""
     return union_all(data.plays(split).withColumn("split_name", F.lit(split)) for split in splits)
@@ -109,3 +120,8 @@ def heard_tracks(data: Dataset) -> DataFrame:
 def name_precision(metrics: DataFrame, k: int) -> DataFrame:
     """Put the list length into the name of the ``precision`` column."""
     return metrics.withColumnRenamed("precision", f"precision_at_{k}")
+
+
+def _name_in_service(spark: SparkSession, models_dir: str | None) -> str:
+    recorded = None if models_dir is None else ModelStore(spark, models_dir).in_service()
+    return recorded or CHOSEN_MODEL.name

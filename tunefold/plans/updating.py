@@ -1,4 +1,7 @@
-"""Jobs that bring a saved model up to date, from adding a few vectors to replacing it."""
+"""Jobs that bring a saved model up to date, from adding a few vectors to replacing it.
+
+Those that build on a model use its own alpha, reg and weighting of counts.
+"""
 
 from dataclasses import replace
 from functools import partial
@@ -12,11 +15,12 @@ from tunefold.operators.joins import lookup
 from tunefold.operators.least_squares import fold_in, fold_in_by_join
 from tunefold.operators.matrix import RatingMatrix
 from tunefold.operators.metrics import aggregate_for_each, evaluate_models
-from tunefold.operators.ratings import distinct_events, indexed_pairs, observed_rows, project_ratings, sum_ratings
+from tunefold.operators.ratings import distinct_events, family_ratings, indexed_pairs, observed_rows, sum_counts
 from tunefold.plans.inputs import (
     CHOSEN_MODEL,
     EVALUATED_LENGTH,
     held_out_truth,
+    model_spec,
     open_model,
     open_vectors,
     training_pairs,
@@ -37,38 +41,28 @@ __all__ = [
 
 
 def fold_in_new_users(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    alpha: float = CHOSEN_MODEL.alpha,
-    reg: float = CHOSEN_MODEL.reg,
-    model: str | None = None,
-    models_dir: str | None = None,
+    spark: SparkSession, data_dir: str, *, model: str | None = None, models_dir: str | None = None
 ) -> DataFrame:
     """Give vectors to the training users that a model lacks, from the modelled tracks they played."""
     data, factors = open_model(spark, data_dir, models_dir, model)
+    spec = model_spec(data, models_dir, model)
     modelled = data.user_index.join(factors.users, "u_id", "left_semi")
     plays = lookup(observed_rows(data.plays("train")), modelled, "user_id", "left_anti")
-    ratings = sum_ratings(lookup(plays, data.track_index, "track_id"), ["user_id", "t_id"])
-    vectors = fold_in(ratings, factors.tracks, owner="user_id", partner="t_id", alpha=alpha, reg=reg)
+    ratings = family_ratings(sum_counts(lookup(plays, data.track_index, "track_id"), ["user_id", "t_id"]), spec.family)
+    vectors = fold_in(ratings, factors.tracks, spec, owner="user_id", partner="t_id")
     return vectors.select("user_id", F.col("n_pairs").alias("n_tracks"), "features")
 
 
 def fold_in_new_tracks(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    alpha: float = CHOSEN_MODEL.alpha,
-    reg: float = CHOSEN_MODEL.reg,
-    model: str | None = None,
-    models_dir: str | None = None,
+    spark: SparkSession, data_dir: str, *, model: str | None = None, models_dir: str | None = None
 ) -> DataFrame:
     """Give vectors to the played tracks that a model lacks, from their modelled listeners."""
     data, factors = open_model(spark, data_dir, models_dir, model)
+    spec = model_spec(data, models_dir, model)
     modelled = data.track_index.join(factors.tracks, "t_id", "left_semi")
     plays = lookup(observed_rows(data.plays("train")), modelled, "track_id", "left_anti")
-    ratings = stored(sum_ratings(lookup(plays, data.user_index, "user_id"), ["track_id", "u_id"]))
-    vectors = fold_in_by_join(ratings, factors.users, owner="track_id", partner="u_id", alpha=alpha, reg=reg)
+    ratings = family_ratings(sum_counts(lookup(plays, data.user_index, "user_id"), ["track_id", "u_id"]), spec.family)
+    vectors = fold_in_by_join(stored(ratings), factors.users, spec, owner="track_id", partner="u_id")
     return vectors.select("track_id", F.col("n_pairs").alias("n_users"), "features")
 
 
@@ -77,8 +71,6 @@ def warm_start_model(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    alpha: float = CHOSEN_MODEL.alpha,
-    reg: float = CHOSEN_MODEL.reg,
     iterations: int = CHOSEN_MODEL.iterations,
     model: str | None = None,
     models_dir: str | None = None,
@@ -88,10 +80,10 @@ def warm_start_model(
     Nothing is random, and the new vectors stay comparable with the old ones.
     """
     data, saved = open_vectors(spark, data_dir, models_dir, model, "user")
-    spec = ModelSpec(reg, alpha, _rank_of(saved, CHOSEN_MODEL.rank), iterations=iterations)
+    spec = replace(_with_rank_of(saved, model_spec(data, models_dir, model)), iterations=iterations)
     store = ModelStore(spark, output_folder(spark, out_dir))
     store.require_absent(spec.name)
-    with cached(project_ratings(training_pairs(data))) as ratings, RatingMatrix(ratings) as matrix:
+    with cached(family_ratings(training_pairs(data), spec.family)) as ratings, RatingMatrix(ratings) as matrix:
         steps = Alternation(matrix, spec)
         store.save(spec, steps.run(steps.start_from(saved)), data.dictionary_dir, warm_start=True)
     return store.load(spec.name).stacked().drop("model_name")
@@ -102,8 +94,6 @@ def train_until_converged(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    alpha: float = CHOSEN_MODEL.alpha,
-    reg: float = CHOSEN_MODEL.reg,
     min_gain: float = 0.01,
     max_iterations: int = 30,
     model: str = "als_0_40_5",
@@ -115,15 +105,15 @@ def train_until_converged(
     user vectors follow, so a rerun on the same ``out_dir`` goes on from the last finished one.
     """
     data, saved = open_vectors(spark, data_dir, models_dir, model, "user")
-    spec = ModelSpec(reg, alpha, _rank_of(saved, CHOSEN_MODEL.rank))
-    folder = resumable_folder(spark, out_dir, data_dir, model=model, alpha=alpha, reg=reg, min_gain=min_gain)
+    spec = _with_rank_of(saved, model_spec(data, models_dir, model))
+    folder = resumable_folder(spark, out_dir, data_dir, model=model, models_dir=models_dir, min_gain=min_gain)
     progress, store = VersionedTables(spark, f"{folder}/progress"), ModelStore(spark, folder)
     losses = list(progress.notes.get("losses", []))
 
     def levelled_off(n_done: int) -> bool:
         return n_done > 1 and losses[n_done - 1] >= (1 - min_gain) * losses[n_done - 2]
 
-    with cached(project_ratings(training_pairs(data))) as ratings, RatingMatrix(ratings) as matrix:
+    with cached(family_ratings(training_pairs(data), spec.family)) as ratings, RatingMatrix(ratings) as matrix:
         steps = Alternation(matrix, spec)
         users = steps.fit_users(progress.read("tracks")) if losses else steps.start_from(saved)
         while len(losses) < max_iterations and not levelled_off(len(losses)):
@@ -160,8 +150,7 @@ def retrain_and_promote(
     data, serving = open_model(spark, data_dir, models_dir, None)
     store = ModelStore(spark, resumable_folder(spark, out_dir, data_dir, models_dir=models_dir))
     candidate = ModelSpec(reg, alpha, rank, seed=seed, name="candidate")
-    incumbent = ModelStore(spark, models_dir).spec(*serving.names) if models_dir else CHOSEN_MODEL
-    incumbent = replace(incumbent, name="incumbent", rank=_rank_of(serving.tracks, incumbent.rank))
+    incumbent = replace(_with_rank_of(serving.tracks, model_spec(data, models_dir, None)), name="incumbent")
 
     def keep_incumbent() -> None:
         if not store.holds(incumbent, data.dictionary_dir):
@@ -189,7 +178,7 @@ def _head_to_head(factors: Factors, truth: DataFrame, k: int) -> DataFrame:
     return sizes.join(scores, "model_name").withColumnRenamed("model_name", "role")
 
 
-def _rank_of(vectors: DataFrame, default: int) -> int:
-    """The length of one model's vectors, or ``default`` if it has none."""
+def _with_rank_of(vectors: DataFrame, spec: ModelSpec) -> ModelSpec:
+    """The spec with the true length of its model's vectors, if it has any."""
     example = vectors.select(F.size("features")).first()
-    return example[0] if example else default
+    return replace(spec, rank=example[0]) if example else spec

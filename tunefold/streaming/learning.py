@@ -12,10 +12,10 @@ from tunefold.model import DEFAULT_SEED, Factors, ModelSpec
 from tunefold.operators.encoding import encode_ids
 from tunefold.operators.joins import lookup
 from tunefold.operators.least_squares import fold_in
-from tunefold.operators.ratings import IDS, observed_rows, project_ratings, sum_counts, sum_ratings
+from tunefold.operators.ratings import IDS, family_ratings, observed_rows, project_ratings, sum_counts
 from tunefold.operators.scoring import score_pairs
 from tunefold.operators.training import fit_trial
-from tunefold.plans.inputs import CHOSEN_MODEL, open_model, open_vectors, training_pairs
+from tunefold.plans.inputs import CHOSEN_MODEL, model_spec, open_model, open_vectors, training_pairs
 from tunefold.runtime import cached, concurrently, measured, union_all
 from tunefold.sources.models import ModelStore
 from tunefold.sources.scratch import resumable_folder
@@ -33,8 +33,6 @@ def stream_refresh_user_vectors(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    alpha: float = CHOSEN_MODEL.alpha,
-    reg: float = CHOSEN_MODEL.reg,
     model: str | None = None,
     models_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
@@ -45,7 +43,8 @@ def stream_refresh_user_vectors(
     played, in the training plays and in the feed.
     """
     data, tracks = open_vectors(spark, data_dir, models_dir, model, "track")
-    folder = resumable_folder(spark, out_dir, data_dir, alpha=alpha, reg=reg, model=model, models_dir=models_dir)
+    spec = model_spec(data, models_dir, model)
+    folder = resumable_folder(spark, out_dir, data_dir, model=spec.name, models_dir=models_dir)
     tables = VersionedTables(spark, folder, keys={"user_vectors": ["user_id"]})
     pair = ["user_id", "t_id"]
     modelled = data.track_index.join(tracks, "t_id", "left_semi")
@@ -59,8 +58,8 @@ def stream_refresh_user_vectors(
         with measured(sum_counts(with_track_ids(events), pair)) as added:
             history = union_all([training, *tables.read_if_present("feed_counts")])
             earlier = lookup(history, added.select("user_id").distinct(), "user_id", "left_semi")
-            ratings = sum_ratings(earlier.unionByName(added), pair)
-            vectors = fold_in(ratings, tracks, owner="user_id", partner="t_id", alpha=alpha, reg=reg)
+            ratings = family_ratings(sum_counts(earlier.unionByName(added), pair), spec.family)
+            vectors = fold_in(ratings, tracks, spec, owner="user_id", partner="t_id")
             refreshed = vectors.select("user_id", F.col("n_pairs").alias("n_tracks"), "features")
             commit(Change(append={"feed_counts": added}, upsert={"user_vectors": refreshed}))
 
