@@ -38,11 +38,14 @@ _NO_CANDIDATES = np.empty(0, dtype=np.int64), np.empty((0, 0))
 # Rows that need more copies are spread out first, or the few tasks that read them would make all.
 _COPIES_IN_PLACE = 4
 
+_TILING_COLUMNS = "query_blocks int, candidate_blocks int, first_tile int"
+
 
 class _Tiling(NamedTuple):
     group: object
     query_blocks: int
     candidate_blocks: int
+    first_tile: int
 
 
 def can_share(spark: SparkSession, n_values: int) -> bool:
@@ -116,11 +119,9 @@ def score_tiled(
         batches = tile_queries.sort_by(query_id).to_batches()
         return pa.Table.from_batches(part for batch in batches for part in _score_in_slices(batch, block, scorer, keep))
 
-    # Fresh column identities keep the two sides apart when both come from one table.
-    tile, n_tasks = [group, "query_block", "candidate_block"], task_count(queries.sparkSession)
-    left, right = (
-        rows.toDF(*rows.columns).repartition(n_tasks, *tile).groupBy(*tile) for rows in (query_rows, candidate_rows)
-    )
+    # Tiles are dealt out by number, since hashing a few heavy ones would leave some tasks idle.
+    n_tasks = task_count(queries.sparkSession)
+    left, right = (rows.repartitionById(n_tasks, "tile").groupBy("tile") for rows in (query_rows, candidate_rows))
     return left.cogroup(right).applyInArrow(score, _result_schema(queries, keep, added))
 
 
@@ -135,7 +136,11 @@ def _tile_layout(queries: DataFrame, candidates: DataFrame, group: str) -> list[
     sizes = [(name, asking, math.ceil(offered / edge)) for name, asking, offered in counted if asking and offered]
     fair_share = sum(asking * blocks for _, asking, blocks in sizes) / (2 * task_count(queries.sparkSession))
     query_edge = min(edge, max(_MIN_TILE_QUERIES, fair_share))
-    return [_Tiling(name, math.ceil(asking / query_edge), blocks) for name, asking, blocks in sizes]
+    layout, n_tiles = [], 0
+    for name, asking, blocks in sorted(sizes, key=lambda size: size[1]):
+        layout.append(_Tiling(name, math.ceil(asking / query_edge), blocks, n_tiles))
+        n_tiles += layout[-1].query_blocks * blocks
+    return layout
 
 
 def _copy_to_tiles(
@@ -145,11 +150,12 @@ def _copy_to_tiles(
     spark = rows.sparkSession
     if any(getattr(tiling, f"{other}_blocks") > _COPIES_IN_PLACE for tiling in layout):
         rows = rows.repartition(task_count(spark), id_column)
-    schema = StructType([rows.schema[group]]).add("query_blocks", "integer").add("candidate_blocks", "integer")
+    schema = StructType([rows.schema[group], *StructType.fromDDL(_TILING_COLUMNS)])
     return (
         rows.join(F.broadcast(small_frame(spark, layout, schema)), group)
         .withColumn(f"{side}_block", bucket_of(F.col(f"{side}_blocks"), id_column))
         .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
+        .withColumn("tile", F.expr("first_tile + query_block * candidate_blocks + candidate_block"))
     )
 
 

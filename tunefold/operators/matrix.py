@@ -11,7 +11,7 @@ from tunefold.limits import HOT_KEY_ROWS
 from tunefold.operators.joins import hot_key_fraction
 from tunefold.operators.least_squares import histories
 from tunefold.operators.sampling import sample_rows
-from tunefold.runtime import task_count
+from tunefold.runtime import task_count, union_all
 
 _INT_RANGE = (-(2**31), 2**31 - 1)
 
@@ -53,8 +53,10 @@ class RatingMatrix:
 
 def pair_counts(pairs: DataFrame) -> DataFrame:
     """``n_pairs`` for each ``side`` (user or track) and ``id``."""
-    members = pairs.selectExpr("stack(2, 'user', u_id, 'track', t_id) AS (side, id)")
-    return members.groupBy("side", "id").agg(F.count("*").alias("n_pairs"))
+    return union_all(
+        pairs.groupBy(F.lit(side).alias("side"), F.col(id_column).alias("id")).agg(F.count("*").alias("n_pairs"))
+        for side, id_column in (("user", "u_id"), ("track", "t_id"))
+    )
 
 
 def _has_member_above(pairs: DataFrame, limit: int) -> bool:

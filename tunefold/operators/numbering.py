@@ -2,7 +2,8 @@
 
 The table is sorted across range partitions and checkpointed, which fixes their boundaries even if
 an executor is lost. Each partition then counts for itself, starting from the total of those before
-it. Only these per-partition totals are collected.
+it. Only these per-partition totals are collected. Finding the boundaries reads the table once more,
+so one that is costly to compute should be cached.
 """
 
 from collections import Counter

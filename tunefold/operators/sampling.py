@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tunefold.functions.draws import uniform_draw
 from tunefold.operators.joins import lookup
 from tunefold.operators.numbering import number_rows
+from tunefold.runtime import cached
 
 PLACE_IN_FILE = ("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
 
@@ -52,7 +53,8 @@ def subset_users(plays: DataFrame, fraction: float, keep_users: DataFrame, seed:
 
 def draw_order(members: DataFrame, key: str, seed: int, within: Sequence[str] = ()) -> DataFrame:
     """Put distinct members in random order: ``drawn_at`` counts from 1 to ``n_members``."""
-    return number_rows(members, [uniform_draw(seed, key), key], "drawn_at", within=within, size_as="n_members")
+    with cached(members):
+        return number_rows(members, [uniform_draw(seed, key), key], "drawn_at", within=within, size_as="n_members")
 
 
 def among_first(percent: int) -> Column:
