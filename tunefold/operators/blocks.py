@@ -151,12 +151,14 @@ def _copy_to_tiles(
     if any(getattr(tiling, f"{other}_blocks") > _COPIES_IN_PLACE for tiling in layout):
         rows = rows.repartition(task_count(spark), id_column)
     schema = StructType([rows.schema[group], *StructType.fromDDL(_TILING_COLUMNS)])
-    return (
+    copies = (
         rows.join(F.broadcast(small_frame(spark, layout, schema)), group)
         .withColumn(f"{side}_block", bucket_of(F.col(f"{side}_blocks"), id_column))
         .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
         .withColumn("tile", F.expr("first_tile + query_block * candidate_blocks + candidate_block"))
     )
+    # Fresh column identities keep the two sides apart when both come from one table.
+    return copies.toDF(*copies.columns)
 
 
 def _result_schema(queries: DataFrame, keep: Sequence[str], added: str) -> StructType:
