@@ -26,7 +26,6 @@ from tunefold.llm.ragged import blocks, pack_bytes, unpack_bytes
 from tunefold.llm.tokenizing import SharedTokenizer
 from tunefold.llm.words import count_words, split_words
 from tunefold.model import DEFAULT_SEED
-from tunefold.operators.joins import lookup
 from tunefold.sources.scratch import stored
 
 # What the baseline adds to every count.
@@ -84,7 +83,8 @@ def score_texts(
     encoded = stored(_encode(documents, tokenizer, common).withColumn("row", F.monotonically_increasing_id()))
     common.unpersist()
     rare = (
-        lookup(encoded.select("row", F.explode("rare_words").alias("word")), counts, "word")
+        encoded.select("row", F.explode("rare_words").alias("word"))
+        .join(counts.hint("shuffle_hash"), "word")
         .groupBy("row")
         .agg(F.count("*").alias("n_rare"), F.sum(F.log10(1 + F.col("count") / _SMOOTHING)).alias("rare_gain"))
     )
