@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,8 +22,8 @@ from tunefold.llm.ragged import offsets_of, owners_of, ranges
 # What a token that training never saw counts as at the start.
 _UNSEEN_COUNT = 0.01
 
-# Attention scores are kept within this bound, so that their exponentials fit single precision.
-_MAX_SCORE = 30.0
+# Bounds on attention scores and on logits, within which exponentials fit single precision.
+_MAX_SCORE, _MAX_LOGIT = 30.0, 70.0
 
 
 @dataclass(frozen=True)
@@ -122,10 +123,9 @@ class AttentionNetwork:
         inputs = windows.tokens[:, :-1].astype(np.intp)
         table = weights[self.n_shared :].reshape(-1, self.shape.width)
         keys, own = table.take(2 * inputs, axis=0), table.take(2 * inputs[:, overlap:], axis=0)
-        keys_across = np.ascontiguousarray(keys.mT)
 
         queries = _times(own, parts.query_key)
-        attention = queries @ keys_across
+        attention = queries @ keys.mT
         np.exp(attention.clip(-_MAX_SCORE, _MAX_SCORE, out=attention), out=attention)
         attention *= np.where(self._distances >= 0, np.exp(parts.distance_bias)[self._distances], 0)
         attention *= 1 / _row_sums(attention)
@@ -142,7 +142,7 @@ class AttentionNetwork:
         d_hidden[:, :, 0] = 0
         slopes.value_output[:] = _outer_sum(mixed, d_hidden)
         d_mixed = _times(d_hidden, parts.value_output.T)
-        d_scores = d_mixed @ keys_across
+        d_scores = d_mixed @ keys.mT
         d_scores -= _row_sums(d_mixed * mixed)
         d_scores *= attention
         slopes.distance_bias[:] = np.bincount(self._distances.clip(0).ravel(), d_scores.sum(axis=0).ravel())
@@ -151,8 +151,7 @@ class AttentionNetwork:
         d_keys = attention.mT @ d_mixed
         d_keys += d_scores.mT @ queries
         d_keys[:, overlap:] += d_hidden + _times(d_queries, parts.query_key.T)
-        for column, values in enumerate(d_keys.reshape(inputs.size, -1).T):
-            slopes.embedding[:, column] = np.bincount(inputs.ravel(), values, self._n_seen)
+        _add_rows(slopes.embedding, inputs.ravel(), d_keys.reshape(inputs.size, -1))
         return scores
 
     def _predict(
@@ -168,27 +167,32 @@ class AttentionNetwork:
         bounds = np.searchsorted(classes, np.arange(n_classes + 1, dtype=np.uint16))
         states = hidden.reshape(len(order), -1).take(order, axis=0)
         scores, d_states = np.zeros(len(order), states.dtype), slopes and np.zeros_like(states)
+        columns = np.arange(len(order))
 
         def choose(places: slice, matrix: np.ndarray, choices: np.ndarray, d_matrix: np.ndarray | None) -> None:
-            logits = matrix @ states[places].T
-            logits -= logits.max(axis=0)
-            chosen = choices * np.intp(len(choices)) + np.arange(len(choices))
-            scores[places] += logits.take(chosen)
-            totals = np.exp(logits, out=logits).sum(axis=0)
-            scores[places] -= np.log(totals)
+            logits, chosen = matrix @ states[places].T, choices * len(choices) + columns[: len(choices)]
+            picked = logits.take(chosen)
+            if logits.max() > _MAX_LOGIT or picked.min() < -_MAX_LOGIT:
+                logits -= logits.max(axis=0)
+                picked = logits.take(chosen)
+            shares = np.exp(logits, out=logits)
+            totals = shares.sum(axis=0)
+            scores[places] += picked - np.log(totals)
             if d_matrix is not None:
-                logits *= 1 / totals
-                logits.ravel()[chosen] -= 1
-                d_matrix[:] = logits @ states[places]
-                d_states[places] += logits.T @ matrix
-
-        choose(slice(bounds[-1]), parts.class_output, classes[: bounds[-1]], slopes and slopes.class_output)
-        for number in np.flatnonzero(np.diff(bounds)):
-            places, members = slice(*bounds[number : number + 2]), slice(*self._class_starts[number : number + 2])
-            choose(places, parts.output[members], targets[places] - members.start, slopes and slopes.output[members])
+                shares *= 1 / totals
+                shares.ravel()[chosen] -= 1
+                d_matrix[:] = shares @ states[places]
+                d_states[places] += shares.T @ matrix
+
+        first_choices = classes[: bounds[-1]].astype(np.intp)
+        choose(slice(bounds[-1]), parts.class_output, first_choices, slopes and slopes.class_output)
+        for (start, stop), (first, last) in zip(pairwise(bounds.tolist()), pairwise(self._class_starts.tolist())):
+            if start < stop:
+                d_output = slopes and slopes.output[first:last]
+                choose(slice(start, stop), parts.output[first:last], targets[start:stop] - first, d_output)
 
         back = np.empty_like(order)
-        back[order] = np.arange(len(order))
+        back[order] = columns
         return scores.take(back).reshape(-1, stride), slopes and d_states.take(back, axis=0).reshape(hidden.shape)
 
 
@@ -201,5 +205,12 @@ def _row_sums(values: np.ndarray) -> np.ndarray:
     return _times(values, np.ones((values.shape[-1], 1), values.dtype))
 
 
+def _add_rows(table: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
+    """``np.add.at``, which is fast only on single columns; as complex numbers, two columns are one."""
+    pair = np.result_type(rows, np.complex64)
+    for column, values in zip(table.view(pair).T, rows.view(pair).T):
+        np.add.at(column, places, values)
+
+
 def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left.reshape(-1, left.shape[-1]).T @ right.reshape(-1, right.shape[-1])

@@ -116,14 +116,14 @@ def train_model(texts: DataFrame, end_id: int, id_type: str, shape: AttentionSha
             found = np.bincount(unpack_bytes(block["ids"], id_type)[0])
             yield pa.record_batch({"id": np.flatnonzero(found), "count": found[found > 0]})
 
-    context = texts.sparkSession.sparkContext
+    fewest_trainers = 3 * texts.sparkSession.sparkContext.defaultParallelism
     totals = texts.select("ids").mapInArrow(count, "id bigint, count bigint").groupBy("id").sum("count").toArrow()
     counts = np.bincount(totals[0].to_numpy(), totals[1].to_numpy(), end_id + 1)
     network = AttentionNetwork(counts, end_id, shape)
     model = LanguageModel(network, network.initial_weights(seed), id_type)
     squares, draw = np.zeros(network.n_learned, np.float32), uniform_draw(seed, "doc_id")
     for start, stop in pairwise(_ROUND_ENDS):
-        n_trainers = max(context.defaultParallelism, math.ceil(counts.sum() * (stop - start) / _MAX_IDS_PER_TRAINER))
+        n_trainers = max(fewest_trainers, math.ceil(counts.sum() * (stop - start) / _MAX_IDS_PER_TRAINER))
         part = texts.where((draw >= start) & (draw < stop)).select("ids").coalesce(n_trainers)
         _train_round(part, model, squares, int(counts.sum() * start) // shape.stride, seed)
     return model
@@ -156,7 +156,7 @@ def _encode(documents: DataFrame, tokenizer: SharedTokenizer, common: Broadcast)
             counts = common.value["count"].take(pc.index_in(distinct, common.value["word"])).fill_null(0).to_numpy()
             gains = np.log10(1 + counts / _SMOOTHING).take(codes)
             n_words, n_rare = (np.bincount(rows, minlength=len(block)) for rows in (owners, owners[gains == 0]))
-            ids, lengths = tokenizer.encoder().encode_words(distinct, codes, n_words, tokenizer.n_ids)
+            ids, lengths = tokenizer.encoder().encode_texts(block["text"], tokenizer.n_ids)
             yield pa.record_batch(
                 {
                     "doc_id": block["doc_id"],

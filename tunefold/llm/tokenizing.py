@@ -1,11 +1,15 @@
 """Subword ids from a public tokenizer file, at the cost of the distinct words alone."""
 
 import os
-from itertools import chain
+import string
+from array import array
+from collections.abc import Iterable
+from itertools import batched, chain, repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -18,8 +22,8 @@ from tunefold.llm.words import WordMemo
 # The first bytes of the UTF-8 forms of white space beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
-# A text, in the parts that it would be cut into, to see whether a tokenizer joins across the cuts.
-_PROBE = ("One", " of", " the ", " words,\n\n", " it's", " 12", " 345", " -", " été\t", " New", " York. ")
+_PLAIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_TRIAL_TEXT = "One of the  words,\n\n it's 12 345 - été\t etc., e.g. New York... "
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
@@ -33,49 +37,64 @@ def vocabulary_file(name: str, folder: str | None = None) -> Path:
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, without adding special tokens.
 
-    A text is cut before each space that is followed by something other than white space, and each
-    distinct part is encoded once. Tokenizers that split into words first never join across such a
-    cut; one that is seen to do so gets whole texts.
+    It takes two short cuts. A text is cut before each space that starts a word and before each stop
+    or comma that ends one, and each distinct part is encoded once. And a part that is a plain word
+    goes straight to the tokenizer's model. Both are exact for tokenizers that first split into
+    words; one that gives other ids for a trial text gets whole texts instead.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
-        self._memo = WordMemo(self._encode_each)
+        special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._starts_word = np.arange(256) > ord(" ")
-        special = [token.content.encode()[0] for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._starts_word[[*_WIDE_SPACE_LEADS, *special]] = False
-        in_parts, whole = (self._encode_each(pa.array(texts)).flatten() for texts in (_PROBE, ["".join(_PROBE)]))
-        self._starts_word &= in_parts.equals(whole)
+        self._starts_word[[*_WIDE_SPACE_LEADS, *(token.encode()[0] for token in special)]] = False
+        self._symbols = {ord(letter): self._prepared(letter) for letter in _PLAIN_LETTERS}
+        self._symbols[ord(" ")] = self._prepared(" a")[:-1]
+        self._memo, self._takes_short_cuts = WordMemo(self._encode_parts), True
+        trial = pa.array([" ".join([_TRIAL_TEXT, _PLAIN_LETTERS, *special])])
+        self._takes_short_cuts = np.array_equal(self.encode_texts(trial, 0)[0][:-1], self._encode_whole(trial).flatten())
 
     def encode_texts(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts, each followed by ``end_id``, and the number for each text."""
+        if self._takes_short_cuts:
+            parts, first_parts = self._cut(texts)
+            spellings, codes = self._memo(parts.dictionary), parts.indices.to_numpy().astype(np.intp)
+        else:
+            spellings, codes, first_parts = self._encode_whole(texts), np.arange(len(texts)), np.arange(len(texts) + 1)
+        sizes = lengths_of(spellings).take(codes)
+        ids = spellings.flatten().to_numpy().take(ranges(offsets_of(lengths_of(spellings)).take(codes), sizes))
+        bounds = offsets_of(sizes)[first_parts]
+        return np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
+
+    def _cut(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The parts of all the texts, and where those of each text start."""
         data, sizes = unpack_bytes(texts)
-        bounds = offsets_of(sizes)
         spaces = np.flatnonzero(data[:-1] == ord(" "))
+        marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces[self._starts_word[data[spaces + 1]]]] = is_cut[bounds] = True
+        is_cut[offsets_of(sizes)] = is_cut[spaces[self._starts_word[data[spaces + 1]]]] = True
+        is_cut[marks[(data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))]] = True
         cuts = np.flatnonzero(is_cut)
-        parts = pack_bytes(data, np.diff(cuts)).view(pa.string()).dictionary_encode()
-        n_parts = np.diff(np.searchsorted(cuts, bounds))
-        return self.encode_words(parts.dictionary, parts.indices.to_numpy(), n_parts, end_id)
-
-    def encode_words(
-        self, distinct: pa.Array, codes: np.ndarray, n_words: np.ndarray, end_id: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """As :meth:`encode_texts`, for texts given as runs of places among some distinct words."""
-        spellings = self._memo(distinct)
-        sizes = lengths_of(spellings)
-        ids = spellings.flatten().to_numpy().take(ranges(offsets_of(sizes).take(codes), sizes.take(codes)))
-        bounds = offsets_of(sizes.take(codes))[offsets_of(n_words)]
-        return np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
+        parts = pack_bytes(data, np.diff(cuts)).view(pa.string())
+        return parts.dictionary_encode(), np.searchsorted(cuts, offsets_of(sizes))
+
+    def _prepared(self, text: str) -> str:
+        """What the tokenizer's model gets to see of a text."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return "".join(word for word, _ in splitter.pre_tokenize_str(text)) if splitter else text
 
-    def _encode_each(self, texts: pa.Array) -> pa.Array:
-        strings, spellings = texts.to_numpy(zero_copy_only=False).tolist(), []
-        for start in range(0, len(strings), 256):
-            encoded = self._tokenizer.encode_batch_fast(strings[start : start + 256], add_special_tokens=False)
-            ids = [encoding.ids for encoding in encoded]
-            spellings.append(lists_of(np.fromiter(chain.from_iterable(ids), "<u4"), list(map(len, ids))))
-        return pa.chunked_array(spellings, pa.list_(pa.uint32())).combine_chunks()
+    def _encode_parts(self, parts: pa.Array) -> pa.Array:
+        is_plain = pc.match_substring_regex(parts, f"^ ?[{_PLAIN_LETTERS}]+$").to_numpy(zero_copy_only=False)
+        words = map(str.translate, parts.filter(is_plain).to_numpy(zero_copy_only=False), repeat(self._symbols))
+        plain = _id_lists([token.id for token in tokens] for tokens in map(self._tokenizer.model.tokenize, words))
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays([plain, self._encode_whole(parts.filter(~is_plain))]).take(places)
+
+    def _encode_whole(self, texts: pa.Array) -> pa.Array:
+        batches = batched(texts.to_numpy(zero_copy_only=False), 256)
+        encoded = (self._tokenizer.encode_batch_fast(batch, add_special_tokens=False) for batch in batches)
+        return _id_lists(encoding.ids for encoding in chain.from_iterable(encoded))
 
 
 class SharedTokenizer:
@@ -97,3 +116,11 @@ class SharedTokenizer:
     def id_type(self, end_id: int) -> str:
         """The narrowest little-endian type that holds every id."""
         return "<u2" if max(self.n_ids - 1, end_id) < 1 << 16 else "<u4"
+
+
+def _id_lists(spellings: Iterable[list[int]]) -> pa.Array:
+    ids, lengths = array("I"), []
+    for spelling in spellings:
+        ids.fromlist(spelling)
+        lengths.append(len(spelling))
+    return lists_of(np.array(ids, "<u4"), np.array(lengths, np.int64))

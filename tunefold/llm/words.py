@@ -12,8 +12,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunefold.functions.batches import lengths_of
 from tunefold.llm.corpus import text_or_empty
-from tunefold.llm.ragged import blocks, owners_of
+from tunefold.llm.ragged import blocks
 
 
 class Words(NamedTuple):
@@ -26,11 +27,11 @@ class Words(NamedTuple):
 
 def split_words(texts: pa.Array) -> Words:
     """The words of a column without nulls."""
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    words = lists.flatten()
-    real = pc.binary_length(words).to_numpy() > 0
-    coded = words.filter(real).dictionary_encode()
-    return Words(coded.dictionary, coded.indices.to_numpy(), owners_of(lists.value_lengths().to_numpy())[real])
+    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
+    with_words = np.flatnonzero(pc.binary_length(trimmed))
+    lists = pc.ascii_split_whitespace(trimmed.take(with_words))
+    coded = lists.flatten().dictionary_encode()
+    return Words(coded.dictionary, coded.indices.to_numpy(), np.repeat(with_words, lengths_of(lists)))
 
 
 def count_words(documents: DataFrame, *groups: str) -> DataFrame:
