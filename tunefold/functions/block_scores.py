@@ -6,6 +6,10 @@ number as :func:`tunefold.functions.vectors.dot` gives, on every machine and in
 equal vectors always tie.
 """
 
+from __future__ import annotations
+
+from functools import cached_property
+
 import numpy as np
 
 # Screening scores held at one time; small enough to stay in the processor's cache.
@@ -32,7 +36,9 @@ class CandidateBlock:
         self.ids = ids[order]
         self.queries_at_once = max(_MIN_QUERIES, _SCREEN_CELLS // (len(ids) + 1))
         self._columns = np.ascontiguousarray(vectors[order].T)
-        longest = _positive(np.linalg.norm(vectors, axis=1).max(initial=0))
+        lengths = np.linalg.norm(self._columns, axis=0)
+        longest = _positive(lengths.max(initial=0))
+        self._lengths, self._shortlists = lengths / longest, {}
         self._scaled = (self._columns / longest).astype(np.float32)
         self._slack = np.float32(2 * (vectors.shape[1] + 4) * np.finfo(np.float32).eps)
 
@@ -64,12 +70,42 @@ class CandidateBlock:
         winners = np.take_along_axis(contenders, order, axis=1)[kept]
         return counts.clip(max=k), self.ids[winners], np.take_along_axis(scores, order, axis=1)[kept]
 
+    def nearly_best(self, queries: np.ndarray, k: int, n_sure: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """As :meth:`best`, but only the first ``n_sure`` entries of a list are certain to belong in it.
+
+        No score exceeds the product of the two lengths (Teflioudi, Gemulla and Mykytiuk, SIGMOD 2015).
+        So a query ranks only the candidates that are long enough to reach its ``n_sure``-th score.
+        Growing shortlists of the longest narrow that score down, while this could still halve the work.
+        """
+        k, needed = min(k, len(self.ids)), len(self.ids) * queries.any(axis=1)
+        size = 3 * k
+        while len(unsure := np.flatnonzero(needed > 2 * size)):
+            reached = self._reached_by(self._longest(size)._screen(queries[unsure]), n_sure) - self._slack
+            needed[unsure] = len(self.ids) - np.searchsorted(self._lengths, reached, sorter=self._by_length)
+            size *= 4
+        doublings = np.ceil(np.log2(np.maximum(needed / k, 1))).astype(int)
+        ids, scores = np.empty((len(queries), k), self.ids.dtype), np.empty((len(queries), k))
+        for level in np.unique(doublings):
+            _, *found = self._longest(k << level).best(queries[doublings == level], k)
+            ids[doublings == level], scores[doublings == level] = (column.reshape(-1, k) for column in found)
+        return np.full(len(queries), k), ids.ravel(), scores.ravel()
+
     def standing(self, query: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """How many candidates one query scores above each of the marks, and how many exactly on it."""
         scores = np.sort(sum(values * value for values, value in zip(self._columns, query, strict=True)))
         below, not_above = np.searchsorted(scores, marks, "left"), np.searchsorted(scores, marks, "right")
         return len(scores) - not_above, not_above - below
 
+    @cached_property
+    def _by_length(self) -> np.ndarray:
+        return np.argsort(self._lengths, kind="stable")
+
+    def _longest(self, size: int) -> CandidateBlock:
+        if size < len(self.ids) and size not in self._shortlists:
+            places = self._by_length[-size:]
+            self._shortlists[size] = CandidateBlock(self.ids[places], self._columns.T[places])
+        return self._shortlists.get(size, self)
+
     def _screen(self, queries: np.ndarray) -> np.ndarray:
         """Rough scores, scaled to lie between -1 and 1 so that one slack holds for all queries.
 

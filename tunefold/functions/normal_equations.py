@@ -43,16 +43,20 @@ def pair_sums(
             yield runs, left.transpose(0, 2, 1) @ right
 
 
+def flat_directions(gram: np.ndarray) -> np.ndarray:
+    """As columns, the directions that the other side's vectors do not span."""
+    spread, directions = np.linalg.eigh(gram)
+    return directions[:, spread <= _FLAT * spread.max(initial=0)]
+
+
 def complete_gram(gram: np.ndarray) -> np.ndarray:
     """``G``, made invertible in a way that picks the shortest of several best vectors.
 
     No pair pulls in a direction that the other side does not span. Giving those directions a cost
     sets them to zero and leaves the rest of the solution as it is.
     """
-    spread, directions = np.linalg.eigh(gram)
-    largest = spread.max(initial=0)
-    flat = directions[:, spread <= _FLAT * largest]
-    return gram + (largest or 1.0) * flat @ flat.T
+    flat = flat_directions(gram)
+    return gram + (gram.trace() or 1.0) * flat @ flat.T
 
 
 def minimise(sums: np.ndarray, n_pairs: np.ndarray, gram: np.ndarray, reg: float) -> tuple[np.ndarray, np.ndarray]:

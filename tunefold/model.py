@@ -15,6 +15,9 @@ from tunefold.runtime import union_all
 DEFAULT_SEED = 42
 FAMILIES = ("plain", "filter", "log")
 
+# Unless told otherwise, the filter family drops pairs played once.
+FILTER_MIN_COUNT = 2
+
 
 @dataclass(frozen=True)
 class Dictionaries:
@@ -23,14 +26,20 @@ class Dictionaries:
     users: DataFrame
     tracks: DataFrame
 
+    def stacked(self) -> DataFrame:
+        """Both tables as one: ``side`` (user or track), the key as ``member``, and ``id``."""
+        users = self.users.select(F.lit("user"), "user_id", "u_id")
+        return users.union(self.tracks.select(F.lit("track"), "track_id", "t_id")).toDF("side", "member", "id")
+
 
 @dataclass(frozen=True)
 class ModelSpec:
     """The parameters of one implicit-feedback model.
 
     A pair of weight ``w`` has confidence ``1 + alpha * w``. ``family`` says how counts become
-    weights: summed (``plain``), without low counts (``filter``) or compressed (``log``). The name
-    defaults to ``[FAMILY_]als_REG_ALPHA_RANK``.
+    weights: summed (``plain``), without low counts (``filter``) or compressed (``log``). In any
+    family, pairs whose summed count is below ``min_count`` are dropped. The name defaults to
+    ``[FAMILY_]als_REG_ALPHA_RANK``.
     """
 
     reg: float
@@ -40,6 +49,7 @@ class ModelSpec:
     iterations: int = 5
     seed: int = DEFAULT_SEED
     name: str | None = None
+    min_count: int | None = None
 
     def __post_init__(self) -> None:
         if self.family not in FAMILIES:
@@ -50,6 +60,8 @@ class ModelSpec:
             raise ValueError("a fit needs at least one iteration")
         object.__setattr__(self, "reg", float(self.reg))
         object.__setattr__(self, "alpha", float(self.alpha))
+        if self.min_count is None:
+            object.__setattr__(self, "min_count", FILTER_MIN_COUNT if self.family == "filter" else 1)
         if self.name is None:
             prefix = "" if self.family == "plain" else f"{self.family}_"
             object.__setattr__(self, "name", f"{prefix}als_{self.reg:g}_{self.alpha:g}_{self.rank}")

@@ -1,67 +1,92 @@
 """Alternating least squares, one step at a time, from a start that the caller chooses."""
 
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunefold.functions.draws import uniform_draw
-from tunefold.functions.vectors import unit
 from tunefold.model import Factors, ModelSpec
-from tunefold.operators.blocks import can_share
 from tunefold.operators.least_squares import fold_in_by_join, share_side, solve_histories, solve_partners
 from tunefold.operators.matrix import RatingMatrix
-from tunefold.sources.scratch import checkpoint
+from tunefold.sources.scratch import checkpoint, stored
 
 
 class Alternation:
-    """The two half steps of one model over one rating matrix.
+    """The two half steps over one rating matrix, for one model or for several of the same rank.
 
-    If the track vectors are few enough to broadcast, the steps read the ratings grouped by user.
-    Neither those nor the user vectors are shuffled again, and a user step runs in the same pass as
-    the track step that follows it. With more tracks, both steps join the vectors to the pairs.
+    The vectors of several models lie end to end in ``features``, so all share each pass.
+
+    If the track vectors are few enough to broadcast, an iteration is a single Spark job over the
+    ratings grouped by user: each task solves its users and at once sums their part of the tracks'
+    equations. With more tracks, both steps join the vectors to the pairs. The arithmetic is the same.
     """
 
-    def __init__(self, matrix: RatingMatrix, spec: ModelSpec):
+    def __init__(self, matrix: RatingMatrix, *specs: ModelSpec):
         self._matrix = matrix
-        self._spec = spec
-        self._shares_tracks = can_share(matrix.ratings.sparkSession, matrix.n_tracks * (spec.rank + 1))
+        self._specs = specs
+        ((self._rank, self._iterations),) = {(spec.rank, spec.iterations) for spec in specs}
+        self._shares_tracks = matrix.can_share_tracks(self._rank * len(specs))
         self._users = matrix.by_user if self._shares_tracks else matrix.ratings.select("u_id").distinct()
+        self._shared: Broadcast | None = None
 
     def start_from(self, saved: DataFrame) -> DataFrame:
         """Each rated user with their ``saved`` vector, or with zeros if they have none."""
-        zeros = F.array_repeat(F.lit(0.0), self._spec.rank)
+        zeros = F.array_repeat(F.lit(0.0), self._rank * len(self._specs))
         users = self._users.join(saved.select("u_id", "features"), "u_id", "left")
         return users.withColumn("features", F.coalesce(F.col("features").cast("array<double>"), zeros))
 
     def random_start(self) -> DataFrame:
-        """Each rated user with a unit vector that depends only on their id and the seed."""
+        """Each rated user with a vector of about length 1 that depends only on their id and the seed."""
+        places, scale = F.sequence(F.lit(1), F.lit(self._rank)), (12 / self._rank) ** 0.5
 
-        def value(place: Column) -> Column:
-            return uniform_draw(self._spec.seed, "u_id", place) - 0.5
+        def drawn(seed: int) -> Column:
+            return F.transform(places, lambda place: (uniform_draw(seed, "u_id", place) - 0.5) * scale)
 
-        drawn = F.transform(F.sequence(F.lit(1), F.lit(self._spec.rank)), value)
-        return self._users.withColumn("features", drawn).withColumn("features", unit("features"))
+        by_seed = {seed: drawn(seed) for seed in {spec.seed for spec in self._specs}}
+        return self._users.withColumn("features", F.concat(*(by_seed[spec.seed] for spec in self._specs)))
 
     def fit_tracks(self, users: DataFrame) -> DataFrame:
-        """The best track vectors for the users that a start or :meth:`fit_users` returned.
+        """The best track vectors for the users that a start or the last :meth:`fit_users` returned.
 
-        They are checkpointed, so a lost executor costs part of one iteration and no more.
+        They are computed when read. To read them again after :meth:`fit_users`, store them before it.
         """
         if self._shares_tracks:
             rows = users.withColumn("in_gram", F.lit(True))
-            tracks = solve_partners(rows, "t_id", self._spec, self._matrix.n_tasks)
+            tracks = solve_partners(rows, "t_id", self._specs, self._matrix.n_tasks)
         else:
-            tracks = fold_in_by_join(self._matrix.ratings, users, self._spec, owner="t_id", partner="u_id")
-        return checkpoint(tracks.select("t_id", "features"))
+            tracks = fold_in_by_join(self._matrix.ratings, users, *self._specs, owner="t_id", partner="u_id")
+        return tracks.select("t_id", "features")
 
     def fit_users(self, tracks: DataFrame) -> DataFrame:
-        """The best user vectors, with each user's share of the ``loss``, for stored track vectors."""
-        if self._shares_tracks:
-            return solve_histories(self._users, share_side(tracks, "t_id"), self._spec, keep=self._users.columns)
-        return checkpoint(fold_in_by_join(self._matrix.ratings, tracks, self._spec, owner="u_id", partner="t_id"))
+        """The best user vectors, with each user's share of the ``loss``; they replace the last ones.
+
+        The tracks are broadcast or checkpointed, so a lost executor costs part of one iteration and no more.
+        """
+        if not self._shares_tracks:
+            ratings = self._matrix.ratings
+            return checkpoint(fold_in_by_join(ratings, checkpoint(tracks), *self._specs, owner="u_id", partner="t_id"))
+        self._replace_shared(share_side(tracks, "t_id"))
+        return solve_histories(self._users, self._shared, self._specs, keep=self._users.columns)
 
     def run(self, users: DataFrame) -> Factors:
-        """The model after the spec's number of iterations, each fitting tracks and then users."""
-        for _ in range(self._spec.iterations):
-            tracks = self.fit_tracks(users)
-            users = self.fit_users(tracks)
-        return Factors.of(self._spec.name, checkpoint(users.select("u_id", "features")), tracks)
+        """The models after their number of iterations, each fitting tracks and then users."""
+        for _ in range(self._iterations - 1):
+            users = self.fit_users(self.fit_tracks(users))
+        tracks = self._stored_by_model(self.fit_tracks(users), "t_id")
+        users = self.fit_users(tracks.select("t_id", F.concat(*tracks.columns[1:]).alias("features")))
+        users = self._stored_by_model(users, "u_id")
+        self._replace_shared(None)
+        return Factors.together(
+            Factors.of(spec.name, *(side.withColumnRenamed(column, "features") for side in (users, tracks)))
+            for spec, column in zip(self._specs, tracks.columns[1:], strict=True)
+        )
+
+    def _stored_by_model(self, vectors: DataFrame, id_column: str) -> DataFrame:
+        """A table with a column for each model, so that reading one model skips the others."""
+        parts = (F.slice("features", 1 + number * self._rank, self._rank) for number in range(len(self._specs)))
+        return stored(vectors.select(id_column, *(part.alias(f"model_{number}") for number, part in enumerate(parts))))
+
+    def _replace_shared(self, shared: Broadcast | None) -> None:
+        if self._shared is not None:
+            self._shared.destroy()
+        self._shared = shared

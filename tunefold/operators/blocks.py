@@ -53,9 +53,14 @@ def can_share(spark: SparkSession, n_values: int) -> bool:
     return n_values * _BYTES_PER_VALUE <= SHARED_VECTOR_BYTES.of(spark)
 
 
+def are_few(vectors: DataFrame) -> bool:
+    """Whether the measured size of some ``features`` and their ids allows a broadcast."""
+    return can_share(vectors.sparkSession, vectors.agg(F.sum(F.size("features") + 1)).first()[0] or 0)
+
+
 def share_vectors(vectors: DataFrame, id_column: str, group: str = "model_name") -> Broadcast | None:
     """Broadcast ``{group: (ids, matrix)}``, or return ``None`` if the vectors are too many."""
-    if not can_share(vectors.sparkSession, vectors.agg(F.sum(F.size("features") + 1)).first()[0] or 0):
+    if not are_few(vectors):
         return None
     table = vectors.select(group, id_column, "features").toArrow().combine_chunks()
     matrices = {

@@ -33,16 +33,19 @@ def narrowed(table: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
     return table.join(F.broadcast(wanted.distinct()), keys, "left_semi")
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner", skew_of: DataFrame | None = None
+) -> DataFrame:
     """Join ``rows`` to a ``table`` that has few rows per key; ``how`` is inner or a left join.
 
     A small table is broadcast. Otherwise both sides are shuffled, and each hot key of ``rows``,
     null included, is spread over several tasks that all receive the table's rows for that key.
+    Hot keys are found on a sample of ``rows``, or of ``skew_of``, which has the same keys at less cost.
     """
     keys = [on] if isinstance(on, str) else on
     if is_small(table):
         return rows.join(F.broadcast(table), keys, how)
-    hot = _hot_keys(rows, keys)
+    hot = _hot_keys(rows if skew_of is None else skew_of, keys)
     if hot is None:
         return rows.join(table, keys, how)
     salts = F.coalesce("_salts", F.lit(1))

@@ -1,8 +1,8 @@
 """The best vectors for one side of a model while the other side is held still.
 
-MLlib offers this step only inside a whole fit from a random start. Folding in newcomers and
-training on from a saved model need it on its own. All of it is in double precision, and of several
-best vectors the shortest is taken.
+Fitting, folding in newcomers and training on from a saved model are all made of this step. It is in
+double precision, and of several best vectors the shortest is taken. Models of one rank can take it
+together, with their vectors end to end in ``features`` and their losses added up.
 
 A *history* is a row with the lists ``partners`` and ``ratings``: the pairs of one user, say.
 
@@ -11,7 +11,10 @@ A *history* is a row with the lists ``partners`` and ``ratings``: the pairs of o
   and only those sums are shuffled, so a hit track's listeners are never gathered in one place.
 """
 
-from collections.abc import Iterator
+import math
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +28,11 @@ from tunefold.functions.batches import lengths_of, matrix_of, rows_of
 from tunefold.functions.draws import bucket_of
 from tunefold.functions.normal_equations import complete_gram, minimise, pack, pair_sums, unpack
 from tunefold.model import ModelSpec
-from tunefold.operators.blocks import share_vectors
+from tunefold.operators.blocks import are_few
 from tunefold.operators.joins import lookup
 from tunefold.runtime import task_count
 
 _SOLUTION = "n_pairs bigint, features array<double>, loss double"
-_ONLY_MODEL = "fixed"
 
 # Partial sums that a task holds back in order to combine them before the shuffle.
 _COMBINE_BYTES = 128 << 20
@@ -45,26 +47,26 @@ def fold_in(ratings: DataFrame, fixed: DataFrame, spec: ModelSpec, *, owner: str
     ``fixed`` holds those vectors by ``partner`` id; pairs whose partner has none are ignored. They
     are broadcast if their measured size allows it, and joined otherwise.
     """
-    shared = share_side(fixed, partner)
-    if shared is None:
+    if not are_few(fixed):
         return fold_in_by_join(ratings, fixed, spec, owner=owner, partner=partner)
     known = ratings.join(F.broadcast(fixed.select(partner)), partner, "left_semi")
     by_owner = histories(known, owner, partner, task_count(ratings.sparkSession))
-    return solve_histories(by_owner, shared, spec, keep=[owner])
+    return solve_histories(by_owner, share_side(fixed, partner), [spec], keep=[owner])
 
 
-def fold_in_by_join(ratings: DataFrame, fixed: DataFrame, spec: ModelSpec, *, owner: str, partner: str) -> DataFrame:
+def fold_in_by_join(ratings: DataFrame, fixed: DataFrame, *specs: ModelSpec, owner: str, partner: str) -> DataFrame:
     """:func:`fold_in` without a broadcast, for a fixed side that grows with the data."""
     pairs = lookup(ratings, fixed.select(partner, "features"), partner).select(
         F.array(owner).alias("partners"), F.array("rating").alias("ratings"), "features", F.lit(False).alias("in_gram")
     )
     whole_side = fixed.select(F.array(), F.array(), "features", F.lit(True))
-    return solve_partners(pairs.union(whole_side), owner, spec, task_count(ratings.sparkSession))
+    return solve_partners(pairs.union(whole_side), owner, specs, task_count(ratings.sparkSession))
 
 
-def share_side(vectors: DataFrame, id_column: str) -> Broadcast | None:
-    """Broadcast one side of one model, or return ``None`` if it is too large."""
-    return share_vectors(vectors.withColumn("model_name", F.lit(_ONLY_MODEL)), id_column)
+def share_side(vectors: DataFrame, id_column: str) -> Broadcast:
+    """Broadcast the ids and the matrix of one side. The caller checks that they are few."""
+    ids, features = (column.combine_chunks() for column in vectors.select(id_column, "features").toArrow().columns)
+    return vectors.sparkSession.sparkContext.broadcast((ids, matrix_of(features) if len(ids) else None))
 
 
 def histories(ratings: DataFrame, owner: str, partner: str, n_tasks: int) -> DataFrame:
@@ -74,7 +76,7 @@ def histories(ratings: DataFrame, owner: str, partner: str, n_tasks: int) -> Dat
     return spread.groupBy(owner).agg(pairs[partner].alias("partners"), pairs["rating"].alias("ratings"))
 
 
-def solve_histories(rows: DataFrame, shared: Broadcast, spec: ModelSpec, keep: list[str]) -> DataFrame:
+def solve_histories(rows: DataFrame, shared: Broadcast, specs: Sequence[ModelSpec], keep: list[str]) -> DataFrame:
     """The ``keep`` columns, ``n_pairs``, ``features`` and ``loss`` of each history.
 
     Every partner must be among the shared vectors. The losses add up to that of the whole model.
@@ -82,20 +84,22 @@ def solve_histories(rows: DataFrame, shared: Broadcast, spec: ModelSpec, keep: l
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, vectors = shared.value[_ONLY_MODEL]
-            gram = complete_gram(vectors.T @ vectors)
+            (ids, all_vectors), solved = shared.value, []
             lengths = lengths_of(batch["partners"]).astype(np.int64)
-            places = pc.index_in(batch["partners"].flatten(), pa.array(ids)).to_numpy()
-            best, loss = np.empty((batch.num_rows, len(gram))), np.empty(batch.num_rows)
-            for runs, sums in pair_sums(lengths, places, batch["ratings"].flatten().to_numpy(), vectors, spec.alpha):
-                best[runs], loss[runs] = minimise(sums, lengths[runs], gram, spec.reg)
-            solution = {"n_pairs": lengths, "features": rows_of(best), "loss": loss}
-            yield pa.record_batch({name: batch[name] for name in keep} | solution)
+            places = pc.index_in(batch["partners"].flatten(), ids).to_numpy()
+            ratings = batch["ratings"].flatten().to_numpy()
+            for spec, vectors in zip(specs, np.hsplit(all_vectors, len(specs))):
+                gram = complete_gram(vectors.T @ vectors)
+                best, loss = np.empty((batch.num_rows, len(gram))), np.empty(batch.num_rows)
+                for runs, sums in pair_sums(lengths, places, ratings, vectors, spec.alpha):
+                    best[runs], loss[runs] = minimise(sums, lengths[runs], gram, spec.reg)
+                solved.append((best, loss))
+            yield pa.record_batch({name: batch[name] for name in keep} | _solution(lengths, solved))
 
     return rows.mapInArrow(solve, _solution_schema(*(rows.schema[name] for name in keep)))
 
 
-def solve_partners(rows: DataFrame, partner: str, spec: ModelSpec, n_tasks: int) -> DataFrame:
+def solve_partners(rows: DataFrame, partner: str, specs: Sequence[ModelSpec], n_tasks: int) -> DataFrame:
     """``n_pairs``, ``features`` and ``loss`` of each partner, from histories with their owner's ``features``.
 
     An owner's pairs may be spread over several rows; ``in_gram`` must be true on exactly one.
@@ -106,21 +110,23 @@ def solve_partners(rows: DataFrame, partner: str, spec: ModelSpec, n_tasks: int)
     key_field = StructField(partner, rows.schema["partners"].dataType.elementType)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, sums in _partial_sums(batches, spec.alpha):
+        for keys, sums in _partial_sums(batches, [spec.alpha for spec in specs]):
             yield pa.record_batch({partner: keys, "sums": _to_bytes(sums)})
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, packed, gram in _whole_sums(batches):
-            sums, n_pairs = unpack(packed)
-            best, loss = minimise(sums, n_pairs, complete_gram(gram.reshape(sums.shape[1] - 1, -1)), spec.reg)
-            yield pa.record_batch({partner: keys, "n_pairs": n_pairs, "features": rows_of(best), "loss": loss})
+            solved = []
+            for spec, own, cells in zip(specs, np.hsplit(packed, len(specs)), np.split(gram, len(specs))):
+                sums, n_pairs = unpack(own)
+                solved.append(minimise(sums, n_pairs, complete_gram(cells.reshape(sums.shape[1] - 1, -1)), spec.reg))
+            yield pa.record_batch({partner: keys} | _solution(n_pairs, solved))
 
-    partial = rows.select("partners", "ratings", "features", "in_gram").mapInArrow(
+    by_task = rows.select("partners", "ratings", "features", "in_gram").mapInArrow(
         gather, StructType([key_field]).add("sums", "binary")
     )
     everywhere = F.sequence(F.lit(0), F.lit(n_tasks - 1))
     tasks = F.when(F.col(partner).isNull(), everywhere).otherwise(F.array(bucket_of(n_tasks, partner)))
-    routed = partial.withColumn("task", F.explode(tasks)).repartitionById(n_tasks, "task")
+    routed = by_task.withColumn("task", F.explode(tasks)).repartitionById(n_tasks, "task")
     return routed.sortWithinPartitions(partner).drop("task").mapInArrow(solve, _solution_schema(key_field))
 
 
@@ -136,34 +142,50 @@ def gram_matrices(vectors: DataFrame, keys: list[str]) -> DataFrame:
             yield from groups.select(keys).append_column("gram", grams).to_batches()
 
     schema = vectors.select(*keys, F.col("features").cast("array<double>").alias("gram")).schema.toNullable()
-    partial = vectors.select(*keys, "features").mapInArrow(gather, schema)
-    cells = partial.select(*keys, F.posexplode("gram").alias("cell", "value"))
+    by_task = vectors.select(*keys, "features").mapInArrow(gather, schema)
+    cells = by_task.select(*keys, F.posexplode("gram").alias("cell", "value"))
     return cells.groupBy(*keys, "cell").agg(F.sum("value").alias("value"))
 
 
+def collect_grams(vectors: DataFrame) -> dict[str, np.ndarray]:
+    """The Gram matrix of each model that has vectors in one side's table."""
+    values = defaultdict(list)
+    for name, _, value in sorted(gram_matrices(vectors, ["model_name"]).collect()):
+        values[name].append(value)
+    return {name: np.reshape(cells, (math.isqrt(len(cells)), -1)) for name, cells in values.items()}
+
+
+def _solution(n_pairs: np.ndarray, solved: list[tuple[np.ndarray, np.ndarray]]) -> dict[str, object]:
+    best, losses = zip(*solved)
+    return {"n_pairs": n_pairs, "features": rows_of(np.hstack(best)), "loss": sum(losses)}
+
+
 def _solution_schema(*key_fields: StructField) -> StructType:
     return StructType([*key_fields, *StructType.fromDDL(_SOLUTION)]).toNullable()
 
 
-def _partial_sums(batches: Iterator[pa.RecordBatch], alpha: float) -> Iterator[tuple[pa.Array, np.ndarray]]:
+def _partial_sums(batches: Iterator[pa.RecordBatch], alphas: list[float]) -> Iterator[tuple[pa.Array, np.ndarray]]:
     """One task's packed sums by partner, and then its Gram matrix under a null key."""
     held, gram, key_type = [], 0.0, None
     for batch in batches:
         vectors, key_type = matrix_of(batch["features"]), batch["partners"].type.value_type
         counted = vectors[batch["in_gram"].to_numpy(zero_copy_only=False)]
-        gram = gram + counted.T @ counted
+        gram = gram + np.array([own.T @ own for own in np.hsplit(counted, len(alphas))])
         partners = batch["partners"].flatten().dictionary_encode()
         if not len(partners):
             continue
         codes = partners.indices.to_numpy()
         order, lengths = np.argsort(codes), np.bincount(codes)
         owners = np.repeat(np.arange(batch.num_rows), lengths_of(batch["partners"]))[order]
-        for runs, sums in pair_sums(lengths, owners, batch["ratings"].flatten().to_numpy()[order], vectors, alpha):
-            held.append((partners.dictionary.take(runs), pack(sums, lengths[runs])))
-        if sum(sums.nbytes for _, sums in held) > _COMBINE_BYTES:
-            held = [_add_up(held)]
-            if held[0][1].nbytes > _COMBINE_BYTES / 2:
-                yield held.pop()
+        sums_for = partial(pair_sums, lengths, owners, batch["ratings"].flatten().to_numpy()[order])
+        for by_model in zip(*map(sums_for, np.hsplit(vectors, len(alphas)), alphas)):
+            runs = by_model[0][0]
+            packed = np.hstack([pack(sums, lengths[runs]) for _, sums in by_model])
+            held.append((partners.dictionary.take(runs), packed))
+            if sum(sums.nbytes for _, sums in held) > _COMBINE_BYTES:
+                held = [_add_up(held)]
+                if held[0][1].nbytes > _COMBINE_BYTES / 2:
+                    yield held.pop()
     if held:
         yield _add_up(held)
     if key_type is not None:

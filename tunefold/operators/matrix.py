@@ -2,40 +2,35 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunefold.limits import HOT_KEY_ROWS
-from tunefold.operators.joins import hot_key_fraction
+from tunefold.operators.blocks import can_share
 from tunefold.operators.least_squares import histories
-from tunefold.operators.sampling import sample_rows
 from tunefold.runtime import task_count, union_all
 
-_INT_RANGE = (-(2**31), 2**31 - 1)
+_SIDES = {"user": "u_id", "track": "t_id"}
 
 # A task sends out sums for every track that it sees, which pays only if it sees each of them often.
 _MIN_PAIRS_PER_TASK = 125_000
+_MAX_PAIRS_PER_TASK = 5_000_000
 
 
 class RatingMatrix:
     """Distinct (``u_id``, ``t_id``) pairs with a positive ``rating``, for use in a ``with`` block.
 
     The ratings are read several times, so they should come from a cached or stored table.
-    ``by_user`` holds them as one history per user; it is built only if a fit asks for it, and is
-    then kept until the block ends.
+    ``by_user`` holds them as one history per user, in as many partitions as their number needs; it
+    is built only if a fit asks for it, and is then kept until the block ends.
     """
 
     def __init__(self, ratings: DataFrame):
-        spark = ratings.sparkSession
-        self.ratings = ratings.select("u_id", "t_id", "rating").coalesce(task_count(spark))
-        narrow = F.col("u_id").between(*_INT_RANGE) & F.col("t_id").between(*_INT_RANGE)
-        self.n_pairs, n_wide = self.ratings.agg(F.count("*"), F.count_if(~narrow)).first()
-        self.has_wide_ids = n_wide > 0
-        limit = HOT_KEY_ROWS.of(spark)
-        self.has_hot_member = self.n_pairs > limit and _has_member_above(self.ratings, limit)
-        self.n_tasks = min(task_count(spark), 1 + self.n_pairs // _MIN_PAIRS_PER_TASK)
+        self.ratings = ratings.select("u_id", "t_id", "rating")
+        self.n_pairs, self.n_tracks = self.ratings.agg(F.count("*"), F.count_distinct("t_id")).first()
+        worthwhile = min(task_count(ratings.sparkSession), 1 + self.n_pairs // _MIN_PAIRS_PER_TASK)
+        self.n_tasks = max(worthwhile, math.ceil(self.n_pairs / _MAX_PAIRS_PER_TASK))
         self.by_user = histories(self.ratings, "u_id", "t_id", self.n_tasks)
 
     def __enter__(self) -> RatingMatrix:
@@ -45,22 +40,12 @@ class RatingMatrix:
     def __exit__(self, *failure: object) -> None:
         self.by_user.unpersist()
 
-    @cached_property
-    def n_tracks(self) -> int:
-        """How many tracks have a rating."""
-        return self.ratings.select("t_id").distinct().count()
+    def can_share_tracks(self, n_values: int) -> bool:
+        """Whether so many values for each rated track may be broadcast."""
+        return can_share(self.ratings.sparkSession, self.n_tracks * (n_values + 1))
 
 
-def pair_counts(pairs: DataFrame) -> DataFrame:
-    """``n_pairs`` for each ``side`` (user or track) and ``id``."""
-    return union_all(
-        pairs.groupBy(F.lit(side).alias("side"), F.col(id_column).alias("id")).agg(F.count("*").alias("n_pairs"))
-        for side, id_column in (("user", "u_id"), ("track", "t_id"))
-    )
-
-
-def _has_member_above(pairs: DataFrame, limit: int) -> bool:
-    """Whether a user or track has more than about ``limit`` pairs, going by a repeatable sample."""
-    fraction = hot_key_fraction(limit)
-    counts = pair_counts(sample_rows(pairs, fraction, seed=0, by=["u_id", "t_id"]))
-    return not counts.where(F.col("n_pairs") > limit * fraction).isEmpty()
+def pair_counts(pairs: DataFrame, *more: Column) -> DataFrame:
+    """``n_pairs``, and any ``more`` aggregates, for each ``side`` (user or track) and ``id``."""
+    sides = (pairs.groupBy(F.lit(side).alias("side"), F.col(name).alias("id")) for side, name in _SIDES.items())
+    return union_all(side.agg(F.count("*").alias("n_pairs"), *more) for side in sides)

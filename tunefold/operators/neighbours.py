@@ -1,8 +1,8 @@
-"""Nearest neighbours by cosine, and cheaper approximate searches.
+"""Nearest neighbours by cosine, exact and approximate.
 
-Both approximations sort vectors into cells by direction and then rank exactly within a part of the
-candidates. How large that part must be is measured on a sample of queries, not assumed, so data
-without clusters costs time and not accuracy.
+The approximation sorts vectors into cells by direction and then ranks exactly within the nearest
+cells. How many those must be is measured on a sample of queries, not assumed, so data without
+clusters costs time and not accuracy.
 """
 
 import math
@@ -19,20 +19,15 @@ from tunefold.functions.batches import matrix_of, rows_of
 from tunefold.functions.block_scores import CandidateBlock
 from tunefold.functions.draws import uniform_draw
 from tunefold.functions.vectors import is_zero, unit
-from tunefold.model import Factors
-from tunefold.operators.top_k import flatten_recommendations, recommend_top_k, top_k_entries, top_k_lists
+from tunefold.operators.segments import place_centres
+from tunefold.operators.top_k import flatten_recommendations, top_k_entries, top_k_lists
 from tunefold.runtime import task_count
 from tunefold.sources.scratch import checkpoint
 
-# The sample that places the cells, and the one that measures recall, have fixed upper sizes.
-_MAX_CELLS = 16_384
-_SAMPLE_PER_CELL = 32
+# Vectors drawn for each cell in order to place the cells, and queries drawn in order to measure recall.
+_SAMPLE_PER_CELL = 64
 _TRIAL_QUERIES = 256
-_KMEANS_STEPS = 8
-
-# Users share at most this many shortlists, each at most this many times as long as a user's list.
-_MAX_SHORTLISTS = 64
-_MAX_SHORTLIST_FACTOR = 8
+_KMEANS_STEPS = 6
 
 
 def directions(vectors: DataFrame) -> DataFrame:
@@ -64,13 +59,11 @@ def approximate_neighbours(vectors: DataFrame, id_column: str, k: int, recall: f
     filed = checkpoint(filed.withColumnRenamed(id_column, "neighbour"))
     n_filed = filed.count()
     if n_filed <= k + 1:
+        # Everyone is everyone's neighbour, so there is nothing to search for.
         return nearest_neighbours(vectors, id_column, k)
 
-    n_cells = min(_MAX_CELLS, math.ceil(math.sqrt(n_filed) / 2))
-    sample = _sample(filed, "neighbour", _TRIAL_QUERIES + n_cells * _SAMPLE_PER_CELL, seed)
-    points = matrix_of(sample["features"].combine_chunks())
-    centres = _place_cells(points[-n_cells * _SAMPLE_PER_CELL :], n_cells, min_members=k + 1)
-    n_probes = _probes_needed(sample.slice(0, _TRIAL_QUERIES), filed, centres, k, recall)
+    centres = _place_cells(filed, n_filed, k + 1, seed)
+    n_probes = _probes_needed(_sample(filed, "neighbour", _TRIAL_QUERIES, seed), filed, centres, k, recall)
     entries = top_k_entries(
         _in_nearest_cells(members, centres, n_probes),
         _in_nearest_cells(filed, centres, 1),
@@ -83,48 +76,6 @@ def approximate_neighbours(vectors: DataFrame, id_column: str, k: int, recall: f
     return _without_self(entries, id_column, k)
 
 
-def approximate_top_k(factors: Factors, users: DataFrame, k: int, recall: float, seed: int) -> DataFrame:
-    """One model's ``items`` and ``scores`` for each ``u_id``, with about ``recall`` of them right.
-
-    Users of similar taste share a cell, and rank only the tracks that score best for its centre.
-    Ranking is exact if the users are too few to gain from this, or if no shortlist is good enough.
-    """
-    spark = users.sparkSession
-    queries = checkpoint(factors.users.join(users, "u_id", "left_semi").repartition(task_count(spark), "u_id"))
-    sample = _sample(directions(queries), "u_id", _TRIAL_QUERIES + _MAX_SHORTLISTS * _SAMPLE_PER_CELL, seed)
-    n_cells = (sample.num_rows - _TRIAL_QUERIES) // _SAMPLE_PER_CELL
-    if n_cells < 1:
-        return recommend_top_k(factors, users, k).select("u_id", "items", "scores")
-
-    trial, points = np.split(matrix_of(sample["features"].combine_chunks()), [_TRIAL_QUERIES])
-    centres = _place_cells(points, n_cells, min_members=1)
-    shortlists = _shortlists(trial, centres, factors, k, recall)
-    if shortlists is None:
-        return recommend_top_k(factors, users, k).select("u_id", "items", "scores")
-    listed = spark.createDataFrame(pa.table({"cell": np.arange(len(centres)), "t_id": rows_of(shortlists)}))
-    candidates = factors.tracks.join(F.broadcast(listed.withColumn("t_id", F.explode("t_id"))), "t_id")
-    lists = top_k_lists(
-        _in_nearest_cells(queries, centres, 1), candidates, k, query_id="u_id", candidate_id="t_id", group="cell"
-    )
-    return lists.select("u_id", "items", "scores")
-
-
-def _shortlists(trial: np.ndarray, centres: np.ndarray, factors: Factors, k: int, recall: float) -> np.ndarray | None:
-    """Each centre's best tracks, as many as it takes to hold ``recall`` of the trial users' lists."""
-    probes = np.vstack([centres, trial])
-    table = pa.table({"probe": np.arange(len(probes)), "features": rows_of(probes)})
-    queries = factors.tracks.sparkSession.createDataFrame(table).withColumn("model_name", F.lit(factors.names[0]))
-    ranked = top_k_lists(queries, factors.tracks, _MAX_SHORTLIST_FACTOR * k, query_id="probe", candidate_id="t_id")
-    lists = ranked.select("probe", "items").toArrow().sort_by("probe")["items"].combine_chunks()
-    if not len(lists):
-        return None
-    longest, wanted = np.split(lists.flatten().to_numpy().reshape(len(probes), -1), [len(centres)])
-    homes = _rank_cells(trial, centres, 1)[:, 0]
-    found = sum(np.isin(longest[home], tracks) for home, tracks in zip(homes, wanted[:, :k], strict=True))
-    enough = np.flatnonzero(np.cumsum(found) >= recall * wanted[:, :k].size)
-    return longest[:, : max(k, enough[0] + 1)] if len(enough) else None
-
-
 def _without_self(entries: DataFrame, id_column: str, k: int) -> DataFrame:
     position = F.row_number().over(Window.partitionBy(id_column).orderBy(F.desc("rating"), F.desc("neighbour")))
     others = entries.where(F.col("neighbour") != F.col(id_column))
@@ -146,16 +97,17 @@ def _rank_cells(points: np.ndarray, centres: np.ndarray, n: int) -> np.ndarray:
     return np.concatenate(cells).reshape(len(points), n)
 
 
-def _place_cells(points: np.ndarray, n_cells: int, min_members: int) -> np.ndarray:
-    """Centres by spherical k-means on a sample, without those that drew fewer than ``min_members``."""
-    centres = points[:n_cells]
-    for _ in range(_KMEANS_STEPS):
-        totals = np.zeros_like(centres)
-        np.add.at(totals, _rank_cells(points, centres, 1)[:, 0], points)
-        lengths = np.linalg.norm(totals, axis=1, keepdims=True)
-        centres = np.divide(totals, lengths, out=centres.copy(), where=lengths > 0)
-    members = np.bincount(_rank_cells(points, centres, 1)[:, 0], minlength=len(centres))
-    return centres[members >= min_members] if members.max() >= min_members else centres[:1]
+def _place_cells(filed: DataFrame, n_filed: int, min_members: int, seed: int) -> np.ndarray:
+    """Directions of k-means centres, without those that draw fewer than ``min_members``.
+
+    Their number grows with the square root of the vectors: 16,000 for a billion.
+    """
+    n_cells = math.ceil(math.sqrt(n_filed) / 2)
+    sample = filed.where(uniform_draw(seed + 1, "neighbour") * n_filed < n_cells * _SAMPLE_PER_CELL)
+    centres = place_centres(sample, n_cells, seed, _KMEANS_STEPS, start="random")
+    centres /= np.linalg.norm(centres, axis=1, keepdims=True).clip(min=1e-12)
+    sizes = dict(_in_nearest_cells(filed, centres, 1).groupBy("cell").count().collect())
+    return centres[sorted(cell for cell, size in sizes.items() if size >= min_members) or [0]]
 
 
 def _in_nearest_cells(vectors: DataFrame, centres: np.ndarray, n: int) -> DataFrame:
@@ -167,7 +119,9 @@ def _in_nearest_cells(vectors: DataFrame, centres: np.ndarray, n: int) -> DataFr
             yield batch.append_column("cell", rows_of(_rank_cells(matrix_of(batch["features"]), shared.value, n)))
 
     schema = vectors.schema.toNullable().add("cell", ArrayType(LongType()))
-    return checkpoint(vectors.mapInArrow(assign, schema)).withColumn("cell", F.explode("cell"))
+    assigned = checkpoint(vectors.mapInArrow(assign, schema))
+    shared.destroy()
+    return assigned.withColumn("cell", F.explode("cell"))
 
 
 def _probes_needed(trial: pa.Table, filed: DataFrame, centres: np.ndarray, k: int, recall: float) -> int:

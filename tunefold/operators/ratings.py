@@ -5,15 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunefold.model import Dictionaries
+from tunefold.model import FILTER_MIN_COUNT, Dictionaries, ModelSpec
 from tunefold.operators.encoding import encode_ids
 from tunefold.operators.joins import is_small
 
 KEYS = ("user_id", "track_id")
 IDS = ("u_id", "t_id")
 
-# The filter family drops pairs played once; the log family trains on ln(1 + count).
-FILTER_MIN_COUNT = 2
+# The log family trains on ln(1 + count).
 LOG_OFFSET = 1.0
 
 
@@ -68,22 +67,15 @@ def project_ratings(pairs: DataFrame, weight: str = "count") -> DataFrame:
     return pairs.select(*IDS, F.col(weight).cast("double").alias("rating"))
 
 
-def weigh(pairs: DataFrame, min_count: int = 1, compress: bool = False) -> DataFrame:
-    """Ratings from summed counts, after an optional threshold and optional log compression."""
-    kept = filter_counts(pairs, min_count)
-    return project_ratings(log_counts(kept), "log_count") if compress else project_ratings(kept)
+def model_rating(family: Column, min_count: Column, count: Column) -> Column:
+    """What a model with this family and threshold makes of a summed count; null where it drops the pair."""
+    return F.when(count >= min_count, F.when(family == "log", F.log(count + LOG_OFFSET)).otherwise(count))
 
 
-def family_rating(family: Column, count: Column) -> Column:
-    """What a model of this family makes of a summed count; null where it drops the pair."""
-    kept = (family != "filter") | (count >= FILTER_MIN_COUNT)
-    return F.when(family == "log", F.log(count + LOG_OFFSET)).when(kept, count.cast("double"))
-
-
-def family_ratings(pairs: DataFrame, family: str) -> DataFrame:
-    """The pairs that models of one family train on, with a ``rating`` in place of the summed count."""
-    rated = pairs.withColumn("rating", family_rating(F.lit(family), F.col("count")))
-    return rated.where(F.col("rating").isNotNull()).drop("count")
+def model_ratings(pairs: DataFrame, spec: ModelSpec) -> DataFrame:
+    """The pairs that a model trains on, with a ``rating`` in place of the summed count."""
+    rating = model_rating(F.lit(spec.family), F.lit(spec.min_count), F.col("count"))
+    return filter_counts(pairs, spec.min_count).withColumn("rating", rating).drop("count")
 
 
 def distinct_events(feed: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """Exact ranking by dot product: the best candidates of a query, and the standing of a given score."""
 
+import math
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -45,18 +47,19 @@ def top_k_lists(
     candidate_id: str,
     group: str = "model_name",
     barred: DataFrame | None = None,
+    recall: float = 1.0,
 ) -> DataFrame:
     """Replace each query's ``features`` by ``items`` and ``scores``, its ``k`` best candidates.
 
     Lists run from the highest score down, ties to the higher id, and are shorter if the candidates
-    run out. ``barred`` holds pairs of ids to leave out.
+    run out. ``barred`` holds pairs of ids to leave out. Without those, a ``recall`` below 1 saves
+    work: that share of each list, from its top, is still exact, and all scores are true.
     """
     keep = [name for name in queries.columns if name != "features"]
     shared = share_vectors(candidates, candidate_id, group)
     if shared is None:
-        entries = top_k_entries(
-            queries, candidates, k, query_id=query_id, candidate_id=candidate_id, group=group, barred=barred
-        )
+        columns = {"query_id": query_id, "candidate_id": candidate_id, "group": group}
+        entries = top_k_entries(queries, candidates, k, **columns, barred=barred, recall=recall)
         lists = gather_lists(entries, [group, query_id], candidate_id)
         or_empty = (F.coalesce(name, F.array()).alias(name) for name in ("items", "scores"))
         return queries.join(lists, [group, query_id], "left").select(*keep, *or_empty)
@@ -65,7 +68,7 @@ def top_k_lists(
         among_candidates = barred.join(candidates.select(candidate_id), candidate_id, "left_semi")
         per_query = among_candidates.groupBy(query_id).agg(F.collect_set(candidate_id).alias("barred"))
         queries = queries.join(per_query, query_id, "left").withColumn("barred", F.coalesce("barred", F.array()))
-    return score_shared(queries, shared, _best(k), keep, _LIST_COLUMNS, group)
+    return score_shared(queries, shared, _best(k, recall), keep, _LIST_COLUMNS, group)
 
 
 def top_k_entries(
@@ -78,6 +81,7 @@ def top_k_entries(
     group: str = "model_name",
     barred: DataFrame | None = None,
     across_groups: bool = False,
+    recall: float = 1.0,
 ) -> DataFrame:
     """The ranking of :func:`top_k_lists` through a shuffle, for candidates that grow with the data.
 
@@ -87,7 +91,7 @@ def top_k_entries(
     per_tile = score_tiled(
         queries.select(group, query_id, "features"),
         candidates,
-        _best(k),
+        _best(k, recall),
         [group, query_id],
         _LIST_COLUMNS,
         query_id=query_id,
@@ -137,16 +141,18 @@ def score_standing(scored: DataFrame, tracks: DataFrame) -> DataFrame:
     return per_tile.groupBy(*keep).agg(*(F.sum(name).alias(name) for name in _STANDING_COLUMNS))
 
 
-def _best(k: int) -> Scorer:
+def _best(k: int, recall: float) -> Scorer:
     if k < 1:
         raise ValueError("a list needs at least one place")
 
     def best(batch: pa.RecordBatch, block: CandidateBlock) -> dict[str, pa.Array]:
-        barred = None
+        rank = block.best
         if "barred" in batch.column_names:
             numbers = np.repeat(np.arange(batch.num_rows), lengths_of(batch["barred"]))
-            barred = numbers, batch["barred"].flatten().to_numpy()
-        lengths, ids, scores = block.best(matrix_of(batch["features"]), k, barred)
+            rank = partial(block.best, barred=(numbers, batch["barred"].flatten().to_numpy()))
+        elif recall < 1 and len(block.ids):
+            rank = partial(block.nearly_best, n_sure=max(1, math.ceil(recall * k)))
+        lengths, ids, scores = rank(matrix_of(batch["features"]), k)
         return {"items": lists_of(ids, lengths), "scores": lists_of(scores, lengths)}
 
     return best

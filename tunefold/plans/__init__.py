@@ -9,7 +9,7 @@ further arguments mean the same wherever they occur:
     A folder written by a training job, to use in place of the data folder's saved models. The
     plays are then encoded with the dictionaries that those models were trained with.
 ``index_dir``
-    A folder written by an indexing job, to train from in place of the raw plays.
+    A folder written by an indexing job, to read in place of the raw plays.
 ``model``
     The name of one model. By default, the one in service.
 

@@ -12,7 +12,7 @@ from tunefold.operators.joins import lookup
 from tunefold.operators.least_squares import gram_matrices
 from tunefold.operators.metrics import aggregate_for_each, judge_users, squared_errors, user_means
 from tunefold.operators.popularity import track_listeners
-from tunefold.operators.ratings import family_rating, has_keys, indexed_pairs
+from tunefold.operators.ratings import has_keys, indexed_pairs, model_rating
 from tunefold.operators.scoring import score_pairs
 from tunefold.operators.top_k import recommend_top_k, score_standing
 from tunefold.plans.inputs import (
@@ -246,15 +246,15 @@ def saved_model_loss(spark: SparkSession, data_dir: str, *, models_dir: str | No
     data, factors = open_models(spark, data_dir, models_dir)
     specs = small_frame(
         spark,
-        [(spec.name, spec.family, spec.reg, spec.alpha) for spec in model_specs(data, models_dir)],
-        "model_name string, family string, reg double, alpha double",
+        [(spec.name, spec.family, spec.min_count, spec.reg, spec.alpha) for spec in model_specs(data, models_dir)],
+        "model_name string, family string, min_count bigint, reg double, alpha double",
     )
     with_norms = Factors(
         factors.names,
         factors.users.withColumn("user_norm", squared_norm("features")),
         factors.tracks.withColumn("track_norm", squared_norm("features")),
     )
-    rating, score = family_rating(F.col("family"), F.col("count")), F.col("prediction")
+    rating, score = model_rating(F.col("family"), F.col("min_count"), F.col("count")), F.col("prediction")
     scored = score_pairs(with_norms, training_pairs(data)).join(F.broadcast(specs), "model_name")
     observed = scored.where(rating.isNotNull()).select(
         "model_name",

@@ -6,14 +6,16 @@ from typing import Literal, TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunefold.errors import ModelNotFoundError
+from tunefold.errors import ModelNotFoundError, TunefoldError
 from tunefold.model import Dictionaries, Factors, ModelSpec
 from tunefold.operators.encoding import index_plays
 from tunefold.operators.joins import is_small
 from tunefold.operators.metrics import distinct_users, label_sets
-from tunefold.operators.ratings import indexed_pairs
+from tunefold.operators.ratings import indexed_pairs, sum_counts
 from tunefold.runtime import union_all
+from tunefold.sources import files
 from tunefold.sources.dataset import Dataset
+from tunefold.sources.indexed import IndexFolder
 from tunefold.sources.models import ModelStore
 from tunefold.sources.scratch import stored
 
@@ -88,9 +90,14 @@ def indexed_split(data: Dataset, split: str) -> DataFrame:
     return index_plays(data.plays(split), data.dictionaries)
 
 
-def held_out_truth(data: Dataset, split: str) -> DataFrame:
-    """Each user's ``labels`` in a held-out split, computed once for all models."""
-    return stored(label_sets(indexed_split(data, split)))
+def held_out_truth(data: Dataset, split: str, index_dir: str | None = None) -> DataFrame:
+    """Each user's ``labels`` in a held-out split, from its raw or indexed rows, computed once for all models."""
+    if index_dir is None:
+        return stored(label_sets(indexed_split(data, split)))
+    index = IndexFolder(data.spark, index_dir)
+    if index.dictionary_dir() != files.absolute(data.spark, data.dictionary_dir):
+        raise TunefoldError(f"{index_dir} has the ids of {index.dictionary_dir()}, the models of {data.dictionary_dir}")
+    return stored(label_sets(index.read(split)))
 
 
 def held_out_users(data: Dataset, split: str) -> DataFrame:
@@ -107,8 +114,10 @@ def dictionaries_for(data: Dataset, users: DataFrame) -> Dictionaries:
     return Dictionaries(listed if is_small(listed) else stored(listed), data.track_index)
 
 
-def training_pairs(data: Dataset) -> DataFrame:
-    """The played pairs of the training split, with ids and summed counts."""
+def training_pairs(data: Dataset, index_dir: str | None = None) -> DataFrame:
+    """The played pairs of the training split, from its raw or indexed rows, with ids and summed counts."""
+    if index_dir is not None:
+        return sum_counts(IndexFolder(data.spark, index_dir).read("train"))
     return indexed_pairs(data.plays("train"), data.dictionaries)
 
 

@@ -1,50 +1,126 @@
-"""A job for teams that come with indexers and models saved by plain MLlib scripts."""
+"""Jobs that exchange dictionaries and models with plain MLlib applications."""
 
-from dataclasses import replace
+import json
+import re
 from functools import partial
+from urllib.parse import quote
 
-from pyspark.ml.recommendation import ALSModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from tunefold.model import Dictionaries, ModelSpec
-from tunefold.plans.training import summarise_models
-from tunefold.runtime import concurrently
-from tunefold.sources import files
-from tunefold.sources.dictionaries import read_string_indexer, save_dictionaries
-from tunefold.sources.models import ModelStore, factors_of_mllib
-from tunefold.sources.scratch import output_folder
+from tunefold.model import Dictionaries, Factors, ModelSpec
+from tunefold.operators.joins import lookup
+from tunefold.operators.numbering import number_rows
+from tunefold.plans.inputs import model_specs, open_models
+from tunefold.runtime import concurrently, small_frame, union_all
+from tunefold.sources import files, mllib
+from tunefold.sources.dictionaries import DICTIONARY_TABLES, finish_dictionaries
+from tunefold.sources.models import ModelStore
+from tunefold.sources.parquet import finished_table
+from tunefold.sources.scratch import restartable_folder, stored
 
-__all__ = ["import_mllib_models"]
+__all__ = ["import_mllib_models", "export_saved_models"]
 
+_NUMBER = r"[0-9]+(?:\.[0-9]+)?"
+_MODEL_FOLDER = re.compile(rf"models/((?:filter_|log_)?als_{_NUMBER}_{_NUMBER}_([0-9]+))\.model")
+_SET_ASIDE = "set_aside.parquet"
 
-def import_mllib_models(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    user_indexer: str = "user_indexer",
-    track_indexer: str = "track_indexer",
-    models: str = "models",
-) -> DataFrame:
+
+def import_mllib_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Convert saved MLlib indexers and ALS models into a folder that other jobs take as ``models_dir``.
 
-    The three names are folders within ``data_dir``. MLlib does not save reg and alpha, so they are
-    read from each model's folder name, ``[filter_|log_]als_REG_ALPHA_RANK[.model]``. No id and no
-    vector changes. The result summarises the converted models.
+    ``data_dir`` holds the folders ``user_indexer``, ``track_indexer`` and ``models``, or else their
+    contents as the ``legacy_`` tables. MLlib does not save reg and alpha, so they are read from a
+    model's folder name, ``[filter_|log_]als_REG_ALPHA_RANK.model``. Other and damaged folders are
+    listed in ``set_aside.parquet`` with the reason. No id, key or vector changes. The result holds
+    every dictionary entry and every vector, as reloaded.
+    """
+    folder = restartable_folder(spark, out_dir, data_dir, [*DICTIONARY_TABLES, _SET_ASIDE])
+    as_tables = files.exists(spark, f"{data_dir}/legacy_folders.parquet")
+    saves = (mllib.read_saved_tables if as_tables else mllib.read_saved_folders)(spark, data_dir)
+    users, tracks = saves.labels["user"].toDF("user_id", "u_id"), saves.labels["track"].toDF("track_id", "t_id")
+    members, store = finish_dictionaries(Dictionaries(users, tracks), folder).stacked(), ModelStore(spark, folder)
+
+    measures = F.count_distinct("subfolder").alias("n_sides"), F.collect_set(F.size("features")).alias("lengths")
+    shapes = {row.folder: row for row in saves.factors.groupBy("folder").agg(*measures).collect()}
+    candidates = sorted(saves.metadata.keys() - mllib.INDEXER_FOLDERS.values())
+    faults = {name: _fault(name, saves.metadata[name], shapes.get(name)) for name in candidates}
+    specs = {name: ModelSpec.from_name(_MODEL_FOLDER.fullmatch(name)[1]) for name in candidates if not faults[name]}
+
+    def convert(name: str, spec: ModelSpec) -> None:
+        own = saves.factors.where(F.col("folder") == name).withColumns({"u_id": F.col("id"), "t_id": F.col("id")})
+        sides = (own.where(F.col("subfolder") == subfolder) for subfolder in mllib.FACTOR_FOLDERS.values())
+        store.save(spec, Factors.of(spec.name, *sides), folder, imported_from=name)
+
+    concurrently(spark, [partial(convert, name, spec) for name, spec in specs.items() if not store.holds(spec, folder)])
+    set_aside = [(name, fault) for name, fault in faults.items() if fault]
+    finished_table(small_frame(spark, set_aside, "folder string, reason string"), f"{folder}/{_SET_ASIDE}")
+
+    reloaded = {name: store.spec(spec.name) for name, spec in specs.items()}
+    described = small_frame(
+        spark,
+        [(name, spec.name, spec.family, spec.reg, spec.alpha, spec.rank) for name, spec in reloaded.items()],
+        "folder string, model_name string, family string, reg double, alpha double, model_rank int",
+    )
+    vectors = store.load(*(spec.name for spec in specs.values())).stacked().join(F.broadcast(described), "model_name")
+    indexers = small_frame(spark, mllib.INDEXER_FOLDERS.items(), "side string, folder string")
+    rows = union_all([members.join(F.broadcast(indexers), "side"), lookup(vectors, members, ["side", "id"], "left")])
+    return rows.select("folder", "side", "id", "member", *described.columns[1:], "features")
+
+
+def export_saved_models(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, models_dir: str | None = None
+) -> DataFrame:
+    """Write every model as a folder ``NAME.model`` that plain Spark loads with ``ALSModel.load``.
+
+    That format has ids of 32 bits, so each dictionary is numbered anew from 0 in the order of its
+    ids, and saved beside the models as ``user_ids.parquet`` and ``track_ids.parquet``. Vectors whose
+    id has no key go to ``set_aside.parquet``. The result holds the exported vectors, as read back.
     """
-    store = ModelStore(spark, output_folder(spark, out_dir))
-    specs = {
-        f"{data_dir}/{models}/{name}": ModelSpec.from_name(name.removesuffix(".model"))
-        for name in files.subfolders(spark, f"{data_dir}/{models}")
-    }
-    store.require_absent(*(spec.name for spec in specs.values()))
-    users = read_string_indexer(spark, f"{data_dir}/{user_indexer}", "user_id", "u_id")
-    tracks = read_string_indexer(spark, f"{data_dir}/{track_indexer}", "track_id", "t_id")
-    save_dictionaries(Dictionaries(users, tracks), store.root)
-
-    def convert(path: str, spec: ModelSpec) -> None:
-        model = ALSModel.load(path)
-        store.save(replace(spec, rank=model.rank), factors_of_mllib(spec.name, model), store.root, imported_from=path)
-
-    concurrently(spark, [partial(convert, path, spec) for path, spec in specs.items()])
-    return summarise_models(store, [spec.name for spec in specs.values()])
+    data, factors = open_models(spark, data_dir, models_dir)
+    specs = {f"{quote(spec.name, safe=' ')}.model": spec for spec in model_specs(data, models_dir)}
+    id_tables = {side: f"{side}_ids.parquet" for side in mllib.FACTOR_FOLDERS}
+    outputs = [*id_tables.values(), *specs, _SET_ASIDE]
+    folder = restartable_folder(spark, out_dir, data_dir, outputs, models_dir=models_dir)
+
+    def renumber(side: str, dictionary: DataFrame) -> DataFrame:
+        numbered = number_rows(dictionary, dictionary.columns[1:], "export_id", start=0)
+        narrow = numbered.withColumn("export_id", F.col("export_id").cast("int"))
+        saved = finished_table(narrow, f"{folder}/{id_tables[side]}")
+        return saved.toDF("member", "id", "export_id").withColumn("side", F.lit(side))
+
+    members = renumber("user", data.user_index).union(renumber("track", data.track_index))
+    vectors = stored(lookup(factors.stacked(), members.drop("member"), ["side", "id"], "left"))
+
+    def export(name: str, spec: ModelSpec) -> None:
+        own = vectors.where(F.col("model_name") == spec.name).withColumn("id", F.col("export_id")).dropna()
+        mllib.write_model(f"{folder}/{name}", spec.rank, {side: own.where(F.col("side") == side) for side in id_tables})
+
+    missing = [name for name in specs if not files.exists(spark, f"{folder}/{name}")]
+    concurrently(spark, [partial(export, name, specs[name]) for name in missing])
+    finished_table(vectors.where(F.col("export_id").isNull()).drop("export_id"), f"{folder}/{_SET_ASIDE}")
+
+    ranks = {name: json.loads(mllib.read_metadata(spark, f"{folder}/{name}"))["rank"] for name in specs}
+    described = small_frame(
+        spark,
+        [(name, specs[name].name, ranks[name], *side) for name in specs for side in mllib.FACTOR_FOLDERS.items()],
+        "folder string, model_name string, model_rank int, side string, subfolder string",
+    )
+    written = mllib.read_factors(spark, folder, list(specs)).join(F.broadcast(described), ["folder", "subfolder"])
+    named = lookup(written.withColumn("export_id", F.col("id").cast("int")), members.drop("id"), ["side", "export_id"])
+    return named.select("model_name", "side", "export_id", "member", "model_rank", "features")
+
+
+def _fault(folder: str, metadata: str | None, shape: Row | None) -> str | None:
+    """Why a folder cannot be imported as a model, if so."""
+    if not (name := _MODEL_FOLDER.fullmatch(folder)):
+        return "name_without_parameters"
+    try:
+        rank = json.loads(metadata, parse_constant=int)["rank"]
+    except (TypeError, ValueError, KeyError):
+        return "unreadable_metadata"
+    if isinstance(rank, bool) or rank != int(name[2]):
+        return "rank_differs_from_name"
+    if shape is None or shape.n_sides < len(mllib.FACTOR_FOLDERS):
+        return "side_without_vectors"
+    return None if shape.lengths == [rank] else "vector_of_wrong_length"

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunefold.model import DEFAULT_SEED
+from tunefold.model import DEFAULT_SEED, FILTER_MIN_COUNT
 from tunefold.operators.encoding import index_plays
 from tunefold.operators.joins import narrowed
 from tunefold.operators.metrics import label_sets
 from tunefold.operators.ratings import (
-    FILTER_MIN_COUNT,
     KEYS,
     LOG_OFFSET,
     filter_counts,
@@ -39,6 +38,9 @@ __all__ = [
 # The share of rows in a sample for quick trials.
 TRIAL_FRACTION = 0.001
 
+FILTERED_TABLE = "filtered_pairs.parquet"
+LOG_TABLE = "log_pairs.parquet"
+
 
 def build_rating_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The triples that a model trains on: one per played pair, rated by its summed count."""
@@ -46,19 +48,29 @@ def build_rating_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_low_counts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, min_count: int = FILTER_MIN_COUNT
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    min_count: int = FILTER_MIN_COUNT,
+    index_dir: str | None = None,
 ) -> DataFrame:
     """Write the training pairs whose summed count reaches ``min_count``; one play says little."""
-    kept = filter_counts(training_pairs(Dataset(spark, data_dir)), min_count)
-    return write_table(kept, f"{output_folder(spark, out_dir)}/filtered_pairs.parquet")
+    kept = filter_counts(training_pairs(Dataset(spark, data_dir), index_dir), min_count)
+    return write_table(kept, f"{output_folder(spark, out_dir)}/{FILTERED_TABLE}")
 
 
 def log_compress_counts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, offset: float = LOG_OFFSET
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    offset: float = LOG_OFFSET,
+    index_dir: str | None = None,
 ) -> DataFrame:
     """Write the training pairs with ``log_count``, which keeps a few huge counts from dominating."""
-    compressed = log_counts(training_pairs(Dataset(spark, data_dir)), offset)
-    return write_table(compressed, f"{output_folder(spark, out_dir)}/log_pairs.parquet")
+    compressed = log_counts(training_pairs(Dataset(spark, data_dir), index_dir), offset)
+    return write_table(compressed, f"{output_folder(spark, out_dir)}/{LOG_TABLE}")
 
 
 def sample_plays(

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from tunefold.functions.vectors import is_zero
 from tunefold.model import DEFAULT_SEED
 from tunefold.operators.joins import lookup
-from tunefold.operators.metrics import join_truth_ranked
-from tunefold.operators.neighbours import approximate_neighbours, approximate_top_k, nearest_neighbours
+from tunefold.operators.metrics import distinct_users, join_truth_ranked
+from tunefold.operators.neighbours import approximate_neighbours, nearest_neighbours
 from tunefold.operators.popularity import most_listened, track_listeners
 from tunefold.operators.ratings import observed_rows
 from tunefold.operators.scoring import rank_predictions, score_pairs, sort_predictions
-from tunefold.operators.top_k import flatten_recommendations, recommend_top_k, top_k_entries
+from tunefold.operators.top_k import flatten_recommendations, recommend_top_k, top_k_entries, top_k_lists
 from tunefold.plans.inputs import (
     EVALUATED_LENGTH,
     SERVED_LENGTH,
@@ -233,12 +233,15 @@ def approx_top_500(
     data_dir: str,
     *,
     k: int = EVALUATED_LENGTH,
-    recall: float = 0.95,
-    seed: int = DEFAULT_SEED,
+    recall: float = 0.9,
     model: str | None = None,
     models_dir: str | None = None,
 ) -> DataFrame:
-    """Nearly the best tracks for each test user, with true scores, from a part of the catalog."""
+    """Nearly the best tracks for each test user, with true scores, from a part of the catalog.
+
+    Tracks too short to score high are skipped. At least ``recall`` of every user's list is right.
+    """
     data, factors = open_model(spark, data_dir, models_dir, model)
-    users = held_out_users(data, "test")
-    return flatten_recommendations(approximate_top_k(factors, users, k, recall, seed), "u_id")
+    users = factors.users.join(distinct_users(indexed_split(data, "test")), "u_id")
+    lists = top_k_lists(users, factors.tracks, k, query_id="u_id", candidate_id="t_id", recall=recall)
+    return flatten_recommendations(lists, "u_id")

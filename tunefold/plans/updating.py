@@ -15,7 +15,7 @@ from tunefold.operators.joins import lookup
 from tunefold.operators.least_squares import fold_in, fold_in_by_join
 from tunefold.operators.matrix import RatingMatrix
 from tunefold.operators.metrics import aggregate_for_each, evaluate_models
-from tunefold.operators.ratings import distinct_events, family_ratings, indexed_pairs, observed_rows, sum_counts
+from tunefold.operators.ratings import distinct_events, indexed_pairs, model_ratings, observed_rows, sum_counts
 from tunefold.plans.inputs import (
     CHOSEN_MODEL,
     EVALUATED_LENGTH,
@@ -28,7 +28,7 @@ from tunefold.plans.inputs import (
 from tunefold.plans.training import train_missing
 from tunefold.runtime import cached, concurrently, small_frame
 from tunefold.sources.models import ModelStore
-from tunefold.sources.scratch import output_folder, resumable_folder, stored
+from tunefold.sources.scratch import checkpoint, output_folder, resumable_folder, stored
 from tunefold.sources.versioned import Change, VersionedTables
 
 __all__ = [
@@ -48,7 +48,7 @@ def fold_in_new_users(
     spec = model_spec(data, models_dir, model)
     modelled = data.user_index.join(factors.users, "u_id", "left_semi")
     plays = lookup(observed_rows(data.plays("train")), modelled, "user_id", "left_anti")
-    ratings = family_ratings(sum_counts(lookup(plays, data.track_index, "track_id"), ["user_id", "t_id"]), spec.family)
+    ratings = model_ratings(sum_counts(lookup(plays, data.track_index, "track_id"), ["user_id", "t_id"]), spec)
     vectors = fold_in(ratings, factors.tracks, spec, owner="user_id", partner="t_id")
     return vectors.select("user_id", F.col("n_pairs").alias("n_tracks"), "features")
 
@@ -61,7 +61,7 @@ def fold_in_new_tracks(
     spec = model_spec(data, models_dir, model)
     modelled = data.track_index.join(factors.tracks, "t_id", "left_semi")
     plays = lookup(observed_rows(data.plays("train")), modelled, "track_id", "left_anti")
-    ratings = family_ratings(sum_counts(lookup(plays, data.user_index, "user_id"), ["track_id", "u_id"]), spec.family)
+    ratings = model_ratings(sum_counts(lookup(plays, data.user_index, "user_id"), ["track_id", "u_id"]), spec)
     vectors = fold_in_by_join(stored(ratings), factors.users, spec, owner="track_id", partner="u_id")
     return vectors.select("track_id", F.col("n_pairs").alias("n_users"), "features")
 
@@ -83,7 +83,7 @@ def warm_start_model(
     spec = replace(_with_rank_of(saved, model_spec(data, models_dir, model)), iterations=iterations)
     store = ModelStore(spark, output_folder(spark, out_dir))
     store.require_absent(spec.name)
-    with cached(family_ratings(training_pairs(data), spec.family)) as ratings, RatingMatrix(ratings) as matrix:
+    with cached(model_ratings(training_pairs(data), spec)) as ratings, RatingMatrix(ratings) as matrix:
         steps = Alternation(matrix, spec)
         store.save(spec, steps.run(steps.start_from(saved)), data.dictionary_dir, warm_start=True)
     return store.load(spec.name).stacked().drop("model_name")
@@ -113,11 +113,11 @@ def train_until_converged(
     def levelled_off(n_done: int) -> bool:
         return n_done > 1 and losses[n_done - 1] >= (1 - min_gain) * losses[n_done - 2]
 
-    with cached(family_ratings(training_pairs(data), spec.family)) as ratings, RatingMatrix(ratings) as matrix:
+    with cached(model_ratings(training_pairs(data), spec)) as ratings, RatingMatrix(ratings) as matrix:
         steps = Alternation(matrix, spec)
         users = steps.fit_users(progress.read("tracks")) if losses else steps.start_from(saved)
         while len(losses) < max_iterations and not levelled_off(len(losses)):
-            tracks = steps.fit_tracks(users)
+            tracks = checkpoint(steps.fit_tracks(users))
             users = steps.fit_users(tracks)
             losses.append(users.agg(F.sum("loss")).first()[0] or 0.0)
             progress.commit(Change(replace={"tracks": tracks}, notes={"losses": losses}))

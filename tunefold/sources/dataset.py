@@ -52,9 +52,9 @@ class Dataset:
         """Where a table lies."""
         return f"{self.folder}/{table}.parquet"
 
-    def plays(self, split: str) -> DataFrame:
-        """The raw play counts of one split."""
-        return scan_interactions(self.spark, self.path(f"plays_{split}"))
+    def plays(self, split: str, table: str | None = None) -> DataFrame:
+        """The raw play counts of one split, or those of a stored ``table`` that stands in for it."""
+        return scan_interactions(self.spark, table or self.path(f"plays_{split}"))
 
     def feed(self) -> DataFrame:
         """The single plays delivered so far, redeliveries included."""

@@ -8,20 +8,21 @@ from pyspark.sql import functions as F
 from tunefold.model import Dictionaries
 from tunefold.runtime import concurrently
 from tunefold.sources import files
-from tunefold.sources.parquet import read_table, write_table
+from tunefold.sources.parquet import finished_table, read_table, write_table
 
+DICTIONARY_TABLES = ("user_index.parquet", "track_index.parquet")
 USER_INDEX_COLUMNS = {"user_id": "string", "u_id": "bigint"}
 TRACK_INDEX_COLUMNS = {"track_id": "string", "t_id": "bigint"}
 
 
 def user_index_path(folder: str) -> str:
     """Where a folder keeps its user dictionary."""
-    return f"{folder}/user_index.parquet"
+    return f"{folder}/{DICTIONARY_TABLES[0]}"
 
 
 def track_index_path(folder: str) -> str:
     """Where a folder keeps its track dictionary."""
-    return f"{folder}/track_index.parquet"
+    return f"{folder}/{DICTIONARY_TABLES[1]}"
 
 
 def load_user_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,6 +43,13 @@ def save_dictionaries(dictionaries: Dictionaries, folder: str) -> Dictionaries:
     return Dictionaries(*concurrently(spark, [partial(write_table, table, path) for path, table in tables.items()]))
 
 
+def finish_dictionaries(dictionaries: Dictionaries, folder: str) -> Dictionaries:
+    """As :func:`save_dictionaries`, but keeping a dictionary that a stopped run of the same job finished."""
+    tables = {user_index_path(folder): dictionaries.users, track_index_path(folder): dictionaries.tracks}
+    writes = [partial(finished_table, table, path) for path, table in tables.items()]
+    return Dictionaries(*concurrently(dictionaries.users.sparkSession, writes))
+
+
 def read_string_indexer(spark: SparkSession, path: str, key: str, id_column: str) -> DataFrame:
     """The dictionary of a saved single-column MLlib ``StringIndexerModel``, with the same ids."""
     labels = spark.read.parquet(f"{path}/data").select(F.posexplode(F.col("labelsArray")[0]))

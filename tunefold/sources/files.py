@@ -89,8 +89,17 @@ def write_numbered(spark: SparkSession, folder: str, number: int, record: dict)
     write_json(spark, f"{folder}/{number:012d}.json", {**record, "number": number})
 
 
+def _numbered_paths(spark: SparkSession, folder: str) -> list[str]:
+    names = (entry.getPath().getName() for entry in _entries(spark, folder))
+    return sorted(f"{folder}/{name}" for name in names if name.endswith(".json"))
+
+
+def read_numbered(spark: SparkSession, folder: str) -> list[dict]:
+    """All records of a folder, in order."""
+    return [read_json(spark, path) for path in _numbered_paths(spark, folder)]
+
+
 def read_newest(spark: SparkSession, folder: str) -> dict | None:
     """The record with the highest number, or ``None`` if the folder holds none."""
-    names = (entry.getPath().getName() for entry in _entries(spark, folder))
-    newest = max((name for name in names if name.endswith(".json")), default=None)
-    return read_json(spark, f"{folder}/{newest}") if newest else None
+    paths = _numbered_paths(spark, folder)
+    return read_json(spark, paths[-1]) if paths else None

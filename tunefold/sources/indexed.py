@@ -3,12 +3,26 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tunefold.errors import TunefoldError
 from tunefold.sources import files
-from tunefold.sources.parquet import read_table
+from tunefold.sources.parquet import conform, read_table
 
 INDEXED_COLUMNS = {"u_id": "bigint", "t_id": "bigint", "count": "bigint"}
+SET_ASIDE_COLUMNS = {"user_id": "string", "track_id": "string", "count": "bigint", "reason": "string"}
+
+
+def index_outputs(splits: Sequence[str]) -> list[str]:
+    """The names in a finished folder with these splits; the last one marks it as finished."""
+    return [*(f"{kind}_{split}.parquet" for split in splits for kind in ("set_aside", "indexed")), "index.json"]
+
+
+def read_weights(spark: SparkSession, path: str, weight: str) -> DataFrame:
+    """The ids of a prepared table, and its whole or fractional ``weight`` column as ``count``."""
+    table = spark.read.parquet(path)
+    weight_type = "bigint" if (weight, "bigint") in table.dtypes else "double"
+    return conform(table, {"u_id": "bigint", "t_id": "bigint", weight: weight_type}, path).toDF(*INDEXED_COLUMNS)
 
 
 class IndexFolder:
@@ -27,14 +41,29 @@ class IndexFolder:
         """Where a split's rows without ids lie."""
         return f"{self.folder}/set_aside_{split}.parquet"
 
-    def require_absent(self, splits: Sequence[str]) -> None:
-        """Fail if writing these splits would replace anything."""
-        tables = [path for split in splits for path in (self.indexed_path(split), self.set_aside_path(split))]
-        files.require_absent(self.spark, *tables, self._record_path)
+    def write(self, split: str, encoded: DataFrame) -> None:
+        """Write both tables of a split in one pass; a row with a ``reason`` is set aside.
+
+        The files of both have the same columns, but only rows set aside keep their keys. The indexed
+        table appears last, and a split that has it is left as it is.
+        """
+        if files.exists(self.spark, self.indexed_path(split)):
+            return
+        draft, aside = files.draft_beside(self.indexed_path(split)), F.col("reason").isNotNull()
+        keys = (F.when(aside, F.col(key)).alias(key) for key in ("user_id", "track_id"))
+        rows = encoded.select(*INDEXED_COLUMNS, *keys, "reason")
+        rows.withColumn("aside", aside).write.parquet(draft, partitionBy="aside")
+        for value, path in (("true", self.set_aside_path(split)), ("false", self.indexed_path(split))):
+            if not files.exists(self.spark, part := f"{draft}/aside={value}"):
+                rows.limit(0).write.parquet(part)
+            if not files.exists(self.spark, path):
+                files.publish(self.spark, part, path)
 
     def finish(self, dictionary_dir: str) -> None:
-        """Mark the folder as complete and note which dictionaries its ids come from."""
-        files.write_json(self.spark, self._record_path, {"dictionary_dir": files.absolute(self.spark, dictionary_dir)})
+        """Mark the folder as complete, unless it is, and note which dictionaries its ids come from."""
+        if not files.exists(self.spark, self._record_path):
+            record = {"dictionary_dir": files.absolute(self.spark, dictionary_dir)}
+            files.write_json(self.spark, self._record_path, record)
 
     def dictionary_dir(self) -> str:
         """The dictionaries that the ids come from."""
@@ -46,3 +75,7 @@ class IndexFolder:
     def read(self, split: str) -> DataFrame:
         """The indexed rows of a split."""
         return read_table(self.spark, self.indexed_path(split), INDEXED_COLUMNS)
+
+    def read_set_aside(self, split: str) -> DataFrame:
+        """The rows of a split that have no ids, each with the reason."""
+        return read_table(self.spark, self.set_aside_path(split), SET_ASIDE_COLUMNS)

@@ -16,7 +16,6 @@ from collections.abc import Sequence
 from dataclasses import asdict
 from urllib.parse import quote, unquote
 
-from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +42,7 @@ class ModelStore:
         record = files.read_json(self.spark, self._record_path(spec.name))
         if record is None:
             return False
+        record["spec"] = asdict(ModelSpec(**record["spec"]))
         for part, wanted in self._identity(spec, dictionary_dir).items():
             if record[part] != wanted:
                 raise ResumeMismatchError(f"{self._folder(spec.name)} has the {part} {record[part]}, not {wanted}")
@@ -96,6 +96,10 @@ class ModelStore:
         latest = files.read_newest(self.spark, self._service_log)
         return latest["model"] if latest else None
 
+    def service_history(self) -> list[str]:
+        """The names of all the models that were put in service, in order."""
+        return [record["model"] for record in files.read_numbered(self.spark, self._service_log)]
+
     @property
     def _service_log(self) -> str:
         return f"{self.root}/_in_service"
@@ -130,10 +134,3 @@ class ModelStore:
         return vectors.select(
             "model_name", F.col("id").alias(id_column), checked.otherwise(F.raise_error(complaint)).alias("features")
         )
-
-
-def factors_of_mllib(name: str, model: ALSModel) -> Factors:
-    """The vectors of a fitted or loaded MLlib model."""
-    wide_id = F.col("id").cast("bigint")
-    users, tracks = model.userFactors.withColumn("u_id", wide_id), model.itemFactors.withColumn("t_id", wide_id)
-    return Factors.of(name, users, tracks)

@@ -45,3 +45,13 @@ def write_table(frame: DataFrame, path: str, partition_by: str | None = None) ->
     files.require_absent(spark, path)
     frame.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def finished_table(frame: DataFrame, path: str) -> DataFrame:
+    """As :func:`write_table`, for a job that can be restarted: the table appears whole, and is then kept."""
+    spark = frame.sparkSession
+    if not files.exists(spark, path):
+        draft = files.draft_beside(path)
+        frame.write.parquet(draft)
+        files.publish(spark, draft, path)
+    return spark.read.schema(frame.schema).parquet(path)

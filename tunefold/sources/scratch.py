@@ -3,7 +3,7 @@
 import json
 import re
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +11,8 @@ from tunefold.errors import ResumeMismatchError, TunefoldError
 from tunefold.sources import files
 from tunefold.sources.parquet import write_table
 
+_ARGUMENTS = "arguments.json"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -40,7 +42,7 @@ def resumable_folder(spark: SparkSession, out_dir: str | None, data_dir: str, **
     is refused, because it would mix the results of two different runs.
     """
     folder = output_folder(spark, out_dir)
-    path = f"{folder}/arguments.json"
+    path = f"{folder}/{_ARGUMENTS}"
     given = json.loads(json.dumps({"data_dir": files.absolute(spark, data_dir), **arguments}, default=str))
     recorded = files.read_json(spark, path)
     if recorded is None:
@@ -50,6 +52,20 @@ def resumable_folder(spark: SparkSession, out_dir: str | None, data_dir: str, **
     return folder
 
 
+def restartable_folder(
+    spark: SparkSession, out_dir: str | None, data_dir: str, outputs: Sequence[str], **arguments: object
+) -> str:
+    """:func:`resumable_folder` for a job that writes the named outputs and must not run twice.
+
+    The last output shows that the job is finished, and is refused. So are the others, unless an
+    earlier start of this same job left them.
+    """
+    folder = output_folder(spark, out_dir)
+    refused = outputs[-1:] if files.exists(spark, f"{folder}/{_ARGUMENTS}") else outputs
+    files.require_absent(spark, *(f"{folder}/{name}" for name in refused))
+    return resumable_folder(spark, folder, data_dir, outputs=outputs, **arguments)
+
+
 def finished_stage(spark: SparkSession, folder: str, name: str, write: Callable[[str], object]) -> str:
     """The folder that holds a stage's files, calling ``write`` on a new one unless that was done."""
     marker = f"{folder}/{name}.json"

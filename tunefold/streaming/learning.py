@@ -10,17 +10,19 @@ from pyspark.sql import functions as F
 from tunefold.functions.times import utc_date
 from tunefold.model import DEFAULT_SEED, Factors, ModelSpec
 from tunefold.operators.encoding import encode_ids
-from tunefold.operators.joins import lookup
+from tunefold.operators.joins import is_small, lookup
 from tunefold.operators.least_squares import fold_in
-from tunefold.operators.ratings import IDS, family_ratings, observed_rows, project_ratings, sum_counts
+from tunefold.operators.ratings import IDS, KEYS, has_keys, model_ratings, observed_rows, project_ratings, sum_counts
 from tunefold.operators.scoring import score_pairs
 from tunefold.operators.training import fit_trial
 from tunefold.plans.inputs import CHOSEN_MODEL, model_spec, open_model, open_vectors, training_pairs
 from tunefold.runtime import cached, concurrently, measured, union_all
 from tunefold.sources.models import ModelStore
-from tunefold.sources.scratch import resumable_folder
+from tunefold.sources.parquet import write_table
+from tunefold.sources.scratch import finished_stage, resumable_folder
 from tunefold.sources.versioned import Change, VersionedTables
 from tunefold.streaming.feed import FILES_PER_BATCH, Commit, first_deliveries, read_feed, run_to_end
+from tunefold.streaming.histories import changed_histories
 
 __all__ = ["stream_refresh_user_vectors", "stream_retrain_and_serve"]
 
@@ -39,32 +41,28 @@ def stream_refresh_user_vectors(
 ) -> DataFrame:
     """Refit the vectors of the users who just played, holding the model's track vectors still.
 
-    Each batch's counts are stored as well, so a vector reflects everything that its user has
-    played, in the training plays and in the feed.
+    A vector reflects everything that its user has played. Each user's counts are kept in the
+    stream's state, which the training plays enter once, so a batch costs only its own users.
     """
     data, tracks = open_vectors(spark, data_dir, models_dir, model, "track")
     spec = model_spec(data, models_dir, model)
     folder = resumable_folder(spark, out_dir, data_dir, model=spec.name, models_dir=models_dir)
     tables = VersionedTables(spark, folder, keys={"user_vectors": ["user_id"]})
-    pair = ["user_id", "t_id"]
     modelled = data.track_index.join(tracks, "t_id", "left_semi")
 
-    def with_track_ids(plays: DataFrame) -> DataFrame:
-        return lookup(observed_rows(plays), modelled, "track_id").select(*pair, "count")
+    def save_training_counts(path: str) -> None:
+        plays = lookup(observed_rows(data.plays("train")), modelled, "track_id")
+        write_table(sum_counts(plays, ["user_id", "t_id"]), path)
 
-    training = with_track_ids(data.plays("train"))
+    def refresh(histories: DataFrame, commit: Commit) -> None:
+        vectors = fold_in(model_ratings(histories, spec), tracks, spec, owner="user_id", partner="t_id")
+        refreshed = vectors.select("user_id", F.col("n_pairs").alias("n_tracks"), "features")
+        commit(Change(upsert={"user_vectors": refreshed}))
 
-    def refresh(events: DataFrame, commit: Commit) -> None:
-        with measured(sum_counts(with_track_ids(events), pair)) as added:
-            history = union_all([training, *tables.read_if_present("feed_counts")])
-            earlier = lookup(history, added.select("user_id").distinct(), "user_id", "left_semi")
-            ratings = family_ratings(sum_counts(earlier.unionByName(added), pair), spec.family)
-            vectors = fold_in(ratings, tracks, spec, owner="user_id", partner="t_id")
-            refreshed = vectors.select("user_id", F.col("n_pairs").alias("n_tracks"), "features")
-            commit(Change(append={"feed_counts": added}, upsert={"user_vectors": refreshed}))
-
-    feed = read_feed(data, files_per_batch).select("event_id", "user_id", "track_id", F.lit(1).alias("count"))
-    run_to_end(first_deliveries(feed), tables, refresh)
+    events = first_deliveries(read_feed(data, files_per_batch).select("event_id", *KEYS).where(has_keys()))
+    plays = events.join(F.broadcast(modelled) if is_small(modelled) else modelled, "track_id")
+    earlier_counts = finished_stage(spark, folder, "training_counts", save_training_counts)
+    run_to_end(changed_histories(plays, earlier_counts), tables, refresh)
     return tables.read("user_vectors")
 
 
@@ -74,7 +72,6 @@ def stream_retrain_and_serve(
     out_dir: str | None = None,
     *,
     interval_days: int = 7,
-    max_fits_per_batch: int = 4,
     reg: float = CHOSEN_MODEL.reg,
     alpha: float = CHOSEN_MODEL.alpha,
     rank: int = CHOSEN_MODEL.rank,
@@ -88,7 +85,8 @@ def stream_retrain_and_serve(
     Service starts with the saved model. At the start of each later interval of ``received_at``, a
     model is fitted on the training plays and all plays received before it, saved, and switched in.
     No play is scored by a model that was trained on it. ``score`` is null for a cold start. A batch
-    that spans many intervals catches up by retraining for the last ``max_fits_per_batch`` only.
+    that spans many intervals trains a model for each, so its size changes neither models nor scores.
+    Every switch is recorded in the model folder as soon as its batch is committed.
     """
     data, first_model = open_model(spark, data_dir, models_dir, model)
     settings = {"reg": reg, "alpha": alpha, "rank": rank, "seed": seed}
@@ -98,32 +96,36 @@ def stream_retrain_and_serve(
     tables, store = VersionedTables(spark, folder), ModelStore(spark, f"{folder}/models")
     dictionaries = data.dictionaries
 
-    def retrain(plays: DataFrame, start: date, fits_at_once: int) -> None:
+    def retrain(plays: DataFrame, start: date) -> None:
         spec = ModelSpec(**settings, name=_model_name(start))
         if store.holds(spec, data.dictionary_dir):
             return
         live = union_all([plays, *tables.read_if_present("scored_plays")])
         known = live.where(utc_date("received_at") < start).select(*IDS, F.lit(1).alias("count")).dropna()
         with cached(project_ratings(sum_counts(tables.read("base").unionByName(known)))) as ratings:
-            factors, n_pairs = fit_trial(ratings, spec, fits_at_once)
+            factors, n_pairs = fit_trial(ratings, spec)
             store.save(spec, factors, data.dictionary_dir, n_pairs=n_pairs)
 
+    def record_switches() -> None:
+        for start in _terms(tables)[1 + len(store.service_history()) :]:
+            store.put_in_service(_model_name(start))
+
     def serve(events: DataFrame, commit: Commit) -> None:
         seen = sorted(row[0] for row in events.select(_interval_start(interval_days)).distinct().collect())
         terms = _terms(tables) or seen[:1]
-        due = [start for start in seen if start > terms[-1]][-max_fits_per_batch:]
+        due = [start for start in seen if start > terms[-1]]
         with measured(encode_ids(events, dictionaries, "null").select("event_id", "received_at", *IDS)) as plays:
-            concurrently(spark, [partial(retrain, plays, start, len(due)) for start in due])
+            concurrently(spark, [partial(retrain, plays, start) for start in due])
             switches = _switches_for(seen, terms + due)
             models = Factors.together([first_model, store.load(*map(_model_name, switches))])
             notes = {"terms": [start.isoformat() for start in terms + due]}
             commit(Change(append={"scored_plays": _score_plays(plays, models, switches)}, notes=notes))
+        record_switches()
 
     if not tables.has("base"):
         tables.commit(Change(replace={"base": training_pairs(data)}))
+    record_switches()
     run_to_end(first_deliveries(read_feed(data, files_per_batch).drop("played_at")), tables, serve)
-    if len(terms := _terms(tables)) > 1 and store.in_service() != _model_name(terms[-1]):
-        store.put_in_service(_model_name(terms[-1]))
     return tables.read("scored_plays")
 
 
