@@ -10,7 +10,7 @@ from typing import get_args, get_origin
 from pyspark.sql import SparkSession
 
 from tunefold.errors import TunefoldError
-from tunefold.jobs import JOBS
+from tunefold.jobs import JOBS, Jobs
 from tunefold.sources import files
 from tunefold.sources.parquet import write_table
 
@@ -20,7 +20,7 @@ _SHOWN_ROWS = 40
 _OPTION_HELP = {
     "out_dir": "where to write; by default a new folder under spark.checkpoint.dir",
     "models_dir": "use the models that a training job wrote here, with their dictionaries",
-    "index_dir": "train from the indexed plays that an indexing job wrote here",
+    "index_dir": "read the indexed plays that an indexing job wrote here",
     "model": "the model's name, if not the one in service",
     "k": "list length",
     "skip": "how many models to leave out at the start",
@@ -31,11 +31,11 @@ _OPTION_HELP = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """A parser with one subcommand for each job."""
-    parser = argparse.ArgumentParser(prog="tunefold", description="Track recommendation jobs for Spark.")
+    parser = argparse.ArgumentParser(prog="tunefold", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.add_argument("data_dir", help="the folder that holds the input tables")
@@ -45,9 +45,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> int:
     """Run one job and return the exit status."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, result_path = options.pop("job"), options.pop("result")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tunefold").setLevel(logging.INFO)
@@ -55,9 +55,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         if result_path:
             files.require_absent(spark, result_path)
-            write_table(JOBS[name](spark, **options), result_path)
+            write_table(jobs[name](spark, **options), result_path)
         else:
-            JOBS[name](spark, **options).show(_SHOWN_ROWS, truncate=40)
+            jobs[name](spark, **options).show(_SHOWN_ROWS, truncate=40)
     except TunefoldError as failure:
         print(f"{name}: {failure}", file=sys.stderr)
         return 1

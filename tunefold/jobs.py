@@ -13,11 +13,15 @@ from tunefold.plans import (
     preparation,
     profiling,
     serving,
+    staged,
+    tastes,
     training,
     updating,
 )
 from tunefold.streaming import ingest, learning, monitoring
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 _MODULES = (
     profiling,
     indexing,
@@ -27,7 +31,9 @@ _MODULES = (
     evaluation,
     diagnostics,
     serving,
+    tastes,
     experiments,
+    staged,
     migration,
     ingest,
     monitoring,
@@ -35,6 +41,4 @@ _MODULES = (
 )
 
 # A module names its jobs in ``__all__``.
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: getattr(module, name) for module in _MODULES for name in module.__all__
-}
+JOBS: Jobs = {name: getattr(module, name) for module in _MODULES for name in module.__all__}
