@@ -33,6 +33,21 @@ SCHEMAS = {
     },
     "user_factors": {"u_id": pa.int64(), "model_name": pa.string(), "features": _VECTOR},
     "track_factors": {"t_id": pa.int64(), "model_name": pa.string(), "features": _VECTOR},
+    "legacy_folders": {"folder": pa.string(), "metadata": pa.string()},
+    "legacy_labels": {"first_id": pa.int64(), "folder": pa.string(), "labels": pa.list_(pa.string())},
+    "legacy_factors": {"id": pa.int64(), "folder": pa.string(), "subfolder": pa.string(), "features": _VECTOR},
+}
+
+# Saved model folders: their metadata, the lengths of their user and track vectors, and what is wrong.
+LEGACY_MODELS = {
+    "models/als_0_40_2.model": ('{"rank": 2}', [2, 2, 2, 2], [2], None),
+    "models/log_als_0.50_1_1.model": ('{"paramMap": {"rank": 3}, "rank": 1}', [1], [1, 1], None),
+    "models/best.model": ('{"rank": 1}', [1], [1], "name_without_parameters"),
+    "models/als_1_1_1.model": (None, [1], [1], "unreadable_metadata"),
+    "models/als_2_1_1.model": ('{"rank": 1, "cla', [1], [1], "unreadable_metadata"),
+    "models/als_3_1_1.model": ('{"rank": 2}', [1], [1], "rank_differs_from_name"),
+    "models/als_4_1_1.model": ('{"rank": 1}', [1], [], "side_without_vectors"),
+    "models/als_5_1_1.model": ('{"rank": 1}', [1], [1, 2], "vector_of_wrong_length"),
 }
 
 # Keys that differ only in case, padding or Unicode form, and two whose UTF-16 order is misleading.
@@ -76,9 +91,27 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "track_index": track_index,
     }
     tables["plays_train"] += [("U1", track, 2) for track in tracks[:-34]]
+    tables |= _legacy_tables()
     return tables | _models(draw, [i for _, i in user_index] + [12], [i for _, i in track_index] + [12])
 
 
+def _legacy_tables() -> dict[str, list[tuple]]:
+    return {
+        "legacy_folders": [("user_indexer", None), *((folder, saved[0]) for folder, saved in LEGACY_MODELS.items())],
+        "legacy_labels": [
+            (2**40, "user_indexer", _ODD_KEYS),
+            (1, "user_indexer", ["a", "b"]),
+            (0, "track_indexer", [""]),
+        ],
+        "legacy_factors": [
+            (member, folder, subfolder, [1e-7 * member] * length)
+            for folder, (_, users, tracks, _) in LEGACY_MODELS.items()
+            for subfolder, lengths in (("userFactors", users), ("itemFactors", tracks))
+            for member, length in enumerate(lengths)
+        ],
+    }
+
+
 def _numbered(draw: random.Random, keys: list[str]) -> list[tuple]:
     ids = draw.sample(range(-(2**61), 2**61), len(keys) - 3) + [0, 2**53, 2**53 + 1]
     draw.shuffle(ids)

@@ -2,8 +2,10 @@
 
 import pytest
 
+from tests.support import assert_same
 from tunefold.cli import build_parser, main
 from tunefold.jobs import JOBS
+from tunefold.sources.models import ModelStore
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -30,6 +32,32 @@ def test_index_train_evaluate_and_publish(spark, small_dir, tmp_path, capsys):
     assert "list_position" in capsys.readouterr().out
 
 
+def test_each_step_from_subset_to_evaluation_reads_the_last_one(spark, small_dir, tmp_path):
+    # Later steps get a data folder without training plays, and the last one gets none at all.
+    ids, out = tmp_path / "ids", str(tmp_path)
+    ids.mkdir()
+    for name in ("user_index", "track_index", "plays_validation", "plays_test"):
+        (ids / f"{name}.parquet").symlink_to(f"{small_dir}/{name}.parquet")
+    train = f"train_on_table {ids} --out-dir {out}/models --rank 3 --table {out}"
+    steps = [
+        f"subset_training_users {small_dir} --out-dir {out} --fraction 0.5",
+        f"index_training_plays {ids} --table {out}/training_plays/in_subset=true --out-dir {out}/index",
+        f"filter_low_counts {ids} --index-dir {out}/index --out-dir {out}",
+        f"log_compress_counts {ids} --index-dir {out}/index --out-dir {out}",
+        f"{train}/filtered_pairs.parquet --family filter",
+        f"{train}/log_pairs.parquet --family log --weight log_count",
+        f"evaluate_from_indexed_splits {ids} --models-dir {out}/models --out-dir {out}/held --result {out}/both",
+        f"evaluate_models_validation nowhere --models-dir {out}/models --index-dir {out}/held --result {out}/again",
+    ]
+    assert [main(step.split()) for step in steps] == [0] * len(steps)
+    store = ModelStore(spark, f"{out}/models")
+    tables = [spark.read.parquet(f"{out}/{name}_pairs.parquet") for name in ("filtered", "log")]
+    assert [store.record(name)["n_pairs"] for name in store.names()] == [table.count() for table in tables]
+    assert tables[1].count() < JOBS["build_rating_matrix"](spark, small_dir).count()
+    both, again = spark.read.parquet(f"{out}/both"), spark.read.parquet(f"{out}/again")
+    assert_same(both.where("split_name = 'validation' AND mean_ap > 0").select(again.columns), again)
+
+
 def test_a_refusal_is_one_line_and_a_failing_status(spark, small_dir, capsys):
     assert main(["index_training_plays", small_dir, "--strict"]) == 1
     assert "cannot be encoded" in capsys.readouterr().err

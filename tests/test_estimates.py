@@ -9,6 +9,7 @@ import pytest
 from tests.dense import saved_vectors, select, stack
 from tests.support import SHUFFLE_ONLY, assert_same, rows_of, run_sql, settings
 from tests.tables import write_tables
+from tunefold.functions.block_scores import CandidateBlock
 from tunefold.plans.evaluation import estimate_map_from_user_sample
 from tunefold.plans.inputs_sql import ALL_MODELS, in_split, judged, lists, statement
 from tunefold.plans.preparation import sample_plays, split_holdout, subset_training_users
@@ -93,6 +94,16 @@ def test_nearly_best_tracks_for_many_users(spark, tmp_path, spread, n_tracks, li
         assert share_of_true_top_500(spark, data_dir) >= 0.9
 
 
+def test_short_tracks_are_skipped_and_the_top_of_each_list_stays_exact(monkeypatch):
+    draw = np.random.default_rng(2)
+    tracks, users = draw.normal(size=(50_000, 8)) * draw.lognormal(size=(50_000, 1)), draw.normal(size=(40, 8))
+    block, screened, screen = CandidateBlock(np.arange(50_000), tracks), [], CandidateBlock._screen
+    exact = block.best(users, 100)[1].reshape(40, 100)
+    monkeypatch.setattr(CandidateBlock, "_screen", lambda *both: screened.append(screen(*both)) or screened[-1])
+    assert np.array_equal(block.nearly_best(users, 100, 90)[1].reshape(40, 100)[:, :90], exact[:, :90])
+    assert sum(scores.size for scores in screened) < len(users) * len(tracks) / 10
+
+
 def test_listener_estimates_are_close(spark, data_dir):
     exact = {(source, track): n for source, track, n in rows_of(run_sql(data_dir, EXACT_LISTENERS_SQL))}
     estimates = rows_of(approx_track_listeners(spark, data_dir))

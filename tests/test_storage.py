@@ -1,30 +1,34 @@
 """Checks on inputs, refusals to overwrite, and what is left after a stop."""
 
 from dataclasses import replace
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.ml.feature import StringIndexer
-from pyspark.ml.recommendation import ALS
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.mllib.evaluation import RankingMetrics
 from pyspark.sql import functions as F
 
 from tests.dense import select
 from tests.support import assert_same, modification_times, rows_of, run_sql
-from tests.tables import write_tables
-from tunefold.errors import ModelNotFoundError, OutputExistsError, SchemaError, UnknownKeyError
+from tests.tables import LEGACY_MODELS, write_tables
+from tests.test_exact_results import STATEMENTS
+from tunefold.errors import ModelNotFoundError, OutputExistsError, SchemaError, TunefoldError, UnknownKeyError
 from tunefold.plans import evaluation, indexing
 from tunefold.plans.diagnostics import audit_saved_models
 from tunefold.plans.evaluation_sql import VALIDATION_METRICS_SQL
-from tunefold.plans.migration import import_mllib_models
+from tunefold.plans.migration import export_saved_models, import_mllib_models
 from tunefold.plans.profiling import validate_play_splits
 from tunefold.plans.serving import publish_recommendations
+from tunefold.plans.staged import evaluate_from_indexed_splits
 from tunefold.plans.training import store_and_reload_models
 from tunefold.runtime import small_frame
 from tunefold.sources import files, versioned
 from tunefold.sources.dataset import Dataset, scan_interactions
+from tunefold.sources.indexed import IndexFolder
 from tunefold.sources.models import ModelStore
 from tunefold.sources.scratch import output_folder
 from tunefold.sources.versioned import Change, VersionedTables
@@ -75,6 +79,42 @@ def test_finished_outputs_are_never_overwritten(spark, awkward_dir, tmp_path, jo
     assert before and modification_times(tmp_path) == before
 
 
+@pytest.mark.parametrize(
+    ("job", "stop_at"),
+    [
+        (indexing.index_training_plays, "indexed_train.parquet"),
+        (indexing.build_dictionaries_and_index, "track_index.parquet"),
+        (indexing.build_dictionaries_and_index, "indexed_test.parquet"),
+        (indexing.rekey_saved_factors, "user_factors.parquet"),
+        (evaluate_from_indexed_splits, "test_report.txt"),
+        (import_mllib_models, "als_0_40_2/model.json"),
+        (export_saved_models, "als_0_40_5.model"),
+    ],
+)
+def test_a_job_stopped_between_writes_finishes_in_its_folder(spark, awkward_dir, tmp_path, monkeypatch, job, stop_at):
+    publish = files.publish
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(files, "publish", lambda *paths: (stop if paths[-1].endswith(stop_at) else publish)(*paths))
+        job(spark, awkward_dir, str(tmp_path))
+    before = modification_times(tmp_path)
+    assert_same(job(spark, awkward_dir, str(tmp_path)), run_sql(awkward_dir, STATEMENTS[job]))
+    assert before.items() <= modification_times(tmp_path).items()
+    with pytest.raises(OutputExistsError):
+        job(spark, awkward_dir, str(tmp_path))
+
+
+def test_a_dictionary_left_by_another_job_is_not_taken_over(spark, awkward_dir, tmp_path):
+    write_tables(tmp_path)
+    with pytest.raises(OutputExistsError):
+        indexing.build_dictionaries_and_index(spark, awkward_dir, str(tmp_path))
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(TunefoldError, match="spark.checkpoint.dir"):
+        output_folder(cluster, None)
+
+
 def test_every_row_is_indexed_or_set_aside_with_its_reason(spark, awkward_dir, tmp_path):
     indexing.index_training_plays(spark, awkward_dir, str(tmp_path))
     set_aside = """
@@ -83,7 +123,7 @@ def test_every_row_is_indexed_or_set_aside_with_its_reason(spark, awkward_dir, t
             WHEN u_id IS NULL THEN 'unlisted_user_id' WHEN t_id IS NULL THEN 'unlisted_track_id' END AS reason
         FROM plays_train LEFT JOIN user_index USING (user_id) LEFT JOIN track_index USING (track_id)
         WHERE reason IS NOT NULL"""
-    assert_same(spark.read.parquet(str(tmp_path / "set_aside_train.parquet")), run_sql(awkward_dir, set_aside))
+    assert_same(IndexFolder(spark, str(tmp_path)).read_set_aside("train"), run_sql(awkward_dir, set_aside))
 
 
 def test_strict_indexing_fails_before_writing_anything(spark, awkward_dir, tmp_path):
@@ -138,9 +178,10 @@ def test_the_audit_finds_vectors_that_fit_neither_dictionary_nor_rank(spark, tmp
 
 
 def test_a_restarted_evaluation_scores_only_the_unfinished_models(spark, awkward_dir, tmp_path, monkeypatch):
-    judge_users, judged = evaluation.judge_users, []
+    judge_users, judged, saved_at_start = evaluation.judge_users, [], []
 
     def stop_at_a_log_model(factors, *rest):
+        saved_at_start.append(len(list(tmp_path.glob("results/[!.]*.json"))))
         judged.extend(factors.names)
         if judged.count("log_als_0_20_21") == 1 and "log_als_0_20_21" in factors.names:
             raise KeyboardInterrupt
@@ -150,7 +191,7 @@ def test_a_restarted_evaluation_scores_only_the_unfinished_models(spark, awkward
     with pytest.raises(KeyboardInterrupt):
         evaluation.evaluate_models_validation(spark, awkward_dir, str(tmp_path))
     metrics = evaluation.evaluate_models_validation(spark, awkward_dir, str(tmp_path))
-    assert judged.count("als_0_40_21") == 1
+    assert judged.count("als_0_40_21") == 1 and saved_at_start == [0, 5, 5]
     assert_same(metrics, run_sql(awkward_dir, VALIDATION_METRICS_SQL))
 
     first, *_, last = sorted(metrics.collect())
@@ -212,10 +253,36 @@ def test_imported_mllib_models_score_as_mllib_scores_them(spark, small_dir, tmp_
     model = ALS(userCol="u_id", itemCol="t_id", implicitPrefs=True, rank=3, maxIter=2, seed=1).fit(distinct_weights)
     model.save(str(tmp_path / "models/log_als_0.1_1_3.model"))
 
-    summary = import_mllib_models(spark, str(tmp_path), str(tmp_path / "out"))
-    assert rows_of(summary)[1][:6] == ("log_als_0.1_1_3", "user", 0.1, 1.0, 3, model.userFactors.count())
+    before = modification_times(tmp_path)
+    imported = import_mllib_models(spark, str(tmp_path), str(tmp_path / "out"))
+    summary = imported.groupBy("model_name", "side", "reg", "alpha", "model_rank").count()
+    assert rows_of(summary)[1] == ("log_als_0.1_1_3", "user", 0.1, 1.0, 3, model.userFactors.count())
+    assert before.items() <= modification_times(tmp_path).items()
     labels = plays.groupBy("u_id").agg(F.collect_set("t_id").alias("labels"))
     lists = model.recommendForAllUsers(500).join(labels, "u_id")
     mllib = RankingMetrics(lists.select("recommendations.t_id", F.col("labels").cast("array<int>")).rdd.map(tuple))
     (scores,) = evaluation.evaluate_models_validation(spark, small_dir, models_dir=str(tmp_path / "out")).collect()
     assert scores[2:] == pytest.approx((mllib.precisionAt(500), mllib.meanAveragePrecision))
+
+
+def test_damaged_mllib_folders_are_listed_with_the_reason(spark, awkward_dir, tmp_path):
+    import_mllib_models(spark, awkward_dir, str(tmp_path))
+    reasons = dict(spark.read.parquet(str(tmp_path / "set_aside.parquet")).collect())
+    assert reasons == {folder: reason for folder, (*_, reason) in LEGACY_MODELS.items() if reason}
+    assert ModelStore(spark, str(tmp_path)).names() == ["als_0_40_2", "log_als_0.50_1_1"]
+
+
+def test_plain_spark_loads_an_exported_model_and_recommends_from_it(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        saved_models=[("small", "plain", 0, 1, 2)],
+        user_index=[("a", 2**40), ("b", -5)],
+        track_index=[("x", 0), ("y", 1)],
+        user_factors=[(2**40, "small", [1, 2]), (7, "small", [0, 1])],
+        track_factors=[(0, "small", [1, 0]), (1, "small", [0, 1])],
+    )
+    export_saved_models(spark, data_dir, str(tmp_path / "out"))
+    model = ALSModel.load(str(tmp_path / "out/small.model"))
+    assert model.rank == 2 and model.recommendForAllUsers(2).collect() == [(1, [(1, 2.0), (0, 1.0)])]
+    assert model.transform(small_frame(spark, [(1, 1), (0, 1)], "u_id int, t_id int")).collect() == [(1, 1, 2.0)]
+    assert [row.id for row in spark.read.parquet(str(tmp_path / "out/set_aside.parquet")).collect()] == [7]

@@ -1,7 +1,9 @@
 """The streams give the same tables however the feed is cut up, ordered, repeated or interrupted."""
 
+import os
 import random
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
+from functools import partial
 
 import numpy as np
 import pytest
@@ -11,6 +13,7 @@ from tests.dense import Matrix, assert_rows_close, best_rows, saved_vectors, sel
 from tests.support import assert_same, rows_of, run_sql
 from tests.tables import awkward_tables, write_rows, write_tables
 from tunefold.errors import SchemaError
+from tunefold.model import ModelSpec
 from tunefold.plans.preparation import merge_feed_into_counts
 from tunefold.plans.preparation_sql import MERGED_COUNTS_SQL
 from tunefold.sources import files
@@ -153,6 +156,46 @@ def test_plays_are_scored_by_the_model_of_their_week(spark, feed):
         assert play.score == (None if user is None or track is None else pytest.approx(user @ track))
 
 
+def test_later_batches_do_not_read_the_training_plays(spark, feed):
+    for piece in range(2):
+        feed.deliver(piece)
+    learning.stream_refresh_user_vectors(spark, feed.data_dir, feed.out_dir)
+    feed.deliver(2)
+    expected = learning.stream_refresh_user_vectors(spark, feed.data_dir).toArrow()
+    for path in [feed.folder / "data/plays_train.parquet", *feed.folder.glob("out/training_counts-*/*.parquet")]:
+        path.write_bytes(b"made unreadable for the test")
+    assert_same(learning.stream_refresh_user_vectors(spark, feed.data_dir, feed.out_dir), expected, 1e-6)
+
+
+def test_ten_weeks_give_nine_models_whether_they_come_as_one_file_or_ten(spark, tmp_path, monkeypatch):
+    # Few iterations keep eighteen fits short.
+    monkeypatch.setattr(learning, "ModelSpec", partial(ModelSpec, iterations=1))
+    mondays = [datetime(2024, 1, 1, tzinfo=UTC) + timedelta(weeks=week) for week in range(10)]
+    events = [(n, "abc"[n % 3], "xyzw"[n % 4], None, mondays[n // 5]) for n in range(50)]
+    tables = {
+        "play_feed": None,
+        "plays_train": [("a", "x", 3), ("b", "y", 1)],
+        "user_index": list(zip("abc", range(3))),
+        "track_index": list(zip("xyzw", range(4))),
+    }
+    whole, weekly = (write_tables(tmp_path / name, **tables) for name in ("whole", "weekly"))
+
+    def run(data_dir: str):
+        return learning.stream_retrain_and_serve(spark, data_dir, f"{data_dir}/out", rank=2, reg=1, files_per_batch=1)
+
+    write_rows(tmp_path / "whole/play_feed.parquet", "play_feed", events)
+    for week in range(10):
+        write_rows(path := tmp_path / f"weekly/play_feed.parquet/{week}.parquet", "play_feed", events[5 * week :][:5])
+        os.utime(path, (1e9 + week, 1e9 + week))
+        if week == 4:
+            run(weekly)
+    assert_same(run(weekly), run(whole), 1e-5)
+    names = [f"retrained_{monday.date()}" for monday in mondays[1:]]
+    stores = [ModelStore(spark, f"{data_dir}/out/models") for data_dir in (whole, weekly)]
+    assert [store.service_history() for store in stores] == [names, names]
+    assert_same(*(store.load(*names).stacked() for store in stores), 1e-5)
+
+
 def test_a_stream_leaves_the_session_as_it_was(spark, awkward_dir):
     before = spark.conf.getAll
     ingest.stream_play_counts(spark, awkward_dir)

@@ -5,18 +5,26 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.recommendation import ALS
 
-from tests.dense import Matrix, assert_rows_close, assert_well_fitted, select
-from tests.support import assert_same, modification_times, rows_of, settings
+from tests.dense import Matrix, assert_rows_close, assert_well_fitted, loss, select, stack
+from tests.support import SHUFFLE_ONLY, assert_same, modification_times, rows_of, settings
 from tests.tables import write_tables
-from tunefold.errors import ResumeMismatchError, UnsolvableFitError
-from tunefold.limits import HOT_KEY_ROWS
+from tunefold.errors import OutputExistsError, ResumeMismatchError, SchemaError, UnsolvableFitError
+from tunefold.limits import SHARED_VECTOR_BYTES
 from tunefold.model import ModelSpec, parameter_grid
 from tunefold.operators.matrix import RatingMatrix
 from tunefold.operators.top_k import recommend_top_k
-from tunefold.operators.training import fit_trial, suits_mllib
+from tunefold.operators.training import fit_groups, fit_implicit_als, fit_trial
 from tunefold.plans.indexing import index_training_plays
-from tunefold.plans.training import fit_default_model, fit_implicit_model, train_model_grid, train_variant_models
+from tunefold.plans.staged import train_from_prepared_tables
+from tunefold.plans.training import (
+    fit_default_model,
+    fit_implicit_model,
+    train_model_grid,
+    train_on_table,
+    train_variant_models,
+)
 from tunefold.sources import files
 from tunefold.sources.models import ModelStore
 
@@ -73,15 +81,63 @@ def test_model_from_raw_plays_is_well_fitted_repeatable_and_saved(spark, medium_
     assert files.exists(spark, f"{record['dictionary_dir']}/user_index.parquet")
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "medium_dir"])
-def test_a_hit_track_is_kept_out_of_a_single_task(spark, request, tables):
-    pairs = select(request.getfixturevalue(tables), "SELECT u_id, t_id, count::DOUBLE FROM pairs")
-    ratings = spark.createDataFrame(pairs, RATINGS)
-    assert suits_mllib(RatingMatrix(ratings))
-    with settings(spark, {HOT_KEY_ROWS.setting: "100"}):
-        assert not suits_mllib(RatingMatrix(ratings))
-        vectors = fit_trial(ratings, ModelSpec(0, 40, 21))[0].stacked().drop("model_name")
-    assert_well_fitted(Matrix.of(pairs), rows_of(vectors), 40, 0, 21)
+def test_a_seed_gives_the_same_vectors_alone_in_a_group_and_under_any_limits(spark, small_dir, monkeypatch):
+    ratings = spark.createDataFrame(select(small_dir, "SELECT u_id, t_id, count::DOUBLE FROM pairs"), RATINGS).cache()
+    spec, other = ModelSpec(0, 40, 21), ModelSpec(5, 1, 21, seed=7)
+
+    def fit(*group: ModelSpec) -> np.ndarray:
+        with RatingMatrix(ratings) as matrix:
+            return np.array([row[-1] for row in rows_of(fit_implicit_als(matrix, group).only([spec.name]).stacked())])
+
+    alone = fit(spec)
+    monkeypatch.setattr("tunefold.operators.matrix._MAX_PAIRS_PER_TASK", 500)
+    assert RatingMatrix(ratings).n_tasks > 8
+    for limits in ({}, SHUFFLE_ONLY):
+        with settings(spark, limits):
+            assert_rows_close(fit(other, spec), alone, 1e-5)
+
+
+def test_a_fit_is_as_good_as_that_of_mllib(spark, small_dir):
+    pairs = select(small_dir, "SELECT u_id, t_id, count::DOUBLE FROM pairs")
+    ratings, matrix = spark.createDataFrame(pairs, RATINGS), Matrix.of(pairs)
+    own, _ = fit_trial(ratings, ModelSpec(0.5, 10, 8))
+    estimator = ALS(rank=8, maxIter=5, regParam=0.5, alpha=10, implicitPrefs=True, userCol="u_id", itemCol="t_id")
+    theirs = estimator.setSeed(1).setNumBlocks(2).fit(ratings)
+
+    def loss_of(*sides) -> float:
+        users, tracks = (dict(row[-2:] for row in side.collect()) for side in sides)
+        return loss(matrix.weights, stack(users, matrix.users), stack(tracks, matrix.tracks), 10, 0.5)
+
+    assert loss_of(own.users, own.tracks) == pytest.approx(loss_of(theirs.userFactors, theirs.itemFactors), rel=0.03)
+
+
+def test_models_share_passes_as_far_as_their_tracks_can_be_broadcast(spark):
+    matrix = RatingMatrix(spark.createDataFrame([(0, track, 1.0) for track in range(10)], RATINGS))
+    specs = parameter_grid((0, 50, 100), (1, 20, 40), (5, 21))
+    assert [len(group) for group in fit_groups(matrix, specs)] == [9, 9]
+    with settings(spark, {SHARED_VECTOR_BYTES.setting: str(10 * 100 * 8)}):
+        assert [len(group) for group in fit_groups(matrix, specs)] == [9, 4, 4, 1]
+
+
+def test_models_from_prepared_tables_are_fitted_on_those_weights(spark, awkward_dir, tmp_path):
+    rows = rows_of(train_from_prepared_tables(spark, awkward_dir, str(tmp_path)))
+    pairs = select(awkward_dir, "FROM pairs")
+    matrices = {
+        ("als_0_40_21", 40): Matrix.of(pairs),
+        ("filter_als_0_20_21", 20): Matrix.of(pair for pair in pairs if pair[2] >= 2),
+        ("log_als_0_20_21", 20): Matrix.of((user, track, math.log1p(count)) for user, track, count in pairs),
+    }
+    for (model, alpha), matrix in matrices.items():
+        own = [row[1:] for row in rows if row[0] == model]
+        assert_well_fitted(matrix, [(side, member, vector) for side, member, _, _, vector in own], alpha, 0, 21)
+        weights = {"user": dict(zip(matrix.users, matrix.weights)), "track": dict(zip(matrix.tracks, matrix.weights.T))}
+        for side, member, *totals, _ in own:
+            assert totals == pytest.approx([np.count_nonzero(weights[side][member]), weights[side][member].sum()])
+    assert ModelStore(spark, str(tmp_path)).record("log_als_0_20_21")["source_table"].endswith("log_pairs.parquet")
+    with pytest.raises(OutputExistsError):
+        train_from_prepared_tables(spark, awkward_dir, str(tmp_path))
+    with pytest.raises(SchemaError, match="log_count"):
+        train_on_table(spark, awkward_dir, table=str(tmp_path / "filtered_pairs.parquet"), weight="log_count")
 
 
 @pytest.mark.parametrize("first_id", [0, 2**40])
@@ -130,18 +186,32 @@ def test_skipped_points_are_not_trained_and_an_index_can_replace_the_raw_plays(s
     assert train_model_grid(spark, small_dir, skip=4, **SMALL_GRID).count() == 0
 
 
-def test_an_unsolvable_fit_is_reported_after_the_others_are_saved(spark, tmp_path):
-    data_dir = write_tables(
-        tmp_path / "data",
+def three_users(folder, first_id: int = 0) -> str:
+    return write_tables(
+        folder,
         plays_train=[("a", "x", 5), ("a", "y", 1), ("b", "x", 2), ("c", "z", 1)],
-        user_index=[("a", 0), ("b", 1), ("c", 2)],
+        user_index=[("a", first_id), ("b", 1), ("c", 2)],
         track_index=[("x", 0), ("y", 1), ("z", 2)],
     )
-    with pytest.raises(UnsolvableFitError, match="als_0_40_20 has no unique solution"):
+
+
+@pytest.mark.parametrize(("first_id", "limits"), [(0, {}), (2**40, {}), (0, SHUFFLE_ONLY)])
+def test_an_unsolvable_fit_is_reported_after_the_others_are_saved(spark, tmp_path, first_id, limits):
+    data_dir = three_users(tmp_path / "data", first_id)
+    with settings(spark, limits), pytest.raises(UnsolvableFitError, match="als_0_40_20 has no unique solution"):
         train_model_grid(spark, data_dir, str(tmp_path / "models"), regs=(0, 1), alphas=(40,), ranks=(20,))
     assert ModelStore(spark, str(tmp_path / "models")).names() == ["als_1_40_20"]
 
 
+def test_the_folder_of_an_unsolvable_fit_takes_another_try(spark, tmp_path):
+    data_dir, out_dir = three_users(tmp_path / "data"), str(tmp_path / "out")
+    with pytest.raises(UnsolvableFitError):
+        fit_implicit_model(spark, data_dir, out_dir)
+    assert fit_implicit_model(spark, data_dir, out_dir, reg=1).count() == 6
+    with pytest.raises(OutputExistsError):
+        fit_implicit_model(spark, data_dir, out_dir, reg=1)
+
+
 @pytest.mark.parametrize("job", [fit_default_model, fit_implicit_model, train_variant_models])
 def test_no_plays_give_no_vectors(spark, empty_dir, job):
     assert job(spark, empty_dir).count() == 0
