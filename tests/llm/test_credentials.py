@@ -18,7 +18,8 @@ STRONG = {
     "access": (r"(AKIA[A-Z0-9]+)", 18),
     "hex": (r"([0-9a-f]+)", 16),
 }
-FRAGMENTS = ["token", "API_Key", "paſſwd", "secret", "=", "=", " : ", '"', " ", "\n\n", "AKIA", "XY12Z34", "0123abcd", "😀é"]
+FRAGMENTS = ["token", "API_Key", "paſſwd", "secret", "=", "=", " : ", '"', " ", "\n\n"]
+FRAGMENTS += ["AKIA", "XY12Z34", "0123abcd", "😀é"]
 
 # Texts, and the parts of each that are reported.
 LINKING = {
@@ -83,7 +84,8 @@ def test_redaction_changes_only_the_secrets(spark, either_plan):
     rows = ODD_ROWS + [(doc_id, text) for text in changes for doc_id in (7, 7, None)]
     frame = documents(spark, [(*row, -1) for row in rows], "n_chars bigint")
     result = redact(frame, find_secrets(frame))
-    expected = [(n, changes.get(text, text), len(changes[text]) if text in changes else -1, *CLASHING) for n, text in rows]
+    sizes = {text: len(changed) for text, changed in changes.items()}
+    expected = [(doc_id, changes.get(text, text), sizes.get(text, -1), *CLASHING) for doc_id, text in rows]
     assert result.dtypes == frame.dtypes and in_any_order(result.collect()) == in_any_order(expected)
 
 

@@ -20,13 +20,16 @@ ARTICLE = HEADLINE + "".join(BODY)
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">{prose(n, 3)}</a>' for n in range(8)) + "</ul>"
 REMARKS = "".join(f'<div><a href="/u">name</a><span>today</span><p>{prose(n, 25)}</p></div>' for n in range(6))
 NOTICE = f"<p>{prose(7, 25)}</p>"
+SCRAPS = "<p> </p> <div> </div> <b> </b> <td> <tr> <li> </html> <h1> </h2> <![ <!-- < > &# x <nav>".split()
 
 LAYOUTS = {
-    "elements": f"<header><h1>Site</h1>{NOTICE}</header><main><article><header>{HEADLINE}<p>By A</p></header>{''.join(BODY)}"
-    f"<footer>{NOTICE}</footer></article><section>{REMARKS}</section></main><aside>{prose(8, 900)}</aside>",
+    "elements": f"<header><h1>Site</h1>{NOTICE}</header><main><article><header>{HEADLINE}<p>By A</p></header>"
+    f"{''.join(BODY)}<footer>{NOTICE}</footer></article><section>{REMARKS}</section></main>"
+    f"<aside>{prose(8, 900)}</aside>",
     "classes": f'<body class="has-sidebar"><div id="cookieBar">{NOTICE}</div><div class="post">{HEADLINE}{BODY[0]}'
     f'<div class="ad-slot">{NOTICE}</div>{"".join(BODY[1:])}<div class="comments"><p>{prose(8, 900)}</div></div>',
-    "no hints": f"<div>{NOTICE}</div><div>{MENU}</div><div><div>{ARTICLE}</div><div>{REMARKS}</div></div><div>{NOTICE}</div>",
+    "no hints": f"<div>{NOTICE}</div><div>{MENU}</div><div><div>{ARTICLE}</div><div>{REMARKS}</div></div>"
+    f"<div>{NOTICE}</div>",
     "table": f"<table><tr><td>{MENU}<td>{ARTICLE}<td>{NOTICE}<tr><td>{NOTICE}</table>",
     "sections": f'<div>{MENU}</div><div>{HEADLINE}</div>' + "".join(f'<div class="part">{part}</div>' for part in BODY),
     "flat": f"<title>Other</title>{MENU}{ARTICLE}{MENU}<form>{NOTICE}<input><button>Send</button></form>",
@@ -55,7 +58,7 @@ def test_smoothing_keeps_a_short_line_inside_a_region():
 
 
 @settings(max_examples=400, deadline=None, database=None)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <b> </b> <td> <tr> <li> </html> <h1> </h2> <![ <!-- < > &# x <nav>".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_broken_markup_is_read_without_failing(parts):
     lines, blocks = read_lines("".join(parts))
     assert all(line.block.first <= place < line.block.stop for place, line in enumerate(lines))
@@ -75,7 +78,8 @@ def test_sample_pages_give_their_articles(spark, medium_dir):
 
 @pytest.mark.parametrize("n_copies", [0, 2])
 def test_odd_pages_each_give_a_row(spark, tmp_path, n_copies):
-    texts = {None: "", "": "", MENU: "", "bare 😀": "bare 😀", "<div>" * 20_000 + "deep": "deep", f"&#{'9' * 5000};": "�"}
+    texts = {None: "", "": "", MENU: "", "bare 😀": "bare 😀", "<div>" * 20_000 + "deep": "deep"}
+    texts[f"&#{'9' * 5000};"] = "\N{REPLACEMENT CHARACTER}"
     texts["<p>again" * 20_000] = "\n\n".join(["again"] * 20_000)
     rows = [(None, None, page, "other", -1) for page in texts] * n_copies
     schema = "page_id bigint, url string, html string, text string, n_chars int"

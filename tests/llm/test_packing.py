@@ -16,7 +16,7 @@ from tunefold.llm.packing_plan import best_fit, plan_runs
 from tunefold.llm.tokenizing import Encoder, vocabulary_file
 from tunefold.llm.words import WordMemo
 
-TRICKY = [" ", " ", "\n", "\t", "\x85", "\xa0", "　", "\x1f", "́", "'s", "'", "A", "é", "Σ", "7", "!", "<|endoftext|>"]
+TRICKY = [*"  \n\t\x85\xa0\u3000\x1f\u0301'AéΣ7!.,", "'s", "word", " Über", "<|endoftext|>"]
 
 
 def pieces_of(rows, capacity):

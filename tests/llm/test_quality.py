@@ -54,7 +54,8 @@ def test_held_out_documents_are_classified_well(spark, medium_dir):
     assert len(rows) == len(sample_rows(medium_dir, "documents", "doc_id"))
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     assert all(row.predicted == (row.score >= 0.3) for row in rows)
-    assert np.mean([row.predicted == labels[row.doc_id] for row in rows if row.held_out and row.doc_id in labels]) > 0.92
+    judged = [row for row in rows if row.held_out and row.doc_id in labels]
+    assert np.mean([row.predicted == labels[row.doc_id] for row in judged]) > 0.92
 
 
 def test_odd_rows_and_labels_leave_the_network_as_it_is_and_all_get_scores(spark):

@@ -35,8 +35,9 @@ def test_sample_and_odd_rows_equal_brute_force(spark, medium_dir, tmp_path, with
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     prints = [(doc_id, simhash(text)) for doc_id, text in rows]
     groups = groups_of([value for _, value in prints], 3)
+    with_ids = [row for row in prints if row[0] is not None]
     expected = [
-        (doc_id, f"{value:016x}", min((n for n, other in prints if other in groups[value] and n is not None), default=None))
+        (doc_id, f"{value:016x}", min((n for n, other in with_ids if other in groups[value]), default=None))
         for doc_id, value in prints
     ]
     assert in_any_order(group_near_duplicates(spark, str(tmp_path)).collect()) == in_any_order(expected)

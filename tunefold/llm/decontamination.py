@@ -177,6 +177,7 @@ def _matched_length() -> Column:
     passage = F.col("passage")
 
     def advance(used: Column, word: Column) -> Column:
-        return used + F.nullif(F.array_position(F.slice(passage, used + 1, F.size(passage)), word), F.lit(0)).cast("int")
+        distance = F.array_position(F.slice(passage, used + 1, F.size(passage)), word)
+        return used + F.nullif(distance, F.lit(0)).cast("int")
 
     return F.when(F.get(passage, 0) == F.col("phrase")[0], F.aggregate("phrase", F.lit(0), advance))

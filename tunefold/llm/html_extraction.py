@@ -98,7 +98,8 @@ def _prose_lines(lines: list[Line], blocks: list[Block]) -> np.ndarray:
         return block.tag in ("html", "body") or (is_central and block.tag != "header" and 2 * n_chars > sums[-1, 0])
 
     is_clutter = _covered([block for block in blocks if block.is_clutter and not is_wrapper(block)], len(lines))
-    few_links = [line.n_linked <= _MAX_LINKED_BY_TAG.get(line.block.tag, _MAX_LINKED) * len(line.text) for line in lines]
+    limits = [_MAX_LINKED_BY_TAG.get(line.block.tag, _MAX_LINKED) for line in lines]
+    few_links = [line.n_linked <= limit * len(line.text) for line, limit in zip(lines, limits)]
     return np.array(few_links, bool) & (~is_clutter | is_headline & in_article)
 
 

@@ -14,11 +14,14 @@ from typing import NamedTuple
 
 # Groups of HTML element names.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset("button canvas iframe label noscript object script select style svg template textarea title".split())
+_UNSEEN = frozenset(
+    "button canvas iframe label noscript object script select style svg template textarea title".split()
+)
 _CONTAINERS = frozenset("article aside body center dialog div footer form header html main menu nav section td".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PARAGRAPHS = frozenset(
-    "address blockquote caption dd details dl dt fieldset figcaption figure hr li ol p pre summary table th tr ul".split()
+    """address blockquote caption dd details dl dt fieldset figcaption figure hr li ol p pre summary
+    table th tr ul""".split()
 )
 _BLOCKS = _CONTAINERS | _HEADINGS | _PARAGRAPHS
 

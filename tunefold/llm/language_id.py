@@ -98,7 +98,8 @@ def identify_languages(documents: DataFrame, models: LanguageModels) -> DataFram
         for block in blocks(batches, "text"):
             distinct, codes, owners = split_words(block["text"])
             by_word = memo(distinct).flatten().to_numpy().reshape(-1, len(languages))
-            joint = log_priors + np.column_stack([np.bincount(owners, own.take(codes), len(block)) for own in by_word.T])
+            by_language = [np.bincount(owners, own.take(codes), len(block)) for own in by_word.T]
+            joint = log_priors + np.column_stack(by_language)
             posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
             has_letter = pc.match_substring_regex(block["text"], r"\pL").to_numpy(zero_copy_only=False)
             best = names.take(np.where(has_letter, joint.argmax(axis=1), len(languages)))

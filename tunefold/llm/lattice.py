@@ -59,7 +59,8 @@ class Lattice:
 
     def log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
         """For each word and language, the logarithm of the summed probability of all its spellings."""
-        return self._sweep(self._starts, self._stops, self._depth, self._pieces, log_probabilities)[self._firsts[1:] - 1]
+        forward = self._sweep(self._starts, self._stops, self._depth, self._pieces, log_probabilities)
+        return forward[self._firsts[1:] - 1]
 
     def expected_counts(self, log_probabilities: np.ndarray, languages: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """How often each piece is used in each language, given each word's language and count."""

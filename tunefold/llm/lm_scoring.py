@@ -144,7 +144,8 @@ def score_ids(texts: DataFrame, model: LanguageModel) -> DataFrame:
             kept = {name: block[name] for name in block.column_names if name != "ids"}
             yield pa.record_batch(kept | {"score": scores, "n_subwords": lengths})
 
-    return texts.mapInArrow(score, texts.drop("ids").schema.toNullable().add("score", "double").add("n_subwords", "long"))
+    schema = texts.drop("ids").schema.toNullable().add("score", "double").add("n_subwords", "long")
+    return texts.mapInArrow(score, schema)
 
 
 def _encode(documents: DataFrame, tokenizer: SharedTokenizer, common: Broadcast) -> DataFrame:

@@ -65,7 +65,7 @@ def link_fingerprints(distinct: DataFrame, max_distance: int = 3, block_size: in
     can_pair = F.bool_or("is_left") & F.bool_or("is_right") & (F.count("*") > 1)
     n_blocks = F.when(can_pair, F.ceil(F.count("*") / block_size).cast("int")).alias("n_blocks")
     shared = stored(variants.groupBy(_SIGNATURE).agg(n_blocks).where(F.col("n_blocks").isNotNull()))
-    sides = (F.collect_list(F.when(F.col(f"is_{side}"), F.col("fingerprint"))).alias(side) for side in ("left", "right"))
+    sides = (F.expr(f"collect_list(fingerprint) FILTER (WHERE is_{side})").alias(side) for side in ("left", "right"))
     blocks = stored(
         lookup(variants, shared, _SIGNATURE)
         .groupBy(*_SIGNATURE, "n_blocks", bucket_of(F.col("n_blocks"), "fingerprint").alias("block"))

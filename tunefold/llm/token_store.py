@@ -77,8 +77,8 @@ def write_token_store(
             for block in chain([first], parts):
                 ids, lengths = tokenizer.encoder().encode_texts(block["text"], end_id)
                 file.write(ids.astype(id_type))
-                places = {"file": [name] * len(block), "offset": written + offsets_of(lengths)[:-1], "n_tokens": lengths}
-                yield pa.record_batch({"doc_id": block["doc_id"]} | places)
+                places = {"offset": written + offsets_of(lengths)[:-1], "n_tokens": lengths}
+                yield pa.record_batch({"doc_id": block["doc_id"], "file": [name] * len(block)} | places)
                 written += len(ids)
 
     def write_index(entries: pa.Table) -> pa.Table:

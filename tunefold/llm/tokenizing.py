@@ -52,7 +52,8 @@ class Encoder:
         self._symbols[ord(" ")] = self._prepared(" a")[:-1]
         self._memo, self._takes_short_cuts = WordMemo(self._encode_parts), True
         trial = pa.array([" ".join([_TRIAL_TEXT, _PLAIN_LETTERS, *special])])
-        self._takes_short_cuts = np.array_equal(self.encode_texts(trial, 0)[0][:-1], self._encode_whole(trial).flatten())
+        ids, _ = self.encode_texts(trial, end_id=0)
+        self._takes_short_cuts = np.array_equal(ids[:-1], self._encode_whole(trial).flatten())
 
     def encode_texts(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts, each followed by ``end_id``, and the number for each text."""
