@@ -114,6 +114,9 @@ def test_a_fit_is_as_good_as_that_of_mllib(spark, small_dir):
 def test_models_share_passes_as_far_as_their_tracks_can_be_broadcast(spark):
     matrix = RatingMatrix(spark.createDataFrame([(0, track, 1.0) for track in range(10)], RATINGS))
     specs = parameter_grid((0, 50, 100), (1, 20, 40), (5, 21))
+    matrix.n_slots = 3 * matrix.n_tasks
+    assert [len(group) for group in fit_groups(matrix, specs)] == [9, 3, 3, 3]
+    matrix.n_slots = matrix.n_tasks
     assert [len(group) for group in fit_groups(matrix, specs)] == [9, 9]
     with settings(spark, {SHARED_VECTOR_BYTES.setting: str(10 * 100 * 8)}):
         assert [len(group) for group in fit_groups(matrix, specs)] == [9, 4, 4, 1]

@@ -1,5 +1,7 @@
 """Moving array columns between Arrow and numpy without touching single rows."""
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -23,3 +25,16 @@ def lists_of(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
 def rows_of(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as an array column."""
     return lists_of(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
+
+
+def joined_batches(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in fewer batches, each but the last of at least ``min_bytes``."""
+    held, n_bytes = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_bytes += batch.nbytes
+        if n_bytes >= min_bytes:
+            yield pa.concat_batches(held)
+            held, n_bytes = [], 0
+    if held:
+        yield pa.concat_batches(held)

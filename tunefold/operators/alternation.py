@@ -52,7 +52,7 @@ class Alternation:
         """
         if self._shares_tracks:
             rows = users.withColumn("in_gram", F.lit(True))
-            tracks = solve_partners(rows, "t_id", self._specs, self._matrix.n_tasks)
+            tracks = solve_partners(rows, "t_id", self._specs, self._matrix.n_solvers)
         else:
             tracks = fold_in_by_join(self._matrix.ratings, users, *self._specs, owner="t_id", partner="u_id")
         return tracks.select("t_id", "features")

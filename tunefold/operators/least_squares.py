@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tunefold.functions.batches import lengths_of, matrix_of, rows_of
+from tunefold.functions.batches import joined_batches, lengths_of, matrix_of, rows_of
 from tunefold.functions.draws import bucket_of
 from tunefold.functions.normal_equations import complete_gram, minimise, pack, pair_sums, unpack
 from tunefold.model import ModelSpec
@@ -167,7 +167,7 @@ def _solution_schema(*key_fields: StructField) -> StructType:
 def _partial_sums(batches: Iterator[pa.RecordBatch], alphas: list[float]) -> Iterator[tuple[pa.Array, np.ndarray]]:
     """One task's packed sums by partner, and then its Gram matrix under a null key."""
     held, gram, key_type = [], 0.0, None
-    for batch in batches:
+    for batch in joined_batches(batches, _COMBINE_BYTES // 4):
         vectors, key_type = matrix_of(batch["features"]), batch["partners"].type.value_type
         counted = vectors[batch["in_gram"].to_numpy(zero_copy_only=False)]
         gram = gram + np.array([own.T @ own for own in np.hsplit(counted, len(alphas))])

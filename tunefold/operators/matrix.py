@@ -14,8 +14,9 @@ from tunefold.runtime import task_count, union_all
 _SIDES = {"user": "u_id", "track": "t_id"}
 
 # A task sends out sums for every track that it sees, which pays only if it sees each of them often.
-_MIN_PAIRS_PER_TASK = 125_000
+_MIN_PAIRS_PER_TASK = 250_000
 _MAX_PAIRS_PER_TASK = 5_000_000
+_MIN_TRACKS_PER_SOLVER = 2000
 
 
 class RatingMatrix:
@@ -23,14 +24,18 @@ class RatingMatrix:
 
     The ratings are read several times, so they should come from a cached or stored table.
     ``by_user`` holds them as one history per user, in as many partitions as their number needs; it
-    is built only if a fit asks for it, and is then kept until the block ends.
+    is built only if a fit asks for it, and is then kept until the block ends. Where ``n_models``
+    fits keep the cluster busy anyway, the ratings are not cut finer just for that.
     """
 
-    def __init__(self, ratings: DataFrame):
+    def __init__(self, ratings: DataFrame, n_models: int = 1):
         self.ratings = ratings.select("u_id", "t_id", "rating")
         self.n_pairs, self.n_tracks = self.ratings.agg(F.count("*"), F.count_distinct("t_id")).first()
-        worthwhile = min(task_count(ratings.sparkSession), 1 + self.n_pairs // _MIN_PAIRS_PER_TASK)
+        self.n_slots = task_count(ratings.sparkSession)
+        own_slots = math.ceil(self.n_slots / n_models)
+        worthwhile = min(own_slots, 1 + self.n_pairs // _MIN_PAIRS_PER_TASK)
         self.n_tasks = max(worthwhile, math.ceil(self.n_pairs / _MAX_PAIRS_PER_TASK))
+        self.n_solvers = max(self.n_tasks, min(own_slots, self.n_tracks // _MIN_TRACKS_PER_SOLVER))
         self.by_user = histories(self.ratings, "u_id", "t_id", self.n_tasks)
 
     def __enter__(self) -> RatingMatrix:
