@@ -67,7 +67,8 @@ class Forest:
         least_difference = (self._strings.take([low - 1, low], mode="clip") ^ strings).min()
         scale, is_seen = np.linalg.norm(query) * self._radius, np.zeros(len(self._vectors), bool)
         entries, scores = np.empty(0, np.intp), np.empty(0)
-        for dropped in range(int(least_difference).bit_length(), _HASH_BITS + 1):
+        dropped = int(least_difference).bit_length()
+        while not is_seen.all():
             prefixes = strings >> dropped << dropped
             lower, higher = np.searchsorted(self._strings, [prefixes, prefixes + (1 << dropped)])
             added = self._entries.take(ranges(np.append(lower, high), np.append(low - lower, higher - high)))
@@ -77,8 +78,11 @@ class Forest:
             entries = np.append(entries, fresh)
             scores = np.append(scores, np.einsum("ij,j->i", self._vectors.take(fresh, axis=0), query))
             same_bit = 1 - math.acos(max(-1, min(1, _kth_largest(scores, n_sure) / scale))) / math.pi
-            if (1 - same_bit ** (_HASH_BITS - dropped)) ** self._n_trees < 1 - recall or is_seen.all():
+            misses = (1 - same_bit ** np.arange(1, _HASH_BITS - dropped + 1)) ** self._n_trees
+            if not (levels_left := int(np.count_nonzero(misses >= 1 - recall))):
                 break
+            # Better scores on the way up shorten it, so only half of it is taken at once.
+            dropped += max(1, levels_left // 2)
         return entries, scores
 
     def _hash(self, directions: np.ndarray) -> Iterator[np.ndarray]:
