@@ -23,7 +23,6 @@ from tunefold.operators.top_k import recommend_top_k
 from tunefold.plans.inputs import training_pairs
 from tunefold.runtime import small_frame
 from tunefold.sources.dataset import Dataset
-from tunefold.sources.models import factors_of_mllib
 
 LISTS = "u_id bigint, items array<bigint>, labels array<bigint>"
 HAND_CHECKED = [(0, [1, 2, 3, 4, 5], [1, 3, 9]), (1, [6, 7], [7]), (2, [1, 2, 3], [8]), (3, [4], [4, 5, 6])]
@@ -32,6 +31,11 @@ HAND_CHECKED = [(0, [1, 2, 3, 4, 5], [1, 3, 9]), (1, [6, 7], [7]), (2, [1, 2, 3]
 TRICKY = st.sampled_from([0.0, -0.0, 1.0, -1.0, 1 + 2**-23, 1 + 2**-40, 0.1, 3e-7, 1e-30, -1e-30, 1e20])
 
 
+def factors_of_mllib(name: str, model) -> Factors:
+    users = model.userFactors.selectExpr("bigint(id) AS u_id", "features")
+    return Factors.of(name, users, model.itemFactors.selectExpr("bigint(id) AS t_id", "features"))
+
+
 @pytest.fixture
 def tiny_model(spark) -> Factors:
     users = small_frame(spark, enumerate([[1, 0], [0, 1], [1, 1], [0, 0]]), "u_id bigint, features array<float>")
