@@ -26,21 +26,29 @@ def pair_sums(
     ``partners`` points into ``vectors``. Runs of like length are padded to one length, so that a
     single batched matrix product serves them all.
     """
-    size = vectors.shape[1] + 1
-    padded = np.zeros((len(vectors) + 1, size))
-    padded[:-1, :-1], padded[:-1, -1] = vectors, 1
-    starts = np.cumsum(lengths) - lengths
-    classes = np.ceil(2 * np.log2(lengths))
-    for length_class in np.unique(classes):
-        members = np.flatnonzero(classes == length_class)
-        steps = np.arange(lengths[members].max())
-        at_once = max(1, _WORK_CELLS // (size * max(size, len(steps))))
-        for runs in np.split(members, range(at_once, len(members), at_once)):
-            places = (starts[runs, None] + steps).clip(max=len(partners) - 1)
-            left = padded.take(np.where(steps < lengths[runs, None], partners[places], -1), axis=0)
-            right = left * (alpha * weights[places])[:, :, None]
-            right[:, :, -1] += 1
-            yield runs, left.transpose(0, 2, 1) @ right
+    padded = _padded(vectors)
+    for runs, rows, run_weights in _padded_runs(lengths, partners, weights, padded.shape[1]):
+        yield runs, _sums(padded.take(rows, axis=0), alpha * run_weights)
+
+
+def solve_runs(
+    lengths: np.ndarray, partners: np.ndarray, weights: np.ndarray, vectors: np.ndarray, alpha: float, reg: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The best vector for each run of pairs, and its loss. ``vectors`` is the whole other side.
+
+    The work is done along the eigenvectors of ``G``. There, a run with fewer pairs than the rank
+    needs only one equation for each pair, and most listeners have few.
+    """
+    spread, directions = np.linalg.eigh(complete_gram(vectors.T @ vectors))
+    padded, rank = _padded(vectors @ directions), len(spread)
+    best, loss = np.empty((len(lengths), rank)), np.empty(len(lengths))
+    for runs, rows, run_weights in _padded_runs(lengths, partners, weights, rank + 1):
+        own, extra = padded.take(rows, axis=0), alpha * run_weights
+        if rows.shape[1] < rank:
+            best[runs], loss[runs] = _minimise_by_pair(own, extra, spread + reg * lengths[runs, None])
+        else:
+            best[runs], loss[runs] = minimise(_sums(own, extra), lengths[runs], np.diag(spread), reg)
+    return best @ directions.T, loss
 
 
 def flat_directions(gram: np.ndarray) -> np.ndarray:
@@ -63,7 +71,7 @@ def minimise(sums: np.ndarray, n_pairs: np.ndarray, gram: np.ndarray, reg: float
     """The best vector for each matrix of sums, and its loss. ``gram`` must be complete."""
     left = sums[:, :-1, :-1] + gram
     if reg:
-        left += reg * n_pairs[:, None, None] * np.eye(len(gram))
+        np.einsum("nii->ni", left)[:] += reg * n_pairs[:, None]
     right = sums[:, :-1, -1:]
     best = np.linalg.solve(left, right)
     return best[:, :, 0], (sums[:, -1, -1] - (best * right).sum(axis=(1, 2))).clip(min=0)
@@ -82,3 +90,47 @@ def unpack(packed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     source = np.empty((size, size), dtype=np.intp)
     source[rows, columns] = source[columns, rows] = np.arange(len(rows))
     return packed.take(source, axis=1), packed[:, -1].astype(np.int64)
+
+
+def _padded(vectors: np.ndarray) -> np.ndarray:
+    """Each vector followed by a 1, and then a row of zeros that stands for no pair."""
+    padded = np.zeros((len(vectors) + 1, vectors.shape[1] + 1))
+    padded[:-1, :-1], padded[:-1, -1] = vectors, 1
+    return padded
+
+
+def _padded_runs(
+    lengths: np.ndarray, partners: np.ndarray, weights: np.ndarray, size: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Runs of like length, a few at a time: their numbers, partners (-1 past the end) and weights."""
+    starts = np.cumsum(lengths) - lengths
+    classes = np.ceil(4 * np.log2(lengths))
+    for length_class in np.unique(classes):
+        members = np.flatnonzero(classes == length_class)
+        steps = np.arange(lengths[members].max())
+        at_once = max(1, _WORK_CELLS // (size * max(size, len(steps))))
+        for runs in np.split(members, range(at_once, len(members), at_once)):
+            places = np.minimum(starts[runs, None] + steps, len(partners) - 1)
+            yield runs, np.where(steps < lengths[runs, None], partners[places], -1), weights[places]
+
+
+def _sums(own: np.ndarray, extra: np.ndarray) -> np.ndarray:
+    """From each run's padded vectors and their ``alpha * w``."""
+    weighted = own * extra[:, :, None]
+    weighted[:, :, -1] += 1
+    return own.mT @ weighted
+
+
+def _minimise_by_pair(own: np.ndarray, extra: np.ndarray, diagonal: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`minimise` where ``G + reg * n`` is a diagonal ``D``, by the push-through identity.
+
+    With the run's vectors as the rows of ``Y`` and their ``alpha * w`` on the diagonal of ``E``, the
+    best vector is ``inv(D) Y'z``, where ``(I + E Y inv(D) Y') z = 1 + alpha * w``.
+    """
+    vectors, confidence = own[:, :, :-1], (1 + extra[:, :, None]) * own[:, :, -1:]
+    scaled = vectors / diagonal[:, None]
+    left = vectors @ scaled.mT
+    left *= extra[:, :, None]
+    left += np.eye(left.shape[1])
+    best = scaled.mT @ np.linalg.solve(left, confidence)
+    return best[:, :, 0], (confidence * (1 - vectors @ best)).sum(axis=(1, 2)).clip(min=0)

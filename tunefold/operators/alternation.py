@@ -70,9 +70,10 @@ class Alternation:
 
     def run(self, users: DataFrame) -> Factors:
         """The models after their number of iterations, each fitting tracks and then users."""
+        tracks = self.fit_tracks(users)
         for _ in range(self._iterations - 1):
-            users = self.fit_users(self.fit_tracks(users))
-        tracks = self._stored_by_model(self.fit_tracks(users), "t_id")
+            tracks = self._refit_tracks(tracks)
+        tracks = self._stored_by_model(tracks, "t_id")
         users = self.fit_users(tracks.select("t_id", F.concat(*tracks.columns[1:]).alias("features")))
         users = self._stored_by_model(users, "u_id")
         self._replace_shared(None)
@@ -81,6 +82,13 @@ class Alternation:
             for spec, column in zip(self._specs, tracks.columns[1:], strict=True)
         )
 
+    def _refit_tracks(self, tracks: DataFrame) -> DataFrame:
+        """Both half steps, where nobody needs to see the users in between."""
+        if not self._shares_tracks:
+            return self.fit_tracks(self.fit_users(tracks))
+        self._replace_shared(share_side(tracks, "t_id"))
+        return solve_partners(self._users, "t_id", self._specs, self._matrix.n_solvers, previous=self._shared)
+
     def _stored_by_model(self, vectors: DataFrame, id_column: str) -> DataFrame:
         """A table with a column for each model, so that reading one model skips the others."""
         parts = (F.slice("features", 1 + number * self._rank, self._rank) for number in range(len(self._specs)))

@@ -26,7 +26,7 @@ from pyspark.sql.types import StructField, StructType
 
 from tunefold.functions.batches import joined_batches, lengths_of, matrix_of, rows_of
 from tunefold.functions.draws import bucket_of
-from tunefold.functions.normal_equations import complete_gram, minimise, pack, pair_sums, unpack
+from tunefold.functions.normal_equations import complete_gram, minimise, pack, pair_sums, solve_runs, unpack
 from tunefold.model import ModelSpec
 from tunefold.operators.blocks import are_few
 from tunefold.operators.joins import lookup
@@ -84,33 +84,34 @@ def solve_histories(rows: DataFrame, shared: Broadcast, specs: Sequence[ModelSpe
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            (ids, all_vectors), solved = shared.value, []
-            lengths = lengths_of(batch["partners"]).astype(np.int64)
-            places = pc.index_in(batch["partners"].flatten(), ids).to_numpy()
-            ratings = batch["ratings"].flatten().to_numpy()
-            for spec, vectors in zip(specs, np.hsplit(all_vectors, len(specs))):
-                gram = complete_gram(vectors.T @ vectors)
-                best, loss = np.empty((batch.num_rows, len(gram))), np.empty(batch.num_rows)
-                for runs, sums in pair_sums(lengths, places, ratings, vectors, spec.alpha):
-                    best[runs], loss[runs] = minimise(sums, lengths[runs], gram, spec.reg)
-                solved.append((best, loss))
-            yield pa.record_batch({name: batch[name] for name in keep} | _solution(lengths, solved))
+            yield pa.record_batch({name: batch[name] for name in keep} | _solve_owners(batch, shared, specs))
 
     return rows.mapInArrow(solve, _solution_schema(*(rows.schema[name] for name in keep)))
 
 
-def solve_partners(rows: DataFrame, partner: str, specs: Sequence[ModelSpec], n_tasks: int) -> DataFrame:
+def solve_partners(
+    rows: DataFrame, partner: str, specs: Sequence[ModelSpec], n_tasks: int, previous: Broadcast | None = None
+) -> DataFrame:
     """``n_pairs``, ``features`` and ``loss`` of each partner, from histories with their owner's ``features``.
 
     An owner's pairs may be spread over several rows; ``in_gram`` must be true on exactly one.
     Every task sends its share of the owners' Gram matrix to all solvers, in rows without a partner,
     so that one pass over the histories is enough.
+
+    With the partners' ``previous`` vectors, the rows are whole histories and need neither column:
+    each task solves its owners first, and their vectors never leave it.
     """
     n_tasks = min(n_tasks, _MAX_SOLVERS)
     key_field = StructField(partner, rows.schema["partners"].dataType.elementType)
+    given = ["features", "in_gram"] if previous is None else []
+
+    def with_owners(batch: pa.RecordBatch) -> pa.RecordBatch:
+        solved = batch.append_column("features", _solve_owners(batch, previous, specs)["features"])
+        return solved.append_column("in_gram", pa.repeat(True, batch.num_rows))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, sums in _partial_sums(batches, [spec.alpha for spec in specs]):
+        solved = batches if previous is None else map(with_owners, batches)
+        for keys, sums in _partial_sums(solved, [spec.alpha for spec in specs]):
             yield pa.record_batch({partner: keys, "sums": _to_bytes(sums)})
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,7 +122,7 @@ def solve_partners(rows: DataFrame, partner: str, specs: Sequence[ModelSpec], n_
                 solved.append(minimise(sums, n_pairs, complete_gram(cells.reshape(sums.shape[1] - 1, -1)), spec.reg))
             yield pa.record_batch({partner: keys} | _solution(n_pairs, solved))
 
-    by_task = rows.select("partners", "ratings", "features", "in_gram").mapInArrow(
+    by_task = rows.select("partners", "ratings", *given).mapInArrow(
         gather, StructType([key_field]).add("sums", "binary")
     )
     everywhere = F.sequence(F.lit(0), F.lit(n_tasks - 1))
@@ -155,6 +156,16 @@ def collect_grams(vectors: DataFrame) -> dict[str, np.ndarray]:
     return {name: np.reshape(cells, (math.isqrt(len(cells)), -1)) for name, cells in values.items()}
 
 
+def _solve_owners(batch: pa.RecordBatch, shared: Broadcast, specs: Sequence[ModelSpec]) -> dict[str, object]:
+    (ids, all_vectors), solved = shared.value, []
+    lengths = lengths_of(batch["partners"]).astype(np.int64)
+    places = pc.index_in(batch["partners"].flatten(), ids).to_numpy()
+    ratings = batch["ratings"].flatten().to_numpy()
+    for spec, vectors in zip(specs, np.hsplit(all_vectors, len(specs))):
+        solved.append(solve_runs(lengths, places, ratings, vectors, spec.alpha, spec.reg))
+    return _solution(lengths, solved)
+
+
 def _solution(n_pairs: np.ndarray, solved: list[tuple[np.ndarray, np.ndarray]]) -> dict[str, object]:
     best, losses = zip(*solved)
     return {"n_pairs": n_pairs, "features": rows_of(np.hstack(best)), "loss": sum(losses)}
@@ -215,8 +226,14 @@ def _add_up(parts: list[tuple[pa.Array, np.ndarray]]) -> tuple[pa.Array, np.ndar
     if len(keys.dictionary) == len(rows):
         return keys.dictionary, rows
     codes = keys.indices.to_numpy()
-    lengths = np.bincount(codes)
-    return keys.dictionary, np.add.reduceat(rows[np.argsort(codes, kind="stable")], np.cumsum(lengths) - lengths)
+    order, lengths = np.argsort(codes, kind="stable"), np.bincount(codes)
+    starts = np.cumsum(lengths) - lengths
+    totals = np.empty((len(lengths), rows.shape[1]))
+    # ``np.add.reduceat`` would walk down one column at a time, which is slow on wide rows.
+    for length in np.unique(lengths):
+        alike = np.flatnonzero(lengths == length)
+        totals[alike] = rows.take(order[starts[alike] + np.arange(length)[:, None]], axis=0).sum(axis=0)
+    return keys.dictionary, totals
 
 
 def _to_bytes(matrix: np.ndarray) -> pa.Array:
