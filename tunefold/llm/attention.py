@@ -5,6 +5,7 @@ and key projections act only through their product, and so do the value and outp
 each pair is learned as one matrix. Positions enter as a learned bias for each distance. The next
 token comes from a softmax over frequency classes and another within its class (Goodman, 2001),
 which sums to 1 over the whole vocabulary at a small part of the cost of a flat softmax.
+All three softmaxes use the piecewise linear exponential of :mod:`tunefold.llm.linear_exp`.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+from tunefold.llm.linear_exp import LOG2_E, linear_exp, linear_log, powers_below, unit_of
 from tunefold.llm.ragged import offsets_of, owners_of, ranges
 
 # What a token that training never saw counts as at the start.
@@ -25,6 +27,9 @@ _UNSEEN_COUNT = 0.01
 # Bounds on attention scores and on logits, within which exponentials fit single precision.
 _MAX_SCORE, _MAX_LOGIT = 30.0, 70.0
 
+# Few enough places for their logits to stay in the processor's cache.
+_PLACES_AT_ONCE = 2048
+
 
 @dataclass(frozen=True)
 class AttentionShape:
@@ -96,8 +101,8 @@ class AttentionNetwork:
             matrix[:] = random.normal(0, scale, matrix.shape)
         parts.distance_bias[:] = -np.log1p(np.abs(np.arange(len(parts.distance_bias)) - 1)) * 2
         class_shares = np.bincount(self._class_of, self._shares)
-        parts.class_output[:, 0] = np.log(class_shares)
-        parts.output[:, 0] = np.log(self._shares / class_shares[self._class_of])
+        parts.class_output[:, 0] = linear_log(class_shares)
+        parts.output[:, 0] = linear_log(self._shares / class_shares[self._class_of])
         return weights
 
     def windows(self, ids: np.ndarray, lengths: np.ndarray) -> Windows:
@@ -124,12 +129,13 @@ class AttentionNetwork:
         table = weights[self.n_shared :].reshape(-1, self.shape.width)
         keys, own = table.take(2 * inputs, axis=0), table.take(2 * inputs[:, overlap:], axis=0)
 
-        queries = _times(own, parts.query_key)
-        attention = queries @ keys.mT
-        np.exp(attention.clip(-_MAX_SCORE, _MAX_SCORE, out=attention), out=attention)
-        attention *= np.where(self._distances >= 0, np.exp(parts.distance_bias)[self._distances], 0)
-        attention *= 1 / _row_sums(attention)
+        unit = unit_of(weights.dtype)
+        queries = _times(own, unit * parts.query_key)
+        attention = linear_exp(queries @ keys.mT, _MAX_SCORE, parts.distance_bias[self._distances])
+        attention *= (self._distances >= 0).astype(attention.dtype)
+        scales = 1 / _row_sums(attention)
         mixed = attention @ keys
+        mixed *= scales
         hidden = _times(mixed, parts.value_output)
         hidden += own
         # A constant feature gives every class and token its bias.
@@ -142,15 +148,19 @@ class AttentionNetwork:
         d_hidden[:, :, 0] = 0
         slopes.value_output[:] = _outer_sum(mixed, d_hidden)
         d_mixed = _times(d_hidden, parts.value_output.T)
+        d_mixed *= scales
+        d_keys = attention.mT @ d_mixed
+        # The scores' gradient lacks the factor LOG2_E, which is cheaper to apply to what is made of it.
         d_scores = d_mixed @ keys.mT
-        d_scores -= _row_sums(d_mixed * mixed)
-        d_scores *= attention
-        slopes.distance_bias[:] = np.bincount(self._distances.clip(0).ravel(), d_scores.sum(axis=0).ravel())
+        d_scores -= np.einsum("wpi,wpi->wp", d_mixed, mixed)[:, :, None]
+        d_scores *= powers_below(attention)
+        slopes.distance_bias[:] = LOG2_E * np.bincount(self._distances.clip(0).ravel(), d_scores.sum(axis=0).ravel())
         d_queries = d_scores @ keys
-        slopes.query_key[:] = _outer_sum(own, d_queries)
-        d_keys = attention.mT @ d_mixed
+        slopes.query_key[:] = LOG2_E * _outer_sum(own, d_queries)
+        queries *= LOG2_E / unit
         d_keys += d_scores.mT @ queries
-        d_keys[:, overlap:] += d_hidden + _times(d_queries, parts.query_key.T)
+        d_hidden += _times(d_queries, LOG2_E * parts.query_key.T)
+        d_keys[:, overlap:] += d_hidden
         _add_rows(slopes.embedding, inputs.ravel(), d_keys.reshape(inputs.size, -1))
         return scores
 
@@ -166,34 +176,49 @@ class AttentionNetwork:
         classes, targets = classes.take(order), targets.take(order)
         bounds = np.searchsorted(classes, np.arange(n_classes + 1, dtype=np.uint16))
         states = hidden.reshape(len(order), -1).take(order, axis=0)
-        scores, d_states = np.zeros(len(order), states.dtype), slopes and np.zeros_like(states)
-        columns = np.arange(len(order))
-
-        def choose(places: slice, matrix: np.ndarray, choices: np.ndarray, d_matrix: np.ndarray | None) -> None:
-            logits, chosen = matrix @ states[places].T, choices * len(choices) + columns[: len(choices)]
-            picked = logits.take(chosen)
-            if logits.max() > _MAX_LOGIT or picked.min() < -_MAX_LOGIT:
-                logits -= logits.max(axis=0)
-                picked = logits.take(chosen)
-            shares = np.exp(logits, out=logits)
-            totals = shares.sum(axis=0)
-            scores[places] += picked - np.log(totals)
-            if d_matrix is not None:
-                shares *= 1 / totals
-                shares.ravel()[chosen] -= 1
-                d_matrix[:] = shares @ states[places]
-                d_states[places] += shares.T @ matrix
-
-        first_choices = classes[: bounds[-1]].astype(np.intp)
-        choose(slice(bounds[-1]), parts.class_output, first_choices, slopes and slopes.class_output)
-        for (start, stop), (first, last) in zip(pairwise(bounds.tolist()), pairwise(self._class_starts.tolist())):
-            if start < stop:
-                d_output = slopes and slopes.output[first:last]
-                choose(slice(start, stop), parts.output[first:last], targets[start:stop] - first, d_output)
+        d_states, members = slopes and np.zeros_like(states), targets - self._class_starts.take(classes)
+
+        all_places, all_classes = bounds[[0, -1]], np.array([0, n_classes])
+        by_class, by_member = slopes and (slopes.class_output, d_states), slopes and (slopes.output, d_states)
+        chances = _chances(states, all_places, parts.class_output, all_classes, classes, by_class)
+        chances *= _chances(states, bounds, parts.output, self._class_starts, members, by_member)
 
         back = np.empty_like(order)
-        back[order] = columns
-        return scores.take(back).reshape(-1, stride), slopes and d_states.take(back, axis=0).reshape(hidden.shape)
+        back[order] = np.arange(len(order))
+        scores = np.log(chances.take(back)).reshape(-1, stride)
+        return scores, slopes and d_states.take(back, axis=0).reshape(hidden.shape)
+
+
+def _chances(
+    states: np.ndarray,
+    place_bounds: np.ndarray,
+    table: np.ndarray,
+    row_bounds: np.ndarray,
+    choices: np.ndarray,
+    gradients: tuple[np.ndarray, np.ndarray] | None,
+) -> np.ndarray:
+    """The probability of each place's choice, where each run of places chooses among its run of rows.
+
+    Places after the last run get 1. ``gradients``, by the table and by the states, are added to.
+    """
+    all_picked, all_totals = np.ones((2, len(states)), states.dtype)
+    columns, unit = np.arange(_PLACES_AT_ONCE), unit_of(states.dtype)
+    for (start, stop), (low, high) in zip(pairwise(place_bounds.tolist()), pairwise(row_bounds.tolist())):
+        for first in range(start, stop, _PLACES_AT_ONCE):
+            places = slice(first, min(first + _PLACES_AT_ONCE, stop))
+            own, rows = states[places], table[low:high]
+            odds, chosen = linear_exp((unit * rows) @ own.T, _MAX_LOGIT), choices[places] * np.intp(len(own))
+            chosen += columns[: len(own)]
+            picked = all_picked[places] = odds.take(chosen)
+            totals = np.add.reduce(odds, out=all_totals[places])
+            if gradients:
+                (d_table, d_states), d_logits, scales = gradients, powers_below(odds), LOG2_E / totals
+                d_chosen = d_logits.take(chosen) * (scales - LOG2_E / picked)
+                d_logits *= scales
+                d_logits.ravel()[chosen] = d_chosen
+                d_table[low:high] += d_logits @ own
+                d_states[places] += d_logits.T @ rows
+    return np.divide(all_picked, all_totals, dtype=np.float64)
 
 
 def _times(vectors: np.ndarray, matrix: np.ndarray) -> np.ndarray:
