@@ -112,11 +112,12 @@ def _daily_track_totals(feed: DataFrame) -> DataFrame:
 def _served_plays(plays: DataFrame, factors: Factors, k: int) -> DataFrame:
     """``served_plays`` and ``hits`` by ``play_date``, still to be summed, of the users with a vector.
 
-    Plays are counted by day and track first, so a user's row stays short however much they play.
+    Each user is ranked once, and only their distinct tracks travel with them. So no row grows with
+    the number of days that a batch spans, however long the backlog.
     """
     pairs = plays.where(F.col("u_id").isNotNull()).groupBy("u_id", "play_date", "t_id").count()
-    users = pairs.groupBy("u_id").agg(F.collect_list(F.struct("play_date", "t_id", "count")).alias("played"))
+    users = pairs.groupBy("u_id").agg(F.collect_set("t_id").alias("played"))
     lists = recommend_top_k(factors, users, k, keep_empty=True)
-    served = lists.withColumn("found", F.array_intersect("items", "played.t_id")).select("found", F.inline("played"))
+    served = pairs.join(lists.select("u_id", F.array_intersect("items", "played").alias("found")), "u_id")
     hits = F.when(F.array_contains("found", F.col("t_id")), F.col("count"))
     return served.select("play_date", F.col("count").alias("served_plays"), hits.alias("hits"))
