@@ -36,10 +36,14 @@ def portions(sizes: np.ndarray, budget: int) -> Iterator[slice]:
 
 
 def blocks(batches: Iterable[pa.RecordBatch], column: str, budget: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that are bounded by the bytes of a column without nulls."""
+    """The same rows in batches that are bounded by the bytes of a column without nulls.
+
+    Arrow's freed memory is handed back in between, or a worker would hold on to it while idle.
+    """
     for batch in batches:
         for rows in portions(pc.binary_length(batch[column]).to_numpy(), budget):
             yield batch[rows]
+        pa.default_memory_pool().release_unused()
 
 
 def unpack_bytes(column: pa.Array, dtype: str = "u1") -> tuple[np.ndarray, np.ndarray]:
