@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunefold.errors import TunefoldError
-from tunefold.functions.batches import rows_of
+from tunefold.functions.batches import joined_batches, rows_of
 from tunefold.llm.corpus import text_or_empty
-from tunefold.llm.lattice import Trie, build_trie, lattices
-from tunefold.llm.ragged import blocks
+from tunefold.llm.lattice import Speller, Trie, build_trie
+from tunefold.llm.ragged import BLOCK_BYTES, blocks
 from tunefold.llm.words import WordMemo, count_words, split_words
 from tunefold.sources.scratch import stored
 
@@ -36,6 +36,10 @@ _MAX_LANGUAGES = 1024
 # The part of each language's probability that is spread evenly, so that any text can be spelled.
 _EVEN_SHARE = 1e-3
 
+# Every block looks through all remembered words, which pays only for the frequent ones.
+_MEMO_WORDS, _BYTES_PER_WORD = 200_000, 16
+_MAX_MEMO_BYTES = 32 << 20
+
 
 class LanguageModels(NamedTuple):
     """``log_probabilities`` has a row for each piece and a column for each of the sorted ``languages``."""
@@ -87,14 +91,9 @@ def identify_languages(documents: DataFrame, models: LanguageModels) -> DataFram
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages, log_priors, log_probabilities, trie = shared.value
-
-        def weigh(words: pa.Array) -> pa.Array:
-            likelihoods = np.empty((len(words), len(languages)), np.float32)
-            for rows, lattice in lattices(words, trie, len(languages)):
-                likelihoods[rows] = lattice.log_likelihoods(log_probabilities)
-            return rows_of(likelihoods)
-
-        memo, names = WordMemo(weigh), pa.array([*languages, UNDETERMINED])
+        speller, names = Speller(trie, log_probabilities), pa.array([*languages, UNDETERMINED])
+        memo_bytes = min(_MEMO_WORDS * (_BYTES_PER_WORD + log_probabilities[0].nbytes), _MAX_MEMO_BYTES)
+        memo = WordMemo(lambda words: rows_of(speller.log_likelihoods(words)), memo_bytes)
         for block in blocks(batches, "text"):
             distinct, codes, owners = split_words(block["text"])
             by_word = memo(distinct).flatten().to_numpy().reshape(-1, len(languages))
@@ -114,11 +113,10 @@ def _expected_uses(counts: DataFrame, models: LanguageModels) -> np.ndarray:
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages, _, log_probabilities, trie = shared.value
-        uses = np.zeros(log_probabilities.shape)
-        for batch in batches:
+        speller, uses = Speller(trie, log_probabilities), np.zeros(log_probabilities.shape)
+        for batch in joined_batches(batches, BLOCK_BYTES):
             columns = pc.index_in(batch["lang"], pa.array(languages)).to_numpy()
-            for rows, lattice in lattices(batch["word"], trie, 1):
-                uses += lattice.expected_counts(log_probabilities, columns[rows], batch["count"].to_numpy()[rows])
+            uses += speller.expected_counts(batch["word"], columns, batch["count"].to_numpy())
         yield pa.record_batch({"cell": np.flatnonzero(uses), "uses": uses[uses != 0]})
 
     totals = counts.mapInArrow(expect, "cell bigint, uses double").groupBy("cell").sum("uses").toArrow()

@@ -15,6 +15,12 @@ _DEAD_END, _ROOT = 0, 1
 # Bytes of words times languages in one lattice.
 _LATTICE_CELLS = 1 << 18
 
+# A product of probabilities stays a normal double as long as its logarithm is above this.
+_MIN_LOG_PRODUCT = -600
+
+# Pieces of up to so many bytes fit nearly everywhere, so listing their places would not pay.
+_DENSE_BYTES = 2
+
 
 def build_trie(pieces: Sequence[bytes]) -> Trie:
     """Each node's 16 children and the piece that ends there, or -1. A step reads half a byte."""
@@ -49,8 +55,7 @@ class Lattice:
         starts = np.flatnonzero(self._left)
         at, nodes, edges = starts, np.full(len(starts), _ROOT), []
         while len(starts):
-            byte = letters.take(at)
-            at, nodes = at + 1, children.take(16 * children.take(16 * nodes + (byte >> 4)) + (byte & 15))
+            at, nodes = at + 1, _read_byte(children, nodes, letters.take(at))
             pieces = piece_at.take(nodes)
             edges.append([column.compress(pieces >= 0) for column in (starts, at, pieces)])
             alive = np.flatnonzero((nodes != _DEAD_END) & (self._left.take(at) > 0))
@@ -88,7 +93,106 @@ class Lattice:
         return totals
 
 
-def lattices(words: pa.Array, trie: Trie, n_columns: int) -> Iterator[tuple[slice, Lattice]]:
-    """Lattices of bounded size, each with the rows of ``words`` that it holds."""
-    for rows in portions(unpack_bytes(words)[1] + 2, _LATTICE_CELLS // n_columns):
-        yield rows, Lattice(words[rows], trie)
+class GridLattice:
+    """The lattices of short words of one length, with a row of nodes for each place and a column for each word.
+
+    Their sums need neither logarithms nor sorting. The last probability of a table must be 0, for no piece.
+    """
+
+    def __init__(self, words: pa.Array, trie: Trie):
+        (children, piece_at), (data, sizes), n_words = trie, unpack_bytes(words), len(words)
+        letters = np.append(np.full(n_words, ord(" "), np.uint8), data.reshape(n_words, sizes[0]).T)
+        self._shape = sizes[0] + 2, n_words
+        # Each edge holds its two places, the words that have it, and their pieces.
+        self._edges = []
+        nodes, length = np.full(len(letters), _ROOT, np.int32), 0
+        while length < _DENSE_BYTES and len(nodes):
+            nodes = _read_byte(children, nodes, letters)
+            pieces, length = piece_at.take(nodes).reshape(-1, n_words), length + 1
+            self._edges += [(place, place + length, slice(None), own) for place, own in enumerate(pieces)]
+            nodes, letters = nodes[:-n_words], letters[n_words:]
+        starts = np.arange(len(nodes))
+        while len(starts):
+            nodes, length = _read_byte(children, nodes, letters.take(starts)), length + 1
+            alive = np.flatnonzero(nodes != _DEAD_END)
+            starts, nodes = starts.take(alive), nodes.take(alive)
+            pieces = piece_at.take(nodes)
+            found, pieces = starts.compress(pieces >= 0), pieces.compress(pieces >= 0)
+            bounds = np.searchsorted(found, np.arange(0, len(letters) + 1, n_words)).tolist()
+            for place, (low, high) in enumerate(pairwise(bounds)):
+                if low < high:
+                    self._edges.append((place, place + length, found[low:high] - place * n_words, pieces[low:high]))
+            letters = letters[n_words:]
+            unfinished = np.searchsorted(starts, len(letters))
+            starts, nodes = starts[:unfinished], nodes[:unfinished]
+        self._edges.sort(key=lambda edge: edge[:2])
+
+    def likelihoods(self, probabilities: np.ndarray) -> np.ndarray:
+        """For each word and language, the summed probability of all its spellings."""
+        forward = np.zeros((*self._shape, probabilities.shape[1]))
+        forward[0] = 1
+        for start, stop, words, pieces in self._edges:
+            forward[stop][words] += forward[start][words] * probabilities.take(pieces, axis=0)
+        return forward[-1]
+
+    def add_uses(self, uses: np.ndarray, probabilities: np.ndarray, languages: np.ndarray, counts: np.ndarray) -> None:
+        """Add how often each piece is used in each language, given each word's language and count."""
+        forward, backward, weighed = np.zeros(self._shape), np.zeros(self._shape), []
+        forward[0] = 1
+        for start, stop, words, pieces in self._edges:
+            cells = pieces * np.intp(probabilities.shape[1]) + languages[words]
+            weights = probabilities.take(cells)
+            forward[stop][words] += forward[start][words] * weights
+            weighed.append((start, stop, words, cells, weights))
+        backward[-1] = counts / forward[-1]
+        for start, stop, words, cells, weights in reversed(weighed):
+            onward = weights * backward[stop][words]
+            backward[start][words] += onward
+            np.add.at(uses.ravel(), cells, forward[start][words] * onward)
+
+
+class Speller:
+    """Sums over all the spellings of any words, under one table of pieces by languages.
+
+    Every single byte must be a piece. Words too long for plain products are summed in logarithms.
+    """
+
+    def __init__(self, trie: Trie, log_probabilities: np.ndarray):
+        self._trie, self._logs = trie, log_probabilities
+        self._plain = np.zeros((len(log_probabilities) + 1, log_probabilities.shape[1]))
+        np.exp(log_probabilities, out=self._plain[:-1], dtype=np.float64)
+        self._long = int(_MIN_LOG_PRODUCT / log_probabilities.min(initial=-1))
+
+    def log_likelihoods(self, words: pa.Array) -> np.ndarray:
+        """As :meth:`Lattice.log_likelihoods`, in single precision."""
+        found = np.empty((len(words), self._logs.shape[1]), np.float32)
+        for rows, are_short in self._portions(words, found.shape[1]):
+            if are_short:
+                found[rows] = np.log(GridLattice(words.take(rows), self._trie).likelihoods(self._plain))
+            else:
+                found[rows] = Lattice(words.take(rows), self._trie).log_likelihoods(self._logs)
+        return found
+
+    def expected_counts(self, words: pa.Array, languages: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """As :meth:`Lattice.expected_counts`."""
+        uses = np.zeros(self._plain.shape)
+        for rows, are_short in self._portions(words, 1):
+            own, given = words.take(rows), (languages[rows], counts[rows])
+            if are_short:
+                GridLattice(own, self._trie).add_uses(uses, self._plain, *given)
+            else:
+                uses[:-1] += Lattice(own, self._trie).expected_counts(self._logs, *given)
+        return uses[:-1]
+
+    def _portions(self, words: pa.Array, n_columns: int) -> Iterator[tuple[np.ndarray, bool]]:
+        """The rows of each lattice of bounded size, and whether they are short words of one length."""
+        sizes = unpack_bytes(words)[1]
+        classes = sizes.clip(max=self._long)
+        for size in np.flatnonzero(np.bincount(classes)):
+            alike = np.flatnonzero(classes == size)
+            for part in portions(sizes[alike] + 2, _LATTICE_CELLS // n_columns):
+                yield alike[part], size < self._long
+
+
+def _read_byte(children: np.ndarray, nodes: np.ndarray, letters: np.ndarray) -> np.ndarray:
+    return children.take(16 * children.take(16 * nodes + (letters >> 4)) + (letters & 15))
