@@ -41,7 +41,7 @@ LINKING = {
 
 def base_report(doc_id, text):
     spans = sorted(
-        (match.start(1), order, kind, match.end(1))
+        (match.start(), order, kind, match.end())
         for order, (kind, (pattern, least)) in enumerate(STRONG.items())
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -92,3 +92,10 @@ def test_redaction_changes_only_the_secrets(spark, either_plan):
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_nothing_is_found_without_text(spark, rows):
     assert find_secrets(documents(spark, rows)).collect() == []
+
+
+def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
+    documents(spark, [(1, f'😀 Token = "{"0a" * 8}"')]).write.parquet(str(tmp_path / "documents.parquet"))
+    listed = "assign:2:27,hex:11:27"
+    digest = hashlib.sha256(listed.encode()).hexdigest()
+    assert report_secrets(spark, str(tmp_path)).collect() == [(1, 1, 0, 1, digest, listed)]

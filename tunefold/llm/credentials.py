@@ -9,6 +9,7 @@ Positions count code points from 0, and a span's end is exclusive.
 """
 
 import operator
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -88,6 +89,8 @@ _BLOCK_CHARS = 1024
 def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES, max_gap: int = 256) -> DataFrame:
     """The spans to report: ``document``, ``rule`` (its place), ``kind``, ``role``, ``start``, ``end``, ``linked``.
 
+    A span is the value alone. ``match_start`` is where its whole match starts, as with the name in an assignment.
+
     ``linked`` lists the roles of the complementary parts that lie in the same scope, at most
     ``max_gap`` code points away and not overlapping. A secret complements an identifier or an
     endpoint; those two alone prove nothing. A weak candidate needs a link, and is left out if it
@@ -109,16 +112,20 @@ def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES, max_gap:
     return (
         by_cell(0)
         .join(others, [*same_cell, complementary, gap.between(0, max_gap)], "left")
-        .groupBy("document", "rule", "kind", "role", "start", "end", "strong")
+        .groupBy("document", "rule", "kind", "role", "start", "end", "match_start", "strong")
         .agg(F.sort_array(F.collect_set(other.role)).alias("linked"))
         .where(F.col("strong") | (F.size("linked") > 0))
-        .drop("strong")
+        .select("document", "rule", "kind", "role", "start", "end", "linked", "match_start")
     )
 
 
-def spans_by_document(secrets: DataFrame) -> DataFrame:
-    """``spans`` of each ``document`` that has any, by start and then in the order of the rules."""
-    spans = F.sort_array(F.collect_list(F.struct("start", "rule", "end", "kind")))
+def spans_by_document(secrets: DataFrame, whole_kinds: Sequence[str] = ()) -> DataFrame:
+    """``spans`` of each ``document`` that has any, by start and then in the order of the rules.
+
+    The spans of the ``whole_kinds`` cover the whole match, the others only the value.
+    """
+    start = F.when(F.col("kind").isin(list(whole_kinds)), F.col("match_start")).otherwise(F.col("start"))
+    spans = F.sort_array(F.collect_list(F.struct(start.alias("start"), "rule", "end", "kind")))
     return secrets.groupBy("document").agg(spans.alias("spans"))
 
 
@@ -150,7 +157,7 @@ def redact(documents: DataFrame, secrets: DataFrame, placeholder: str = "[REDACT
 
 
 def _matches(rule: Rule, number: int, wanted: Column | None = None) -> Column:
-    """A rule's matches in ``text``: how far each ends after the one before, and the size of its value."""
+    """A rule's matches in ``text``: how far each ends after the one before, its size and that of its value."""
     text, pattern = F.col("text"), F.lit(rule.pattern)
     if wanted is None:
         wanted = reduce(operator.or_, map(text.contains, rule.hints)) & text.rlike(rule.pattern)
@@ -161,8 +168,9 @@ def _matches(rule: Rule, number: int, wanted: Column | None = None) -> Column:
     )
 
     def describe(match: Column, ordinal: Column) -> Column:
-        step, size = F.length(match.skipped) + F.length(match.whole), F.length(match.value)
-        return F.struct(F.lit(number).alias("rule"), ordinal.alias("ordinal"), step.alias("step"), size.alias("size"))
+        step = F.length(match.skipped) + F.length(match.whole)
+        sizes = F.length(match.whole).alias("match_size"), F.length(match.value).alias("size")
+        return F.struct(F.lit(number).alias("rule"), ordinal.alias("ordinal"), step.alias("step"), *sizes)
 
     return F.when(wanted, F.transform(found, describe)).otherwise(F.array())
 
@@ -178,10 +186,11 @@ def _locate_parts(documents: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     scope_starts = _matches(_SCOPE_START, len(rules), F.size("candidates") > 0)
     matches = scanned.select("document", F.inline(F.concat("candidates", scope_starts))).distinct()
     end = F.sum("step").over(Window.partitionBy("document", "rule").orderBy("ordinal")).cast("int")
+    starts = F.expr("end - size AS start"), F.expr("end - match_size AS match_start")
     spans = (
         matches.withColumn("end", end)
         .where(F.col("size") >= of_rule("min_length"))
-        .select("document", "rule", *map(of_rule, ("kind", "role", "strong")), F.expr("end - size AS start"), "end")
+        .select("document", "rule", *map(of_rule, ("kind", "role", "strong")), *starts, "end")
     )
     in_order = Window.partitionBy("document").orderBy("start", F.desc("end"), "rule")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
