@@ -1,5 +1,6 @@
 """What one task holds, and what a job shuffles and stores, stays bounded as the plays grow."""
 
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
@@ -64,3 +65,18 @@ def test_the_grid_writes_user_vectors_only_into_the_models(spark, plays_dir, tmp
         assert vectors.count() == N_USERS + N_TRACKS
 
     assert scratch_copies_of_users(spark, train) == []
+
+
+def peak_bytes(n_batches: int, n_models: int) -> int:
+    batches = iter([history_batch(150, 3000, 21 * n_models)] * n_batches)
+    tracemalloc.start()
+    try:
+        assert sum(len(keys) for keys, _ in least_squares._partial_sums(batches, [40.0] * n_models)) == 3001
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+@pytest.mark.parametrize("n_models", [1, 3])
+def test_a_longer_task_needs_no_more_memory_for_its_sums(n_models):
+    assert peak_bytes(10, n_models) < peak_bytes(4, n_models) + (2 << 20)

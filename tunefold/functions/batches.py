@@ -38,3 +38,12 @@ def joined_batches(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterato
             held, n_bytes = [], 0
     if held:
         yield pa.concat_batches(held)
+
+
+def cut_batches(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most about ``max_bytes``, with Arrow's freed memory handed back in between."""
+    for batch in batches:
+        step = max(1, batch.num_rows * max_bytes // max(batch.nbytes, 1))
+        for start in range(0, batch.num_rows, step):
+            yield batch.slice(start, step)
+        pa.default_memory_pool().release_unused()

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tunefold.functions.batches import joined_batches, lengths_of, matrix_of, rows_of
+from tunefold.functions.batches import cut_batches, joined_batches, lengths_of, matrix_of, rows_of
 from tunefold.functions.draws import bucket_of
 from tunefold.functions.normal_equations import complete_gram, minimise, pack, pair_sums, solve_runs, unpack
 from tunefold.model import ModelSpec
@@ -37,6 +37,9 @@ _SOLUTION = "n_pairs bigint, features array<double>, loss double"
 # Partial sums that a task holds back in order to combine them before the shuffle.
 _COMBINE_BYTES = 128 << 20
 
+# Histories and sums are handled in pieces of this part of that size, as working arrays take several times more.
+_PIECES = 16
+
 # Keeps the copies of a task's Gram matrix, one for each solver, small beside its other sums.
 _MAX_SOLVERS = 2048
 
@@ -83,7 +86,7 @@ def solve_histories(rows: DataFrame, shared: Broadcast, specs: Sequence[ModelSpe
     """
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in cut_batches(batches, _COMBINE_BYTES // _PIECES):
             yield pa.record_batch({name: batch[name] for name in keep} | _solve_owners(batch, shared, specs))
 
     return rows.mapInArrow(solve, _solution_schema(*(rows.schema[name] for name in keep)))
@@ -110,7 +113,8 @@ def solve_partners(
         return solved.append_column("in_gram", pa.repeat(True, batch.num_rows))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        solved = batches if previous is None else map(with_owners, batches)
+        pieces = cut_batches(batches, _COMBINE_BYTES // _PIECES)
+        solved = pieces if previous is None else map(with_owners, pieces)
         for keys, sums in _partial_sums(solved, [spec.alpha for spec in specs]):
             yield pa.record_batch({partner: keys, "sums": _to_bytes(sums)})
 
@@ -191,7 +195,7 @@ def _partial_sums(batches: Iterator[pa.RecordBatch], alphas: list[float]) -> Ite
     partners. Only the sums of partners without a place are sent more than once.
     """
     keys, totals, gram = None, None, 0.0
-    for batch in joined_batches(batches, _COMBINE_BYTES // 4):
+    for batch in joined_batches(batches, _COMBINE_BYTES // _PIECES):
         vectors, partners = matrix_of(batch["features"]), batch["partners"].flatten().dictionary_encode()
         counted = vectors[batch["in_gram"].to_numpy(zero_copy_only=False)]
         gram = gram + np.array([own.T @ own for own in np.hsplit(counted, len(alphas))])
@@ -213,15 +217,16 @@ def _partial_sums(batches: Iterator[pa.RecordBatch], alphas: list[float]) -> Ite
             if not held.all():
                 yield partners.dictionary.take(runs[~held]), packed[~held]
     if keys is not None:
-        if len(keys):
-            yield keys, totals[: len(keys)]
+        step = max(1, len(totals) // _PIECES)
+        for start in range(0, len(keys), step):
+            yield keys[start : start + step], totals[start : min(start + step, len(keys))]
         yield pa.nulls(1, keys.type), gram.reshape(1, -1)
 
 
 def _whole_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """Add up partial sums that arrive sorted by key, the Gram rows first, a batch at a time."""
     gram, unfinished = 0.0, []
-    for batch in batches:
+    for batch in cut_batches(batches, _COMBINE_BYTES // _PIECES):
         keys, sums = batch.columns
         if keys.null_count:
             gram = gram + _from_bytes(sums[: keys.null_count]).sum(axis=0)
