@@ -1,5 +1,6 @@
 """What one task holds, and what a job shuffles and stores, stays bounded as the plays grow."""
 
+import re
 import tracemalloc
 from pathlib import Path
 
@@ -8,13 +9,41 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from tests.support import assert_same, settings
 from tests.tables import write_tables
 from tunefold.functions.batches import rows_of as list_column
+from tunefold.limits import HOT_KEY_ROWS, LOOKUP_BYTES, TASK_ROWS
 from tunefold.operators import least_squares
+from tunefold.operators.joins import lookup
 from tunefold.plans.training import train_model_grid
 
 MODEL, N_USERS, N_TRACKS = "als_0_40_21", 300, 30
 
+# Nothing is broadcast, samples hold every row, and a task gets 100 rows.
+SMALL_TASKS = {
+    LOOKUP_BYTES.setting: "0",
+    HOT_KEY_ROWS.setting: "200",
+    TASK_ROWS.setting: "100",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
+
+@pytest.fixture(autouse=True)
+def eight_cores(monkeypatch):
+    monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", 8)
+
+
+@pytest.fixture
+def shuffles_of(capsys):
+    """The keys and the number of tasks of each shuffle in a frame's plan, from the last to the first."""
+
+    def shuffles(frame) -> list[tuple[str, int]]:
+        frame.explain()
+        plan = re.sub(r"#\d+L?", "", capsys.readouterr().out)
+        return [(keys, int(n)) for keys, n in re.findall(r"Exchange hashpartitioning\((.*), (\d+)\)", plan)]
+
+    return shuffles
+
 
 @pytest.fixture(scope="module")
 def plays_dir(tmp_path_factory) -> str:
@@ -80,3 +109,14 @@ def peak_bytes(n_batches: int, n_models: int) -> int:
 @pytest.mark.parametrize("n_models", [1, 3])
 def test_a_longer_task_needs_no_more_memory_for_its_sums(n_models):
     assert peak_bytes(10, n_models) < peak_bytes(4, n_models) + (2 << 20)
+
+
+@pytest.mark.parametrize("key", ["id", "greatest(id, 500)"])
+def test_a_lookup_of_more_rows_gets_more_tasks(spark, shuffles_of, key):
+    table = spark.range(0, 4000, 2).selectExpr("id AS key", "-id AS value")
+    for n_rows in (2000, 4000):
+        rows = spark.range(n_rows).selectExpr(f"{key} AS key")
+        with settings(spark, SMALL_TASKS):
+            found = lookup(rows, table, "key", "left")
+            assert [n_tasks for _, n_tasks in shuffles_of(found)] == [n_rows // 100] * 2
+            assert_same(found, rows.join(table, "key", "left"))
