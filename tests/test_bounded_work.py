@@ -15,6 +15,7 @@ from tunefold.functions.batches import rows_of as list_column
 from tunefold.limits import HOT_KEY_ROWS, LOOKUP_BYTES, TASK_ROWS
 from tunefold.operators import least_squares
 from tunefold.operators.joins import lookup
+from tunefold.plans import tastes
 from tunefold.plans.training import train_model_grid
 
 MODEL, N_USERS, N_TRACKS = "als_0_40_21", 300, 30
@@ -120,3 +121,11 @@ def test_a_lookup_of_more_rows_gets_more_tasks(spark, shuffles_of, key):
             found = lookup(rows, table, "key", "left")
             assert [n_tasks for _, n_tasks in shuffles_of(found)] == [n_rows // 100] * 2
             assert_same(found, rows.join(table, "key", "left"))
+
+
+def test_explanations_gather_histories_in_small_tasks(spark, plays_dir, shuffles_of):
+    expected = tastes.explain_recommendations(spark, plays_dir).toArrow()
+    with settings(spark, SMALL_TASKS | {LOOKUP_BYTES.setting: str(LOOKUP_BYTES.default)}):
+        found = tastes.explain_recommendations(spark, plays_dir)
+        assert shuffles_of(found)[0] == ("u_id", 60)
+        assert_same(found, expected, 1e-6)

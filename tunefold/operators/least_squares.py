@@ -30,7 +30,7 @@ from tunefold.functions.normal_equations import complete_gram, minimise, pack, p
 from tunefold.model import ModelSpec
 from tunefold.operators.blocks import are_few
 from tunefold.operators.joins import lookup
-from tunefold.runtime import task_count
+from tunefold.runtime import task_count, tasks_for
 
 _SOLUTION = "n_pairs bigint, features array<double>, loss double"
 
@@ -44,16 +44,19 @@ _PIECES = 16
 _MAX_SOLVERS = 2048
 
 
-def fold_in(ratings: DataFrame, fixed: DataFrame, spec: ModelSpec, *, owner: str, partner: str) -> DataFrame:
+def fold_in(
+    ratings: DataFrame, fixed: DataFrame, spec: ModelSpec, *, owner: str, partner: str, n_pairs: int = 0
+) -> DataFrame:
     """``n_pairs``, ``features`` and ``loss`` of each ``owner``, given the vectors of one model.
 
     ``fixed`` holds those vectors by ``partner`` id; pairs whose partner has none are ignored. They
-    are broadcast if their measured size allows it, and joined otherwise.
+    are broadcast if their measured size allows it, and joined otherwise. ``n_pairs``, the number of
+    ratings if it is known, keeps the tasks that group them small.
     """
     if not are_few(fixed):
         return fold_in_by_join(ratings, fixed, spec, owner=owner, partner=partner)
     known = ratings.join(F.broadcast(fixed.select(partner)), partner, "left_semi")
-    by_owner = histories(known, owner, partner, task_count(ratings.sparkSession))
+    by_owner = histories(known, owner, partner, tasks_for(ratings.sparkSession, n_pairs))
     return solve_histories(by_owner, share_side(fixed, partner), [spec], keep=[owner])
 
 

@@ -67,7 +67,7 @@ def explain_recommendations(
     spec = model_spec(data, models_dir, model)
     pairs = stored(training_pairs(data))
     ratings = model_ratings(pairs, spec)
-    users = stored(fold_in(ratings, tracks, spec, owner="u_id", partner="t_id"))
+    users = stored(fold_in(ratings, tracks, spec, owner="u_id", partner="t_id", n_pairs=pairs.count()))
     lists = recommend_top_k(Factors.of(spec.name, users, tracks), k=k, heard=pairs.drop("count"))
     return main_reasons(flatten_recommendations(lists, "u_id"), ratings, tracks, spec)
 
