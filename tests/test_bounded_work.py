@@ -15,6 +15,7 @@ from tunefold.functions.batches import rows_of as list_column
 from tunefold.limits import HOT_KEY_ROWS, LOOKUP_BYTES, TASK_ROWS
 from tunefold.operators import least_squares
 from tunefold.operators.joins import lookup
+from tunefold.operators.ratings import sum_by_user, sum_counts
 from tunefold.plans import tastes
 from tunefold.plans.training import train_model_grid
 
@@ -129,3 +130,11 @@ def test_explanations_gather_histories_in_small_tasks(spark, plays_dir, shuffles
         found = tastes.explain_recommendations(spark, plays_dir)
         assert shuffles_of(found)[0] == ("u_id", 60)
         assert_same(found, expected, 1e-6)
+
+
+@pytest.mark.parametrize(("user", "shuffle"), [("id % 100", ("u_id", 30)), ("least(id, 5)", ("u_id, t_id", 8))])
+def test_stored_plays_are_summed_by_user_unless_one_is_hot(spark, shuffles_of, user, shuffle):
+    plays = spark.range(3000).selectExpr(f"{user} AS u_id", "id % 7 AS t_id", "id % 3 AS count")
+    with settings(spark, SMALL_TASKS):
+        assert shuffles_of(found := sum_by_user(plays)) == [shuffle]
+        assert_same(found, sum_counts(plays))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunefold.model import DEFAULT_SEED
-from tunefold.operators.ratings import filter_counts, log_counts, sum_counts
+from tunefold.operators.ratings import filter_counts, log_counts, sum_by_user
 from tunefold.plans.evaluation import resumable_metrics
 from tunefold.plans.indexing import index_splits
 from tunefold.plans.inputs import CHOSEN_MODEL, EVALUATED_LENGTH, held_out_truth, name_precision, open_models
@@ -43,7 +43,7 @@ def train_from_prepared_tables(
     folder = restartable_folder(spark, out_dir, data_dir, outputs, table=table, seed=seed)
     index, store = IndexFolder(spark, folder), ModelStore(spark, folder)
     index_splits({"train": data.plays("train", table)}, data.dictionary_dir, index)
-    with cached(sum_counts(index.read("train"))) as pairs:
+    with cached(sum_by_user(index.read("train"))) as pairs:
         finished_table(filter_counts(pairs), f"{folder}/{FILTERED_TABLE}")
         finished_table(log_counts(pairs), f"{folder}/{LOG_TABLE}")
     filtered, compressed = variant_specs(VARIANT_MODEL.reg, VARIANT_MODEL.alpha, VARIANT_MODEL.rank, seed)

@@ -12,7 +12,7 @@ from tunefold.model import DEFAULT_SEED, Factors, ModelSpec
 from tunefold.operators.encoding import encode_ids
 from tunefold.operators.joins import is_small, lookup
 from tunefold.operators.least_squares import fold_in
-from tunefold.operators.ratings import IDS, KEYS, has_keys, model_ratings, observed_rows, project_ratings, sum_counts
+from tunefold.operators.ratings import IDS, KEYS, has_keys, model_ratings, observed_rows, project_ratings, sum_by_user
 from tunefold.operators.scoring import score_pairs
 from tunefold.operators.training import fit_trial
 from tunefold.plans.inputs import CHOSEN_MODEL, model_spec, open_model, open_vectors, training_pairs
@@ -52,7 +52,7 @@ def stream_refresh_user_vectors(
 
     def save_training_counts(path: str) -> None:
         plays = lookup(observed_rows(data.plays("train")), modelled, "track_id")
-        write_table(sum_counts(plays, ["user_id", "t_id"]), path)
+        write_table(sum_by_user(plays, ["user_id", "t_id"]), path)
 
     def refresh(histories: DataFrame, commit: Commit) -> None:
         vectors = fold_in(model_ratings(histories, spec), tracks, spec, owner="user_id", partner="t_id")
@@ -102,7 +102,7 @@ def stream_retrain_and_serve(
             return
         live = union_all([plays, *tables.read_if_present("scored_plays")])
         known = live.where(utc_date("received_at") < start).select(*IDS, F.lit(1).alias("count")).dropna()
-        with cached(project_ratings(sum_counts(tables.read("base").unionByName(known)))) as ratings:
+        with cached(project_ratings(sum_by_user(tables.read("base").unionByName(known)))) as ratings:
             factors, n_pairs = fit_trial(ratings, spec)
             store.save(spec, factors, data.dictionary_dir, n_pairs=n_pairs)
 
