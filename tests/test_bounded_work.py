@@ -16,7 +16,7 @@ from tunefold.limits import HOT_KEY_ROWS, LOOKUP_BYTES, TASK_ROWS
 from tunefold.operators import least_squares
 from tunefold.operators.joins import lookup
 from tunefold.operators.ratings import sum_by_user, sum_counts
-from tunefold.plans import tastes
+from tunefold.plans import serving, tastes
 from tunefold.plans.training import train_model_grid
 
 MODEL, N_USERS, N_TRACKS = "als_0_40_21", 300, 30
@@ -138,3 +138,10 @@ def test_stored_plays_are_summed_by_user_unless_one_is_hot(spark, shuffles_of, u
     with settings(spark, SMALL_TASKS):
         assert shuffles_of(found := sum_by_user(plays)) == [shuffle]
         assert_same(found, sum_counts(plays))
+
+
+def test_pairs_meet_user_vectors_in_small_tasks(spark, plays_dir, shuffles_of):
+    expected = serving.score_observed_pairs(spark, plays_dir).toArrow()
+    with settings(spark, SMALL_TASKS):
+        assert shuffles_of(found := serving.score_observed_pairs(spark, plays_dir)).count(("u_id", 33)) == 2
+        assert_same(found, expected)

@@ -8,7 +8,7 @@ from tunefold.model import Factors
 from tunefold.operators.joins import is_small, lookup
 from tunefold.operators.numbering import number_rows
 from tunefold.operators.top_k import gather_lists
-from tunefold.runtime import cached
+from tunefold.runtime import cached, spread_out
 from tunefold.sources.scratch import stored
 
 
@@ -22,10 +22,13 @@ def score_pairs(factors: Factors, pairs: DataFrame, *, with_vectors: bool = Fals
     max_rank = factors.tracks.agg(F.max(F.size("features"))).first()[0] or 0
     user_keys = ["model_name", "u_id"] if "model_name" in pairs.columns else ["u_id"]
     tracks = factors.tracks.withColumnRenamed("features", "track_features")
-    # A shuffle join looks for hot tracks first, and must not compute the pairs twice for that.
-    asked = pairs = pairs if is_small(tracks) else stored(pairs)
+    many_users = not is_small(factors.users)
+    # A shuffle join measures the pairs first, and must not compute them twice for that.
+    asked = pairs = stored(pairs) if many_users or not is_small(tracks) else pairs
     if "model_name" not in pairs.columns:
         asked = pairs.withColumn("model_name", F.explode(F.lit(list(factors.names)).cast("array<string>")))
+    if many_users:
+        pairs = spread_out(pairs, pairs.count() + factors.users.count(), *user_keys)
     joined = pairs.join(factors.users.withColumnRenamed("features", "user_features"), user_keys)
     joined = lookup(joined, tracks, ["model_name", "t_id"], skew_of=asked)
     scored = joined.withColumn("prediction", dot("user_features", "track_features", max_rank))
