@@ -12,12 +12,14 @@ import pytest
 from tests.support import assert_same, settings
 from tests.tables import write_tables
 from tunefold.functions.batches import rows_of as list_column
-from tunefold.limits import HOT_KEY_ROWS, LOOKUP_BYTES, TASK_ROWS
+from tunefold.limits import HOT_KEY_ROWS, LOOKUP_BYTES, SHARED_VECTOR_BYTES, TASK_ROWS
 from tunefold.operators import least_squares
+from tunefold.operators.co_listening import recommend_by_neighbours, track_neighbours
 from tunefold.operators.joins import lookup
 from tunefold.operators.ratings import sum_by_user, sum_counts
 from tunefold.plans import serving, tastes
 from tunefold.plans.training import train_model_grid
+from tunefold.sources.scratch import stored
 
 MODEL, N_USERS, N_TRACKS = "als_0_40_21", 300, 30
 
@@ -145,3 +147,12 @@ def test_pairs_meet_user_vectors_in_small_tasks(spark, plays_dir, shuffles_of):
     with settings(spark, SMALL_TASKS):
         assert shuffles_of(found := serving.score_observed_pairs(spark, plays_dir)).count(("u_id", 33)) == 2
         assert_same(found, expected)
+
+
+def test_co_listening_shuffles_histories_and_no_pairs(spark, shuffles_of):
+    heard = stored(spark.range(400).selectExpr("id % 50 AS u_id", "xxhash64(id) % 20 AS t_id").distinct())
+    with settings(spark, {SHARED_VECTOR_BYTES.setting: "0"}):
+        by_pair = stored(track_neighbours(heard, 5))
+    for frame in (alike := track_neighbours(heard, 5)), recommend_by_neighbours(heard, by_pair, 3):
+        assert [keys for keys, _ in shuffles_of(frame)] == ["u_id"]
+    assert_same(alike, by_pair)

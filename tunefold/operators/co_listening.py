@@ -1,12 +1,21 @@
 """A recommender without factors: tracks are alike as far as they share listeners."""
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunefold.operators.joins import lookup
+from tunefold.functions.batches import lengths_of
+from tunefold.functions.draws import bucket_of
+from tunefold.operators.blocks import can_share
+from tunefold.operators.joins import is_small, lookup
 from tunefold.operators.popularity import track_listeners
 from tunefold.operators.top_k import gather_lists
-from tunefold.runtime import task_count
+from tunefold.runtime import spread_out, task_count, tasks_for
 from tunefold.sources.scratch import stored
 
 # Strengths are whole millionths, so that their sums are exact and ties are real.
@@ -15,14 +24,77 @@ _FULL_STRENGTH = 1_000_000
 # A long history meets itself in parts of this length, which go to different tasks.
 _PART_TRACKS = 128
 
+# Counts in one task's table, and the most such tasks.
+_BAND_CELLS = 1 << 23
+_MAX_BANDS = 1 << 15
+
 
 def track_neighbours(heard: DataFrame, n_neighbours: int) -> DataFrame:
     """Each ``t_id`` with its strongest other tracks, as ``neighbour`` and a positive ``strength``.
 
     ``heard`` holds distinct (``u_id``, ``t_id``) pairs and should be stored. The strength is the
-    share of the listeners of either track who heard both. Pairs of tracks are counted in the task
-    that forms them, and only those counts are shuffled.
+    share of the listeners of either track who heard both. Unless the tracks are too many, each task
+    counts the pairs of some of them in a table of bounded size, and no pair is shuffled.
     """
+    spark, audiences = heard.sparkSession, stored(track_listeners(heard))
+    n_tracks = audiences.count()
+    n_bands = max(spark.sparkContext.defaultParallelism, math.ceil(n_tracks**2 / _BAND_CELLS))
+    if n_bands <= _MAX_BANDS and can_share(spark, 3 * n_tracks):
+        return _neighbours_by_band(heard, audiences, n_neighbours, n_bands)
+    return _neighbours_by_pair(heard, audiences, n_neighbours)
+
+
+def recommend_by_neighbours(heard: DataFrame, neighbours: DataFrame, k: int) -> DataFrame:
+    """``items`` and ``scores`` for each ``u_id``: the tracks that their heard ones point to most strongly."""
+    if is_small(neighbours):
+        # Users are placed before their tracks turn into many neighbours, which then need no shuffle.
+        most = neighbours.groupBy("t_id").count().agg(F.max("count")).first()[0] or 0
+        heard = stored(heard)
+        heard = heard.repartition(tasks_for(heard.sparkSession, most * heard.count()), "u_id")
+    scores = lookup(heard, neighbours, "t_id").groupBy("u_id", "neighbour").agg(F.sum("strength").alias("strength"))
+    return gather_lists(_strongest(scores, "u_id", k), ["u_id"], "neighbour", "strength")
+
+
+def _neighbours_by_band(heard: DataFrame, audiences: DataFrame, n_neighbours: int, n_bands: int) -> DataFrame:
+    """Tracks are hashed into bands. A history goes to the band of each of its tracks, once."""
+    tracks = audiences.withColumn("band", bucket_of(n_bands, "t_id")).toArrow().sort_by([("t_id", "descending")])
+    shared = heard.sparkSession.sparkContext.broadcast([column.to_numpy() for column in tracks.columns])
+
+    def strongest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (ids, listeners, bands), own, counts = shared.value, [], []
+        for batch in batches:
+            if not len(own):
+                own = np.flatnonzero(bands == batch["band"][0].as_py())
+                counts = np.zeros((len(own), len(ids)), np.int64)
+            places = pc.index_in(batch["tracks"].flatten(), pa.array(ids)).to_numpy()
+            _count_shared(counts, own, places, lengths_of(batch["tracks"]))
+        for track, both in zip(own, counts):
+            both[track] = 0
+            others = np.flatnonzero(both)
+            strengths = _FULL_STRENGTH * both[others] // (listeners[track] + listeners[others] - both[others])
+            best = np.argsort(-strengths, kind="stable")[: min(n_neighbours, np.count_nonzero(strengths))]
+            found = {"neighbour": ids[others[best]], "strength": strengths[best]}
+            yield pa.record_batch({"t_id": np.full(len(best), ids[track])} | found)
+
+    by_user = spread_out(heard, heard.count(), "u_id").groupBy("u_id").agg(F.collect_list("t_id").alias("tracks"))
+    touched = F.array_distinct(F.transform("tracks", lambda track: bucket_of(n_bands, track)))
+    routed = by_user.select("tracks", F.explode(touched).alias("band")).repartitionById(n_bands, "band")
+    id_type = dict(heard.dtypes)["t_id"]
+    return routed.mapInArrow(strongest, f"t_id {id_type}, neighbour {id_type}, strength bigint")
+
+
+def _count_shared(counts: np.ndarray, own: np.ndarray, tracks: np.ndarray, lengths: np.ndarray) -> None:
+    """To the row of each ``own`` track, add the histories that hold it. These lie end to end in ``tracks``."""
+    found = np.flatnonzero(np.isin(tracks, own))
+    found = found[np.argsort(tracks[found])]
+    users, ends = np.repeat(np.arange(len(lengths)), lengths)[found], np.cumsum(lengths)
+    for row, holders in zip(counts, np.split(users, np.searchsorted(tracks[found], own[1:]))):
+        sizes = lengths[holders]
+        np.add.at(row, tracks[np.arange(sizes.sum()) + np.repeat(ends[holders] - np.cumsum(sizes), sizes)], 1)
+
+
+def _neighbours_by_pair(heard: DataFrame, audiences: DataFrame, n_neighbours: int) -> DataFrame:
+    """Pairs of tracks are counted in the task that forms them, and those counts are shuffled."""
     starts = F.sequence(F.lit(1), F.size("tracks"), F.lit(_PART_TRACKS))
     parts = (
         heard.groupBy("u_id")
@@ -37,7 +109,6 @@ def track_neighbours(heard: DataFrame, n_neighbours: int) -> DataFrame:
         .groupBy("t_id", "neighbour")
         .agg(F.count("*").alias("shared"))
     )
-    audiences = stored(track_listeners(heard))
     sized = lookup(lookup(shared, audiences, "t_id"), audiences.toDF("neighbour", "others"), "neighbour")
     both_ways = sized.select(
         F.expr("stack(2, t_id, neighbour, neighbour, t_id) AS (t_id, neighbour)"),
@@ -46,12 +117,6 @@ def track_neighbours(heard: DataFrame, n_neighbours: int) -> DataFrame:
     return _strongest(both_ways.where(F.col("strength") > 0), "t_id", n_neighbours)
 
 
-def recommend_by_neighbours(heard: DataFrame, neighbours: DataFrame, k: int) -> DataFrame:
-    """``items`` and ``scores`` for each ``u_id``: the tracks that their heard ones point to most strongly."""
-    scores = lookup(heard, neighbours, "t_id").groupBy("u_id", "neighbour").agg(F.sum("strength").alias("strength"))
-    return gather_lists(_strongest(scores, "u_id", k), ["u_id"], "neighbour", "strength")
-
-
 def _strongest(rows: DataFrame, owner: str, k: int) -> DataFrame:
     place = F.row_number().over(Window.partitionBy(owner).orderBy(F.desc("strength"), F.desc("neighbour")))
     return rows.withColumn("place", place).where(F.col("place") <= k).drop("place")
