@@ -167,6 +167,16 @@ def test_later_batches_do_not_read_the_training_plays(spark, feed):
     assert_same(learning.stream_refresh_user_vectors(spark, feed.data_dir, feed.out_dir), expected, 1e-6)
 
 
+def test_listeners_who_share_an_entry_of_the_state_keep_their_own_counts(spark, feed, monkeypatch):
+    monkeypatch.setattr("tunefold.streaming.histories._MIN_BUCKETS", 2)
+    for piece in range(2):
+        feed.deliver(piece)
+        found = learning.stream_refresh_user_vectors(spark, feed.data_dir, feed.out_dir)
+        monkeypatch.setattr("tunefold.streaming.histories._MIN_BUCKETS", 1 << 30)
+    assert_same(found, learning.stream_refresh_user_vectors(spark, feed.data_dir), 1e-6)
+    assert spark.read.format("statestore").load(f"{feed.out_dir}/_stream").count() == 2
+
+
 def test_ten_weeks_give_nine_models_whether_they_come_as_one_file_or_ten(spark, tmp_path, monkeypatch):
     # Few iterations keep eighteen fits short.
     monkeypatch.setattr(learning, "ModelSpec", partial(ModelSpec, iterations=1))

@@ -2,36 +2,70 @@
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tunefold.functions.draws import bucket_of
+from tunefold.sources import files
+
 _COUNTS = "user_id string, t_id bigint, count bigint"
-_STATE = "tracks array<bigint>, counts array<bigint>"
+_ARROW_COUNTS = pa.schema({"user_id": pa.string(), "t_id": pa.int64(), "count": pa.int64()})
+_STATE = "counts binary"
+
+# A call into Python costs about as much as this many pairs, so listeners share an entry of the state.
+_PAIRS_PER_BUCKET = 2000
+
+# Leaves room for a feed that outgrows the earlier counts.
+_MIN_BUCKETS = 4096
+
+
+def bucket_count(spark: SparkSession, earlier_counts: str) -> int:
+    """The number of entries of the state. It is recorded beside the counts, as it must never change."""
+    path = f"{earlier_counts}.json"
+    if not files.exists(spark, path):
+        n_pairs = spark.read.schema(_COUNTS).parquet(earlier_counts).count()
+        files.write_json(spark, path, {"buckets": max(_MIN_BUCKETS, n_pairs // _PAIRS_PER_BUCKET)})
+    return files.read_json(spark, path)["buckets"]
 
 
 def changed_histories(plays: DataFrame, earlier_counts: str) -> DataFrame:
     """In each batch, all the counts so far, by ``user_id`` and ``t_id``, of the users who played in it.
 
     ``earlier_counts`` names a stored table of such counts. It is read as a second stream, whose
-    files all fall into the first batch and are never read again. A user's state has one entry for
-    each of their tracks, however often they play.
+    files all fall into the first batch and are never read again. Users are hashed into small
+    buckets, whose state has one row for each user and track, however often they play.
     """
 
-    def update(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        tracks, counts = np.array(state.get if state.exists else ([], []), np.int64)
-        has_played = False
+    def update(_: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        held, active = [_unpack(state.get[0])] if state.exists else [], set()
         for part in parts:
-            tracks, places = np.unique(np.append(tracks, part["t_id"]), return_inverse=True)
-            added, counts = np.append(counts, part["count"]), np.zeros_like(tracks)
-            np.add.at(counts, places, added)
-            has_played |= part["is_live"].any()
-        state.update((tracks.tolist(), counts.tolist()))
-        if has_played:
-            yield pd.DataFrame({"user_id": key[0], "t_id": tracks, "count": counts})
-
-    earlier = plays.sparkSession.readStream.schema(_COUNTS).parquet(earlier_counts).withColumn("is_live", F.lit(False))
-    by_user = earlier.union(plays.select("user_id", "t_id", F.lit(1), F.lit(True))).groupBy("user_id")
-    return by_user.applyInPandasWithState(update, _COUNTS, _STATE, "append", GroupStateTimeout.NoTimeout)
+            added = pa.table([part[name].to_numpy() for name in _ARROW_COUNTS.names], schema=_ARROW_COUNTS)
+            pairs = pa.concat_tables([*held, added]).group_by(["user_id", "t_id"], use_threads=False)
+            held = [pairs.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})]
+            active.update(part["user_id"].to_numpy()[part["is_live"].to_numpy()])
+        (counts,) = held
+        state.update((_pack(counts),))
+        if active:
+            changed = counts.filter(pc.is_in(counts["user_id"], pa.array(active, pa.string())))
+            yield changed.to_pandas(use_threads=False)
+
+    spark = plays.sparkSession
+    earlier = spark.readStream.schema(_COUNTS).parquet(earlier_counts).withColumn("is_live", F.lit(False))
+    rows = earlier.union(plays.select("user_id", "t_id", F.lit(1), F.lit(True)))
+    buckets = rows.withColumn("bucket", bucket_of(bucket_count(spark, earlier_counts), "user_id")).groupBy("bucket")
+    return buckets.applyInPandasWithState(update, _COUNTS, _STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+def _pack(counts: pa.Table) -> bytes:
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, counts.schema, options=options) as writer:
+        writer.write_table(counts)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpack(packed: bytes) -> pa.Table:
+    return pa.ipc.open_stream(bytes(packed), options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()

@@ -42,7 +42,8 @@ def stream_refresh_user_vectors(
     """Refit the vectors of the users who just played, holding the model's track vectors still.
 
     A vector reflects everything that its user has played. Each user's counts are kept in the
-    stream's state, which the training plays enter once, so a batch costs only its own users.
+    stream's state, which the training plays enter once, so a batch costs only its own users and
+    the few who share an entry of the state with them.
     """
     data, tracks = open_vectors(spark, data_dir, models_dir, model, "track")
     spec = model_spec(data, models_dir, model)
@@ -55,7 +56,8 @@ def stream_refresh_user_vectors(
         write_table(sum_by_user(plays, ["user_id", "t_id"]), path)
 
     def refresh(histories: DataFrame, commit: Commit) -> None:
-        vectors = fold_in(model_ratings(histories, spec), tracks, spec, owner="user_id", partner="t_id")
+        ratings = model_ratings(histories, spec)
+        vectors = fold_in(ratings, tracks, spec, owner="user_id", partner="t_id", n_pairs=histories.count())
         refreshed = vectors.select("user_id", F.col("n_pairs").alias("n_tracks"), "features")
         commit(Change(upsert={"user_vectors": refreshed}))
 
