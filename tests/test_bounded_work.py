@@ -17,6 +17,7 @@ from tunefold.operators import least_squares
 from tunefold.operators.co_listening import recommend_by_neighbours, track_neighbours
 from tunefold.operators.joins import lookup
 from tunefold.operators.ratings import sum_by_user, sum_counts
+from tunefold.operators.top_k import top_k_entries
 from tunefold.plans import serving, tastes
 from tunefold.plans.training import train_model_grid
 from tunefold.sources.scratch import stored
@@ -156,3 +157,13 @@ def test_co_listening_shuffles_histories_and_no_pairs(spark, shuffles_of):
     for frame in (alike := track_neighbours(heard, 5)), recommend_by_neighbours(heard, by_pair, 3):
         assert [keys for keys, _ in shuffles_of(frame)] == ["u_id"]
     assert_same(alike, by_pair)
+
+
+def test_the_lists_of_many_tiles_are_merged_in_small_tasks(spark, shuffles_of):
+    queries = spark.range(600).selectExpr("id % 3 AS cell", "id DIV 3 AS u_id", "array(sin(id DIV 3), 1) AS features")
+    others = spark.range(90).selectExpr("id % 3 AS cell", "id AS other", "array(cos(id), sin(id)) AS features")
+    columns = {"query_id": "u_id", "candidate_id": "other", "group": "cell", "across_groups": True}
+    expected = top_k_entries(queries, others, 4, **columns).toArrow()
+    with settings(spark, SMALL_TASKS):
+        assert shuffles_of(found := top_k_entries(queries, others, 4, **columns)) == [("u_id", 24)]
+        assert_same(found, expected)

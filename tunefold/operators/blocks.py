@@ -27,10 +27,13 @@ from tunefold.functions.batches import matrix_of
 from tunefold.functions.block_scores import CandidateBlock
 from tunefold.functions.draws import bucket_of
 from tunefold.limits import SHARED_VECTOR_BYTES, TILE_ROWS
-from tunefold.runtime import small_frame, task_count
+from tunefold.runtime import small_frame, spread_out, task_count, tasks_for
 
 Scorer = Callable[[pa.RecordBatch, CandidateBlock], dict[str, pa.Array | np.ndarray]]
 
+# A row that carries a vector takes the memory of about this many plain ones.
+ROWS_PER_VECTOR = 2
+
 _BYTES_PER_VALUE = 8
 _MIN_TILE_QUERIES = 256
 _NO_CANDIDATES = np.empty(0, dtype=np.int64), np.empty((0, 0))
@@ -94,13 +97,15 @@ def score_tiled(
     candidate_id: str,
     group: str,
     barred: DataFrame | None = None,
+    entries_each: int = 0,
 ) -> DataFrame:
     """As :func:`score_shared`, but with one row for each query and block of candidates.
 
     The pairs in ``barred`` reach the scorer as a list for each query and block, so a query that is
-    barred from most candidates never has them all in one row.
+    barred from most candidates never has them all in one row. If each result holds ``entries_each``
+    entries that are then merged by query, many results are spread over enough tasks for that.
     """
-    layout = _tile_layout(queries, candidates, group)
+    layout, query_copies, candidate_copies = _tile_layout(queries, candidates, group)
     query_rows = _copy_to_tiles(queries, query_id, group, layout, "query", "candidate")
     candidate_rows = _copy_to_tiles(
         candidates.select(group, candidate_id, "features"), candidate_id, group, layout, "candidate", "query"
@@ -125,13 +130,14 @@ def score_tiled(
         return pa.Table.from_batches(part for batch in batches for part in _score_in_slices(batch, block, scorer, keep))
 
     # Tiles are dealt out by number, since hashing a few heavy ones would leave some tasks idle.
-    n_tasks = task_count(queries.sparkSession)
+    n_tasks = tasks_for(queries.sparkSession, ROWS_PER_VECTOR * (query_copies + candidate_copies))
     left, right = (rows.repartitionById(n_tasks, "tile").groupBy("tile") for rows in (query_rows, candidate_rows))
-    return left.cogroup(right).applyInArrow(score, _result_schema(queries, keep, added))
+    scored = left.cogroup(right).applyInArrow(score, _result_schema(queries, keep, added))
+    return spread_out(scored, entries_each * query_copies, query_id)
 
 
-def _tile_layout(queries: DataFrame, candidates: DataFrame, group: str) -> list[_Tiling]:
-    """How to cut each group that has both queries and candidates.
+def _tile_layout(queries: DataFrame, candidates: DataFrame, group: str) -> tuple[list[_Tiling], int, int]:
+    """How to cut each group that has both queries and candidates, and how many copies of each that makes.
 
     Queries are cut finer than the limit asks where that is needed to give every task some tiles.
     """
@@ -145,7 +151,10 @@ def _tile_layout(queries: DataFrame, candidates: DataFrame, group: str) -> list[
     for name, asking, blocks in sorted(sizes, key=lambda size: size[1]):
         layout.append(_Tiling(name, math.ceil(asking / query_edge), blocks, n_tiles))
         n_tiles += layout[-1].query_blocks * blocks
-    return layout
+    members = {name: sides for name, *sides in counted}
+    query_copies = sum(members[tiling.group][0] * tiling.candidate_blocks for tiling in layout)
+    candidate_copies = sum(members[tiling.group][1] * tiling.query_blocks for tiling in layout)
+    return layout, query_copies, candidate_copies
 
 
 def _copy_to_tiles(

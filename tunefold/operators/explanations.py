@@ -15,15 +15,13 @@ from pyspark.sql import functions as F
 from tunefold.functions.batches import lengths_of, matrix_of
 from tunefold.functions.normal_equations import complete_gram
 from tunefold.model import ModelSpec
+from tunefold.operators.blocks import ROWS_PER_VECTOR
 from tunefold.operators.joins import is_small, lookup
 from tunefold.operators.least_squares import collect_grams
 from tunefold.runtime import spread_out
 
 _COLUMNS = "u_id bigint, list_position int, t_id bigint, rating double, reason_t_id bigint, contribution double"
 
-# A row that carries a vector takes the memory of about this many plain ones.
-_ROWS_PER_VECTOR = 2
-
 
 def main_reasons(entries: DataFrame, ratings: DataFrame, tracks: DataFrame, spec: ModelSpec) -> DataFrame:
     """Append to list entries the rated track that adds most, ``reason_t_id``, and its ``contribution``.
@@ -31,7 +29,7 @@ def main_reasons(entries: DataFrame, ratings: DataFrame, tracks: DataFrame, spec
     Ties go to the higher id. ``tracks`` holds the vectors of one model. The ratings should be stored.
     """
     gram = next(map(complete_gram, collect_grams(tracks).values()), None)
-    vectors, n_rows = tracks.select("t_id", "features"), _ROWS_PER_VECTOR * ratings.count()
+    vectors, n_rows = tracks.select("t_id", "features"), ROWS_PER_VECTOR * ratings.count()
 
     def explain(heard: pa.StructArray, listed: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
         own, extra = matrix_of(heard.field("features")), spec.alpha * heard.field("rating").to_numpy()

@@ -98,6 +98,7 @@ def top_k_entries(
         candidate_id=candidate_id,
         group=group,
         barred=barred,
+        entries_each=k,
     )
     keys = [query_id] if across_groups else [group, query_id]
     entries = per_tile.select(*keys, F.inline(F.arrays_zip("items", "scores")).alias(candidate_id, "rating"))
