@@ -16,7 +16,7 @@ from tunefold.limits import HOT_KEY_ROWS, LOOKUP_BYTES, SHARED_VECTOR_BYTES, TAS
 from tunefold.operators import least_squares
 from tunefold.operators.co_listening import recommend_by_neighbours, track_neighbours
 from tunefold.operators.joins import lookup
-from tunefold.operators.ratings import sum_by_user, sum_counts
+from tunefold.operators.ratings import observed_pairs, sum_by_user, sum_counts
 from tunefold.operators.top_k import top_k_entries
 from tunefold.plans import serving, tastes
 from tunefold.plans.training import train_model_grid
@@ -167,3 +167,10 @@ def test_the_lists_of_many_tiles_are_merged_in_small_tasks(spark, shuffles_of):
     with settings(spark, SMALL_TASKS):
         assert shuffles_of(found := top_k_entries(queries, others, 4, **columns)) == [("u_id", 24)]
         assert_same(found, expected)
+
+
+def test_raw_plays_are_shuffled_with_each_users_rows_together(spark, plays_dir, shuffles_of):
+    plays = spark.read.parquet(f"{plays_dir}/plays_train.parquet")
+    with settings(spark, SMALL_TASKS):
+        assert shuffles_of(found := observed_pairs(plays)) == [("user_id", 30)]
+        assert_same(found, plays)
