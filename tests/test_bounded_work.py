@@ -21,6 +21,7 @@ from tunefold.operators.top_k import top_k_entries
 from tunefold.plans import serving, tastes
 from tunefold.plans.training import train_model_grid
 from tunefold.sources.scratch import stored
+from tunefold.sources.versioned import Change, VersionedTables
 
 MODEL, N_USERS, N_TRACKS = "als_0_40_21", 300, 30
 
@@ -174,3 +175,14 @@ def test_raw_plays_are_shuffled_with_each_users_rows_together(spark, plays_dir,
     with settings(spark, SMALL_TASKS):
         assert shuffles_of(found := observed_pairs(plays)) == [("user_id", 30)]
         assert_same(found, plays)
+
+
+def test_a_large_upsert_is_read_through_one_shuffle_by_user(spark, tmp_path, shuffles_of):
+    tables = VersionedTables(spark, str(tmp_path), keys={"counts": ["u_id", "t_id"]})
+    for step in (2, 3, 6):
+        rows = spark.range(0, 3000, step).selectExpr("nullif(id % 100, 0) AS u_id", "id AS t_id", f"{step} AS count")
+        tables.commit(Change(upsert={"counts": rows}))
+    expected = tables.read("counts").toArrow()
+    with settings(spark, SMALL_TASKS):
+        assert shuffles_of(found := tables.read("counts")) == [("u_id", 30)]
+        assert_same(found, expected)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tunefold.model import DEFAULT_SEED, FILTER_MIN_COUNT
 from tunefold.operators.encoding import index_plays
-from tunefold.operators.joins import narrowed
+from tunefold.operators.joins import clustered, narrowed
 from tunefold.operators.metrics import label_sets
 from tunefold.operators.ratings import (
     KEYS,
@@ -144,9 +144,10 @@ def _merge_events(tables: VersionedTables, feed: DataFrame) -> None:
     with cached(events):
         if not events.count():
             return
-        plays = events.where(has_keys()).groupBy(*KEYS).agg(F.count("*").alias("plays"))
-        changed = plays.join(narrowed(tables.read("counts"), events, list(KEYS)), list(KEYS), "left").select(
-            *KEYS, *((F.coalesce(name, F.lit(0)) + F.col("plays")).alias(name) for name in ("count", "added"))
-        )
+        plays = events.where(has_keys()).select(*KEYS, *(F.lit(1).alias(name) for name in ("count", "added", "new")))
+        known = narrowed(tables.read("counts"), events, list(KEYS)).withColumn("new", F.lit(0))
+        pairs = clustered(known.unionByName(plays), "user_id").groupBy(*KEYS)
+        sums = pairs.agg(*(F.sum(name).alias(name) for name in ("count", "added", "new")))
+        changed = sums.where(F.col("new") > 0).drop("new")
         seen = {"merged_events": events.select("event_id"), "set_aside": events.where(~has_keys())}
         tables.commit(Change(upsert={"counts": changed}, append=seen))

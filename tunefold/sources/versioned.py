@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tunefold.operators.joins import clustered, is_small
 from tunefold.runtime import concurrently
 from tunefold.sources import files
 
@@ -67,10 +68,7 @@ class VersionedTables:
         base, *upserts = table["parts"]
         rows = self._scan(table, [base])
         if upserts:
-            age = F.row_number().over(Window.partitionBy(*table["keys"]).orderBy(F.desc(_WRITTEN_IN)))
-            changed = self._scan(table, upserts)
-            newest = changed.withColumn("age", age).where("age = 1").drop("age")
-            rows = rows.join(changed, table["keys"], "left_anti").unionByName(newest)
+            rows = _upserted(rows, self._scan(table, upserts), table["keys"])
         return rows.drop(_WRITTEN_IN)
 
     def read_if_present(self, name: str) -> list[DataFrame]:
@@ -115,3 +113,16 @@ class VersionedTables:
     def _scan(self, table: dict, parts: list[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
         return reader.parquet(*(f"{self.folder}/{part}" for part in parts))
+
+
+def _upserted(base: DataFrame, changed: DataFrame, keys: list[str]) -> DataFrame:
+    """The newest row of each key. Few changes are joined to the base; many share one shuffle with it."""
+    newest_first = Window.partitionBy(*keys).orderBy(F.desc(_WRITTEN_IN))
+    if is_small(changed):
+        newest = changed.withColumn("age", F.row_number().over(newest_first)).where("age = 1").drop("age")
+        return base.join(changed, keys, "left_anti").unionByName(newest)
+    # As in the join, a null key matches nothing in the base.
+    unmatched = F.array_contains(F.array(*map(F.isnull, keys)), True)
+    rows = base.withColumn("_unmatched", unmatched).unionByName(changed.withColumn("_unmatched", F.lit(False)))
+    kept = clustered(rows, keys[0]).withColumn("age", F.rank().over(newest_first)).where("age = 1 OR _unmatched")
+    return kept.select(*keys, *base.drop(*keys).columns)
