@@ -18,7 +18,7 @@ from tunefold.operators.co_listening import recommend_by_neighbours, track_neigh
 from tunefold.operators.joins import lookup
 from tunefold.operators.ratings import observed_pairs, sum_by_user, sum_counts
 from tunefold.operators.top_k import top_k_entries
-from tunefold.plans import serving, tastes
+from tunefold.plans import experiments, serving, tastes
 from tunefold.plans.training import train_model_grid
 from tunefold.sources.scratch import stored
 from tunefold.sources.versioned import Change, VersionedTables
@@ -186,3 +186,11 @@ def test_a_large_upsert_is_read_through_one_shuffle_by_user(spark, tmp_path, shu
     with settings(spark, SMALL_TASKS):
         assert shuffles_of(found := tables.read("counts")) == [("u_id", 30)]
         assert_same(found, expected)
+
+
+def test_the_full_study_writes_user_vectors_only_into_the_models(spark, plays_dir):
+    def study():
+        grid = {"regs": [1], "alphas": [1], "ranks": [2], "variant_rank": 2}
+        assert experiments.run_full_experiment(spark, plays_dir, **grid).count() == 3
+
+    assert scratch_copies_of_users(spark, study) == []
