@@ -18,7 +18,7 @@ from tunefold.operators.co_listening import recommend_by_neighbours, track_neigh
 from tunefold.operators.joins import lookup
 from tunefold.operators.ratings import observed_pairs, sum_by_user, sum_counts
 from tunefold.operators.top_k import top_k_entries
-from tunefold.plans import experiments, serving, tastes
+from tunefold.plans import experiments, preparation, serving, tastes
 from tunefold.plans.training import train_model_grid
 from tunefold.sources.scratch import stored
 from tunefold.sources.versioned import Change, VersionedTables
@@ -63,6 +63,7 @@ def plays_dir(tmp_path_factory) -> str:
         plays_test=plays[50:100],
         user_index=[(f"U{u}", u) for u in range(N_USERS)],
         track_index=[(f"T{t}", t) for t in range(N_TRACKS)],
+        saved_models=[(MODEL, "plain", 0.0, 40.0, 21)],
         user_factors=[(u, MODEL, random.normal(size=21).tolist()) for u in range(N_USERS)],
         track_factors=[(t, MODEL, random.normal(size=21).tolist()) for t in range(N_TRACKS)],
     )
@@ -194,3 +195,18 @@ def test_the_full_study_writes_user_vectors_only_into_the_models(spark, plays_di
         assert experiments.run_full_experiment(spark, plays_dir, **grid).count() == 3
 
     assert scratch_copies_of_users(spark, study) == []
+
+
+ENCODING_JOBS = [
+    preparation.build_rating_matrix,
+]
+
+
+@pytest.mark.parametrize("job", ENCODING_JOBS)
+def test_training_plays_are_encoded_in_small_tasks(spark, plays_dir, monkeypatch, job):
+    frame_type, asked = type(spark.range(0)), []
+    repartition = frame_type.repartition
+    monkeypatch.setattr(frame_type, "repartition", lambda rows, *how: asked.append(how) or repartition(rows, *how))
+    with settings(spark, SMALL_TASKS):
+        job(spark, plays_dir)
+    assert (30, "user_id") in asked
