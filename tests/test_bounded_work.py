@@ -200,6 +200,7 @@ def test_the_full_study_writes_user_vectors_only_into_the_models(spark, plays_di
 ENCODING_JOBS = [
     preparation.build_rating_matrix,
     preparation.filter_low_counts,
+    preparation.log_compress_counts,
 ]
 
 
