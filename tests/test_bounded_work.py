@@ -201,6 +201,7 @@ ENCODING_JOBS = [
     preparation.build_rating_matrix,
     preparation.filter_low_counts,
     preparation.log_compress_counts,
+    serving.score_observed_pairs,
 ]
 
 
