@@ -18,7 +18,7 @@ from tunefold.operators.co_listening import recommend_by_neighbours, track_neigh
 from tunefold.operators.joins import lookup
 from tunefold.operators.ratings import observed_pairs, sum_by_user, sum_counts
 from tunefold.operators.top_k import top_k_entries
-from tunefold.plans import evaluation, experiments, preparation, serving, tastes
+from tunefold.plans import diagnostics, evaluation, experiments, preparation, serving, tastes
 from tunefold.plans.training import train_model_grid
 from tunefold.sources.scratch import stored
 from tunefold.sources.versioned import Change, VersionedTables
@@ -203,6 +203,7 @@ ENCODING_JOBS = [
     preparation.log_compress_counts,
     serving.score_observed_pairs,
     evaluation.popularity_baseline,
+    diagnostics.recommendation_coverage,
 ]
 
 
