@@ -216,3 +216,12 @@ def test_training_plays_are_encoded_in_small_tasks(spark, plays_dir, monkeypatch
     with settings(spark, SMALL_TASKS):
         job(spark, plays_dir)
     assert (30, "user_id") in asked
+
+
+@pytest.mark.parametrize("n_models", [3])
+def test_a_solver_takes_a_large_batch_of_sums_in_small_pieces(n_models):
+    sums = least_squares._to_bytes(np.ones((10_001, 254 * n_models)))
+    batch = pa.record_batch({"t_id": [None, 0, *range(9_999)], "sums": sums})
+    pieces = [piece for _, piece, _ in least_squares._whole_sums(iter([batch]))]
+    assert max(piece.nbytes for piece in pieces) < 9 << 20
+    assert np.concatenate([piece[:, 0] for piece in pieces]).tolist() == [2] + [1] * 9_998
