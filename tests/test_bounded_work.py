@@ -11,6 +11,7 @@ import pytest
 
 from tests.support import assert_same, settings
 from tests.tables import write_tables
+from tunefold.functions.batches import cut_batches
 from tunefold.functions.batches import rows_of as list_column
 from tunefold.limits import HOT_KEY_ROWS, LOOKUP_BYTES, SHARED_VECTOR_BYTES, TASK_ROWS
 from tunefold.operators import least_squares
@@ -225,3 +226,9 @@ def test_a_solver_takes_a_large_batch_of_sums_in_small_pieces(n_models):
     pieces = [piece for _, piece, _ in least_squares._whole_sums(iter([batch]))]
     assert max(piece.nbytes for piece in pieces) < 9 << 20
     assert np.concatenate([piece[:, 0] for piece in pieces]).tolist() == [2] + [1] * 9_998
+
+
+def test_histories_are_cut_into_small_pieces_without_losing_any():
+    batch = history_batch(1001, 30, 20)
+    pieces = list(cut_batches([batch[:0], batch], 50_000))
+    assert max(piece.nbytes for piece in pieces) < 51_000 and pa.concat_batches(pieces) == batch
