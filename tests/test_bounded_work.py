@@ -1,6 +1,8 @@
 """What one task holds, and what a job shuffles and stores, stays bounded as the plays grow."""
 
+import os
 import re
+import time
 import tracemalloc
 from pathlib import Path
 
@@ -19,7 +21,7 @@ from tunefold.operators.co_listening import recommend_by_neighbours, track_neigh
 from tunefold.operators.joins import lookup
 from tunefold.operators.ratings import observed_pairs, sum_by_user, sum_counts
 from tunefold.operators.top_k import top_k_entries
-from tunefold.plans import diagnostics, evaluation, experiments, preparation, serving, tastes
+from tunefold.plans import diagnostics, evaluation, experiments, preparation, profiling, serving, tastes
 from tunefold.plans.training import train_model_grid
 from tunefold.sources.scratch import stored
 from tunefold.sources.versioned import Change, VersionedTables
@@ -232,3 +234,30 @@ def test_histories_are_cut_into_small_pieces_without_losing_any():
     batch = history_batch(1001, 30, 20)
     pieces = list(cut_batches([batch[:0], batch], 50_000))
     assert max(piece.nbytes for piece in pieces) < 51_000 and pa.concat_batches(pieces) == batch
+
+
+def shuffles_on_disk(spark) -> set[str]:
+    folder = os.environ.get("SPARK_LOCAL_DIRS") or spark.conf.get("spark.local.dir")
+    return {name.split("_")[1] for _, _, names in os.walk(folder) for name in names if name.startswith("shuffle_")}
+
+
+def test_the_full_study_keeps_only_the_shuffle_files_of_cached_tables(spark, plays_dir, monkeypatch):
+    # Holding on to the collected frames keeps the garbage collector from dropping their files.
+    frame_type, held = type(spark.range(0)), []
+    to_arrow = frame_type.toArrow
+    monkeypatch.setattr(frame_type, "toArrow", lambda rows: held.append(rows) or to_arrow(rows))
+    before, configured = shuffles_on_disk(spark), spark.conf.getAll
+    result = experiments.run_full_experiment(spark, plays_dir, regs=[1], alphas=[1], ranks=[2], variant_rank=2)
+    # The pairs are cached, and the histories of three weightings. Spark drops files in the background.
+    deadline = time.monotonic() + 5
+    while len(left := shuffles_on_disk(spark) - before) > 4 and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert len(left) <= 4
+    assert spark.conf.getAll == configured and result.count() == 3
+
+
+def test_splits_are_profiled_with_each_users_rows_together(spark, plays_dir, shuffles_of):
+    expected = profiling.validate_play_splits(spark, plays_dir).toArrow()
+    with settings(spark, SMALL_TASKS):
+        assert shuffles_of(found := profiling.validate_play_splits(spark, plays_dir))[-1] == ("user_id", 31)
+        assert_same(found, expected)
