@@ -261,3 +261,45 @@ def test_splits_are_profiled_with_each_users_rows_together(spark, plays_dir, shu
     with settings(spark, SMALL_TASKS):
         assert shuffles_of(found := profiling.validate_play_splits(spark, plays_dir))[-1] == ("user_id", 31)
         assert_same(found, expected)
+
+
+@pytest.fixture(scope="module")
+def heavy_dir(tmp_path_factory) -> str:
+    """3,000 distinct played pairs of only ten users."""
+    random = np.random.default_rng(0)
+    plays = [(f"U{u}", f"T{t}", int(random.integers(1, 10**6))) for u in range(10) for t in range(300)]
+    return write_tables(
+        tmp_path_factory.mktemp("heavy"),
+        plays_train=plays,
+        plays_validation=plays[::70],
+        plays_test=plays[::90],
+        user_index=[(f"U{u}", u) for u in range(10)],
+        track_index=[(f"T{t}", t) for t in range(300)],
+        saved_models=[(MODEL, "plain", 0.0, 40.0, 21)],
+        user_factors=[(u, MODEL, random.normal(size=21).tolist()) for u in range(10)],
+        track_factors=[(t, MODEL, random.normal(size=21).tolist()) for t in range(300)],
+    )
+
+
+SUMMING_JOBS = [
+    preparation.build_rating_matrix,
+]
+
+
+@pytest.mark.parametrize("lookup_bytes", ["0", "8000"], ids=["split_users", "broadcast_users"])
+@pytest.mark.parametrize("job", SUMMING_JOBS)
+def test_the_plays_of_heavy_users_are_summed_in_small_tasks(spark, heavy_dir, monkeypatch, job, lookup_bytes):
+    expected = job(spark, heavy_dir).toArrow()
+    frame_type, asked = type(spark.range(0)), []
+    repartition = frame_type.repartition
+    monkeypatch.setattr(frame_type, "repartition", lambda rows, *how: asked.append(how) or repartition(rows, *how))
+    with settings(spark, SMALL_TASKS | {LOOKUP_BYTES.setting: lookup_bytes}):
+        assert_same(job(spark, heavy_dir), expected)
+    assert (30, "u_id", "t_id") in asked
+
+
+def test_the_repeats_of_a_hot_pair_collapse_before_they_meet(spark, tmp_path, shuffles_of):
+    data_dir = write_tables(tmp_path, plays_train=[("U", "T", 2)] * 3000, user_index=[("U", 0)], track_index=[("T", 0)])
+    with settings(spark, SMALL_TASKS):
+        assert shuffles_of(found := preparation.build_rating_matrix(spark, data_dir))[0] == ("u_id, t_id", 8)
+        assert found.collect() == [(0, 0, 6000)]

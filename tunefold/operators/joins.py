@@ -68,6 +68,12 @@ def clustered(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(tasks_for(rows.sparkSession, n_rows), key) if hot is None else rows
 
 
+def size_and_skew(rows: DataFrame, *keys: str) -> tuple[float, bool]:
+    """From a sample, about how many rows there are and whether a key is hot. A small table counts as empty."""
+    n_rows, hot = (0, None) if is_small(rows) else _size_and_hot_keys(rows, list(keys))
+    return n_rows, hot is not None
+
+
 def hot_key_fraction(limit: int) -> float:
     """The share of rows to sample in order to see which keys have more than ``limit``."""
     return min(1.0, _SAMPLE_HITS / limit)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tunefold.model import FILTER_MIN_COUNT, Dictionaries, ModelSpec
 from tunefold.operators.encoding import encode_ids
-from tunefold.operators.joins import clustered, is_small
+from tunefold.operators.joins import clustered, is_small, size_and_skew
+from tunefold.runtime import spread_out
 
 KEYS = ("user_id", "track_id")
 IDS = ("u_id", "t_id")
@@ -49,10 +50,16 @@ def indexed_pairs(plays: DataFrame, dictionaries: Dictionaries) -> DataFrame:
 
     The user lookup and the sum share one shuffle. If the user dictionary is broadcast, it carries ids
     in place of long keys. Otherwise it is the join's, and grouping by its key keeps the rows in place.
+    Only a hot user, whom the join splits, makes a second one necessary. All are sized by their rows,
+    unless a single pair is hot: its repeats must collapse ahead of the grouping's own shuffle.
     """
-    keys = IDS if is_small(dictionaries.users) else ("user_id", *IDS)
-    played = encode_ids(plays.where(F.col("count") > 0), dictionaries, "skip")
-    return sum_counts(played, keys).drop("user_id")
+    positive = plays.where(F.col("count") > 0)
+    played = encode_ids(positive, dictionaries, "skip")
+    n_rows, has_hot_user = size_and_skew(positive, "user_id")
+    if not (has_hot_user or is_small(dictionaries.users)):
+        return sum_counts(played, ("user_id", *IDS)).drop("user_id")
+    has_hot_pair = has_hot_user and size_and_skew(observed_rows(plays), *KEYS)[1]
+    return sum_counts(played if has_hot_pair else spread_out(played, n_rows, *IDS))
 
 
 def filter_counts(pairs: DataFrame, min_count: int = FILTER_MIN_COUNT) -> DataFrame:
