@@ -285,6 +285,7 @@ SUMMING_JOBS = [
     preparation.build_rating_matrix,
     preparation.filter_low_counts,
     preparation.log_compress_counts,
+    serving.score_observed_pairs,
 ]
 
 
@@ -305,3 +306,8 @@ def test_the_repeats_of_a_hot_pair_collapse_before_they_meet(spark, tmp_path, sh
     with settings(spark, SMALL_TASKS):
         assert shuffles_of(found := preparation.build_rating_matrix(spark, data_dir))[0] == ("u_id, t_id", 8)
         assert found.collect() == [(0, 0, 6000)]
+
+
+def test_pairs_are_not_shuffled_again_to_meet_few_user_vectors(spark, heavy_dir, shuffles_of):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert [keys for keys, _ in shuffles_of(serving.score_observed_pairs(spark, heavy_dir))] == ["u_id, t_id"]

@@ -29,7 +29,8 @@ def score_pairs(factors: Factors, pairs: DataFrame, *, with_vectors: bool = Fals
         asked = pairs.withColumn("model_name", F.explode(F.lit(list(factors.names)).cast("array<string>")))
     if many_users:
         pairs = spread_out(pairs, pairs.count() + factors.users.count(), *user_keys)
-    joined = pairs.join(factors.users.withColumnRenamed("features", "user_features"), user_keys)
+    users = factors.users.withColumnRenamed("features", "user_features")
+    joined = pairs.join(users if many_users else F.broadcast(users), user_keys)
     joined = lookup(joined, tracks, ["model_name", "t_id"], skew_of=asked)
     scored = joined.withColumn("prediction", dot("user_features", "track_features", max_rank))
     return scored if with_vectors else scored.drop("user_features", "track_features")
