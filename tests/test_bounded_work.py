@@ -20,9 +20,10 @@ from tunefold.operators import least_squares
 from tunefold.operators.co_listening import recommend_by_neighbours, track_neighbours
 from tunefold.operators.joins import lookup
 from tunefold.operators.ratings import observed_pairs, sum_by_user, sum_counts
-from tunefold.operators.top_k import top_k_entries
+from tunefold.operators.top_k import recommend_top_k, top_k_entries
 from tunefold.plans import diagnostics, evaluation, experiments, preparation, profiling, serving, tastes
 from tunefold.plans.training import train_model_grid
+from tunefold.sources.dataset import Dataset
 from tunefold.sources.scratch import stored
 from tunefold.sources.versioned import Change, VersionedTables
 
@@ -287,6 +288,7 @@ SUMMING_JOBS = [
     preparation.log_compress_counts,
     serving.score_observed_pairs,
     evaluation.popularity_baseline,
+    diagnostics.recommendation_coverage,
 ]
 
 
@@ -312,3 +314,12 @@ def test_the_repeats_of_a_hot_pair_collapse_before_they_meet(spark, tmp_path, sh
 def test_pairs_are_not_shuffled_again_to_meet_few_user_vectors(spark, heavy_dir, shuffles_of):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert [keys for keys, _ in shuffles_of(serving.score_observed_pairs(spark, heavy_dir))] == ["u_id, t_id"]
+
+
+def test_only_the_vectors_of_the_users_served_are_shuffled(spark, plays_dir, capsys):
+    factors, users = Dataset(spark, plays_dir).models([MODEL]), spark.range(-2, 5).toDF("u_id")
+    expected = recommend_top_k(factors, users, 3).toArrow()
+    with settings(spark, SMALL_TASKS | {LOOKUP_BYTES.setting: "1000"}):
+        (found := recommend_top_k(factors, users, 3)).explain()
+        assert re.search("BroadcastHashJoin.*LeftSemi", capsys.readouterr().out)
+        assert_same(found, expected)

@@ -13,6 +13,7 @@ from tunefold.functions.batches import lengths_of, lists_of, matrix_of
 from tunefold.functions.block_scores import CandidateBlock
 from tunefold.model import Factors
 from tunefold.operators.blocks import Scorer, score_shared, score_tiled, share_vectors
+from tunefold.operators.joins import narrowed
 from tunefold.runtime import task_count
 
 _LIST_COLUMNS = "items array<bigint>, scores array<double>"
@@ -33,7 +34,7 @@ def recommend_top_k(
     user of the models is served. ``heard`` holds the (``u_id``, ``t_id``) pairs that must not be
     recommended. Users without a vector get no row; nor, unless ``keep_empty``, do those with no track left.
     """
-    queries = factors.users if users is None else factors.users.join(users, "u_id")
+    queries = factors.users if users is None else narrowed(factors.users, users, ["u_id"]).join(users, "u_id")
     lists = top_k_lists(queries, factors.tracks, k, query_id="u_id", candidate_id="t_id", barred=heard)
     return lists if keep_empty else lists.where(F.size("items") > 0)
 
