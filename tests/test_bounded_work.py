@@ -16,9 +16,12 @@ from tests.tables import write_tables
 from tunefold.functions.batches import cut_batches
 from tunefold.functions.batches import rows_of as list_column
 from tunefold.limits import HOT_KEY_ROWS, LOOKUP_BYTES, SHARED_VECTOR_BYTES, TASK_ROWS
+from tunefold.model import ModelSpec
 from tunefold.operators import least_squares
+from tunefold.operators.alternation import Alternation
 from tunefold.operators.co_listening import recommend_by_neighbours, track_neighbours
 from tunefold.operators.joins import lookup
+from tunefold.operators.matrix import RatingMatrix
 from tunefold.operators.ratings import observed_pairs, sum_by_user, sum_counts
 from tunefold.operators.top_k import recommend_top_k, top_k_entries
 from tunefold.plans import diagnostics, evaluation, experiments, preparation, profiling, serving, tastes
@@ -324,3 +327,13 @@ def test_only_the_vectors_of_the_users_served_are_shuffled(spark, plays_dir, cap
         (found := recommend_top_k(factors, users, 3)).explain()
         assert re.search("BroadcastHashJoin.*LeftSemi", capsys.readouterr().out)
         assert_same(found, expected)
+
+
+@pytest.mark.parametrize(("n_saved", "join"), [(50, "ShuffledHashJoin"), (500, "SortMergeJoin")])
+def test_a_warm_start_sorts_no_histories_if_tasks_can_hold_their_vectors(spark, capsys, n_saved, join):
+    ratings = spark.range(600).selectExpr("id % 60 AS u_id", "id DIV 60 AS t_id", "1D AS rating")
+    saved = spark.range(n_saved).selectExpr("id AS u_id", "array(float(id)) AS features")
+    with settings(spark, SMALL_TASKS), RatingMatrix(ratings) as matrix:
+        (users := Alternation(matrix, ModelSpec(0, 40, 1)).start_from(saved)).explain()
+        assert join in capsys.readouterr().out
+        assert dict(users["u_id", "features"].collect()) == {u: [u if u < n_saved else 0] for u in range(60)}

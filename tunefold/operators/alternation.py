@@ -5,6 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunefold.functions.draws import uniform_draw
+from tunefold.limits import TASK_ROWS
 from tunefold.model import Factors, ModelSpec
 from tunefold.operators.least_squares import fold_in_by_join, share_side, solve_histories, solve_partners
 from tunefold.operators.matrix import RatingMatrix
@@ -30,8 +31,14 @@ class Alternation:
         self._shared: Broadcast | None = None
 
     def start_from(self, saved: DataFrame) -> DataFrame:
-        """Each rated user with their ``saved`` vector, or with zeros if they have none."""
+        """Each rated user with their ``saved`` vector, or with zeros if they have none.
+
+        A task keeps the join's memory for every partition that it streams through. So if its share
+        of the vectors is small they are hashed, which spares it the buffers for sorting the histories.
+        """
         zeros = F.array_repeat(F.lit(0.0), self._rank * len(self._specs))
+        if self._shares_tracks and saved.count() <= self._matrix.n_tasks * TASK_ROWS.of(saved.sparkSession):
+            saved = saved.hint("shuffle_hash")
         users = self._users.join(saved.select("u_id", "features"), "u_id", "left")
         return users.withColumn("features", F.coalesce(F.col("features").cast("array<double>"), zeros))
 
