@@ -337,3 +337,25 @@ def test_a_warm_start_sorts_no_histories_if_tasks_can_hold_their_vectors(spark,
         (users := Alternation(matrix, ModelSpec(0, 40, 1)).start_from(saved)).explain()
         assert join in capsys.readouterr().out
         assert dict(users["u_id", "features"].collect()) == {u: [u if u < n_saved else 0] for u in range(60)}
+
+
+@pytest.mark.parametrize(("lookup_bytes", "join"), [("1500", "ShuffledHashJoin"), ("10", "SortMergeJoin")])
+def test_plays_are_not_sorted_if_tasks_can_hold_their_dictionary_part(spark, plays_dir, capsys, lookup_bytes, join):
+    expected = preparation.filter_low_counts(spark, plays_dir).toArrow()
+    with settings(spark, SMALL_TASKS | {LOOKUP_BYTES.setting: lookup_bytes}):
+        preparation.build_rating_matrix(spark, plays_dir).explain()
+        assert f"{join} [user_id" in capsys.readouterr().out
+        assert_same(preparation.filter_low_counts(spark, plays_dir), expected)
+
+
+def test_the_pairs_beside_a_hot_pair_are_summed_in_small_tasks(spark, tmp_path, shuffles_of):
+    data_dir = write_tables(
+        tmp_path,
+        plays_train=[("U0", "T", 2)] * 1000 + [(f"U{u}", "T", 1) for u in range(1, 2001)],
+        user_index=[(f"U{u}", u) for u in range(2001)],
+        track_index=[("T", 0)],
+    )
+    with settings(spark, SMALL_TASKS):
+        found = preparation.build_rating_matrix(spark, data_dir)
+        assert shuffles_of(found)[:2] == [("u_id, t_id", 20), ("u_id, t_id, _part", 30)]
+        assert sorted(found.collect()) == [(0, 0, 2000), *((u, 0, 1) for u in range(1, 2001))]

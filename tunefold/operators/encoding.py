@@ -85,7 +85,8 @@ def encode_ids(plays: DataFrame, dictionaries: Dictionaries, on_unknown: OnUnkno
     how = "inner" if on_unknown == "skip" else "left"
     tracks = narrowed(dictionaries.tracks.select("track_id", "t_id"), plays, ["track_id"])
     users = narrowed(dictionaries.users.select("user_id", "u_id"), plays, ["user_id"])
-    encoded = lookup(lookup(plays, tracks, "track_id", how), users, "user_id", how, skew_of=plays)
+    encoded = lookup(plays, tracks, "track_id", how, may_hash=True)
+    encoded = lookup(encoded, users, "user_id", how, skew_of=plays, may_hash=True)
     if on_unknown == "keep":
         spare = {"u_id": next_id(dictionaries.users, "u_id"), "t_id": next_id(dictionaries.tracks, "t_id")}
         encoded = encoded.withColumns({name: F.coalesce(name, F.lit(value)) for name, value in spare.items()})

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tunefold.limits import HOT_KEY_ROWS, LOOKUP_BYTES
-from tunefold.runtime import small_frame, spread_out, tasks_for
+from tunefold.runtime import are_many, small_frame, spread_out, tasks_for
 
 # A key right at the limit shows up about this often in the sample that finds hot keys.
 _SAMPLE_HITS = 200
@@ -18,8 +18,18 @@ _MAX_SALTED_KEYS = 10_000
 
 def is_small(table: DataFrame) -> bool:
     """Whether the optimiser's size estimate, which starts from file sizes, allows a broadcast."""
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= LOOKUP_BYTES.of(table.sparkSession)
+    return _estimated_bytes(table) <= LOOKUP_BYTES.of(table.sparkSession)
+
+
+def hashed_in_tasks(table: DataFrame, n_rows: float) -> DataFrame:
+    """A table with few rows per key, to join with ``n_rows`` that :func:`spread_out` has dealt out.
+
+    If a task's share is no larger than a table that would be broadcast, the task hashes it. The
+    rows then stream past, where a sort would hold them all.
+    """
+    spark = table.sparkSession
+    fits = are_many(spark, n_rows) and _estimated_bytes(table) <= tasks_for(spark, n_rows) * LOOKUP_BYTES.of(spark)
+    return table.hint("shuffle_hash") if fits else table
 
 
 def narrowed(table: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -34,7 +44,13 @@ def narrowed(table: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner", skew_of: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | list[str],
+    how: str = "inner",
+    skew_of: DataFrame | None = None,
+    *,
+    may_hash: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has few rows per key; ``how`` is inner or a left join.
 
@@ -42,13 +58,14 @@ def lookup(
     null included, is spread over several tasks that all receive the table's rows for that key.
     Hot keys are found on a sample of ``rows``, or of ``skew_of``, which has the same keys at less cost.
     The same sample sets the number of tasks, so that more rows do not make larger ones.
+    ``may_hash`` allows :func:`hashed_in_tasks`, for a table whose size estimate can be trusted.
     """
     keys = [on] if isinstance(on, str) else on
     if is_small(table):
         return rows.join(F.broadcast(table), keys, how)
     n_rows, hot = _size_and_hot_keys(rows if skew_of is None else skew_of, keys)
     if hot is None:
-        return spread_out(rows, n_rows, *keys).join(table, keys, how)
+        return spread_out(rows, n_rows, *keys).join(hashed_in_tasks(table, n_rows) if may_hash else table, keys, how)
     salts = F.coalesce("_salts", F.lit(1))
     spread = _with_salt_count(rows, hot, keys).withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
     copied = _with_salt_count(table, hot, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -68,10 +85,10 @@ def clustered(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(tasks_for(rows.sparkSession, n_rows), key) if hot is None else rows
 
 
-def size_and_skew(rows: DataFrame, *keys: str) -> tuple[float, bool]:
-    """From a sample, about how many rows there are and whether a key is hot. A small table counts as empty."""
-    n_rows, hot = (0, None) if is_small(rows) else _size_and_hot_keys(rows, list(keys))
-    return n_rows, hot is not None
+def size_and_skew(rows: DataFrame, *keys: str) -> tuple[float, float]:
+    """From a sample, about how many rows there are, and how many have a hot key. A small table counts as empty."""
+    n_rows, hot = (0, []) if is_small(rows) else _sampled_sizes(rows, list(keys))
+    return n_rows, sum(size for _, size in hot)
 
 
 def hot_key_fraction(limit: int) -> float:
@@ -79,16 +96,26 @@ def hot_key_fraction(limit: int) -> float:
     return min(1.0, _SAMPLE_HITS / limit)
 
 
-def _size_and_hot_keys(rows: DataFrame, keys: list[str]) -> tuple[float, DataFrame | None]:
-    """About how many rows there are, and the keys with too many for one task, each with the tasks it needs."""
+def _estimated_bytes(table: DataFrame) -> int:
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _sampled_sizes(rows: DataFrame, keys: list[str]) -> tuple[float, list[tuple[dict, float]]]:
+    """About how many rows there are, and the keys with too many for one task, each with about how many."""
     limit = HOT_KEY_ROWS.of(rows.sparkSession)
     fraction = hot_key_fraction(limit)
     counts = rows.select(F.struct(*keys).alias("_hot")).sample(fraction, seed=0).rollup("_hot").count()
     wanted = counts.where(F.col("_hot").isNull() | (F.col("count") > limit * fraction))
     (_, total), *hottest = wanted.orderBy(F.desc("count"), "_hot").take(_MAX_SALTED_KEYS + 1) or [(None, 0)]
-    salts = [(key.asDict(), math.ceil(count / fraction / limit)) for key, count in hottest]
-    schema = StructType([counts.schema["_hot"]]).add("_salts", "integer")
-    return total / fraction, small_frame(rows.sparkSession, salts, schema) if salts else None
+    return total / fraction, [(key.asDict(), count / fraction) for key, count in hottest]
+
+
+def _size_and_hot_keys(rows: DataFrame, keys: list[str]) -> tuple[float, DataFrame | None]:
+    """About how many rows there are, and the keys with too many for one task, each with the tasks it needs."""
+    n_rows, hot = _sampled_sizes(rows, keys)
+    salts = [(key, math.ceil(size / HOT_KEY_ROWS.of(rows.sparkSession))) for key, size in hot]
+    schema = StructType().add("_hot", rows.select(*keys).schema).add("_salts", "integer")
+    return n_rows, small_frame(rows.sparkSession, salts, schema) if salts else None
 
 
 def _with_salt_count(side: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tunefold.model import FILTER_MIN_COUNT, Dictionaries, ModelSpec
 from tunefold.operators.encoding import encode_ids
 from tunefold.operators.joins import clustered, is_small, size_and_skew
-from tunefold.runtime import spread_out
+from tunefold.runtime import are_many, spread_out
 
 KEYS = ("user_id", "track_id")
 IDS = ("u_id", "t_id")
@@ -35,6 +35,19 @@ def sum_counts(plays: DataFrame, keys: Sequence[str] = IDS) -> DataFrame:
     return plays.where(F.col("count") > 0).groupBy(*keys).agg(F.sum("count").alias("count"))
 
 
+def sum_by_pair(plays: DataFrame, n_rows: float, n_repeats: float, keys: Sequence[str] = IDS) -> DataFrame:
+    """:func:`sum_counts` in tasks of bounded size, for about ``n_rows`` of which hot pairs hold ``n_repeats``.
+
+    Those repeats must collapse before they meet. Beside few other rows, the grouping sees to that.
+    Beside many, the rows that come from each partition are first summed apart.
+    """
+    n_others = n_rows - n_repeats
+    if n_repeats and are_many(plays.sparkSession, n_others):
+        marked = plays.withColumn("_part", F.spark_partition_id())
+        plays = sum_counts(spread_out(marked, n_rows, *keys, "_part"), (*keys, "_part"))
+    return sum_counts(spread_out(plays, n_others, *keys), keys)
+
+
 def sum_by_user(plays: DataFrame, keys: Sequence[str] = IDS) -> DataFrame:
     """:func:`sum_counts` of stored plays, in tasks of bounded size. The first key is the user."""
     return sum_counts(clustered(plays, keys[0]), keys)
@@ -50,16 +63,14 @@ def indexed_pairs(plays: DataFrame, dictionaries: Dictionaries) -> DataFrame:
 
     The user lookup and the sum share one shuffle. If the user dictionary is broadcast, it carries ids
     in place of long keys. Otherwise it is the join's, and grouping by its key keeps the rows in place.
-    Only a hot user, whom the join splits, makes a second one necessary. All are sized by their rows,
-    unless a single pair is hot: its repeats must collapse ahead of the grouping's own shuffle.
+    Only a hot user, whom the join splits, makes a second one necessary. All are sized by their rows.
     """
     positive = plays.where(F.col("count") > 0)
     played = encode_ids(positive, dictionaries, "skip")
-    n_rows, has_hot_user = size_and_skew(positive, "user_id")
-    if not (has_hot_user or is_small(dictionaries.users)):
+    n_rows, n_hot = size_and_skew(positive, "user_id")
+    if not (n_hot or is_small(dictionaries.users)):
         return sum_counts(played, ("user_id", *IDS)).drop("user_id")
-    has_hot_pair = has_hot_user and size_and_skew(observed_rows(plays), *KEYS)[1]
-    return sum_counts(played if has_hot_pair else spread_out(played, n_rows, *IDS))
+    return sum_by_pair(played, n_rows, n_hot and size_and_skew(observed_rows(plays), *KEYS)[1])
 
 
 def filter_counts(pairs: DataFrame, min_count: int = FILTER_MIN_COUNT) -> DataFrame:

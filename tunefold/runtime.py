@@ -36,15 +36,18 @@ def tasks_for(spark: SparkSession, n_rows: float) -> int:
     return max(task_count(spark), math.ceil(n_rows / TASK_ROWS.of(spark)))
 
 
+def are_many(spark: SparkSession, n_rows: float) -> bool:
+    """Whether so many rows are too many for one task on each core."""
+    return n_rows > TASK_ROWS.of(spark) * spark.sparkContext.defaultParallelism
+
+
 def spread_out(rows: DataFrame, n_rows: float, *keys: str) -> DataFrame:
     """Ahead of a join or grouping by the keys, give about ``n_rows`` as many tasks as they need.
 
     Adaptive execution merges partitions but never adds any, so only few rows are left to it.
     """
     spark = rows.sparkSession
-    if n_rows <= TASK_ROWS.of(spark) * spark.sparkContext.defaultParallelism:
-        return rows
-    return rows.repartition(tasks_for(spark, n_rows), *keys)
+    return rows.repartition(tasks_for(spark, n_rows), *keys) if are_many(spark, n_rows) else rows
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
