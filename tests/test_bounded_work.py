@@ -359,3 +359,11 @@ def test_the_pairs_beside_a_hot_pair_are_summed_in_small_tasks(spark, tmp_path,
         found = preparation.build_rating_matrix(spark, data_dir)
         assert shuffles_of(found)[:2] == [("u_id, t_id", 20), ("u_id, t_id, _part", 30)]
         assert sorted(found.collect()) == [(0, 0, 2000), *((u, 0, 1) for u in range(1, 2001))]
+
+
+def test_stored_plays_of_a_hot_user_are_summed_in_small_tasks(spark, shuffles_of):
+    for n_rows in (2000, 4000):
+        plays = spark.range(n_rows).selectExpr("least(id, 5) AS u_id", "nullif(id DIV 2, 9) AS t_id", "id % 3 AS count")
+        with settings(spark, SMALL_TASKS):
+            assert shuffles_of(found := sum_by_user(plays)) == [("u_id, t_id", n_rows // 100)]
+            assert_same(found, sum_counts(plays))

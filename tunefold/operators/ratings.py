@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tunefold.model import FILTER_MIN_COUNT, Dictionaries, ModelSpec
 from tunefold.operators.encoding import encode_ids
-from tunefold.operators.joins import clustered, is_small, size_and_skew
-from tunefold.runtime import are_many, spread_out
+from tunefold.operators.joins import is_small, size_and_skew
+from tunefold.runtime import are_many, spread_out, tasks_for
 
 KEYS = ("user_id", "track_id")
 IDS = ("u_id", "t_id")
@@ -49,8 +49,16 @@ def sum_by_pair(plays: DataFrame, n_rows: float, n_repeats: float, keys: Sequenc
 
 
 def sum_by_user(plays: DataFrame, keys: Sequence[str] = IDS) -> DataFrame:
-    """:func:`sum_counts` of stored plays, in tasks of bounded size. The first key is the user."""
-    return sum_counts(clustered(plays, keys[0]), keys)
+    """:func:`sum_counts` of stored plays, in tasks of bounded size. The first key is the user.
+
+    Each user's rows travel together, which compresses well, unless a user is hot.
+    """
+    if is_small(plays):
+        return sum_counts(plays, keys)
+    n_rows, n_hot = size_and_skew(plays, keys[0])
+    if n_hot:
+        return sum_by_pair(plays, n_rows, size_and_skew(plays, *keys)[1], keys)
+    return sum_counts(plays.repartition(tasks_for(plays.sparkSession, n_rows), keys[0]), keys)
 
 
 def observed_pairs(plays: DataFrame) -> DataFrame:
