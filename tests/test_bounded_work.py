@@ -367,3 +367,21 @@ def test_stored_plays_of_a_hot_user_are_summed_in_small_tasks(spark, shuffles_of
         with settings(spark, SMALL_TASKS):
             assert shuffles_of(found := sum_by_user(plays)) == [("u_id, t_id", n_rows // 100)]
             assert_same(found, sum_counts(plays))
+
+
+@pytest.mark.parametrize("n_users", [100, 3], ids=["light_users", "hot_users"])
+def test_held_out_tracks_are_gathered_in_small_tasks(spark, tmp_path, shuffles_of, n_users):
+    plays = [(f"U{row % n_users}", f"T{row % 41}", [None, 0, -1, 2][row % 41 % 4]) for row in range(3000)]
+    data_dir = write_tables(
+        tmp_path,
+        plays_train=plays[:50],
+        plays_validation=plays[:1000],
+        plays_test=plays[1000:],
+        user_index=[(f"U{u}", u) for u in range(n_users)],
+        track_index=[(f"T{t}", t) for t in range(40)],
+    )
+    for job in (evaluation.popularity_baseline, preparation.truth_sets):
+        expected = job(spark, data_dir).toArrow()
+        with settings(spark, SMALL_TASKS):
+            assert ("u_id", 30) in shuffles_of(found := job(spark, data_dir))
+            assert_same(found, expected)

@@ -4,9 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunefold.model import DEFAULT_SEED, FILTER_MIN_COUNT
-from tunefold.operators.encoding import index_plays
 from tunefold.operators.joins import clustered, narrowed
-from tunefold.operators.metrics import label_sets
 from tunefold.operators.ratings import (
     KEYS,
     LOG_OFFSET,
@@ -17,7 +15,7 @@ from tunefold.operators.ratings import (
     project_ratings,
 )
 from tunefold.operators.sampling import assign_splits, mark_required, sample_rows, subset_users
-from tunefold.plans.inputs import tagged_plays, training_pairs
+from tunefold.plans.inputs import tagged_plays, tagged_truth, training_pairs
 from tunefold.runtime import cached
 from tunefold.sources.dataset import HELD_OUT_SPLITS, Dataset
 from tunefold.sources.parquet import write_table
@@ -117,7 +115,7 @@ def split_holdout(
 def truth_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users of both held-out splits, each with the set of tracks that their list should hold."""
     data = Dataset(spark, data_dir)
-    truth = label_sets(index_plays(tagged_plays(data, HELD_OUT_SPLITS), data.dictionaries), "split_name")
+    truth = tagged_truth(data, HELD_OUT_SPLITS)
     return truth.withColumn("n_labels", F.size("labels").cast("bigint"))
 
 

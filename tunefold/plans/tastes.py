@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from tunefold.model import DEFAULT_SEED, Factors
 from tunefold.operators.co_listening import recommend_by_neighbours, track_neighbours
-from tunefold.operators.encoding import index_plays
 from tunefold.operators.explanations import main_reasons
 from tunefold.operators.least_squares import fold_in
-from tunefold.operators.metrics import label_sets, mean_metrics, ranking_metrics
+from tunefold.operators.metrics import mean_metrics, ranking_metrics
 from tunefold.operators.neighbours import directions
 from tunefold.operators.ratings import model_ratings
 from tunefold.operators.segments import segment_vectors
@@ -19,7 +18,7 @@ from tunefold.plans.inputs import (
     model_spec,
     open_model,
     open_vectors,
-    tagged_plays,
+    tagged_truth,
     training_pairs,
 )
 from tunefold.sources.dataset import HELD_OUT_SPLITS, Dataset
@@ -40,7 +39,7 @@ def co_listening_recommender(
     data, folder = Dataset(spark, data_dir), output_folder(spark, out_dir)
     heard = stored(training_pairs(data).drop("count"))
     alike = write_table(track_neighbours(heard, neighbours), f"{folder}/track_neighbours.parquet")
-    truth = stored(label_sets(index_plays(tagged_plays(data, HELD_OUT_SPLITS), data.dictionaries), "split_name"))
+    truth = stored(tagged_truth(data, HELD_OUT_SPLITS))
     lists = recommend_by_neighbours(heard.join(truth, "u_id", "left_semi"), alike, k)
     listed = truth.join(lists, "u_id", "left").withColumn("items", F.coalesce("items", F.array()))
     judged = ranking_metrics(listed, k).withColumn("n_listed", F.size("items").cast("bigint"))
