@@ -385,3 +385,12 @@ def test_held_out_tracks_are_gathered_in_small_tasks(spark, tmp_path, shuffles_o
         with settings(spark, SMALL_TASKS):
             assert ("u_id", 30) in shuffles_of(found := job(spark, data_dir))
             assert_same(found, expected)
+
+
+@pytest.mark.parametrize(("lookup_bytes", "join"), [("8000", "ShuffledHashJoin"), ("10", "SortMergeJoin")])
+def test_pairs_are_not_sorted_if_tasks_can_hold_their_user_vectors(spark, plays_dir, capsys, lookup_bytes, join):
+    expected = diagnostics.saved_model_loss(spark, plays_dir).toArrow()
+    with settings(spark, SMALL_TASKS | {LOOKUP_BYTES.setting: lookup_bytes}):
+        (found := diagnostics.saved_model_loss(spark, plays_dir)).explain()
+        assert f"{join} [u_id" in capsys.readouterr().out
+        assert_same(found, expected)

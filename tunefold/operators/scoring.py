@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tunefold.functions.vectors import dot
 from tunefold.model import Factors
-from tunefold.operators.joins import is_small, lookup
+from tunefold.operators.joins import hashed_in_tasks, is_small, lookup
 from tunefold.operators.numbering import number_rows
 from tunefold.operators.top_k import gather_lists
 from tunefold.runtime import cached, spread_out
@@ -27,10 +27,12 @@ def score_pairs(factors: Factors, pairs: DataFrame, *, with_vectors: bool = Fals
     asked = pairs = stored(pairs) if many_users or not is_small(tracks) else pairs
     if "model_name" not in pairs.columns:
         asked = pairs.withColumn("model_name", F.explode(F.lit(list(factors.names)).cast("array<string>")))
-    if many_users:
-        pairs = spread_out(pairs, pairs.count() + factors.users.count(), *user_keys)
     users = factors.users.withColumnRenamed("features", "user_features")
-    joined = pairs.join(users if many_users else F.broadcast(users), user_keys)
+    if many_users:
+        n_rows = pairs.count() + users.count()
+        joined = spread_out(pairs, n_rows, *user_keys).join(hashed_in_tasks(users, n_rows), user_keys)
+    else:
+        joined = pairs.join(F.broadcast(users), user_keys)
     joined = lookup(joined, tracks, ["model_name", "t_id"], skew_of=asked)
     scored = joined.withColumn("prediction", dot("user_features", "track_features", max_rank))
     return scored if with_vectors else scored.drop("user_features", "track_features")
