@@ -14,7 +14,7 @@ from tunefold.llm.jobs import pack_sequences
 from tunefold.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from tunefold.llm.packing_plan import best_fit, plan_runs
 from tunefold.llm.tokenizing import Encoder, vocabulary_file
-from tunefold.llm.words import WordMemo
+from tunefold.llm.words import WordMemo, split_words
 
 TRICKY = [*"  \n\t\x85\xa0\u3000\x1f\u0301'AéΣ7!.,", "'s", "word", " Über", "<|endoftext|>"]
 
@@ -52,6 +52,37 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(name):
     compare()
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_encoding_texts_that_are_already_split_equals_encoding_whole_texts(name):
+    definition = vocabulary_file(name).read_text()
+    encoder, tokenizer = Encoder(definition), Tokenizer.from_str(definition)
+    pieces = st.sampled_from([*TRICKY, *"\r\v\f\0", "'S", "J\u030c", "<|ENDOFTEXT|>"])
+
+    @settings(max_examples=300, deadline=None, database=None)
+    @given(st.lists(st.lists(pieces, max_size=25).map("".join) | st.text(), min_size=1, max_size=5))
+    def compare(texts):
+        column = pa.array(["sliced off", *texts])[1:]
+        ids, lengths = encoder.encode_split(column, split_words(column, keep_case=True), 1)
+        expected = [[*tokenizer.encode(text, add_special_tokens=False).ids, 1] for text in texts]
+        assert [part.tolist() for part in np.split(ids, np.cumsum(lengths)[:-1])] == expected
+
+    compare()
+
+
+def test_only_the_distinct_words_of_split_texts_are_cut_again(monkeypatch):
+    encoder, seen = Encoder(vocabulary_file("word_bpe_49k.json").read_text()), []
+    cut, texts = encoder._cut, pa.array(["One two.\nOne two."] * 50)
+    monkeypatch.setattr(encoder, "_cut", lambda column: seen.extend(column.to_pylist()) or cut(column))
+    encoder.encode_split(texts, split_words(texts, keep_case=True), 1)
+    assert seen == ["One", "two."]
+
+
+def test_a_memo_tells_apart_words_that_share_a_hash():
+    memo, alike = WordMemo(lambda words: words), ["x" * 10 + letter + "x" * 40 for letter in "abc"]
+    for words in (alike[:1], ["", *alike], [], [*alike[::-1], "\0", ""]):
+        assert memo(pa.array(words, pa.string())).to_pylist() == words
+
+
 def test_a_full_memo_forgets_words_but_stays_right():
     asked = []
     memo = WordMemo(lambda words: asked.extend(words.to_pylist()) or words.cast(pa.int64()), max_bytes=400)

@@ -153,11 +153,12 @@ def _encode(documents: DataFrame, tokenizer: SharedTokenizer, common: Broadcast)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
-            distinct, codes, owners = split_words(block["text"])
+            words = split_words(block["text"], keep_case=True)
+            distinct, codes, owners = pc.ascii_lower(words.distinct), words.codes, words.owners
             counts = common.value["count"].take(pc.index_in(distinct, common.value["word"])).fill_null(0).to_numpy()
             gains = np.log10(1 + counts / _SMOOTHING).take(codes)
             n_words, n_rare = (np.bincount(rows, minlength=len(block)) for rows in (owners, owners[gains == 0]))
-            ids, lengths = tokenizer.encoder().encode_texts(block["text"], tokenizer.n_ids)
+            ids, lengths = tokenizer.encoder().encode_split(block["text"], words, tokenizer.n_ids)
             yield pa.record_batch(
                 {
                     "doc_id": block["doc_id"],

@@ -16,8 +16,8 @@ from tokenizers import Tokenizer
 
 from tunefold.errors import TunefoldError
 from tunefold.functions.batches import lengths_of, lists_of
-from tunefold.llm.ragged import offsets_of, pack_bytes, ranges, unpack_bytes
-from tunefold.llm.words import WordMemo
+from tunefold.llm.ragged import offsets_of, pack_bytes, unpack_bytes
+from tunefold.llm.words import WordMemo, Words, split_words
 
 # The first bytes of the UTF-8 forms of white space beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -54,18 +54,33 @@ class Encoder:
         trial = pa.array([" ".join([_TRIAL_TEXT, _PLAIN_LETTERS, *special])])
         ids, _ = self.encode_texts(trial, end_id=0)
         self._takes_short_cuts = np.array_equal(ids[:-1], self._encode_whole(trial).flatten())
+        spaced = pa.array([_TRIAL_TEXT, *(f"{space}a{space}b.{space}{space}c" for space in string.whitespace)])
+        words = split_words(spaced, keep_case=True)
+        by_word = self._encode_whole(words.distinct.take(words.codes))
+        self._ignores_spacing = by_word.flatten().equals(self._encode_whole(spaced).flatten())
 
     def encode_texts(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts, each followed by ``end_id``, and the number for each text."""
+        return _with_ends(*self._spell(texts), end_id)
+
+    def encode_split(self, texts: pa.Array, words: Words, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """:meth:`encode_texts` for texts whose ``words``, in their own case, are at hand.
+
+        If the tokenizer drops white space, the texts need not be cut a second time.
+        """
+        if not (self._takes_short_cuts and self._ignores_spacing):
+            return self.encode_texts(texts, end_id)
+        first_words = np.searchsorted(words.owners, np.arange(len(texts) + 1))
+        return _with_ends(*_joined(*self._spell(words.distinct), words.codes, first_words), end_id)
+
+    def _spell(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all the texts, and where those of each text start."""
         if self._takes_short_cuts:
             parts, first_parts = self._cut(texts)
-            spellings, codes = self._memo(parts.dictionary), parts.indices.to_numpy().astype(np.intp)
+            spellings, codes = self._memo(parts.dictionary), parts.indices.to_numpy()
         else:
             spellings, codes, first_parts = self._encode_whole(texts), np.arange(len(texts)), np.arange(len(texts) + 1)
-        sizes = lengths_of(spellings).take(codes)
-        ids = spellings.flatten().to_numpy().take(ranges(offsets_of(lengths_of(spellings)).take(codes), sizes))
-        bounds = offsets_of(sizes)[first_parts]
-        return np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
+        return _joined(spellings.flatten().to_numpy(), offsets_of(lengths_of(spellings)), codes, first_parts)
 
     def _cut(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The parts of all the texts, and where those of each text start."""
@@ -119,6 +134,22 @@ class SharedTokenizer:
         return "<u2" if max(self.n_ids - 1, end_id) < 1 << 16 else "<u4"
 
 
+def _joined(
+    ids: np.ndarray, bounds: np.ndarray, codes: np.ndarray, first_parts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """From the ids and bounds of distinct parts, those of the texts that the ``codes`` make of them."""
+    codes = codes.astype(np.intp)
+    sizes = np.diff(bounds).take(codes)
+    offsets = offsets_of(sizes)
+    places = np.repeat(bounds.take(codes) - offsets[:-1], sizes)
+    places += np.arange(len(places))
+    return ids.take(places), offsets[first_parts]
+
+
+def _with_ends(ids: np.ndarray, bounds: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    return np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
+
+
 def _id_lists(spellings: Iterable[list[int]]) -> pa.Array:
     ids, lengths = array("I"), []
     for spelling in spellings:

@@ -4,6 +4,7 @@ A word is a run of anything but ASCII white space, with A to Z in lower case.
 """
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +15,13 @@ from pyspark.sql import functions as F
 
 from tunefold.functions.batches import lengths_of
 from tunefold.llm.corpus import text_or_empty
-from tunefold.llm.ragged import blocks
+from tunefold.llm.ragged import blocks, offsets_of, unpack_bytes
+
+# 2**64 over the golden ratio.
+_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
+# A full memo holds its words in at most about this many batches.
+_MEMO_PARTS = 16
 
 
 class Words(NamedTuple):
@@ -25,9 +32,9 @@ class Words(NamedTuple):
     owners: np.ndarray
 
 
-def split_words(texts: pa.Array) -> Words:
+def split_words(texts: pa.Array, keep_case: bool = False) -> Words:
     """The words of a column without nulls."""
-    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
+    trimmed = pc.ascii_trim_whitespace(texts if keep_case else pc.ascii_lower(texts))
     with_words = np.flatnonzero(pc.binary_length(trimmed))
     lists = pc.ascii_split_whitespace(trimmed.take(with_words))
     coded = lists.flatten().dictionary_encode()
@@ -54,28 +61,57 @@ def count_words(documents: DataFrame, *groups: str) -> DataFrame:
 class WordMemo:
     """A function of a column of distinct words, which remembers up to ``max_bytes`` of its results.
 
-    When it is full it keeps the older half, because frequent words turn up early.
+    When it is full it keeps the older half, because frequent words turn up early. A word is compared
+    only with the newest remembered word of its hash, so a call does not go through all the others.
     """
 
     def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 32 << 20):
         self._compute = compute
         self._max_bytes = max_bytes
         self._known: list[pa.RecordBatch] = []
+        self._hashes, self._places = np.zeros(1, np.uint32), np.full(1, -1, np.int32)
 
     def __call__(self, words: pa.Array) -> pa.Array:
         """The result for each of the words."""
-        if not self._known:
-            self._known = [pa.record_batch({"word": words, "value": self._compute(words)})]
-            return self._known[0]["value"]
-        known = pa.Table.from_batches(self._known)
-        places = pc.index_in(known["word"], words)
-        found = places.drop_null().to_numpy()
-        missing = np.delete(np.arange(len(words)), found)
+        hashes, places = _hashes(words), np.empty(len(words), np.int32)
+        by_hash = np.argsort(hashes)
+        places[by_hash] = self._places.take(np.searchsorted(self._hashes, hashes[by_hash]), mode="clip")
+        order, starts = np.argsort(places), offsets_of([len(known) for known in self._known])
+        found, values = [order[:0]], []
+        for known, start, (low, high) in zip(self._known, starts, pairwise(np.searchsorted(places[order], starts))):
+            asked = order[low:high]
+            candidates = known.take(places[asked] - start)
+            is_same = pc.equal(candidates["word"], words.take(asked))
+            found.append(asked[is_same.to_numpy(zero_copy_only=False)])
+            values.append(candidates["value"].filter(is_same) if is_same.false_count else candidates["value"])
+        missing = np.delete(np.arange(len(words)), np.concatenate(found))
         new_words = words.take(missing)
-        new_values = self._compute(new_words)
-        values = pa.concat_arrays([*known["value"].filter(places.is_valid()).chunks, new_values])
-        if known.nbytes > self._max_bytes:
-            del self._known[len(self._known) // 2 :]
+        values.append(self._compute(new_words))
         if len(new_words):
-            self._known.append(pa.record_batch({"word": new_words, "value": new_values}))
-        return values.take(np.argsort(np.concatenate([found, missing])))
+            self._remember(pa.record_batch({"word": new_words, "value": values[-1]}), hashes[missing])
+        places[np.concatenate([*found, missing])] = np.arange(len(words))
+        return pa.concat_arrays(values).take(places)
+
+    def _remember(self, new: pa.RecordBatch, hashes: np.ndarray) -> None:
+        if sum(known.nbytes for known in self._known) > self._max_bytes:
+            del self._known[len(self._known) // 2 :]
+            kept = self._places < sum(map(len, self._known))
+            self._hashes, self._places = self._hashes[kept], self._places[kept]
+        by_hash = np.argsort(hashes)
+        before = np.searchsorted(self._hashes, hashes[by_hash])
+        self._hashes = np.insert(self._hashes, before, hashes[by_hash])
+        self._places = np.insert(self._places, before, sum(map(len, self._known)) + by_hash)
+        if self._known and self._known[-1].nbytes < self._max_bytes // _MEMO_PARTS:
+            new = pa.concat_batches([self._known.pop(), new])
+        self._known.append(new)
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    """32 bits from each word's length and its first, middle and last eight bytes."""
+    data, sizes = unpack_bytes(words)
+    eights = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
+    starts, beyond, hashes = offsets_of(sizes)[:-1], np.maximum(sizes - 8, 0), sizes.astype(np.uint64) * _HASH_FACTOR
+    within = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64).take(sizes, mode="clip")
+    for skipped in (0, beyond // 2, beyond):
+        hashes = (hashes ^ (hashes >> 29) ^ (eights[starts + skipped] & within)) * _HASH_FACTOR
+    return (hashes >> 32).astype(np.uint32)
