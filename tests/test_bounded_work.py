@@ -13,12 +13,13 @@ import pytest
 
 from tests.support import assert_same, settings
 from tests.tables import write_tables
-from tunefold.functions.batches import cut_batches
+from tunefold.functions.batches import cut_batches, joined_batches
 from tunefold.functions.batches import rows_of as list_column
 from tunefold.limits import HOT_KEY_ROWS, LOOKUP_BYTES, SHARED_VECTOR_BYTES, TASK_ROWS
 from tunefold.model import ModelSpec
 from tunefold.operators import least_squares
 from tunefold.operators.alternation import Alternation
+from tunefold.operators.blocks import score_shared, share_vectors
 from tunefold.operators.co_listening import recommend_by_neighbours, track_neighbours
 from tunefold.operators.joins import lookup
 from tunefold.operators.matrix import RatingMatrix
@@ -234,6 +235,43 @@ def test_a_solver_takes_a_large_batch_of_sums_in_small_pieces(n_models):
     assert np.concatenate([piece[:, 0] for piece in pieces]).tolist() == [2] + [1] * 9_998
 
 
+def test_a_task_lets_go_of_a_piece_of_histories_before_it_reads_the_next():
+    held = []
+
+    def pieces():
+        for _ in range(3):
+            held.append(tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes())
+            yield piece
+
+    piece = history_batch(200, 3000, 20)
+    tracemalloc.start()
+    try:
+        (_, sums), _ = least_squares._partial_sums(pieces(), [40.0])
+    finally:
+        tracemalloc.stop()
+    assert sums[:, -1].tolist() == [600] * 3000
+    assert max(held) - held[0] < least_squares._COMBINE_BYTES + (1 << 20)
+
+
+def test_joined_batches_do_not_keep_their_parts():
+    before, n_bytes = pa.total_allocated_bytes(), 1 << 20
+    parts = (pa.record_batch({"number": pa.repeat(number, n_bytes // 8)}) for number in range(15))
+    for joined in joined_batches(parts, 8 * n_bytes):
+        assert pa.total_allocated_bytes() - before < joined.nbytes + 2 * n_bytes
+
+
+def test_users_with_long_lists_are_ranked_in_small_pieces(spark):
+    vectors = spark.range(2000, numPartitions=1).selectExpr("'m' AS model_name", "id", "array(1.0D) AS features")
+    users = vectors.selectExpr("*", "sequence(0L, 999L) AS labels")
+
+    def copied_rows(batch, block):
+        return {"n_copied": np.full(len(batch), len(batch["labels"].values) // 1000)}
+
+    shared = share_vectors(vectors.limit(3), "id")
+    rows = score_shared(users, shared, copied_rows, ["id"], "n_copied bigint", "model_name").collect()
+    assert [row.id for row in rows] == list(range(2000)) and max(row.n_copied for row in rows) < 200
+
+
 def test_histories_are_cut_into_small_pieces_without_losing_any():
     batch = history_batch(1001, 30, 20)
     pieces = list(cut_batches([batch[:0], batch], 50_000))

@@ -34,10 +34,10 @@ def joined_batches(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterato
         held.append(batch)
         n_bytes += batch.nbytes
         if n_bytes >= min_bytes:
-            yield pa.concat_batches(held)
-            held, n_bytes = [], 0
+            yield _taken_from(held)
+            n_bytes = 0
     if held:
-        yield pa.concat_batches(held)
+        yield _taken_from(held)
 
 
 def cut_batches(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -47,3 +47,10 @@ def cut_batches(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[p
         for start in range(0, batch.num_rows, step):
             yield batch.slice(start, step)
         pa.default_memory_pool().release_unused()
+
+
+def _taken_from(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """The batches as one. The list is emptied, so that the rows are not in memory twice."""
+    joined = pa.concat_batches(held)
+    held.clear()
+    return joined

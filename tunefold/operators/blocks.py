@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tunefold.functions.batches import matrix_of
+from tunefold.functions.batches import cut_batches, matrix_of
 from tunefold.functions.block_scores import CandidateBlock
 from tunefold.functions.draws import bucket_of
 from tunefold.limits import SHARED_VECTOR_BYTES, TILE_ROWS
@@ -41,6 +41,9 @@ _NO_CANDIDATES = np.empty(0, dtype=np.int64), np.empty((0, 0))
 # Rows that need more copies are spread out first, or the few tasks that read them would make all.
 _COPIES_IN_PLACE = 4
 
+# Queries that a task copies at a time in order to tell their groups apart.
+_QUERY_BYTES = 1 << 20
+
 _TILING_COLUMNS = "query_blocks int, candidate_blocks int, first_tile int"
 
 
@@ -80,7 +83,7 @@ def score_shared(
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block_of = cache(lambda name: CandidateBlock(*shared.value.get(name, _NO_CANDIDATES)))
-        for name, part in _by_group(batches, group):
+        for name, part in _by_group(cut_batches(batches, _QUERY_BYTES), group):
             yield from _score_in_slices(part, block_of(name), scorer, keep)
 
     return queries.mapInArrow(score, _result_schema(queries, keep, added))

@@ -15,6 +15,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -198,7 +199,9 @@ def _partial_sums(batches: Iterator[pa.RecordBatch], alphas: list[float]) -> Ite
     partners. Only the sums of partners without a place are sent more than once.
     """
     keys, totals, gram = None, None, 0.0
-    for batch in joined_batches(batches, _COMBINE_BYTES // _PIECES):
+
+    def add(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, np.ndarray]]:
+        nonlocal keys, totals, gram
         vectors, partners = matrix_of(batch["features"]), batch["partners"].flatten().dictionary_encode()
         counted = vectors[batch["in_gram"].to_numpy(zero_copy_only=False)]
         gram = gram + np.array([own.T @ own for own in np.hsplit(counted, len(alphas))])
@@ -206,7 +209,7 @@ def _partial_sums(batches: Iterator[pa.RecordBatch], alphas: list[float]) -> Ite
             width = _sums_width(vectors.shape[1] // len(alphas), len(alphas))
             keys, totals = partners.dictionary[:0], np.zeros((_COMBINE_BYTES // (8 * width), width))
         if not len(partners):
-            continue
+            return
         codes = partners.indices.to_numpy()
         order, lengths = np.argsort(codes), np.bincount(codes)
         keys = pa.concat_arrays([keys, partners.dictionary.take(np.argsort(-lengths))]).unique()[: len(totals)]
@@ -219,6 +222,9 @@ def _partial_sums(batches: Iterator[pa.RecordBatch], alphas: list[float]) -> Ite
             totals[places[runs[held]]] += packed[held]
             if not held.all():
                 yield partners.dictionary.take(runs[~held]), packed[~held]
+
+    # Unlike a loop, this lets go of a piece and its working arrays before the next one is read.
+    yield from chain.from_iterable(map(add, joined_batches(batches, _COMBINE_BYTES // _PIECES)))
     if keys is not None:
         step = max(1, len(totals) // _PIECES)
         for start in range(0, len(keys), step):
