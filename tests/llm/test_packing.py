@@ -1,3 +1,4 @@
+import string
 import zlib
 from collections import Counter
 from itertools import accumulate, groupby
@@ -77,6 +78,19 @@ def test_only_the_distinct_words_of_split_texts_are_cut_again(monkeypatch):
     assert seen == ["One", "two."]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_a_word_is_encoded_once_whatever_mark_ends_it(name):
+    definition = vocabulary_file(name).read_text()
+    encoder, tokenizer = Encoder(definition), Tokenizer.from_str(definition)
+    parts, _ = encoder._cut(pa.array(["Why?", "Why!", "Why);", "WHY."]))
+    assert encoder._takes_short_cuts and parts.dictionary.to_pylist() == ["Why", "?", "!", ");", "WHY", "."]
+    tails = ["", "s", "'s", " b", "7", "!", "\u0338", "|endoftext|>"]
+    texts = [word + mark + tail for word in ("it", "IT", "é", "7") for mark in string.punctuation for tail in tails]
+    ids, lengths = encoder.encode_texts(pa.array(texts), 1)
+    expected = [[*tokenizer.encode(text, add_special_tokens=False).ids, 1] for text in texts]
+    assert [part.tolist() for part in np.split(ids, np.cumsum(lengths)[:-1])] == expected
+
+
 def test_a_memo_tells_apart_words_that_share_a_hash():
     memo, alike = WordMemo(lambda words: words), ["x" * 10 + letter + "x" * 40 for letter in "abc"]
     for words in (alike[:1], ["", *alike], [], [*alike[::-1], "\0", ""]):

@@ -22,6 +22,10 @@ from tunefold.llm.words import WordMemo, Words, split_words
 # The first bytes of the UTF-8 forms of white space beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
+# Punctuation that is never part of the word before it.
+_MARKS = sorted(set(string.punctuation) - set("'-_"))
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+
 _PLAIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _TRIAL_TEXT = "One of the  words,\n\n it's 12 345 - été\t etc., e.g. New York... "
 
@@ -37,8 +41,8 @@ def vocabulary_file(name: str, folder: str | None = None) -> Path:
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, without adding special tokens.
 
-    It takes two short cuts. A text is cut before each space that starts a word and before each stop
-    or comma that ends one, and each distinct part is encoded once. And a part that is a plain word
+    It takes two short cuts. A text is cut before each space that starts a word and before each mark
+    that ends one, and each distinct part is encoded once. And a part that is a plain word
     goes straight to the tokenizer's model. Both are exact for tokenizers that first split into
     words; one that gives other ids for a trial text gets whole texts instead.
     """
@@ -48,10 +52,12 @@ class Encoder:
         special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._starts_word = np.arange(256) > ord(" ")
         self._starts_word[[*_WIDE_SPACE_LEADS, *(token.encode()[0] for token in special)]] = False
+        marks = [mark for mark in _MARKS if mark not in "".join(special)]
+        self._ends_word = bytes(chr(byte) in marks for byte in range(256))
         self._symbols = {ord(letter): self._prepared(letter) for letter in _PLAIN_LETTERS}
         self._symbols[ord(" ")] = self._prepared(" a")[:-1]
         self._memo, self._takes_short_cuts = WordMemo(self._encode_parts), True
-        trial = pa.array([" ".join([_TRIAL_TEXT, _PLAIN_LETTERS, *special])])
+        trial = pa.array([" ".join([_TRIAL_TEXT, _PLAIN_LETTERS, *(f"a{mark}b" for mark in marks), *special])])
         ids, _ = self.encode_texts(trial, end_id=0)
         self._takes_short_cuts = np.array_equal(ids[:-1], self._encode_whole(trial).flatten())
         spaced = pa.array([_TRIAL_TEXT, *(f"{space}a{space}b.{space}{space}c" for space in string.whitespace)])
@@ -86,10 +92,10 @@ class Encoder:
         """The parts of all the texts, and where those of each text start."""
         data, sizes = unpack_bytes(texts)
         spaces = np.flatnonzero(data[:-1] == ord(" "))
-        marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+        marks = np.flatnonzero(np.frombuffer(data.tobytes().translate(self._ends_word), bool))
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[offsets_of(sizes)] = is_cut[spaces[self._starts_word[data[spaces + 1]]]] = True
-        is_cut[marks[(data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))]] = True
+        is_cut[marks[_IS_LETTER[data[marks - 1]]]] = True
         cuts = np.flatnonzero(is_cut)
         parts = pack_bytes(data, np.diff(cuts)).view(pa.string())
         return parts.dictionary_encode(), np.searchsorted(cuts, offsets_of(sizes))

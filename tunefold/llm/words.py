@@ -3,7 +3,7 @@
 A word is a run of anything but ASCII white space, with A to Z in lower case.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunefold.functions.batches import lengths_of
+from tunefold.functions.batches import joined_batches, lengths_of
 from tunefold.llm.corpus import text_or_empty
 from tunefold.llm.ragged import blocks, offsets_of, unpack_bytes
 
@@ -23,6 +23,9 @@ _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 # A full memo holds its words in at most about this many batches.
 _MEMO_PARTS = 16
 
+# Counts that a task holds back in order to add them up before the shuffle.
+_COMBINE_BYTES = 16 << 20
+
 
 class Words(NamedTuple):
     """The words of some texts in order: each one's place among the ``distinct`` ones, and its text."""
@@ -43,18 +46,9 @@ def split_words(texts: pa.Array, keep_case: bool = False) -> Words:
 
 def count_words(documents: DataFrame, *groups: str) -> DataFrame:
     """The ``count`` of each ``word`` in each group. Tasks count before the shuffle, so no word is hot."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "text"):
-            words = split_words(block["text"])
-            keys = {name: block[name].dictionary_encode().take(words.owners) for name in groups}
-            counts = pa.table(keys | {"code": words.codes}).group_by([*groups, "code"], use_threads=False)
-            for batch in counts.aggregate([([], "count_all")]).to_batches():
-                found = {"word": words.distinct.take(batch["code"]), "count": batch["count_all"]}
-                yield pa.record_batch({name: batch[name].dictionary_decode() for name in groups} | found)
-
     schema = documents.select(*groups).schema.toNullable().add("word", "string").add("count", "long")
-    partial = documents.select(*groups, text_or_empty()).mapInArrow(count, schema)
+    texts = documents.select(*groups, text_or_empty())
+    partial = texts.mapInArrow(lambda batches: _task_counts(batches, groups), schema)
     return partial.groupBy(*groups, "word").agg(F.sum("count").alias("count"))
 
 
@@ -106,6 +100,26 @@ class WordMemo:
         self._known.append(new)
 
 
+def _task_counts(batches: Iterator[pa.RecordBatch], groups: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """The counts of one task, added up over as many blocks as it has room for."""
+    by_block = (counts for block in blocks(batches, "text") for counts in _block_counts(block, groups))
+    for counts in joined_batches(by_block, _COMBINE_BYTES):
+        sums = pa.table(counts).group_by([*groups, "word"], use_threads=False).aggregate([("count", "sum")])
+        yield from sums.rename_columns(counts.column_names).to_batches()
+
+
+def _block_counts(block: pa.RecordBatch, groups: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    words = split_words(block["text"])
+    if not groups:
+        yield pa.record_batch({"word": words.distinct, "count": np.bincount(words.codes)})
+        return
+    keys = {name: block[name].dictionary_encode().take(words.owners) for name in groups}
+    counts = pa.table(keys | {"code": words.codes}).group_by([*groups, "code"], use_threads=False)
+    for batch in counts.aggregate([([], "count_all")]).to_batches():
+        found = {"word": words.distinct.take(batch["code"]), "count": batch["count_all"]}
+        yield pa.record_batch({name: batch[name].dictionary_decode() for name in groups} | found)
+
+
 def _hashes(words: pa.Array) -> np.ndarray:
     """32 bits from each word's length and its first, middle and last eight bytes."""
     data, sizes = unpack_bytes(words)
