Search for several queries at once in op7_nearest_neighbours

Symptom: Searching 0.02 GB of embeddings took 1,737 CPU seconds a GB, most of them in Python.
Evidence: The search stage took 31 of 38 task seconds. Each query walked the trees alone and copied thousands of candidate vectors that other queries copied again.
Fix: 64 queries ascend the same forest side by side, so a vector that they reach is fetched and multiplied once. Upper tree nodes are looked up, not searched for. Each query keeps its own candidates, stopping rule and scores.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 251 -> 229 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 19 -> 7 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 5928 -> 2488 s, shuffle 2.58 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 544 -> 202 s, peak JVM execution memory of a task 843 -> 843 MB; with hot keys, at 0.6 GB of input CPU 282 -> 218 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -6,7 +6,8 @@ shorter prefix adds. It stops as soon as a better vector would have turned up wi
 probability (Aumüller et al., 2019), so there is no cap on candidates and nothing to fit or tune.
 
 Every row is indexed in one of several random shards. Blocks of queries visit each shard, and only
-their best few results leave it.
+their best few results leave it. Within a block, a few queries ascend side by side, so that a vector
+which several of them reach is fetched only once.
 """
 
 import math
@@ -19,13 +20,18 @@ from pyspark.sql import functions as F
 
 from tunefold.functions.batches import matrix_of
 from tunefold.functions.draws import bucket_of
-from tunefold.llm.ragged import offsets_of, ranges
+from tunefold.llm.ragged import offsets_of, portions, ranges
 from tunefold.model import DEFAULT_SEED
 from tunefold.runtime import task_count
 from tunefold.sources.scratch import stored
 
 _HASH_BITS = 32
 _HASHED_AT_ONCE = 512
+_ASCENDED_AT_ONCE = 64
+_MARKED_AT_ONCE = 16_384
+
+# Two ways of summing an inner product differ by less than this share of the product of the lengths.
+_ROUNDING = 1e-10
 
 
 class Forest:
@@ -43,9 +49,13 @@ class Forest:
         norms = np.linalg.norm(self._vectors, axis=1)
         self._radius = norms.max()
         lifted = np.column_stack([self._vectors / self._radius, np.sqrt(1 - (norms / self._radius) ** 2)])
-        strings = np.concatenate(list(self._hash(lifted))).T
-        order = np.argsort(strings, axis=1)
-        self._strings, self._entries = np.take_along_axis(strings, order, axis=1).ravel(), order.astype("i").ravel()
+        strings = np.concatenate([part.T.copy() for part in self._hash(lifted)], axis=1)
+        self._entries = np.argsort(strings, axis=1).astype("i").ravel()
+        strings.sort(axis=1)
+        self._strings = strings.ravel()
+        # Where the nodes start at the depth at which they hold a few entries each.
+        self._node_width = 1 << (_HASH_BITS - (len(lifted) // 8).bit_length())
+        self._node_starts = np.searchsorted(self._strings, np.arange(0, (n_trees << _HASH_BITS) + 1, self._node_width))
 
     def search(self, queries: np.ndarray, k: int, n_sure: int, recall: float) -> Iterator[tuple[np.ndarray, ...]]:
         """For each query, the ids and scores of the best ``k`` found, best first and ties by id.
@@ -53,37 +63,83 @@ class Forest:
         Each of the true best ``n_sure`` is found with a probability of at least ``recall``.
         """
         directions = np.pad(queries / np.linalg.norm(queries, axis=1, keepdims=True), ((0, 0), (0, 1)))
-        for query, strings in zip(queries, np.concatenate(list(self._hash(directions)))):
-            entries, scores = self.ascend(query, strings, n_sure, recall)
-            best = scores >= _kth_largest(scores, k)
-            copies = np.minimum(self._copies[entries[best]], k)
-            ids, scores = self._ids[ranges(self._first_id[entries[best]], copies)], np.repeat(scores[best], copies)
-            order = np.lexsort((ids, -scores))[:k]
-            yield ids[order], scores[order]
-
-    def ascend(self, query: np.ndarray, strings: np.ndarray, n_sure: int, recall: float) -> tuple[np.ndarray, ...]:
-        """The candidate entries of one query, given its hash string in each tree, and their scores."""
-        low = high = np.searchsorted(self._strings, strings)
-        least_difference = (self._strings.take([low - 1, low], mode="clip") ^ strings).min()
-        scale, is_seen = np.linalg.norm(query) * self._radius, np.zeros(len(self._vectors), bool)
-        entries, scores = np.empty(0, np.intp), np.empty(0)
-        dropped = int(least_difference).bit_length()
-        while not is_seen.all():
-            prefixes = strings >> dropped << dropped
-            lower, higher = np.searchsorted(self._strings, [prefixes, prefixes + (1 << dropped)])
-            added = self._entries.take(ranges(np.append(lower, high), np.append(low - lower, higher - high)))
-            was_seen, low, high = is_seen.copy(), lower, higher
-            is_seen[added] = True
-            fresh = np.flatnonzero(is_seen != was_seen)
-            entries = np.append(entries, fresh)
-            scores = np.append(scores, np.einsum("ij,j->i", self._vectors.take(fresh, axis=0), query))
-            same_bit = 1 - math.acos(max(-1, min(1, _kth_largest(scores, n_sure) / scale))) / math.pi
-            misses = (1 - same_bit ** np.arange(1, _HASH_BITS - dropped + 1)) ** self._n_trees
-            if not (levels_left := int(np.count_nonzero(misses >= 1 - recall))):
-                break
+        strings = np.concatenate(list(self._hash(directions)))
+        for start in range(0, len(queries), _ASCENDED_AT_ONCE):
+            batch = slice(start, start + _ASCENDED_AT_ONCE)
+            yield from self._best(queries[batch], *self.ascend(queries[batch], strings[batch], n_sure, recall), k)
+
+    def ascend(self, queries: np.ndarray, strings: np.ndarray, n_sure: int, recall: float) -> tuple[np.ndarray, ...]:
+        """The candidates of one query or a few, given their hash strings in each tree, and their scores.
+
+        Candidates are flat places in a table with a row for each query and a column for each entry.
+        A query's way up depends on its own candidates alone.
+        """
+        queries, strings = np.atleast_2d(queries, strings)
+        # Tree by tree, so that consecutive searches read the same part of the array.
+        low = self._places(strings.T).T
+        high = low.copy()
+        differences = (self._strings.take([low - 1, low], mode="clip") ^ strings).min(axis=0)
+        dropped = np.array([int(least).bit_length() for least in differences.min(axis=1)])
+        scales, bars = np.linalg.norm(queries, axis=1) * self._radius, np.full(len(queries), -math.inf)
+        scores = np.zeros((len(queries), len(self._vectors)))
+        is_seen, is_scored = np.zeros(scores.shape, bool), np.zeros(len(self._vectors), bool)
+        goes_on = np.ones(len(queries), bool)
+        while goes_on.any():
+            rows, trees = np.nonzero(goes_on[:, None] & (differences >> dropped[:, None] == 0))
+            prefixes = strings[rows, trees] >> dropped[rows] << dropped[rows]
+            lower, higher = self._places(prefixes), self._places(prefixes + (1 << dropped[rows]))
+            self._mark(is_seen, rows, lower, low[rows, trees])
+            self._mark(is_seen, rows, high[rows, trees], higher)
+            low[rows, trees], high[rows, trees] = lower, higher
+
+            fresh = np.flatnonzero(is_seen.any(axis=0) & ~is_scored)
+            is_scored[fresh] = True
+            for row, products in zip(np.flatnonzero(goes_on), queries[goes_on] @ self._vectors.take(fresh, axis=0).T):
+                own = scores[row]
+                own[fresh] = products
+                # The bar, a query's score at rank n_sure, only rises, so lower scores need no ranking.
+                bars[row] = _kth_largest(own.compress(is_seen[row] & (own >= bars[row])), n_sure)
+
+            levels_left = self._levels_left(bars / scales, dropped, recall)
+            goes_on &= (levels_left > 0) & ~is_seen.all(axis=1)
             # Better scores on the way up shorten it, so only half of it is taken at once.
-            dropped += max(1, levels_left // 2)
-        return entries, scores
+            dropped[goes_on] += np.maximum(1, levels_left[goes_on] // 2)
+        found = np.flatnonzero(is_seen)
+        return found, scores.take(found)
+
+    def _places(self, strings: np.ndarray) -> np.ndarray:
+        """Where strings belong in the sorted array. Those at which an upper node starts need no search."""
+        places, deep = self._node_starts[strings // self._node_width], (strings & (self._node_width - 1)) > 0
+        places[deep] = np.searchsorted(self._strings, strings[deep])
+        return places
+
+    def _mark(self, is_seen: np.ndarray, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        """Mark the entries of stretches of the sorted array, each stretch in its own row of ``is_seen``."""
+        lengths = ends - starts
+        for part in portions(lengths, _MARKED_AT_ONCE):
+            entries = self._entries.take(ranges(starts[part], lengths[part]))
+            is_seen.ravel()[np.repeat(rows[part] * len(self._vectors), lengths[part]) + entries] = True
+
+    def _levels_left(self, cosines: np.ndarray, dropped: np.ndarray, recall: float) -> np.ndarray:
+        """How far each query must still ascend to meet a vector at its cosine with a probability of ``recall``."""
+        same_bit, depths = 1 - np.arccos(np.clip(cosines, -1, 1)) / math.pi, np.arange(1, _HASH_BITS + 1)
+        misses = (1 - same_bit[:, None] ** depths) ** self._n_trees
+        return np.count_nonzero((misses >= 1 - recall) & (depths <= _HASH_BITS - dropped[:, None]), axis=1)
+
+    def _best(self, queries: np.ndarray, found: np.ndarray, scores: np.ndarray, k: int) -> Iterator[tuple]:
+        """For each query, the ids and scores of the best ``k`` of the candidates from :meth:`ascend`.
+
+        How a matrix product rounds depends on its shape, so the few in the running are scored again one by one.
+        """
+        n_entries = len(self._vectors)
+        bounds = np.searchsorted(found, np.arange(1, len(queries)) * n_entries)
+        for query, own, rough in zip(queries, np.split(found, bounds), np.split(scores, bounds)):
+            best = own[rough >= _kth_largest(rough, k) - _ROUNDING * np.linalg.norm(query) * self._radius] % n_entries
+            copies = np.minimum(self._copies[best], k)
+            ids = self._ids[ranges(self._first_id[best], copies)]
+            final = np.repeat(np.einsum("ij,j->i", self._vectors[best], query), copies)
+            order = np.lexsort((ids, -final))[:k]
+            yield ids[order], final[order]
 
     def _hash(self, directions: np.ndarray) -> Iterator[np.ndarray]:
         """Each row's string in each tree. The tree's number leads, so all trees share one sorted array."""
