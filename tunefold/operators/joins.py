@@ -73,16 +73,17 @@ def lookup(
     return spread.join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
-def clustered(rows: DataFrame, key: str) -> DataFrame:
+def clustered(rows: DataFrame, key: str, sizes: tuple[float, float] | None = None) -> DataFrame:
     """Ahead of a grouping by several columns, put the rows of each ``key`` among them into one bounded task.
 
     Rows that share a long key then also compress well. The rows are sampled first, so they should
     be cheap to read. If they are few, or a key is hot, they are left to the grouping's own shuffle.
+    A caller who knows their :func:`size_and_skew` saves that scan by giving it as ``sizes``.
     """
     if is_small(rows):
         return rows
-    n_rows, hot = _size_and_hot_keys(rows, [key])
-    return rows.repartition(tasks_for(rows.sparkSession, n_rows), key) if hot is None else rows
+    n_rows, n_hot = sizes or size_and_skew(rows, key)
+    return rows if n_hot else rows.repartition(tasks_for(rows.sparkSession, n_rows), key)
 
 
 def size_and_skew(rows: DataFrame, *keys: str) -> tuple[float, float]:

@@ -48,22 +48,23 @@ def sum_by_pair(plays: DataFrame, n_rows: float, n_repeats: float, keys: Sequenc
     return sum_counts(spread_out(plays, n_others, *keys), keys)
 
 
-def sum_by_user(plays: DataFrame, keys: Sequence[str] = IDS) -> DataFrame:
+def sum_by_user(plays: DataFrame, keys: Sequence[str] = IDS, sizes: tuple[float, float] | None = None) -> DataFrame:
     """:func:`sum_counts` of stored plays, in tasks of bounded size. The first key is the user.
 
-    Each user's rows travel together, which compresses well, unless a user is hot.
+    Each user's rows travel together, which compresses well, unless a user is hot. ``sizes`` is the
+    :func:`size_and_skew` of the plays by user, if the caller has it already.
     """
     if is_small(plays):
         return sum_counts(plays, keys)
-    n_rows, n_hot = size_and_skew(plays, keys[0])
+    n_rows, n_hot = sizes or size_and_skew(plays, keys[0])
     if n_hot:
         return sum_by_pair(plays, n_rows, size_and_skew(plays, *keys)[1], keys)
     return sum_counts(plays.repartition(tasks_for(plays.sparkSession, n_rows), keys[0]), keys)
 
 
-def observed_pairs(plays: DataFrame) -> DataFrame:
-    """``user_id``, ``track_id`` and summed ``count`` of each pair that was played."""
-    return sum_by_user(plays.where(has_keys()), KEYS)
+def observed_pairs(plays: DataFrame, sizes: tuple[float, float] | None = None) -> DataFrame:
+    """``user_id``, ``track_id`` and summed ``count`` of each pair that was played; see :func:`sum_by_user`."""
+    return sum_by_user(plays.where(has_keys()), KEYS, sizes)
 
 
 def indexed_pairs(plays: DataFrame, dictionaries: Dictionaries) -> DataFrame:

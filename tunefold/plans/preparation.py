@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunefold.model import DEFAULT_SEED, FILTER_MIN_COUNT
-from tunefold.operators.joins import clustered, narrowed
+from tunefold.operators.joins import clustered, narrowed, size_and_skew
 from tunefold.operators.ratings import (
     KEYS,
     LOG_OFFSET,
@@ -36,6 +36,9 @@ __all__ = [
 # The share of rows in a sample for quick trials.
 TRIAL_FRACTION = 0.001
 
+# From this many new events for each stored pair, a merge rewrites the counts instead of adding to them.
+REWRITE_SHARE = 0.1
+
 FILTERED_TABLE = "filtered_pairs.parquet"
 LOG_TABLE = "log_pairs.parquet"
 
@@ -127,25 +130,46 @@ def merge_feed_into_counts(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     data = Dataset(spark, data_dir)
     tables = VersionedTables(spark, output_folder(spark, out_dir), keys={"counts": KEYS})
-    if not tables.has("counts"):
-        base = observed_pairs(data.plays("train")).withColumn("added", F.lit(0).cast("bigint"))
-        tables.commit(Change(replace={"counts": base}))
-    _merge_events(tables, data.feed())
+    base_sizes = None if tables.has("counts") else _write_base(tables, data.plays("train"))
+    _merge_events(tables, data.feed(), base_sizes)
     status = F.when(F.col("added") == 0, "kept").when(F.col("added") == F.col("count"), "inserted").otherwise("updated")
     return tables.read("counts").withColumn("status", status)
 
 
-def _merge_events(tables: VersionedTables, feed: DataFrame) -> None:
+def _write_base(tables: VersionedTables, plays: DataFrame) -> tuple[float, float] | None:
+    """Store the played pairs, and return the :func:`size_and_skew` of the plays if it can stand for theirs.
+
+    Summing adds no rows, so it can unless a user is hot, whose repeats may or may not collapse.
+    """
+    _, n_hot = sizes = size_and_skew(plays.where(has_keys()), "user_id")
+    base = observed_pairs(plays, sizes).withColumn("added", F.lit(0).cast("bigint"))
+    tables.commit(Change(replace={"counts": base}))
+    return None if n_hot else sizes
+
+
+def _merge_events(tables: VersionedTables, feed: DataFrame, base_sizes: tuple[float, float] | None) -> None:
+    """Commit the events that are new, with the counts that they lead to.
+
+    Few events store only the pairs that they change. Many take the whole table through their shuffle
+    anyway, so it is stored as it comes out, and no reader has to shuffle it again to apply the changes.
+    """
     events = feed.distinct()
     if tables.has("merged_events"):
         events = events.join(narrowed(tables.read("merged_events"), feed, ["event_id"]), "event_id", "left_anti")
     with cached(events):
-        if not events.count():
+        if not (n_events := events.count()):
             return
         plays = events.where(has_keys()).select(*KEYS, *(F.lit(1).alias(name) for name in ("count", "added", "new")))
-        known = narrowed(tables.read("counts"), events, list(KEYS)).withColumn("new", F.lit(0))
-        pairs = clustered(known.unionByName(plays), "user_id").groupBy(*KEYS)
+        counts = tables.read("counts")
+        known = narrowed(counts, events, list(KEYS))
+        is_whole = known is counts
+        # A narrowed table has at most one row for each event, so it needs no sample.
+        n_known, n_hot = (base_sizes or size_and_skew(counts, "user_id")) if is_whole else (n_events, 0)
+        sizes = n_known + n_events, n_hot + size_and_skew(plays, "user_id")[1]
+        pairs = clustered(known.withColumn("new", F.lit(0)).unionByName(plays), "user_id", sizes).groupBy(*KEYS)
         sums = pairs.agg(*(F.sum(name).alias(name) for name in ("count", "added", "new")))
-        changed = sums.where(F.col("new") > 0).drop("new")
         seen = {"merged_events": events.select("event_id"), "set_aside": events.where(~has_keys())}
-        tables.commit(Change(upsert={"counts": changed}, append=seen))
+        if is_whole and n_events >= REWRITE_SHARE * n_known:
+            tables.commit(Change(replace={"counts": sums.drop("new")}, append=seen))
+        else:
+            tables.commit(Change(upsert={"counts": sums.where(F.col("new") > 0).drop("new")}, append=seen))
