Write all models in one pass in export_saved_models

Symptom: Exporting 1.49 million vectors read 5.58 million rows in 50 Parquet scans and wrote every vector twice.
Evidence: The renumbered vectors went to a scratch table, which was scanned again for each model and side and once more for the vectors to set aside: 21 scans for ten models.
Fix: One write, without a sort, makes a partition for each model and side, which becomes that model's subfolder. Vectors to set aside are looked for only if that pass met one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1178 -> 953 s, shuffle 1.80 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 6.91 -> 0.91 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 2512 -> 2104 s, shuffle 10.79 -> 10.71 GB, spill 0.00 -> 0.00 GB, read 29.57 -> 4.88 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 153 -> 153 MB; with hot keys, at 1 GB of input CPU 1056 -> 1057 s, shuffle 1.80 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 6.96 -> 0.91 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -16,7 +16,7 @@ from tunefold.runtime import concurrently, small_frame, union_all
 from tunefold.sources import files, mllib
 from tunefold.sources.dictionaries import DICTIONARY_TABLES, finish_dictionaries
 from tunefold.sources.models import ModelStore
-from tunefold.sources.parquet import finished_table
+from tunefold.sources.parquet import finished_table, write_partitions
 from tunefold.sources.scratch import restartable_folder, stored
 
 __all__ = ["import_mllib_models", "export_saved_models"]
@@ -24,6 +24,7 @@ __all__ = ["import_mllib_models", "export_saved_models"]
 _NUMBER = r"[0-9]+(?:\.[0-9]+)?"
 _MODEL_FOLDER = re.compile(rf"models/((?:filter_|log_)?als_{_NUMBER}_{_NUMBER}_([0-9]+))\.model")
 _SET_ASIDE = "set_aside.parquet"
+_VECTOR_KEYS = ["side", "id"]
 
 
 def import_mllib_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -90,15 +91,9 @@ def export_saved_models(
         return saved.toDF("member", "id", "export_id").withColumn("side", F.lit(side))
 
     members = renumber("user", data.user_index).union(renumber("track", data.track_index))
-    vectors = stored(lookup(factors.stacked(), members.drop("member"), ["side", "id"], "left"))
-
-    def export(name: str, spec: ModelSpec) -> None:
-        own = vectors.where(F.col("model_name") == spec.name).withColumn("id", F.col("export_id")).dropna()
-        mllib.write_model(f"{folder}/{name}", spec.rank, {side: own.where(F.col("side") == side) for side in id_tables})
-
-    missing = [name for name in specs if not files.exists(spark, f"{folder}/{name}")]
-    concurrently(spark, [partial(export, name, specs[name]) for name in missing])
-    finished_table(vectors.where(F.col("export_id").isNull()).drop("export_id"), f"{folder}/{_SET_ASIDE}")
+    vectors, ids = factors.stacked(), members.drop("member")
+    met_unlisted = _write_models(folder, specs, vectors, ids)
+    finished_table(_unlisted(vectors if met_unlisted else vectors.limit(0), ids), f"{folder}/{_SET_ASIDE}")
 
     ranks = {name: json.loads(mllib.read_metadata(spark, f"{folder}/{name}"))["rank"] for name in specs}
     described = small_frame(
@@ -111,6 +106,46 @@ def export_saved_models(
     return named.select("model_name", "side", "export_id", "member", "model_rank", "features")
 
 
+def _write_models(folder: str, specs: dict[str, ModelSpec], vectors: DataFrame, ids: DataFrame) -> bool:
+    """Write the model folders that are missing, and say whether ``ids`` lacks the id of any vector.
+
+    One pass writes a partition for each model and side, which then becomes the model's subfolder.
+    Models are numbered from 1. Vectors without an export id leave only an empty row, under 0.
+    """
+    spark, draft = vectors.sparkSession, files.draft_beside(f"{folder}/vectors")
+    names = F.lit([spec.name for spec in specs.values()]).cast("array<string>")
+    numbered = vectors.withColumn("model", F.array_position(names, F.col("model_name")))
+    listed = F.col("export_id").isNotNull()
+    found = lookup(numbered, ids, _VECTOR_KEYS, "left").where(~listed | F.col("features").isNotNull())
+    rows = found.select(
+        F.when(listed, F.col("model")).otherwise(0).alias("model"),
+        "side",
+        F.col("export_id").alias("id"),
+        F.when(listed, F.col("features")).cast("array<float>").alias("features"),
+    )
+    write_partitions(rows, draft, ["model", "side"], (len(specs) + 1) * len(mllib.FACTOR_FOLDERS))
+
+    def export(number: int, name: str) -> None:
+        def write_side(side: str, path: str) -> None:
+            if files.exists(spark, partition := f"{draft}/model={number}/side={side}"):
+                files.publish(spark, partition, path)
+            else:
+                rows.select("id", "features").limit(0).write.parquet(path)
+
+        mllib.write_model(spark, f"{folder}/{name}", specs[name].rank, write_side)
+
+    missing = [(number, name) for number, name in enumerate(specs, 1) if not files.exists(spark, f"{folder}/{name}")]
+    concurrently(spark, [partial(export, number, name) for number, name in missing])
+    return files.exists(spark, f"{draft}/model=0")
+
+
+def _unlisted(vectors: DataFrame, ids: DataFrame) -> DataFrame:
+    """The vectors whose id ``ids`` lacks. Those ids are found first: if they are few, no vector is shuffled."""
+    unknown = stored(lookup(vectors.select(_VECTOR_KEYS), ids, _VECTOR_KEYS, "left_anti").distinct())
+    marked = lookup(vectors, unknown.withColumn("is_unknown", F.lit(True)), _VECTOR_KEYS, "left")
+    return marked.where(F.col("is_unknown") | F.col("id").isNull()).drop("is_unknown")
+
+
 def _fault(folder: str, metadata: str | None, shape: Row | None) -> str | None:
     """Why a folder cannot be imported as a model, if so."""
     if not (name := _MODEL_FOLDER.fullmatch(folder)):

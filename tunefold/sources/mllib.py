@@ -2,6 +2,7 @@
 
 import json
 import time
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,12 +75,12 @@ def read_factors(spark: SparkSession, root: str, folders: list[str]) -> DataFram
     return union_all([nothing, *(part.toDF(*_FACTOR_COLUMNS) for part in parts)])
 
 
-def write_model(path: str, rank: int, vectors: dict[str, DataFrame]) -> None:
-    """Write each side's ``id`` and ``features`` as a folder that ``ALSModel.load`` reads. It appears whole."""
-    spark, draft = vectors["user"].sparkSession, files.draft_beside(path)
-    for side, subfolder in FACTOR_FOLDERS.items():
-        typed = vectors[side].select(F.col("id").cast("int"), F.col("features").cast("array<float>"))
-        typed.write.parquet(f"{draft}/{subfolder}")
+def write_model(spark: SparkSession, path: str, rank: int, write_side: Callable[[str, str], None]) -> None:
+    """Write a folder that ``ALSModel.load`` reads. It appears whole.
+
+    ``write_side(side, path)`` puts a side's Parquet table of ``id int, features array<float>`` at that path.
+    """
+    draft = files.draft_beside(path)
     metadata = {
         "class": _MODEL_CLASS,
         "timestamp": int(time.time() * 1000),
@@ -90,4 +91,6 @@ def write_model(path: str, rank: int, vectors: dict[str, DataFrame]) -> None:
         "rank": rank,
     }
     small_frame(spark, [(json.dumps(metadata),)], "value string").write.text(f"{draft}/metadata")
+    for side, subfolder in FACTOR_FOLDERS.items():
+        write_side(side, f"{draft}/{subfolder}")
     files.publish(spark, draft, path)

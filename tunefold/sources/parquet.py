@@ -14,6 +14,12 @@ _NARROWER = {
     "double": ("float", "int", "smallint", "tinyint"),
 }
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+_MAX_OPEN_FILES = 128
+
+# What Parquet buffers for a single open file, in bytes.
+_BUFFERS = {"parquet.block.size": 128 << 20, "parquet.page.size": 1 << 20, "parquet.dictionary.page.size": 1 << 20}
+
 
 def conform(frame: DataFrame, columns: Mapping[str, str], source: str) -> DataFrame:
     """Keep the declared columns with their declared types, or name everything that is wrong."""
@@ -47,6 +53,22 @@ def write_table(frame: DataFrame, path: str, partition_by: str | None = None) ->
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def write_partitions(frame: DataFrame, path: str, partition_by: list[str], n_partitions: int) -> None:
+    """Write a new table of a few partitions, without the sort in each task that this usually takes.
+
+    A task keeps a file open for each partition, and these share the buffers of one. Spark goes back
+    to sorting in a task that meets too many.
+    """
+    conf, n_open = frame.sparkSession.conf, min(n_partitions + 1, _MAX_OPEN_FILES)
+    before = conf.get(_OPEN_FILES)
+    conf.set(_OPEN_FILES, n_open)
+    try:
+        shares = {option: n_bytes // n_open for option, n_bytes in _BUFFERS.items()}
+        frame.write.options(**shares).parquet(path, partitionBy=partition_by)
+    finally:
+        conf.set(_OPEN_FILES, before)
+
+
 def finished_table(frame: DataFrame, path: str) -> DataFrame:
     """As :func:`write_table`, for a job that can be restarted: the table appears whole, and is then kept."""
     spark = frame.sparkSession
